@@ -1,0 +1 @@
+"""Gradient-boosted trees that need a handful of passes over the data, however many models are fitted."""

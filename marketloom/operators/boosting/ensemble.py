@@ -1,0 +1,59 @@
+"""A fitted set of boosted trees."""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from marketloom.operators.boosting.trees import SPLIT, leaves_of
+from marketloom.operators.common.blocks import as_matrix
+
+
+@dataclass(frozen=True)
+class Ensemble:
+    """A starting value and, per tree, its splits, its leaf values and what it gained from each feature."""
+
+    features: list[str]
+    start: float
+    trees: list[np.ndarray]
+    leaf_values: list[np.ndarray]
+    gains: list[np.ndarray]
+
+    def prediction(self) -> Column:
+        """The sum of all trees; log-odds if they were fitted to classes."""
+        start, trees, leaf_values = self.start, self.trees, self.leaf_values
+
+        @F.arrow_udf("double")
+        def boosted_trees(rows: pa.Array) -> pa.Array:
+            cells = as_matrix(rows)
+            total = np.full(len(cells), start)
+            for tree, values in zip(trees, leaf_values):
+                total += values.take(leaves_of(cells, tree))
+            return pa.array(total)
+
+        return boosted_trees(F.array(*(F.col(name).cast("double") for name in self.features)))
+
+    def importance(self) -> dict[str, float]:
+        """Each feature's share of the gain of all splits; 0 throughout if nothing was split."""
+        gains = sum(self.gains, np.zeros(len(self.features)))
+        return dict(zip(self.features, (gains / (gains.sum() or 1.0)).tolist()))
+
+    def first(self, count: int) -> "Ensemble":
+        return Ensemble(self.features, self.start, self.trees[:count], self.leaf_values[:count], self.gains[:count])
+
+    def to_document(self) -> dict:
+        parts = {"trees": self.trees, "leaf_values": self.leaf_values, "gains": self.gains}
+        listed = {name: [array.tolist() for array in arrays] for name, arrays in parts.items()}
+        return {"features": self.features, "start": self.start, **listed}
+
+    @classmethod
+    def from_document(cls, document: dict) -> "Ensemble":
+        return cls(
+            document["features"],
+            document["start"],
+            [np.array([tuple(split) for split in tree], SPLIT) for tree in document["trees"]],
+            [np.array(values) for values in document["leaf_values"]],
+            [np.array(gains) for gains in document["gains"]],
+        )

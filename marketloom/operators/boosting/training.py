@@ -1,0 +1,232 @@
+"""Fitting many boosted models in the same few passes over a table.
+
+Spark ML's boosted trees pass over the data once per level of every tree: 600 times for 150 trees of
+depth 4, and again for every fold and setting. Here the rows are shuffled once into random shards of
+bounded size, and each pass adds a whole batch of trees to every model:
+
+* One shard, another one in each pass, proposes the splits of the next trees from its own rows, as in
+  stochastic gradient boosting.
+* In the following pass every shard boosts its rows through those trees and sums its residuals per leaf.
+  The merged sums set the leaf values and gains, so all rows decide what the model predicts.
+
+Tasks keep nothing between passes, so any of them can be retried or moved.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from marketloom.operators.boosting.ensemble import Ensemble
+from marketloom.operators.boosting.trees import BinnedRows, gains_per_feature, leaf_sums, leaves_of
+from marketloom.operators.common.blocks import as_matrix, merge_summaries
+
+TREES_PER_PASS = 30
+SMALLEST_SHARD = 2_000
+LARGEST_SHARD = 100_000
+USUAL_SHARDS = 4
+
+_LEARN, _VALIDATE = 1, 2
+
+
+@dataclass(frozen=True)
+class BoostSettings:
+    """``patience`` is the number of trees without a better validation error after which a fit stops."""
+
+    classify: bool = False
+    trees: int = 150
+    depth: int = 4
+    learning_rate: float = 0.1
+    row_share: float = 1.0
+    feature_share: float = 1.0
+    penalty: float = 1.0
+    patience: int = 30
+    seed: int = 42
+
+
+@dataclass(frozen=True)
+class BoostTask:
+    """One model to fit: its columns, the rows it learns from and any rows that tell it when to stop."""
+
+    features: Sequence[str]
+    label: str
+    learns_from: Column
+    settings: BoostSettings
+    validates_on: Column | None = None
+
+    def role(self) -> Column:
+        role = F.when(self.learns_from, _LEARN)
+        return role if self.validates_on is None else role.when(self.validates_on, _VALIDATE)
+
+
+@dataclass
+class _Fit:
+    """The state of one model between passes, and where its columns lie in a shard."""
+
+    settings: BoostSettings
+    feature_columns: list[int]
+    label_column: int
+    role_column: int
+    validated: bool
+    ensemble: Ensemble
+    proposed: list[np.ndarray] = field(default_factory=list)
+    finished: bool = False
+
+    def visit(self, shard: np.ndarray, shards: int, proposes: bool) -> dict:
+        """The work of one pass on one shard."""
+        role = shard[:, self.role_column]
+        report = {"errors": self._catch_up(shard[role == _VALIDATE])[3]} if self.validated else {}
+        cells, labels, predictions, _ = self._catch_up(shard[role == _LEARN])
+
+        def boost(tree: np.ndarray, residuals: np.ndarray, weights: np.ndarray) -> np.ndarray:
+            leaves = leaves_of(cells, tree)
+            sums = leaf_sums(leaves, residuals, weights, len(tree) + 1)
+            predictions[:] += self._leaf_values(sums * shards).take(leaves)
+            return sums
+
+        report["sums"] = np.array([boost(tree, *self._residuals(labels, predictions)) for tree in self.proposed])
+        grown = len(self.ensemble.trees) + len(self.proposed)
+        if proposes and grown < self.settings.trees:
+            binned, report["proposed"] = BinnedRows(cells), []
+            for number in range(grown, min(grown + TREES_PER_PASS, self.settings.trees)):
+                residuals, weights = self._residuals(labels, predictions)
+                report["proposed"].append(self._grow(binned, residuals, weights, number))
+                boost(report["proposed"][-1], residuals, weights)
+        return report
+
+    def absorb(self, report: dict) -> None:
+        """Take in the merged reports of a pass, and stop when there is nothing left to gain."""
+        ensemble = self.ensemble
+        for tree, sums in zip(self.proposed, report["sums"]):
+            ensemble.trees.append(tree)
+            ensemble.leaf_values.append(self._leaf_values(sums))
+            ensemble.gains.append(gains_per_feature(tree, sums, self.settings.penalty, len(ensemble.features)))
+        self.proposed = report.get("proposed", [])
+        if not self.validated:
+            self.finished = not self.proposed
+        elif graded := len(report["errors"]):
+            best = int(report["errors"].argmin()) + 1
+            if graded - best >= self.settings.patience or graded == self.settings.trees:
+                self.ensemble, self.finished = ensemble.first(best), True
+
+    def _catch_up(self, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The rows' features, labels and present predictions, and their squared error after each tree."""
+        cells, labels = np.ascontiguousarray(rows[:, self.feature_columns]), rows[:, self.label_column].copy()
+        predictions, errors = np.full(len(rows), self.ensemble.start), []
+        for tree, values in zip(self.ensemble.trees, self.ensemble.leaf_values):
+            predictions += values.take(leaves_of(cells, tree))
+            if self.validated:
+                errors.append(np.square(self._residuals(labels, predictions)[0]).sum())
+        return cells, labels, predictions, np.array(errors)
+
+    def _residuals(self, labels: np.ndarray, predictions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The negative slope of the loss at each row, and its curvature as the row's weight."""
+        if not self.settings.classify:
+            return labels - predictions, np.ones(len(labels))
+        chances = 1 / (1 + np.exp(-predictions))
+        return labels - chances, chances * (1 - chances)
+
+    def _leaf_values(self, sums: np.ndarray) -> np.ndarray:
+        return self.settings.learning_rate * sums[0] / (sums[1] + self.settings.penalty)
+
+    def _grow(self, binned: BinnedRows, residuals: np.ndarray, weights: np.ndarray, number: int) -> np.ndarray:
+        settings, width = self.settings, len(self.feature_columns)
+        random = np.random.default_rng([settings.seed, number])
+        drawn = random.random(len(residuals)) < settings.row_share
+        features = np.sort(random.permutation(width)[: math.ceil(width * settings.feature_share)])
+        return binned.grow(residuals * drawn, weights * drawn, features, settings.depth, settings.penalty)
+
+
+def _merge_reports(first: dict, second: dict) -> dict:
+    merged = {**first, **second}
+    for key in first.keys() & second.keys():
+        nested = isinstance(first[key], dict)
+        merged[key] = _merge_reports(first[key], second[key]) if nested else first[key] + second[key]
+    return merged
+
+
+def _pack_shards(frame: DataFrame, keys: Sequence[str], cells: Column, shards: int, lanes: int) -> RDD:
+    """One partition per shard and lane, holding the shard as a matrix in a repeatable row order."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if filled := [batch for batch in batches if batch.num_rows]:
+            rows = pa.Table.from_batches(filled)
+            packed = {"slot": [rows["slot"][0].as_py()], "rows": [len(rows)], "cells": [as_matrix(rows["cells"]).tobytes()]}
+            yield pa.record_batch(packed)
+
+    def unpack(packed) -> tuple[int, int, np.ndarray]:
+        return *divmod(packed.slot, lanes), np.frombuffer(packed.cells).reshape(packed.rows, -1)
+
+    first_slot = F.pmod("draw", F.lit(shards)) * lanes
+    return (
+        frame.select(F.xxhash64(*keys).alias("draw"), cells.alias("cells"))
+        .withColumn("slot", F.explode(F.sequence(first_slot, first_slot + lanes - 1)))
+        .repartitionById(shards * lanes, F.col("slot").cast("int"))
+        .sortWithinPartitions("draw", "cells")
+        .mapInArrow(pack, "slot long, rows long, cells binary")
+        .rdd.map(unpack)
+    )
+
+
+def _run_pass(packed: RDD, fits: dict[int, _Fit], step: int, shards: int, lanes: int) -> dict:
+    def visit(item: tuple[int, int, np.ndarray]) -> dict:
+        shard, lane, rows = item
+        return {
+            number: fit.visit(rows, shards, proposes=shard == (number + step) % shards)
+            for number, fit in fits.items()
+            if number // shards % lanes == lane
+        }
+
+    return merge_summaries(packed.map(visit), _merge_reports)
+
+
+def fit_ensembles(frame: DataFrame, keys: Sequence[str], tasks: Sequence[BoostTask]) -> list[Ensemble]:
+    """Fit all tasks side by side. ``keys`` tell rows apart and decide their shard; features may be null.
+
+    ``frame`` is read twice, so it should be stored or cheap. A task without rows gives a model of 0.
+    """
+    names = list(dict.fromkeys(name for task in tasks for name in (*task.features, task.label)))
+    rows, means, validated = frame.agg(
+        F.count("*"),
+        F.array(*(F.avg(F.when(task.learns_from, F.col(task.label))) for task in tasks)),
+        F.array(*(F.count_if(task.role() == _VALIDATE) > 0 for task in tasks)),
+    ).first()
+    fits = [
+        _Fit(
+            task.settings,
+            feature_columns=[names.index(name) for name in task.features],
+            label_column=names.index(task.label),
+            role_column=len(names) + number,
+            validated=validated[number],
+            ensemble=Ensemble(list(task.features), _starting_value(means[number], task.settings), [], [], []),
+            finished=means[number] is None or task.settings.trees == 0,
+        )
+        for number, task in enumerate(tasks)
+    ]
+
+    # While shards are fewer than cores, each is copied into lanes that share the models out among them.
+    shards = max(1, min(USUAL_SHARDS, rows // SMALLEST_SHARD), math.ceil(rows / LARGEST_SHARD))
+    lanes = max(1, min(math.ceil(len(tasks) / shards), frame.sparkSession.sparkContext.defaultParallelism // shards))
+    cells = F.array(*(column.cast("double") for column in [*map(F.col, names), *(task.role() for task in tasks)]))
+    packed = _pack_shards(frame, keys, cells, shards, lanes).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        step = 0
+        while running := {number: fit for number, fit in enumerate(fits) if not fit.finished}:
+            for number, report in _run_pass(packed, running, step, shards, lanes).items():
+                fits[number].absorb(report)
+            step += 1
+    finally:
+        packed.unpersist()
+    return [fit.ensemble for fit in fits]
+
+
+def _starting_value(mean_label: float | None, settings: BoostSettings) -> float:
+    if mean_label is None or not settings.classify:
+        return mean_label or 0.0
+    rate = min(max(mean_label, 1e-6), 1 - 1e-6)
+    return math.log(rate / (1 - rate))
