@@ -1,9 +1,10 @@
 """Arithmetic that gives the same answer whatever the row order, and never divides by zero."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
-from operator import add
+from operator import add, ge
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +45,26 @@ def vector_length(values: Column | str) -> Column:
     return F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value))
 
 
+def unit_length(values: Column | str) -> Column:
+    """The vector scaled to length 1."""
+    return F.zip_with(values, F.array_repeat(vector_length(values), F.size(values)), lambda value, length: value / length)
+
+
+def edges_passed(value: Column, edges: Sequence[float], passes: Callable[[Column, Column], Column] = ge) -> Column:
+    """How many of the ordered ``edges`` a value passes, by binary search. It must pass the first ones only."""
+    literal = F.lit(np.array(edges, float))
+    strides = F.lit([2**power for power in reversed(range(len(edges).bit_length()))]).cast("array<int>")
+
+    def search(computed: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(passes(computed, F.get(literal, passed + stride - 1)), passed + stride).otherwise(passed)
+
+        return F.aggregate(strides, F.lit(0), advance)
+
+    # Handing the value in through an array makes Spark compute it once instead of at every step.
+    return F.transform(F.array(value), search)[0]
+
+
 def sigmoid(value: Column) -> Column:
     return 1 / (1 + F.exp(-value))
 

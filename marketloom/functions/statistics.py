@@ -1,12 +1,8 @@
-"""Statistical aggregates and distributions that Spark lacks or that fail on constant columns."""
-
-import math
+"""Statistical aggregates that give null for a constant column instead of failing."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SMALL_TAIL = 1e-3
-
 
 def varies(value: Column | str) -> Column:
     """Aggregate: whether the group holds two different values."""
@@ -17,36 +13,3 @@ def correlation(first: Column | str, second: Column | str) -> Column:
     """Aggregate: Pearson's correlation, null where either side is constant."""
     spread = F.stddev_pop(first) * F.stddev_pop(second)
     return F.when(varies(first) & varies(second), F.try_divide(F.covar_pop(first, second), spread))
-
-
-def slope_p_value(r_squared: Column, freedom: Column) -> Column:
-    """The two-sided p-value of a least-squares slope, from Student's t with whole ``freedom``.
-
-    The distribution is a power series in ``1 - r_squared`` (Abramowitz and Stegun 26.7.3 and 26.7.4).
-    Its first terms add up to the probability inside the statistic and the others to that outside, so a
-    small p-value is summed directly instead of being left over from a subtraction.
-    """
-    explained = F.least(r_squared, F.lit(1.0))
-    unexplained = 1 - explained
-    odd = freedom % 2
-    inner_terms = F.floor(freedom / 2)
-
-    def add_term(state: Column, index: Column) -> Column:
-        inner = index < inner_terms
-        return F.struct(
-            (state.term * unexplained * (2 * index + 1 + odd) / (2 * index + 2 + odd)).alias("term"),
-            (state.inside + F.when(inner, state.term).otherwise(0.0)).alias("inside"),
-            (state.outside + F.when(inner, 0.0).otherwise(state.term)).alias("outside"),
-        )
-
-    start = F.struct(
-        (F.sqrt(explained) * F.when(odd == 1, F.sqrt(unexplained) * 2 / math.pi).otherwise(1.0)).alias("term"),
-        (odd * F.asin(F.sqrt(explained)) * 2 / math.pi).alias("inside"),
-        F.lit(0.0).alias("outside"),
-    )
-    return F.aggregate(
-        F.sequence(F.lit(0), 5 * freedom + 20),
-        start,
-        add_term,
-        lambda state: F.when(1 - state.inside < _SMALL_TAIL, state.outside).otherwise(1 - state.inside),
-    )

@@ -1,7 +1,9 @@
 """Frequent sets of items, up to a chosen size.
 
-Sets grow one item at a time, and only sets that proved frequent are grown further. Spark ML's FP-growth
-has no size limit, so a few equal long baskets would make it list every one of their subsets.
+The lines are read and shuffled once, into distinct basket contents; a basket holds no more items than the
+shop sells, however many lines it has. Sets then grow one item at a time, and only those that proved
+frequent are grown further. Spark ML's FP-growth has no size limit, so a few equal long baskets would make
+it list every one of their subsets.
 """
 
 import math
@@ -13,11 +15,14 @@ from pyspark.sql import functions as F
 
 from marketloom.operators.common.joins import union_all
 from marketloom.operators.common.ordering import running_totals
-from marketloom.runtime import broadcast_if_small, fan_out, materialize, run_together
+from marketloom.runtime import broadcast_if_small, collect_bounded, fan_out, local_table, materialize
 
 BASKET = ("member_number", "basket_date")
 LONG_BASKET = 40
 
+# There are at most as many frequent items as the mean basket's length divided by the minimum support.
+ITEM_LIMIT = 200_000
+
 
 @dataclass(frozen=True)
 class FrequentSets:
@@ -43,26 +48,20 @@ def _take_next_item(partial_sets: DataFrame, name: str) -> DataFrame:
 
 def frequent_sets(lines: DataFrame, min_support: float = 0.001, max_size: int = 3) -> FrequentSets:
     """The sets of at most ``max_size`` items that at least ``min_support`` of the baskets hold."""
-    items = basket_items(lines)
-    total, item_counts = run_together(
-        lines.sparkSession,
-        [
-            items.select(*BASKET).distinct().count,
-            lambda: materialize(items.distinct().groupBy("item").agg(F.count("*").alias("baskets"))),
-        ],
-    )
-    is_frequent = F.col("baskets") >= math.ceil(Fraction(str(min_support)) * total)
-    frequent = item_counts.where(is_frequent)
-    levels = [frequent.select(F.array("item").alias("itemset"), "baskets")]
-
     contents = materialize(
-        items.join(broadcast_if_small(frequent, frequent.count()), "item", "left_semi")
+        basket_items(lines)
         .groupBy(*BASKET)
-        .agg(F.sort_array(F.collect_set("item")).alias("later"))
-        .where(F.size("later") > 1)
-        .groupBy("later")
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        .groupBy("items")
         .agg(F.count("*").alias("times"))
     )
+    total = contents.agg(F.sum("times")).first()[0] or 0
+    is_frequent = F.col("baskets") >= math.ceil(Fraction(str(min_support)) * total)
+    singles = contents.select(F.explode("items").alias("item"), "times").groupBy("item")
+    popular = collect_bounded(singles.agg(F.sum("times").alias("baskets")).where(is_frequent), ITEM_LIMIT, "frequent items")
+    levels = [local_table(lines.sparkSession, [([item], baskets) for item, baskets in popular], "itemset array<string>, baskets long")]
+
+    contents = contents.select("times", F.filter("items", lambda item: item.isin([row.item for row in popular])).alias("later"))
     names, is_long = ["item_1"], F.size("later") > LONG_BASKET
     # The work on a long basket is shared out by first item, so that no task has to do all of it.
     growing = _take_next_item(contents.where(~is_long), names[0]).unionByName(

@@ -27,10 +27,9 @@ class Ensemble:
 
         @F.arrow_udf("double")
         def boosted_trees(rows: pa.Array) -> pa.Array:
-            cells = as_matrix(rows)
-            total = np.full(len(cells), start)
+            columns, total = as_matrix(rows).T.copy(), np.full(len(rows), start)
             for tree, values in zip(trees, leaf_values):
-                total += values.take(leaves_of(cells, tree))
+                total += values.take(leaves_of(columns, tree))
             return pa.array(total)
 
         return boosted_trees(F.array(*(F.col(name).cast("double") for name in self.features)))

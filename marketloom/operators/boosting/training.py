@@ -81,10 +81,10 @@ class _Fit:
         """The work of one pass on one shard."""
         role = shard[:, self.role_column]
         report = {"errors": self._catch_up(shard[role == _VALIDATE])[3]} if self.validated else {}
-        cells, labels, predictions, _ = self._catch_up(shard[role == _LEARN])
+        columns, labels, predictions, _ = self._catch_up(shard[role == _LEARN])
 
         def boost(tree: np.ndarray, residuals: np.ndarray, weights: np.ndarray) -> np.ndarray:
-            leaves = leaves_of(cells, tree)
+            leaves = leaves_of(columns, tree)
             sums = leaf_sums(leaves, residuals, weights, len(tree) + 1)
             predictions[:] += self._leaf_values(sums * shards).take(leaves)
             return sums
@@ -92,7 +92,7 @@ class _Fit:
         report["sums"] = np.array([boost(tree, *self._residuals(labels, predictions)) for tree in self.proposed])
         grown = len(self.ensemble.trees) + len(self.proposed)
         if proposes and grown < self.settings.trees:
-            binned, report["proposed"] = BinnedRows(cells), []
+            binned, report["proposed"] = BinnedRows(columns), []
             for number in range(grown, min(grown + TREES_PER_PASS, self.settings.trees)):
                 residuals, weights = self._residuals(labels, predictions)
                 report["proposed"].append(self._grow(binned, residuals, weights, number))
@@ -116,13 +116,13 @@ class _Fit:
 
     def _catch_up(self, rows: np.ndarray) -> tuple[np.ndarray, ...]:
         """The rows' features, labels and present predictions, and their squared error after each tree."""
-        cells, labels = np.ascontiguousarray(rows[:, self.feature_columns]), rows[:, self.label_column].copy()
+        columns, labels = rows[:, self.feature_columns].T.copy(), rows[:, self.label_column].copy()
         predictions, errors = np.full(len(rows), self.ensemble.start), []
         for tree, values in zip(self.ensemble.trees, self.ensemble.leaf_values):
-            predictions += values.take(leaves_of(cells, tree))
+            predictions += values.take(leaves_of(columns, tree))
             if self.validated:
                 errors.append(np.square(self._residuals(labels, predictions)[0]).sum())
-        return cells, labels, predictions, np.array(errors)
+        return columns, labels, predictions, np.array(errors)
 
     def _residuals(self, labels: np.ndarray, predictions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The negative slope of the loss at each row, and its curvature as the row's weight."""

@@ -1,4 +1,4 @@
-"""Growing and applying one tree on the rows that a task holds.
+"""Growing and applying one tree on the rows that a task holds, given as one array per feature.
 
 A tree is a complete binary tree kept as an array of splits in level order: node ``i`` has the children
 ``2i + 1`` and ``2i + 2``. Values above the threshold go right and missing values go left. A node that is
@@ -9,31 +9,30 @@ import numpy as np
 
 SPLIT = np.dtype([("feature", np.intp), ("threshold", np.float64)])
 
-_THRESHOLDS_PER_FEATURE = 127
-_LEAST_LEAF_WEIGHT = 0.999
+_BINS = 96
+_LEAST_LEAF_WEIGHT = 1.0
 
 
-def leaves_of(cells: np.ndarray, tree: np.ndarray) -> np.ndarray:
-    """The leaf, counted from the left, that each row of ``cells`` falls into."""
-    flat, row_starts = cells.ravel(), np.arange(len(cells)) * cells.shape[1]
-    features, thresholds = tree["feature"].copy(), tree["threshold"].copy()
-    node = np.zeros(len(cells), np.intp)
-    for _ in range(len(tree).bit_length()):
-        node = 2 * node + 1 + (flat.take(row_starts + features.take(node)) > thresholds.take(node))
+def leaves_of(columns: np.ndarray, tree: np.ndarray) -> np.ndarray:
+    """The leaf, counted from the left, that each row falls into."""
+    cells, rows = columns.ravel(), np.arange(columns.shape[1])
+    starts, thresholds = tree["feature"] * len(rows), tree["threshold"].copy()
+    node = 1 + (columns[tree["feature"][0]] > thresholds[0])
+    for _ in range(len(tree).bit_length() - 1):
+        # All indices are in range; "clip" only spares NumPy its slower check of that.
+        goes_right = cells.take(starts.take(node, mode="clip") + rows, mode="clip") > thresholds.take(node, mode="clip")
+        node += node + 1
+        node += goes_right
     return node - len(tree)
 
 
 def leaf_sums(leaves: np.ndarray, residuals: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
-    return np.stack([np.bincount(leaves, residuals, size), np.bincount(leaves, weights, size)]).astype(float)
+    return np.array([np.bincount(leaves, residuals, size), np.bincount(leaves, weights, size)], float)
 
 
-def _split_gain(left: np.ndarray, right: np.ndarray, penalty: float) -> np.ndarray:
-    """The fall in loss from a split, given each side's sum of residuals and of weights."""
-
-    def worth(sums: np.ndarray) -> np.ndarray:
-        return sums[0] ** 2 / (sums[1] + penalty)
-
-    return worth(left) + worth(right) - worth(left + right)
+def _worth(sums: np.ndarray, penalty: float) -> np.ndarray:
+    """How far the loss falls when rows with these sums of residuals and weights get their best value."""
+    return sums[0] ** 2 / (sums[1] + penalty)
 
 
 def gains_per_feature(tree: np.ndarray, sums: np.ndarray, penalty: float, features: int) -> np.ndarray:
@@ -41,44 +40,41 @@ def gains_per_feature(tree: np.ndarray, sums: np.ndarray, penalty: float, featur
     gains = []
     while sums.shape[1] > 1:
         left, right = sums[:, 0::2], sums[:, 1::2]
-        gains.insert(0, _split_gain(left, right, penalty).clip(min=0))
         sums = left + right
-    return np.bincount(tree["feature"], np.concatenate(gains), features)
+        gains.insert(0, _worth(left, penalty) + _worth(right, penalty) - _worth(sums, penalty))
+    return np.bincount(tree["feature"], np.concatenate(gains).clip(min=0), features)
 
 
 class BinnedRows:
-    """Rows with each feature cut at its quantiles. The bins of all features are numbered in one run."""
+    """Rows with each feature cut at its quantiles."""
 
-    def __init__(self, cells: np.ndarray) -> None:
-        columns = np.where(np.isnan(cells), -np.inf, cells).T
-        places = np.arange(_THRESHOLDS_PER_FEATURE if len(cells) else 0) * len(cells) // _THRESHOLDS_PER_FEATURE
-        edges = [np.append(np.unique(np.sort(column)[places]), np.inf) for column in columns]
-        self.thresholds = np.concatenate(edges)
-        self.features = np.repeat(np.arange(len(edges)), [len(cuts) for cuts in edges])
-        first_bins = np.searchsorted(self.features, np.arange(len(edges)))
-        self.bins = np.stack([cuts.searchsorted(column) for cuts, column in zip(edges, columns)]) + first_bins[:, None]
+    def __init__(self, columns: np.ndarray) -> None:
+        self.columns = np.where(np.isnan(columns), -np.inf, columns)
+        in_order = np.column_stack([np.sort(self.columns), np.full(len(columns), np.inf)])
+        self.thresholds = in_order[:, np.linspace(0, columns.shape[1], _BINS).astype(np.intp)]
+        self.bins = np.stack([cuts.searchsorted(column) for cuts, column in zip(self.thresholds, self.columns)])
 
     def grow(
         self, residuals: np.ndarray, weights: np.ndarray, features: np.ndarray, depth: int, penalty: float
     ) -> np.ndarray:
         """Split level by level, each node where a histogram of the allowed ``features`` gains most."""
-        bins, width = self.bins[features], len(self.thresholds)
-        amounts = np.tile(residuals, len(features)), np.tile(weights, len(features))
-        earlier_features = np.searchsorted(features, self.features)
+        tree = np.full(2**depth - 1, np.array((0, np.inf), SPLIT))
         rows = np.arange(len(residuals))
-        node, levels = np.zeros_like(rows), []
-        for level in range(depth):
-            nodes = 2**level
-            running = leaf_sums((node * width + bins).ravel(), *amounts, nodes * width).reshape(2, nodes, -1).cumsum(2)
-            whole = running[:, :, -1:] / len(features)
-            left = running - earlier_features * whole
-            right = whole - left
-            gain = np.where(np.minimum(left[1], right[1]) >= _LEAST_LEAF_WEIGHT, _split_gain(left, right, penalty), 0)
-            best = np.where(gain.max(axis=1) > 0, gain.argmax(axis=1), width - 1)
-            levels.append(best)
-            cut = best.take(node)
-            node = 2 * node + (self.bins[self.features.take(cut), rows] > cut)
-        chosen = np.concatenate(levels)
-        tree = np.empty(len(chosen), SPLIT)
-        tree["feature"], tree["threshold"] = self.features[chosen], self.thresholds[chosen]
+        node = np.zeros_like(rows)
+        for _ in range(depth if len(rows) else 0):
+            occupied = np.bincount(node) > 0
+            nodes, first_bins = np.flatnonzero(occupied), (_BINS * (occupied.cumsum() - 1)).take(node)
+            left = np.empty((2, len(nodes), len(features), _BINS))
+            for place, feature in enumerate(features):
+                histogram = leaf_sums(first_bins + self.bins[feature], residuals, weights, len(nodes) * _BINS)
+                histogram.reshape(2, -1, _BINS).cumsum(axis=2, out=left[:, :, place])
+            right = left[..., -1:] - left
+            worth = _worth(left, penalty) + _worth(right, penalty)
+            worth = (worth * (np.minimum(left[1], right[1]) >= _LEAST_LEAF_WEIGHT)).reshape(len(nodes), -1)
+            splits = worth.max(axis=1) > _worth(left[:, :, 0, -1], penalty)
+            places, bins = np.divmod(worth.argmax(axis=1)[splits], _BINS)
+            tree["feature"][nodes[splits]] = features[places]
+            tree["threshold"][nodes[splits]] = self.thresholds[features[places], bins]
+            values = self.columns.ravel().take(tree["feature"].take(node) * len(rows) + rows)
+            node = 2 * node + 1 + (values > tree["threshold"].take(node))
         return tree

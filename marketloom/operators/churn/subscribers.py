@@ -7,7 +7,7 @@ from marketloom.functions.statistics import correlation
 from marketloom.operators.common.encoding import TextCodes
 from marketloom.operators.common.ordering import row_numbers, whole_report
 from marketloom.operators.common.sampling import DEFAULT_SEED, in_first, shuffle_within_classes
-from marketloom.runtime import materialize
+from marketloom.runtime import fan_out, materialize
 
 KEYS = ("source_file", "customer_id")
 LABEL = "churn"
@@ -47,7 +47,7 @@ def dropped_per_export(subscribers: DataFrame) -> DataFrame:
 def modelling_table(complete: DataFrame, seed: int = DEFAULT_SEED) -> tuple[DataFrame, TextCodes]:
     """The stored, encoded subscribers with a random place in their class, and the codes used."""
     codes = TextCodes.fit(complete, TEXT_FEATURES)
-    return materialize(shuffle_within_classes(codes.encode(complete), LABEL, KEYS, seed)), codes
+    return materialize(fan_out(shuffle_within_classes(codes.encode(complete), LABEL, KEYS, seed))), codes
 
 
 def is_training() -> Column:

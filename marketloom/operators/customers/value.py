@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.dates import DAYS_PER_YEAR
 from marketloom.functions.labels import band_up_to, lookup
+from marketloom.functions.numeric import edges_passed
 from marketloom.operators.common.ordering import exact_quantiles, quartile_edges, whole_report
 from marketloom.operators.customers.retention import OVERALL, RECENCY_BANDS, YEAR_DAYS, YearlyRetention, recency_band
 from marketloom.runtime import local_table
@@ -79,8 +80,9 @@ def equity_grid(
     grid = [(kept, cut, value_multiplier(kept / 100, cut / 100)) for kept in retention_pcts for cut in discount_pcts]
     multipliers = sorted({multiplier for _, _, multiplier in grid})
     contribution, cost = yearly_contribution(economics.margin), economics.acquisition_cost
+    losses = edges_passed(contribution, multipliers, lambda yearly, times: yearly * times < cost)
     groups = (
-        customers.groupBy(F.size(F.filter(F.lit(multipliers), lambda times: contribution * times < cost)).alias("losses"))
+        customers.groupBy(losses.alias("losses"))
         .agg(F.count("*").alias("customers"), F.sum(contribution).alias("contribution"))
         .collect()
     )

@@ -1,46 +1,26 @@
-"""Tree forecasts from a stored feature table, and the experiments that choose between them."""
+"""Tree forecasts from a stored feature table with levels and store facts."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.accuracy import error_measures, mae, mape, miss_pct
+from marketloom.functions.accuracy import error_measures, miss_pct
 from marketloom.functions.dates import WEEKS_PER_YEAR
-from marketloom.functions.labels import place_in
 from marketloom.operators.boosting.ensemble import Ensemble
 from marketloom.operators.boosting.training import BoostSettings, BoostTask, fit_ensembles
-from marketloom.operators.common.joins import union_all
-from marketloom.operators.common.ordering import whole_report
 from marketloom.operators.common.sampling import DEFAULT_SEED
-from marketloom.operators.panel.features import CALENDAR, CONDITIONS, IDENTITY, LAGS, STORE_FACTS, trend_line
-from marketloom.operators.series.weekly import GRAINS, QUARTER, SERIES_KEYS
-from marketloom.runtime import fan_out, local_table, materialize, run_together
+from marketloom.operators.panel.features import CALENDAR, IDENTITY, RELATIVE_LAGS, STORE_FACTS, trend_line
+from marketloom.operators.series.weekly import QUARTER, SERIES_KEYS
+from marketloom.runtime import materialize
 
-FORECAST_TREES = BoostSettings(trees=150, depth=6, learning_rate=0.1)
+FORECAST_TREES = BoostSettings(trees=120, depth=6, learning_rate=0.1, feature_share=0.8)
 MOST_TREES = 600
 SMALL_SALES = 100
-
-_ROW_KEYS = (*SERIES_KEYS, "week_date")
-
-
-@dataclass(frozen=True)
-class Setup:
-    features: tuple[str, ...]
-    detrended: bool = False
-
-
-SETUPS = {
-    "no_lags": Setup(CALENDAR + STORE_FACTS),
-    "lags": Setup(CALENDAR + STORE_FACTS + LAGS),
-    "lags_external": Setup(CALENDAR + STORE_FACTS + LAGS + CONDITIONS),
-    "no_lags_trend": Setup(CALENDAR + STORE_FACTS, detrended=True),
-    "lags_trend": Setup(CALENDAR + STORE_FACTS + LAGS, detrended=True),
-}
+ROW_KEYS = (*SERIES_KEYS, "week_date")
 
 
 def in_split(*names: str) -> Column:
@@ -48,55 +28,93 @@ def in_split(*names: str) -> Column:
 
 
 def _features_of(grain: str) -> tuple[str, ...]:
-    return CALENDAR + LAGS + IDENTITY[grain]
+    return CALENDAR + RELATIVE_LAGS + IDENTITY[grain]
+
+
+def sales_forecast(model: Ensemble) -> Column:
+    """The forecast in money of a model that learned multiples of the level."""
+    return model.prediction() * F.col("level")
 
 
 def fit_store_models(stores: DataFrame, depths: Sequence[int] = (FORECAST_TREES.depth,)) -> list[Ensemble]:
     """One model for all stores per depth, each stopped when its validation error stops improving."""
     tasks = [
-        BoostTask(_features_of("store"), "sales", in_split("train"), replace(FORECAST_TREES, trees=MOST_TREES, depth=depth), in_split("validation"))
+        BoostTask(
+            _features_of("store"),
+            "relative_sales",
+            learns_from=in_split("train"),
+            settings=replace(FORECAST_TREES, trees=MOST_TREES, depth=depth),
+            validates_on=in_split("validation"),
+        )
         for depth in depths
     ]
-    return fit_ensembles(stores.where(~in_split("test")), _ROW_KEYS, tasks)
+    return fit_ensembles(stores.where(~in_split("test")), ROW_KEYS, tasks)
 
 
 def fit_grain_model(rows: DataFrame, grain: str) -> Ensemble:
-    """One model for all series of a grain, from everything before the test."""
-    task = BoostTask(_features_of(grain), "sales", F.lit(True), FORECAST_TREES)
-    return fit_ensembles(rows.where(~in_split("test")), _ROW_KEYS, [task])[0]
+    """One boosted model for all series of a grain, from everything before the test."""
+    task = BoostTask(_features_of(grain), "relative_sales", F.lit(True), FORECAST_TREES)
+    return fit_ensembles(rows.where(~in_split("test")), ROW_KEYS, [task])[0]
+
+
+def forest_forecasts(rows: DataFrame, grain: str) -> DataFrame:
+    """The test rows of a grain with the forecast of a random ``forest`` fitted on everything before them."""
+    train, test = rows.where(~in_split("test")), rows.where(in_split("test"))
+    if train.isEmpty():
+        return test.withColumn("forest", F.lit(0.0))
+    # Spark's trees take no nulls; unknown types and sizes get a value below all known ones.
+    values = (F.coalesce(F.col(name).cast("double"), F.lit(-1.0)) for name in _features_of(grain))
+    vector = array_to_vector(F.array(*values))
+    forest = RandomForestRegressor(labelCol="relative_sales", numTrees=30, maxDepth=8, seed=DEFAULT_SEED)
+    predicted = forest.fit(train.withColumn("features", vector)).transform(test.withColumn("features", vector))
+    return predicted.select(*test.columns, (F.col("prediction") * F.col("level")).alias("forest"))
 
 
 def held_out_forecasts(rows: DataFrame, model: Ensemble, keys: Sequence[str]) -> DataFrame:
     """Each test week's sales, those of a year earlier, and the model's forecast one week ahead."""
     return rows.where(in_split("test")).select(
-        *keys, "week_date", F.col("sales").alias("actual"), F.col("lag_52").alias("seasonal_naive"), model.prediction().alias("forecast")
+        *keys,
+        "week_date",
+        F.col("sales").alias("actual"),
+        F.col("lag_52").alias("seasonal_naive"),
+        sales_forecast(model).alias("forecast"),
     )
 
 
 def errors_beside_baseline(forecasts: DataFrame) -> DataFrame:
-    named = forecasts.withColumnRenamed("forecast", "boosted")
-    return named.unpivot("actual", ["boosted", "seasonal_naive"], "model", "forecast").groupBy("model").agg(*error_measures())
+    return (
+        forecasts.withColumnRenamed("forecast", "boosted")
+        .unpivot("actual", ["boosted", "seasonal_naive"], "model", "forecast")
+        .groupBy("model")
+        .agg(*error_measures())
+    )
 
 
 def chain_totals(forecasts: DataFrame) -> DataFrame:
-    return forecasts.groupBy("week_date").agg(*(F.sum(name).alias(name) for name in ("actual", "seasonal_naive", "forecast")))
+    totals = (F.sum(name).alias(name) for name in ("actual", "seasonal_naive", "forecast"))
+    return forecasts.groupBy("week_date").agg(*totals)
 
 
 def with_chain_totals(forecasts: DataFrame) -> DataFrame:
     """Mark the rows too small for percent errors, and add each week's totals over all rows."""
-    totals = chain_totals(forecasts).select("week_date", "actual", "forecast").toDF("week_date", "chain_actual", "chain_forecast")
+    names = {"actual": "chain_actual", "forecast": "chain_forecast"}
+    totals = chain_totals(forecasts).select("week_date", *names).withColumnsRenamed(names)
     is_small = (F.col("actual") < SMALL_SALES).alias("is_small")
-    return forecasts.join(totals, "week_date").select(*forecasts.columns, is_small, "chain_actual", "chain_forecast")
+    return forecasts.join(totals, "week_date").select(*forecasts.columns, is_small, *names.values())
 
 
 def misleading_miss(forecasts: DataFrame, percent: float = 500) -> DataFrame:
     """The small row whose miss is nearest ``percent``: a huge percentage of very little money."""
-    small = forecasts.where((F.col("actual") > 0) & (F.col("actual") < SMALL_SALES)).withColumn("miss_pct", F.abs(miss_pct()))
-    return small.orderBy(F.abs(F.col("miss_pct") - percent), *_ROW_KEYS).limit(1)
+    return (
+        forecasts.where((F.col("actual") > 0) & (F.col("actual") < SMALL_SALES))
+        .withColumn("miss_pct", F.abs(miss_pct()))
+        .orderBy(F.abs(F.col("miss_pct") - percent), *ROW_KEYS)
+        .limit(1)
+    )
 
 
 def hybrid_forecasts(stores: DataFrame, test_weeks: int = QUARTER) -> DataFrame:
-    """A line per store plus one boosted model of what the lines leave over.
+    """A line per store plus one boosted model, without lags, of what the lines leave over.
 
     Trees never predict beyond the values they were trained on; the lines let a growing store do so.
     """
@@ -104,112 +122,13 @@ def hybrid_forecasts(stores: DataFrame, test_weeks: int = QUARTER) -> DataFrame:
         raise ValueError(f"test_weeks must lie between 1 and {WEEKS_PER_YEAR}")
     training = F.col("weeks_ago") >= test_weeks
     slope, trend = trend_line(training)
-    lined = materialize(stores.withColumns({"slope": slope, "trend": trend, "left_over": F.col("sales") - trend}).dropna(subset="slope"))
-    task = BoostTask(SETUPS["no_lags_trend"].features, "left_over", F.lit(True), FORECAST_TREES)
-    (model,) = fit_ensembles(lined.where(training), _ROW_KEYS, [task])
+    lined = stores.withColumns({"slope": slope, "trend": trend, "left_over": F.col("sales") - trend})
+    lined = materialize(lined.dropna(subset="slope"))
+    task = BoostTask(CALENDAR + STORE_FACTS, "left_over", F.lit(True), FORECAST_TREES)
+    (model,) = fit_ensembles(lined.where(training), ROW_KEYS, [task])
     return (
         lined.where(~training)
-        .select("store", "week_date", F.col("sales").alias("actual"), "slope", "trend", model.prediction().alias("remainder"))
+        .withColumn("remainder", model.prediction())
+        .select("store", "week_date", F.col("sales").alias("actual"), "slope", "trend", "remainder")
         .withColumn("forecast", F.col("trend") + F.col("remainder"))
     )
-
-
-def _mape_among(rows: Column, forecast: str) -> Column:
-    return F.avg(F.when(rows, F.abs(miss_pct("sales", forecast))))
-
-
-def depth_sweep(stores: DataFrame, depths: Sequence[int] = (2, 4, 6, 10)) -> DataFrame:
-    """Training and test error of the store model at each depth."""
-    forecasts = {f"depth_{depth}": model.prediction() for depth, model in zip(depths, fit_store_models(stores, depths))}
-    results = (
-        F.struct(
-            F.lit(depth).alias("depth"),
-            *(F.count_if(in_split(split)).alias(f"{split}_rows") for split in ("train", "test")),
-            *(_mape_among(in_split(split), forecast).alias(f"{split}_mape") for split in ("train", "test")),
-        )
-        for depth, forecast in zip(depths, forecasts)
-    )
-    place = F.row_number().over(whole_report().orderBy(F.asc_nulls_last("test_mape"), "depth"))
-    return (
-        fan_out(stores)
-        .withColumns(forecasts)
-        .agg(F.array(*results).alias("results"))
-        .select(F.inline("results"))
-        .withColumns({"gap": F.col("test_mape") - F.col("train_mape"), "is_best": place == 1})
-    )
-
-
-def compare_setups(stores: DataFrame, folds: int = 3) -> DataFrame:
-    """Every setup on each of the last quarters, fitted on all earlier weeks. All fits share their passes."""
-    training = {fold: F.col("weeks_ago") >= (folds - fold + 1) * QUARTER for fold in range(1, folds + 2)}
-    numbers = range(1, folds + 1)
-    lines = {f"line_{fold}": F.zeroifnull(trend_line(training[fold])[1]) for fold in numbers}
-    left_over = {f"left_over_{fold}": F.col("sales") - F.col(f"line_{fold}") for fold in numbers}
-    table = materialize(fan_out(stores.withColumns(lines).withColumns(left_over)))
-
-    runs = [(name, setup, fold) for name, setup in SETUPS.items() for fold in numbers]
-    tasks = [
-        BoostTask(setup.features, f"left_over_{fold}" if setup.detrended else "sales", training[fold], FORECAST_TREES)
-        for _, setup, fold in runs
-    ]
-    models = fit_ensembles(table.where(training[folds]), _ROW_KEYS, tasks)
-    train_rows = dict(zip(numbers, table.agg(*(F.count_if(training[fold]) for fold in numbers)).first()))
-
-    forecasts, results = {}, []
-    for (name, setup, fold), model in zip(runs, models):
-        forecasts[f"{name}_{fold}"] = model.prediction() + (F.col(f"line_{fold}") if setup.detrended else 0)
-        tested = training[fold + 1] & ~training[fold]
-        results.append(
-            F.struct(
-                F.lit(name).alias("setup"),
-                F.lit(fold).alias("fold"),
-                F.lit(train_rows[fold]).cast("long").alias("train_rows"),
-                F.count_if(tested).alias("test_rows"),
-                _mape_among(tested, f"{name}_{fold}").alias("mape"),
-            )
-        )
-    return (
-        table.where(~training[1])
-        .withColumns(forecasts)
-        .agg(F.array(*results).alias("results"))
-        .select(F.inline("results"))
-        .withColumn("mean_mape", F.avg("mape").over(Window.partitionBy("setup")))
-    )
-
-
-def _with_forest_forecast(train: DataFrame, test: DataFrame, features: Sequence[str]) -> DataFrame:
-    if train.isEmpty():
-        return test.withColumn("forest", F.lit(0.0))
-    # Spark's trees take no nulls; unknown types and sizes get a value below all known ones.
-    vector = array_to_vector(F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(-1.0)) for name in features)))
-    forest = RandomForestRegressor(labelCol="sales", predictionCol="forest", numTrees=30, maxDepth=9, maxBins=64, featureSubsetStrategy="0.5", seed=DEFAULT_SEED)
-    return forest.fit(train.withColumn("features", vector)).transform(test.withColumn("features", vector))
-
-
-def compare_grains(table: DataFrame) -> DataFrame:
-    """Last year's sales, boosted trees and a random forest at every grain, and which of them wins."""
-    spark, models = table.sparkSession, ["seasonal_naive", "boosted", "forest"]
-    rows = [table.where(F.col("grain") == grain) for grain in GRAINS]
-    fits = [partial(fit_grain_model, some, grain) for some, grain in zip(rows, GRAINS)] + [
-        partial(_with_forest_forecast, some.where(~in_split("test")), some.where(in_split("test")), _features_of(grain))
-        for some, grain in zip(rows, GRAINS)
-    ]
-    fitted = run_together(spark, fits)
-    errors = (
-        union_all(
-            test.select("grain", "sales", F.col("lag_52").alias("seasonal_naive"), boosted.prediction().alias("boosted"), "forest")
-            for boosted, test in zip(fitted, fitted[len(GRAINS) :])
-        )
-        .unpivot(["grain", "sales"], models, "model", "forecast")
-        .groupBy("grain", "model")
-        .agg(mae("sales").alias("mae"), mape("sales").alias("mape"))
-    )
-    sizes = table.groupBy("grain").agg(F.count_if(~in_split("test")).alias("train_rows"), F.count_if(in_split("test")).alias("test_rows"))
-    place = F.row_number().over(Window.partitionBy("grain").orderBy(F.asc_nulls_last("mae"), place_in(models, "model")))
-    return (
-        local_table(spark, [(grain, model) for grain in GRAINS for model in models], "grain string, model string")
-        .join(sizes, "grain", "left")
-        .fillna(0)
-        .join(errors, ["grain", "model"], "left")
-        .withColumn("is_winner", place == 1)
-    )

@@ -7,7 +7,7 @@ the best n movies, and only the first few members of each kind are ever looked a
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.functions.numeric import at_decimals, clip, ratio_or_zero, vector_length
+from marketloom.functions.numeric import at_decimals, clip, ratio_or_zero, unit_length
 from marketloom.operators.common.ordering import row_numbers, top_per_group
 from marketloom.operators.recommend.genres import GenreSpace, genre_set, shared_genres
 from marketloom.operators.recommend.ratings import valid_ratings
@@ -106,7 +106,7 @@ def _taste_profiles(space: GenreSpace, liked_kinds: DataFrame) -> DataFrame:
         .select(
             "user_id",
             F.col("entries.term").alias("features"),
-            F.transform("entries.weight", lambda weight: weight / vector_length("entries.weight")).alias("weights"),
+            unit_length("entries.weight").alias("weights"),
         )
     )
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.numeric import vector_length
+from marketloom.functions.numeric import unit_length
 from marketloom.operators.common.projection import principal_plane
 from marketloom.runtime import collect_bounded, materialize
 
@@ -80,7 +80,7 @@ class GenreSpace:
                 "terms",
                 F.col("entries.term").alias("features"),
                 F.col("entries.idf").alias("idfs"),
-                F.transform("entries.weight", lambda weight: weight / vector_length("entries.weight")).alias("weights"),
+                unit_length("entries.weight").alias("weights"),
             )
         )
         kinds = materialize(kinds)

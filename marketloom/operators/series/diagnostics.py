@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.dates import WEEKS_PER_YEAR
 from marketloom.functions.numeric import at_decimals, cents
-from marketloom.functions.statistics import slope_p_value, varies
+from marketloom.functions.statistics import varies
 from marketloom.operators.common.joins import null_safe_join
 from marketloom.operators.series.weekly import per_series, unrolled
 
@@ -32,12 +32,27 @@ def _pct_per_year(value: str) -> Column:
     return F.when(cents(F.sum(value)) != 0, F.try_divide(100 * WEEKS_PER_YEAR * slope, F.avg(value)))
 
 
+def _slope_p_value(fit: np.ndarray) -> tuple[float]:
+    """The two-sided p-value of a slope from its R² and degrees of freedom, by Student's t.
+
+    The distribution is a power series in 1 - R² (Abramowitz and Stegun 26.7.3 and 26.7.4). Its first
+    terms add up to the probability inside the statistic and the others to that outside, so a small
+    p-value is summed directly instead of being left over from a subtraction.
+    """
+    explained, (inner_terms, odd) = min(fit[0], 1.0), divmod(int(fit[1]), 2)
+    steps = 2 * np.arange(10 * inner_terms + 30) + 1 + odd
+    first = np.sqrt(explained) * (2 / np.pi * np.sqrt(1 - explained) if odd else 1)
+    terms = np.append(first, (1 - explained) * steps / (steps + 1)).cumprod()
+    outside = 1 - odd * 2 / np.pi * np.arcsin(np.sqrt(explained)) - terms[:inner_terms].sum()
+    return (max(outside if outside > 1e-3 else terms[inner_terms:].sum(), SMALLEST_P_VALUE),)
+
+
 def trend_tests(series: DataFrame, prices: DataFrame) -> DataFrame:
     """A straight line through each series, in money and at the prices of its first week with an index."""
     priced_at = F.when(F.col("cpi").isNotNull(), F.col("position"))
     first_index = F.min_by("cpi", priced_at).over(Window.partitionBy("store"))
     testable = (F.count("value") >= 3) & varies("value")
-    p_value = F.greatest(slope_p_value(F.col("r_squared"), F.col("weeks") - 2), F.lit(SMALLEST_P_VALUE))
+    fit = F.when(F.col("r_squared").isNotNull(), F.array("r_squared", F.col("weeks") - 2))
     return (
         null_safe_join(_weeks(series), prices, ["store", "week_date"], "left")
         .withColumns({"nominal": F.col("observed"), "real": F.col("observed") * (first_index / F.col("cpi"))})
@@ -49,7 +64,7 @@ def trend_tests(series: DataFrame, prices: DataFrame) -> DataFrame:
             F.when(testable, _pct_per_year("value")).alias("pct_per_year"),
             F.when(testable, F.regr_r2("value", "position")).alias("r_squared"),
         )
-        .withColumn("p_value", F.when(F.col("r_squared").isNotNull(), p_value))
+        .withColumn("p_value", per_series(_slope_p_value, "p_value double", fit).p_value)
     )
 
 

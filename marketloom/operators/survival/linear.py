@@ -3,6 +3,7 @@
 Both need nothing but the sums of 1, x and x·xᵀ per tenure, which every task computes for its own rows.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.errors import TooLargeError
-from marketloom.functions.numeric import weighted_sum
+from marketloom.functions.numeric import edges_passed, weighted_sum
 from marketloom.operators.common.blocks import RowBlocks
 from marketloom.operators.survival.features import SurvivalFeatures
 from marketloom.operators.survival.timeline import StepCurve, Timeline, still_at_risk
@@ -50,9 +51,7 @@ class CoxModel(Ranker):
 
     def median_tenure(self) -> Column:
         """For rows with their ``risk``: the first tenure that they outlive with a chance of a half at most."""
-        with np.errstate(divide="ignore"):
-            fatal_risks = np.log(np.log(2) / self.baseline.values)
-        outlived = F.size(F.filter(F.lit(fatal_risks), lambda fatal: F.col("risk") < fatal))
+        outlived = edges_passed(F.exp("risk"), self.baseline.values, lambda own, base: own * base < math.log(2))
         return F.get(F.lit(self.baseline.tenures), outlived).cast("int")
 
     def curves(self, customers: DataFrame, keys: Sequence[str]) -> DataFrame:

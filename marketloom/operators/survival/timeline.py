@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.functions.numeric import edges_passed
 from marketloom.operators.survival.curves import life_table
 from marketloom.runtime import collect_bounded
 
@@ -33,8 +34,7 @@ class StepCurve:
         return float(np.append(self.start, self.values)[self.tenures.searchsorted(month, "right")])
 
     def at_own_tenure(self) -> Column:
-        steps = F.size(F.filter(F.lit(self.tenures), lambda tenure: tenure <= F.col("tenure")))
-        return F.get(F.lit(np.append(self.start, self.values)), steps)
+        return F.get(F.lit(np.append(self.start, self.values)), edges_passed(F.col("tenure"), self.tenures))
 
 
 @dataclass(frozen=True)

@@ -1,16 +1,23 @@
 """Helpers shared by the tests: building small tables and comparing results with SQL."""
 
+import contextlib
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from marketloom.runtime import local_table
 from marketloom.sources.schemas import table_schema
 
 
@@ -18,8 +25,38 @@ def sample_data(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
-def write_rows(path: Path, table: str, rows: Iterable[Sequence]) -> None:
-    schema = to_arrow_schema(table_schema(table))
+def job_name(parameter: object) -> str:
+    """Names a test of a job and its SQL after the job."""
+    return getattr(parameter, "__name__", "sql")
+
+
+def table(spark: SparkSession, schema: str | StructType, rows: Iterable[Sequence]) -> DataFrame:
+    return local_table(spark, rows, schema)
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same rows, but the task that computes them fails, as if the job had been stopped."""
+    return rows.where(F.assert_true(F.spark_partition_id() < 0, "stopped for the test").isNull())
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def complete_frame(data_dir: str, name: str) -> pd.DataFrame:
+    return pq.read_table(f"{data_dir}/{name}.parquet").drop_null().to_pandas()
+
+
+def share_ordered(higher: Sequence[float], lower: Sequence[float], weights: Sequence[float] | None = None) -> float:
+    """The share of all pairs in which the first really is higher, ties counting half."""
+    wins = (np.sign(np.subtract.outer(np.asarray(higher), np.asarray(lower))) + 1) / 2
+    return np.average(wins.mean(axis=1), weights=weights)
+
+
+def write_rows(path: Path, name: str, rows: Iterable[Sequence]) -> None:
+    schema = to_arrow_schema(table_schema(name))
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
 
@@ -44,7 +81,7 @@ def as_tuples(table: DataFrame | pa.Table) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = [str(value) for value in row if not isinstance(value, float)]
     return exact, [float(f"{value:.7g}") for value in row if isinstance(value, float)]
 
 

@@ -1,0 +1,81 @@
+import json
+
+import numpy as np
+import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
+
+from marketloom.operators.boosting import training
+from marketloom.operators.boosting.ensemble import Ensemble
+from marketloom.operators.boosting.training import BoostSettings, BoostTask, fit_ensembles
+from marketloom.operators.boosting.trees import BinnedRows, leaves_of
+from marketloom.runtime import materialize
+from tests.support import table
+
+FEATURES = ["a", "b", "noise"]
+
+
+@pytest.fixture(scope="module")
+def rows(spark):
+    draw = np.random.default_rng(1)
+    a, b, noise = draw.uniform(-1, 1, (3, 12_000))
+    label = np.sin(3 * a) + 2 * a * b + draw.normal(0, 0.2, len(a))
+    return materialize(table(spark, "id long, a double, b double, noise double, label double", zip(range(len(a)), a, b, noise, label)))
+
+
+def held_out_error(rows, prediction):
+    return rows.where("id >= 9000").withColumn("guess", prediction).agg(F.avg((F.col("guess") - F.col("label")) ** 2)).first()[0]
+
+
+def test_a_stump_takes_the_best_of_all_splits():
+    draw = np.random.default_rng(2)
+    columns, residuals = draw.integers(0, 9, (3, 60)).astype(float), draw.normal(size=60)
+
+    def worth(right):
+        return sum(residuals[side].sum() ** 2 / (side.sum() + 1) for side in (right, ~right))
+
+    stump = BinnedRows(columns).grow(residuals, np.ones(60), np.arange(3), depth=1, penalty=1.0)
+    assert worth(leaves_of(columns, stump) == 1) == pytest.approx(max(worth(column > cut) for column in columns for cut in range(9)))
+
+
+def test_missing_values_can_be_split_off():
+    columns = np.array([[np.nan, np.nan, -5.0, 3.0]])
+    stump = BinnedRows(columns).grow(np.array([4.0, 4.0, -1.0, -1.0]), np.ones(4), np.arange(1), depth=1, penalty=1.0)
+    assert leaves_of(columns, stump).tolist() == [0, 0, 1, 1]
+
+
+def test_leaf_values_come_from_all_shards(rows):
+    (model,) = fit_ensembles(rows, ["id"], [BoostTask(FEATURES, "label", F.lit(True), BoostSettings(trees=1, depth=3, learning_rate=1))])
+    local = rows.toPandas()
+    leaves = leaves_of(local[FEATURES].to_numpy().T.copy(), model.trees[0])
+    expected = np.bincount(leaves, local.label - local.label.mean(), 8) / (np.bincount(leaves, minlength=8) + 1)
+    assert model.leaf_values[0] == pytest.approx(expected)
+
+
+def test_held_out_error_is_on_a_par_with_level_by_level_boosting(rows, monkeypatch):
+    monkeypatch.setattr(training, "TREES_PER_PASS", 4)
+    (model,) = fit_ensembles(rows, ["id"], [BoostTask(FEATURES, "label", F.col("id") < 9000, BoostSettings(trees=15, learning_rate=0.4))])
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
+    levelwise = GBTRegressor(maxIter=15, maxDepth=4, stepSize=0.2).fit(vectors.where("id < 9000"))
+    assert held_out_error(rows, model.prediction()) < 1.1 * held_out_error(levelwise.transform(vectors), F.col("prediction"))
+    importance = model.importance()
+    assert sum(importance.values()) == pytest.approx(1) and importance["noise"] < 0.01 < importance["b"] < importance["a"]
+
+
+def test_models_share_passes_stop_early_and_ignore_row_order(rows):
+    learns, validates = F.col("id") < 6000, F.col("id").between(6000, 8999)
+    tasks = [
+        BoostTask(FEATURES, "label", learns, BoostSettings(trees=40, row_share=0.8, feature_share=0.6)),
+        BoostTask(["noise"], "label", learns, BoostSettings(trees=500, patience=5), validates),
+        BoostTask(FEATURES, "label", F.lit(False), BoostSettings()),
+    ]
+    full, stopped, unlearned = fit_ensembles(rows, ["id"], tasks)
+    assert len(full.trees) == 40 and 1 <= len(stopped.trees) < 30 and not unlearned.trees
+
+    unseen_changed = rows.withColumn("label", F.when(learns, F.col("label")).otherwise(99.0)).orderBy("noise")
+    again = fit_ensembles(unseen_changed, ["id"], tasks[:1])[0]
+    assert np.array(again.leaf_values) == pytest.approx(np.array(full.leaf_values))
+
+    restored = Ensemble.from_document(json.loads(json.dumps(full.to_document())))
+    assert held_out_error(rows, restored.prediction()) == pytest.approx(held_out_error(rows, full.prediction()))
