@@ -47,7 +47,9 @@ def vector_length(values: Column | str) -> Column:
 
 def unit_length(values: Column | str) -> Column:
     """The vector scaled to length 1."""
-    return F.zip_with(values, F.array_repeat(vector_length(values), F.size(values)), lambda value, length: value / length)
+    return F.zip_with(
+        values, F.array_repeat(vector_length(values), F.size(values)), lambda value, length: value / length
+    )
 
 
 def edges_passed(value: Column, edges: Sequence[float], passes: Callable[[Column, Column], Column] = ge) -> Column:

@@ -58,10 +58,18 @@ def frequent_sets(lines: DataFrame, min_support: float = 0.001, max_size: int =
     total = contents.agg(F.sum("times")).first()[0] or 0
     is_frequent = F.col("baskets") >= math.ceil(Fraction(str(min_support)) * total)
     singles = contents.select(F.explode("items").alias("item"), "times").groupBy("item")
-    popular = collect_bounded(singles.agg(F.sum("times").alias("baskets")).where(is_frequent), ITEM_LIMIT, "frequent items")
-    levels = [local_table(lines.sparkSession, [([item], baskets) for item, baskets in popular], "itemset array<string>, baskets long")]
+    popular = collect_bounded(
+        singles.agg(F.sum("times").alias("baskets")).where(is_frequent), ITEM_LIMIT, "frequent items"
+    )
+    levels = [
+        local_table(
+            lines.sparkSession, [([item], baskets) for item, baskets in popular], "itemset array<string>, baskets long"
+        )
+    ]
 
-    contents = contents.select("times", F.filter("items", lambda item: item.isin([row.item for row in popular])).alias("later"))
+    contents = contents.select(
+        "times", F.filter("items", lambda item: item.isin([row.item for row in popular])).alias("later")
+    )
     names, is_long = ["item_1"], F.size("later") > LONG_BASKET
     # The work on a long basket is shared out by first item, so that no task has to do all of it.
     growing = _take_next_item(contents.where(~is_long), names[0]).unionByName(

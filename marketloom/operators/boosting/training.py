@@ -156,7 +156,11 @@ def _pack_shards(frame: DataFrame, keys: Sequence[str], cells: Column, shards: i
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if filled := [batch for batch in batches if batch.num_rows]:
             rows = pa.Table.from_batches(filled)
-            packed = {"slot": [rows["slot"][0].as_py()], "rows": [len(rows)], "cells": [as_matrix(rows["cells"]).tobytes()]}
+            packed = {
+                "slot": [rows["slot"][0].as_py()],
+                "rows": [len(rows)],
+                "cells": [as_matrix(rows["cells"]).tobytes()],
+            }
             yield pa.record_batch(packed)
 
     def unpack(packed) -> tuple[int, int, np.ndarray]:

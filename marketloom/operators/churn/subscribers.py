@@ -66,5 +66,7 @@ def feature_correlations(encoded: DataFrame) -> DataFrame:
     return (
         encoded.agg(*(correlation(name, LABEL).alias(name) for name in FEATURES))
         .unpivot([], list(FEATURES), "feature", "correlation")
-        .withColumns({"is_highest": is_first(-value), "is_lowest": is_first(value), "is_weakest": is_first(F.abs(value))})
+        .withColumns(
+            {"is_highest": is_first(-value), "is_lowest": is_first(value), "is_weakest": is_first(F.abs(value))}
+        )
     )

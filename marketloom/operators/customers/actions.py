@@ -72,7 +72,9 @@ def campaign_case(customers: DataFrame, cost_per_customer: float = 25.0, success
         member = F.col("segment").isin(segments) & F.col("tier").isin(tiers)
         value = F.zeroifnull(F.sum(F.when(member, F.col("future_value"))))
         totals.append(
-            F.struct(F.lit(audience).alias("audience"), F.count_if(member).alias("customers"), value.alias("future_value"))
+            F.struct(
+                F.lit(audience).alias("audience"), F.count_if(member).alias("customers"), value.alias("future_value")
+            )
         )
     cost, saved = F.col("customers") * float(cost_per_customer), F.col("future_value") * success_rate
     return (

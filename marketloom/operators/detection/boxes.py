@@ -38,12 +38,24 @@ def usable_boxes(photos: DataFrame) -> DataFrame:
     return (
         _entries(photos)
         .where(fault_of(entry).isNull())
-        .select("model", "image", "width", "height", (F.col("place") + 1).alias("position"), "entry.class_id", "entry.label", "entry.confidence", box.alias("box"))
+        .select(
+            "model",
+            "image",
+            "width",
+            "height",
+            (F.col("place") + 1).alias("position"),
+            "entry.class_id",
+            "entry.label",
+            "entry.confidence",
+            box.alias("box"),
+        )
     )
 
 
 def rejected_entries(photos: DataFrame) -> DataFrame:
-    return _entries(photos).groupBy(fault_of(F.col("entry")).alias("reason")).agg(F.count("*").alias("entries")).dropna()
+    return (
+        _entries(photos).groupBy(fault_of(F.col("entry")).alias("reason")).agg(F.count("*").alias("entries")).dropna()
+    )
 
 
 def photos_seen(photos: DataFrame, folder: str | None = None) -> DataFrame:
@@ -56,7 +68,8 @@ def label_summary(boxes: DataFrame, threshold_pcts: Sequence[int] = (10, 25, 50,
     """Boxes and photos per model and label at each confidence threshold, also where none remain."""
     confidence = F.col("confidence")
     per_photo = boxes.groupBy("model", shown_label(F.col("label")).alias("label"), "image").agg(
-        F.max(confidence).alias("confidence"), *(F.count_if(confidence >= pct / 100).alias(f"from_{pct}") for pct in threshold_pcts)
+        F.max(confidence).alias("confidence"),
+        *(F.count_if(confidence >= pct / 100).alias(f"from_{pct}") for pct in threshold_pcts),
     )
     levels = (
         F.struct(
@@ -67,7 +80,11 @@ def label_summary(boxes: DataFrame, threshold_pcts: Sequence[int] = (10, 25, 50,
         )
         for pct in threshold_pcts
     )
-    return per_photo.groupBy("model", "label").agg(F.array(*levels).alias("levels")).select("model", "label", F.inline("levels"))
+    return (
+        per_photo.groupBy("model", "label")
+        .agg(F.array(*levels).alias("levels"))
+        .select("model", "label", F.inline("levels"))
+    )
 
 
 def training_labels(boxes: DataFrame) -> DataFrame:
@@ -82,7 +99,14 @@ def training_labels(boxes: DataFrame) -> DataFrame:
     return (
         boxes.where((F.col("width") > 0) & (F.col("height") > 0))
         .withColumns({"class_id": F.zeroifnull("class_id"), **shares})
-        .select("model", "image", "position", "class_id", *shares, F.format_string("%d %.4f %.4f %.4f %.4f", "class_id", *shares).alias("line"))
+        .select(
+            "model",
+            "image",
+            "position",
+            "class_id",
+            *shares,
+            F.format_string("%d %.4f %.4f %.4f %.4f", "class_id", *shares).alias("line"),
+        )
     )
 
 

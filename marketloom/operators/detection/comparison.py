@@ -10,15 +10,22 @@ DEFAULT_CONFIDENCE = 0.25
 NOTHING_SEEN = "—"
 
 
-def kept_boxes(photos: DataFrame, folder: str = DEFAULT_FOLDER, min_confidence: float = DEFAULT_CONFIDENCE) -> DataFrame:
+def kept_boxes(
+    photos: DataFrame, folder: str = DEFAULT_FOLDER, min_confidence: float = DEFAULT_CONFIDENCE
+) -> DataFrame:
     """Per photo that the fine-tuned model saw: the confident boxes ``before`` and ``after``, surest first."""
 
     def if_kept(entry: Column, place: Column) -> Column:
-        box = F.struct(-entry.confidence, place, shown_label(entry.label).alias("label"), entry.confidence.alias("confidence"))
+        box = F.struct(
+            -entry.confidence, place, shown_label(entry.label).alias("label"), entry.confidence.alias("confidence")
+        )
         return F.when(fault_of(entry).isNull() & (entry.confidence >= min_confidence), box)
 
     def detections_of(model: str, name: str) -> DataFrame:
-        return photos.where((F.col("model") == model) & F.col("image").startswith(f"{folder}/")).select("image", F.col("detections").alias(name))
+        return (
+            photos.where((F.col("model") == model) & F.col("image").startswith(f"{folder}/"))
+            .select("image", F.col("detections").alias(name))
+        )
 
     def kept(name: str) -> Column:
         return F.sort_array(F.array_compact(F.transform(F.coalesce(name, F.array()), if_kept))).alias(name)
@@ -48,10 +55,19 @@ def side_by_side(kept: DataFrame) -> DataFrame:
 
 def substitute_labels(kept: DataFrame, new_label: str = DEFAULT_FOLDER, count: int = 3) -> DataFrame:
     """The photos on which each model names the dish, and the labels that the old one uses most."""
-    commonest = kept.select(F.explode("before.label").alias("label")).groupBy("label").count().orderBy(F.desc("count"), "label").take(count)
+    commonest = (
+        kept.select(F.explode("before.label").alias("label"))
+        .groupBy("label")
+        .count()
+        .orderBy(F.desc("count"), "label")
+        .take(count)
+    )
     return kept.agg(
         F.count("*").alias("photos"),
-        *(F.count_if(F.exists(side, lambda box: box.label.contains(new_label))).alias(f"named_{side}") for side in ("before", "after")),
+        *(
+            F.count_if(F.exists(side, lambda box: box.label.contains(new_label))).alias(f"named_{side}")
+            for side in ("before", "after")
+        ),
         F.lit([label for label, _ in commonest]).cast("array<string>").alias("substitutes"),
         F.lit([boxes for _, boxes in commonest]).cast("array<long>").alias("substitute_boxes"),
     )

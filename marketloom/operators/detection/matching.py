@@ -39,10 +39,16 @@ def overlapping_pairs(first: DataFrame, second: DataFrame, on: Sequence[str], ba
         return F.floor(coordinate / (2 * F.pow(_SIZE_CLASS_RATIO, "size_class")))
 
     def with_area(boxes: DataFrame, name: str) -> DataFrame:
-        return boxes.where((extent(box, "x") > 0) & (extent(box, "y") > 0)).select(*on, "box", F.struct("position", "label", "box").alias(name))
+        return (
+            boxes.where((extent(box, "x") > 0) & (extent(box, "y") > 0))
+            .select(*on, "box", F.struct("position", "label", "box").alias(name))
+        )
 
     filed = with_area(second, "second").withColumn("size_class", size_class(size))
-    seekers = with_area(first, "first").withColumn("size_class", F.explode(F.sequence(size_class(size * lenient), size_class(size / lenient))))
+    seekers = (
+        with_area(first, "first")
+        .withColumn("size_class", F.explode(F.sequence(size_class(size * lenient), size_class(size / lenient))))
+    )
     for axis in "xy":
         middle, reach = centre(box, axis), extent(box, axis) * (1 - lenient) / lenient
         filed = filed.withColumn(axis, cell(middle))
@@ -63,7 +69,9 @@ def grade_detector(photos: DataFrame, bar_pcts: Sequence[int] = range(50, 100, 5
     """
 
     def boxes_of(model: str, other: str) -> DataFrame:
-        both_saw = photos.where(F.col("model") == model).join(photos.where(F.col("model") == other), "image", "left_semi")
+        both_saw = photos.where(F.col("model") == model).join(
+            photos.where(F.col("model") == other), "image", "left_semi"
+        )
         return usable_boxes(both_saw)
 
     boxes = materialize(boxes_of(FINE_TUNED, HAND_DRAWN).union(boxes_of(HAND_DRAWN, FINE_TUNED)))
@@ -71,10 +79,15 @@ def grade_detector(photos: DataFrame, bar_pcts: Sequence[int] = range(50, 100, 5
     aims = (
         overlapping_pairs(_without_copies(found), _without_copies(drawn), ["image", "label"], min(bar_pcts) / 100)
         .groupBy("image", "label", "first.box")
-        .agg(F.min_by("second.position", F.struct(-at_decimals(F.col("iou")), "second.position")).alias("aim"), F.max("iou").alias("iou"))
+        .agg(
+            F.min_by("second.position", F.struct(-at_decimals(F.col("iou")), "second.position")).alias("aim"),
+            F.max("iou").alias("iou"),
+        )
     )
     # Boxes without an aim compete with nobody, so each is a group of its own.
-    rivals = Window.partitionBy("image", F.coalesce("aim", -F.col("position"))).orderBy(F.desc("confidence"), "position")
+    rivals = Window.partitionBy("image", F.coalesce("aim", -F.col("position"))).orderBy(
+        F.desc("confidence"), "position"
+    )
     is_hit = {pct: _reaches(F.col("iou"), pct / 100) & ~_reaches(F.col("rival_iou"), pct / 100) for pct in bar_pcts}
     per_confidence = (
         found.join(aims, ["image", "label", "box"], "left")
@@ -109,5 +122,9 @@ def grades_in_counts(grades: DataFrame) -> DataFrame:
     """Precision as right and false boxes per 100 drawn, and recall as things found and missed per 100."""
     right, found = (F.round(100 * F.col(name)).cast("int") for name in ("precision", "recall"))
     return grades.select(
-        "bar_pct", right.alias("right_per_100"), (100 - right).alias("false_per_100"), found.alias("found_per_100"), (100 - found).alias("missed_per_100")
+        "bar_pct",
+        right.alias("right_per_100"),
+        (100 - right).alias("false_per_100"),
+        found.alias("found_per_100"),
+        (100 - found).alias("missed_per_100"),
     )

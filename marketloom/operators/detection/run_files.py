@@ -44,7 +44,11 @@ def training_metrics(files: DataFrame) -> DataFrame:
         .where((F.col("line_no") > 0) & (F.size("cells") == F.col("width")))
         .groupBy("run_id", epoch.alias("epoch"))
         .agg(F.max_by(values, "line_no").alias("values"))
-        .select("run_id", "epoch", F.explode(F.map_from_arrays(F.lit(list(METRIC_NAMES.values())), "values")).alias("metric", "value"))
+        .select(
+            "run_id",
+            "epoch",
+            F.explode(F.map_from_arrays(F.lit(list(METRIC_NAMES.values())), "values")).alias("metric", "value"),
+        )
         .dropna()
     )
 

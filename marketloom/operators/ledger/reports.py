@@ -31,7 +31,9 @@ def region_report(ledger: DataFrame) -> DataFrame:
     standing = F.struct(-F.col("total_sales"), F.col("region").isNull(), "region")
     whole, rivals, last_count, last_average = (
         totals.dropna(subset="total_sales")
-        .agg(cents(F.sum("total_sales")), F.count("*"), F.max_by("n_sales", standing), F.max_by("average_sale", standing))
+        .agg(
+            cents(F.sum("total_sales")), F.count("*"), F.max_by("n_sales", standing), F.max_by("average_sale", standing)
+        )
         .first()
     )
     more, bigger = F.col("n_sales") > F.lit(last_count), F.col("average_sale") > F.lit(last_average)
@@ -54,14 +56,18 @@ def biggest_sales(ledger: DataFrame, count: int = 10) -> DataFrame:
 
 def sales_above(ledger: DataFrame, region: str, amount: float) -> DataFrame:
     """All sales of a region above an amount, ranked from the biggest."""
-    return row_numbers(ledger.where((F.col("region") == region) & (F.col("amount") > amount)), _biggest_first(), "rank", start=1)
+    return row_numbers(
+        ledger.where((F.col("region") == region) & (F.col("amount") > amount)), _biggest_first(), "rank", start=1
+    )
 
 
 def column_profile(table: DataFrame) -> DataFrame:
     """Per column of any table: its type in plain words, nulls, distinct values and whether it is a key."""
 
     def profile(position: int, field: T.StructField) -> Column:
-        plain = next((words for kind, words in PLAIN_TYPES if isinstance(field.dataType, kind)), field.dataType.simpleString())
+        plain = next(
+            (words for kind, words in PLAIN_TYPES if isinstance(field.dataType, kind)), field.dataType.simpleString()
+        )
         rows, different = F.count("*"), F.count_distinct(field.name)
         return F.struct(
             F.lit(field.name).alias("column_name"),

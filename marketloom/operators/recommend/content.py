@@ -21,7 +21,9 @@ def similar_movies(space: GenreSpace, count: int = 10) -> DataFrame:
     """Every movie's most similar other movies by cosine, ties to the lower id."""
     with_self = count + 1
     members = space.members.withColumn("genre_set", genre_set())
-    queries = space.kinds.select(F.col("kind").alias("query_id"), "features", "weights", F.lit(with_self).alias("wanted"))
+    queries = space.kinds.select(
+        F.col("kind").alias("query_id"), "features", "weights", F.lit(with_self).alias("wanted")
+    )
     first_members = top_per_group(members, ["kind"], ["movie_id"], with_self).drop("rank")
     entry = F.struct(-at_decimals(F.col("score")), "movie_id", "title", "genre_set", "score")
     lists = (
@@ -58,9 +60,13 @@ def list_diversity(space: GenreSpace, lists: DataFrame) -> DataFrame:
 
     For each term, the products over all pairs add up to the square of the sum less the sum of squares.
     """
-    vectors = space.members.join(space.kinds, "kind").select(F.col("movie_id").alias("similar_id"), "features", "weights")
+    vectors = space.members.join(space.kinds, "kind").select(
+        F.col("movie_id").alias("similar_id"), "features", "weights"
+    )
     entries = lists.join(vectors, "similar_id").select(
-        "movie_id", "similarity", F.posexplode_outer(F.map_from_arrays("features", "weights")).alias("place", "term", "weight")
+        "movie_id",
+        "similarity",
+        F.posexplode_outer(F.map_from_arrays("features", "weights")).alias("place", "term", "weight"),
     )
     once_per_movie, weight = F.zeroifnull("place") == 0, F.col("weight")
     totals = (
@@ -117,12 +123,16 @@ def closest_to_taste(space: GenreSpace, favourites: DataFrame, count: int = 10)
         favourites.groupBy("user_id", "kind").agg(F.sum("liking").alias("liking"), F.count("*").alias("taken"))
     )
     # Favourites may use up their own kinds, so each of those calls for one more kind.
-    demand = liked_kinds.groupBy("user_id").agg((F.count("*") + count).alias("wanted"), F.sum("taken").alias("favourites"))
+    demand = liked_kinds.groupBy("user_id").agg(
+        (F.count("*") + count).alias("wanted"), F.sum("taken").alias("favourites")
+    )
     queries = _taste_profiles(space, liked_kinds).join(demand, "user_id").withColumnRenamed("user_id", "query_id")
 
     # Members of a kind sit in consecutive seats, so the first few of any kind are a short range.
     seats = materialize(row_numbers(space.members.select("kind", "movie_id"), ["kind", "movie_id"], "seat"))
-    first_seats = seats.where(F.col("kind") == F.col("movie_id")).join(space.kinds, "kind").select("kind", "seat", "movies")
+    first_seats = (
+        seats.where(F.col("kind") == F.col("movie_id")).join(space.kinds, "kind").select("kind", "seat", "movies")
+    )
     closer = Window.partitionBy("user_id").orderBy(F.desc("closeness")).rangeBetween(Window.unboundedPreceding, -1)
     missing = count - F.zeroifnull(F.sum(F.col("movies") - F.col("taken")).over(closer))
     candidates = (
@@ -134,7 +144,10 @@ def closest_to_taste(space: GenreSpace, favourites: DataFrame, count: int = 10)
         .withColumn("closeness", at_decimals(F.col("score")).cast("long"))
         .withColumn("missing", missing)
         .where(F.col("missing") > 0)
-        .withColumn("seat", F.explode(F.sequence("seat", F.col("seat") + F.least("movies", F.col("missing") + F.col("taken")) - 1)))
+        .withColumn(
+            "seat",
+            F.explode(F.sequence("seat", F.col("seat") + F.least("movies", F.col("missing") + F.col("taken")) - 1)),
+        )
         .join(seats.drop("kind"), "seat")
         .join(favourites, ["user_id", "movie_id"], "left_anti")
     )

@@ -65,7 +65,9 @@ def _sharing_rare_features(entries: DataFrame, profiles: DataFrame, pair_count:
     )
     product, shared = _popular_overlap("a", "b")
     meet = (F.col("a.feature") == F.col("b.feature")) & (F.col("a.id") < F.col("b.id"))
-    directions = [F.struct(F.col(one).alias("id"), F.col(two).alias("other")) for one, two in [("low", "high"), ("high", "low")]]
+    directions = [
+        F.struct(F.col(one).alias("id"), F.col(two).alias("other")) for one, two in [("low", "high"), ("high", "low")]
+    ]
     return (
         rare.alias("a")
         .join(rare.alias("b").hint("merge"), meet)
@@ -85,10 +87,17 @@ def _by_popular_features(profiles: DataFrame, known: DataFrame, count: int, slac
     )
     floors = known.where(F.col("rank") == count).select("id", "similarity")
     queries = parts.join(floors, "id", "left").select(
-        F.col("id").alias("query_id"), "features", "weights", F.lit(count + 1).alias("wanted"), F.zeroifnull("similarity").alias("floor")
+        F.col("id").alias("query_id"),
+        "features",
+        "weights",
+        F.lit(count + 1).alias("wanted"),
+        F.zeroifnull("similarity").alias("floor"),
     )
     # Of equal vectors only the lowest ids can ever win a tie.
-    targets = top_per_group(parts, ["features", "weights"], ["id"], count + 1).select(F.col("id").alias("target_id"), "features", "weights")
+    targets = (
+        top_per_group(parts, ["features", "weights"], ["id"], count + 1)
+        .select(F.col("id").alias("target_id"), "features", "weights")
+    )
     return (
         best_matches(queries, targets, slack)
         .where((F.col("score") > 0) & (F.col("query_id") != F.col("target_id")))
@@ -136,5 +145,7 @@ def nearest_vectors(
     others += [_strangers(profiles, count)] if fill else []
     if others:
         candidates = union_all([known.drop("rank"), *others]).repartition("id").groupBy("id", "other")
-        known = _closest(candidates.agg(F.max("similarity").alias("similarity"), F.max("shared").alias("shared")), count)
+        known = _closest(
+            candidates.agg(F.max("similarity").alias("similarity"), F.max("shared").alias("shared")), count
+        )
     return known.select("id", "rank", "other", F.least("similarity", F.lit(1.0)).alias("similarity"), "shared")

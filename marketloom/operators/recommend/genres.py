@@ -101,11 +101,15 @@ def term_weights(space: GenreSpace) -> DataFrame:
 
 def genre_map(space: GenreSpace) -> DataFrame:
     """Every movie's place on the two principal axes of the term vectors."""
-    terms = sorted(row.term for row in collect_bounded(space.entries().select("term").distinct(), MAP_TERM_LIMIT, "genre terms"))
+    terms = sorted(
+        row.term for row in collect_bounded(space.entries().select("term").distinct(), MAP_TERM_LIMIT, "genre terms")
+    )
     if not terms:
         return space.members.select("movie_id", F.lit(0.0).alias("x"), F.lit(0.0).alias("y"))
     weight_of = F.map_from_arrays("features", "weights")
-    dense = space.kinds.withColumn("vector", F.transform(F.lit(terms), lambda term: F.coalesce(weight_of[term], F.lit(0.0))))
+    dense = space.kinds.withColumn(
+        "vector", F.transform(F.lit(terms), lambda term: F.coalesce(weight_of[term], F.lit(0.0)))
+    )
     plane = principal_plane(dense, "vector", F.col("movies"))
     places = dense.select("kind", plane.coordinate("vector", 0).alias("x"), plane.coordinate("vector", 1).alias("y"))
     return space.members.join(places, "kind").select("movie_id", "x", "y")

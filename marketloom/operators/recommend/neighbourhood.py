@@ -58,5 +58,7 @@ def neighbours_choice(matrix: RatingMatrix, count: int = 10, neighbours: int = 3
         .where((F.col("raters") >= fewest_raters) & F.col("score").isNotNull())
         .join(matrix.cells, ["user_id", "title_no"], "left_anti")
     )
-    best = top_per_group(candidates, ["user_id"], [at_decimals(F.col("score")).desc(), F.desc("raters"), "title_no"], count)
+    best = top_per_group(
+        candidates, ["user_id"], [at_decimals(F.col("score")).desc(), F.desc("raters"), "title_no"], count
+    )
     return matrix.with_title(best, "title_no", "title").select("user_id", "rank", "title", "score", "raters")

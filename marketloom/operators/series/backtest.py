@@ -64,7 +64,10 @@ def weekly_forecasts(tests: DataFrame, models: Sequence[str], horizon: int = QUA
         tests = with_forecast(tests, model, F.col("history"), horizon)
     keys = ["store", "fold", "test_from", "train_weeks"]
     per_model = tests.unpivot([*keys, "actuals"], list(models), "model", "forecasts")
-    return unrolled(per_model, [*keys, "model"], "test_from", actual=F.col("actuals"), forecast=F.col("forecasts")).drop("position")
+    return (
+        unrolled(per_model, [*keys, "model"], "test_from", actual=F.col("actuals"), forecast=F.col("forecasts"))
+        .drop("position")
+    )
 
 
 def last_year_forecasts(series: DataFrame, folds: int = 3) -> DataFrame:
@@ -93,7 +96,8 @@ def fold_scores(forecasts: DataFrame, models: Sequence[str]) -> DataFrame:
             {
                 "fold_winner": _lowest(errors),
                 "winner": _lowest({model: F.avg(error).over(one_series) for model, error in errors.items()}),
-                "is_hardest": difficulty.isNotNull() & (F.row_number().over(one_series.orderBy(difficulty.desc(), "fold")) == 1),
+                "is_hardest": difficulty.isNotNull()
+                & (F.row_number().over(one_series.orderBy(difficulty.desc(), "fold")) == 1),
             }
         )
     )
@@ -168,7 +172,12 @@ def christmas_errors(series: DataFrame, weeks_before: int = 6) -> DataFrame:
         return F.max(F.when(position == place, F.col("week_date")))
 
     return (
-        unrolled(series.where(F.col("weeks") >= WEEKS_PER_YEAR + QUARTER), ["store", "weeks"], "first_week", actual=F.col("sales"))
+        unrolled(
+            series.where(F.col("weeks") >= WEEKS_PER_YEAR + QUARTER),
+            ["store", "weeks"],
+            "first_week",
+            actual=F.col("sales"),
+        )
         .withColumn("christmas_start", F.when(run_up > WEEKS_PER_YEAR, run_up))
         .withColumn("forecast", F.lag("actual", WEEKS_PER_YEAR).over(one_series.orderBy(position)))
         .withColumn("quiet", F.when(position >= F.col("weeks") - QUARTER, F.col("actual")))

@@ -83,14 +83,28 @@ def decompose(series: DataFrame) -> DataFrame:
         return F.when(F.col("model") == "additive", whole - part).otherwise(F.try_divide(whole, part))
 
     detrended = without(F.col("observed"), F.col("trend"))
-    all_phases = F.avg(F.when(position < WEEKS_PER_YEAR, F.col("phase_mean"))).over(Window.partitionBy("store", "model"))
+    all_phases = F.avg(F.when(position < WEEKS_PER_YEAR, F.col("phase_mean"))).over(
+        Window.partitionBy("store", "model")
+    )
     return (
         _weeks(series.where(F.col("weeks") >= 2 * WEEKS_PER_YEAR).withColumn("models", models), "weeks", "models")
-        .withColumn("trend", F.when(position.between(half, F.col("weeks") - half - 1), two_years / (2 * WEEKS_PER_YEAR)))
+        .withColumn(
+            "trend", F.when(position.between(half, F.col("weeks") - half - 1), two_years / (2 * WEEKS_PER_YEAR))
+        )
         .withColumn("model", F.explode("models"))
-        .withColumn("phase_mean", F.avg(detrended).over(Window.partitionBy("store", "model", position % WEEKS_PER_YEAR)))
+        .withColumn(
+            "phase_mean", F.avg(detrended).over(Window.partitionBy("store", "model", position % WEEKS_PER_YEAR))
+        )
         .withColumn("seasonal", without(F.col("phase_mean"), all_phases))
-        .select("store", "model", "week_date", "observed", "trend", "seasonal", without(detrended, F.col("seasonal")).alias("residual"))
+        .select(
+            "store",
+            "model",
+            "week_date",
+            "observed",
+            "trend",
+            "seasonal",
+            without(detrended, F.col("seasonal")).alias("residual"),
+        )
     )
 
 
@@ -119,7 +133,13 @@ def autocorrelations(series: DataFrame, lags: int = MOST_LAGS) -> DataFrame:
         series.withColumn("found", correlogram(lags))
         .select("store", "weeks", "found.*")
         .select("store", "weeks", F.posexplode(F.arrays_zip("acf", "pacf")))
-        .select("store", (F.col("pos") + 1).alias("lag"), "col.*", band.alias("band"), (F.abs("col.acf") > band).alias("significant"))
+        .select(
+            "store",
+            (F.col("pos") + 1).alias("lag"),
+            "col.*",
+            band.alias("band"),
+            (F.abs("col.acf") > band).alias("significant"),
+        )
     )
 
 
@@ -147,7 +167,9 @@ def dickey_fuller(values: Column | str) -> Column:
 def stationarity_tests(series: DataFrame) -> DataFrame:
     """Whether the sales, and their weekly changes, keep returning to one level."""
     later, earlier = (F.slice("sales", start, F.col("weeks") - 1) for start in (2, 1))
-    forms = F.create_map(F.lit("level"), "sales", F.lit("difference"), F.zip_with(later, earlier, lambda now, before: now - before))
+    forms = F.create_map(
+        F.lit("level"), "sales", F.lit("difference"), F.zip_with(later, earlier, lambda now, before: now - before)
+    )
     return (
         series.select("store", F.explode(forms).alias("form", "values"))
         .withColumn("test", dickey_fuller("values"))

@@ -37,7 +37,9 @@ def event_calendar(holidays: DataFrame, easters: DataFrame) -> DataFrame:
 def days_per_event(events: DataFrame) -> dict[str, list[int]]:
     """A calendar as the additive model takes it."""
     days = defaultdict(list)
-    for event, day in sorted(collect_bounded(events.select("event", F.unix_date("week_date")), CALENDAR_LIMIT, "holidays")):
+    for event, day in sorted(
+        collect_bounded(events.select("event", F.unix_date("week_date")), CALENDAR_LIMIT, "holidays")
+    ):
         days[event].append(day)
     return dict(days)
 

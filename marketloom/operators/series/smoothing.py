@@ -36,7 +36,12 @@ def smoothing_errors(smoothed: DataFrame) -> DataFrame:
     return (
         smoothed.where(F.col("position") > 0)
         .groupBy("store", "alpha_pct")
-        .agg(F.max_by("forecast", "position").alias("next_forecast"), mae().alias("mae"), F.sqrt(mse()).alias("rmse"), mape().alias("mape"))
+        .agg(
+            F.max_by("forecast", "position").alias("next_forecast"),
+            mae().alias("mae"),
+            F.sqrt(mse()).alias("rmse"),
+            mape().alias("mape"),
+        )
     )
 
 
@@ -73,5 +78,15 @@ def holt_winters_ahead(fit: Column, horizon: int) -> Column:
 def holt_winters_parts(fitted: DataFrame) -> DataFrame:
     """Level, trend and season per training week of rows with a ``fit``, and the trend in percent a year."""
     fit = F.col("fit")
-    weeks = unrolled(fitted, ["store"], add_weeks("first_week", WEEKS_PER_YEAR), level=fit.levels, trend=fit.trends, season=fit.seasons)
-    return weeks.drop("position").withColumn("trend_pct_per_year", F.try_divide(100 * WEEKS_PER_YEAR * F.col("trend"), "level"))
+    weeks = unrolled(
+        fitted,
+        ["store"],
+        add_weeks("first_week", WEEKS_PER_YEAR),
+        level=fit.levels,
+        trend=fit.trends,
+        season=fit.seasons,
+    )
+    return (
+        weeks.drop("position")
+        .withColumn("trend_pct_per_year", F.try_divide(100 * WEEKS_PER_YEAR * F.col("trend"), "level"))
+    )

@@ -93,13 +93,17 @@ def price_index(store_weeks: DataFrame) -> DataFrame:
 
 
 def with_store_facts(weekly: DataFrame, stores: DataFrame, store_weeks: DataFrame) -> DataFrame:
-    described = null_safe_join(weekly.join(stores, "store", "left"), price_index(store_weeks), ["store", "week_date"], "left")
+    described = null_safe_join(
+        weekly.join(stores, "store", "left"), price_index(store_weeks), ["store", "week_date"], "left"
+    )
     return described.select(*weekly.columns, "store_type", "store_size", "cpi")
 
 
 def tracking_start(dept_weeks: DataFrame, store_weeks: DataFrame) -> DataFrame:
     """The first sales week with any markdown recorded, and the number of sales weeks before it."""
-    tracked = store_weeks.where(F.coalesce(*MARKDOWNS).isNotNull()).select("store", "week_date", F.lit(True).alias("tracked"))
+    tracked = store_weeks.where(F.coalesce(*MARKDOWNS).isNotNull()).select(
+        "store", "week_date", F.lit(True).alias("tracked")
+    )
     sales_weeks = dept_weeks.select("store", "week_date").distinct().join(tracked, ["store", "week_date"], "left")
     first = F.min(F.when(F.col("tracked"), F.col("week_date"))).over(Window.partitionBy("store"))
     without = F.count("*") - F.count_if(F.col("week_date") >= F.col("first_recorded"))

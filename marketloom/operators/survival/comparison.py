@@ -31,13 +31,16 @@ def compare_survival_models(customers: DataFrame, test_share: float = 0.3) -> tu
     models = run_together(spark, [partial(fit, train, features, trained) for fit in MODELS.values()])
     predicted = materialize(
         union_all(
-            model.predict(table, plan.months).select(F.lit(name).alias("model"), "is_test", "tenure", LABEL, "risk", "survival")
+            model.predict(table, plan.months).select(
+                F.lit(name).alias("model"), "is_test", "tenure", LABEL, "risk", "survival"
+            )
             for name, model in zip(MODELS, models)
         )
     )
     held_out = predicted.where("is_test")
     indices, aucs = run_together(
-        spark, [partial(concordance, predicted, ["model", "is_test"]), partial(auc_over_time, held_out, plan, ["model"])]
+        spark,
+        [partial(concordance, predicted, ["model", "is_test"]), partial(auc_over_time, held_out, plan, ["model"])],
     )
     briers = brier_over_time(held_out, plan, ["model"]).select("model", "integrated_brier").distinct()
     summary = (

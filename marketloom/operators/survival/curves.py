@@ -50,7 +50,9 @@ def kaplan_meier(customers: DataFrame, by: Sequence[str]) -> DataFrame:
     width = F.when((survival > 0) & (survival < 1), F.try_divide(NORMAL_95 * F.sqrt(greenwood), -F.log(survival)))
     return (
         life_table(customers, by)
-        .withColumn("at_risk", F.sum(churned + F.col("censored")).over(Window.partitionBy(*by).orderBy(F.desc("tenure"))))
+        .withColumn(
+            "at_risk", F.sum(churned + F.col("censored")).over(Window.partitionBy(*by).orderBy(F.desc("tenure")))
+        )
         .withColumn("survival", F.product(1 - churned / at_risk).over(in_order))
         .select(
             *by,

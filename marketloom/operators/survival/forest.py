@@ -37,7 +37,9 @@ class SurvivalForest:
     def predict(self, customers: DataFrame, months: Sequence[float]) -> DataFrame:
         """Add ``risk``, the cumulative hazard summed over all tenures, and ``survival`` at ``months``."""
         curves = np.insert(np.cumprod(1 - self.hazards, axis=2), 0, 1.0, axis=2)
-        per_leaf = np.dstack([self.hazards.cumsum(axis=2).sum(axis=2), curves[..., self.tenures.searchsorted(months, "right")]])
+        per_leaf = np.dstack(
+            [self.hazards.cumsum(axis=2).sum(axis=2), curves[..., self.tenures.searchsorted(months, "right")]]
+        )
 
         @F.arrow_udf("array<double>")
         def mean_of_leaves(leaves: pa.Array) -> pa.Array:
@@ -47,7 +49,9 @@ class SurvivalForest:
         return (
             self.trees.transform(_with_vector(customers, self.features))
             .withColumn("means", mean_of_leaves(vector_to_array(F.col("leaves"))))
-            .select(*customers.columns, F.col("means")[0].alias("risk"), F.slice("means", 2, len(months)).alias("survival"))
+            .select(
+                *customers.columns, F.col("means")[0].alias("risk"), F.slice("means", 2, len(months)).alias("survival")
+            )
         )
 
 
@@ -75,7 +79,9 @@ def fit_forest(
 
     def count_outcomes(block: np.ndarray) -> np.ndarray:
         block = block.astype(np.intp)
-        cells = np.ravel_multi_index((block[:, :1], np.arange(trees), block[:, 2:], tenures.searchsorted(block[:, 1:2])), shape)
+        cells = np.ravel_multi_index(
+            (block[:, :1], np.arange(trees), block[:, 2:], tenures.searchsorted(block[:, 1:2])), shape
+        )
         return np.bincount(cells.ravel(), minlength=np.prod(shape)).reshape(shape)
 
     outcome_and_leaves = F.concat(F.array("churn", "tenure"), vector_to_array(F.col("leaves")))

@@ -27,14 +27,21 @@ def concordance(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     rung = 2**digits + 2 * (F.col("tenure").cast("long") - shortest) + 1 - F.col("churn")
     is_upper = F.col("prefix") % 2
     sides = customers.select(
-        *by, "risk", "churn", F.explode(F.array(*(F.shiftright(rung, digit) for digit in range(digits)))).alias("prefix")
+        *by,
+        "risk",
+        "churn",
+        F.explode(F.array(*(F.shiftright(rung, digit) for digit in range(digits)))).alias("prefix"),
     ).where((is_upper == 1) | (F.col("churn") == 1))
     contests = compare_sides(
         sides.withColumn("branch", F.shiftright("prefix", 1)), "risk", [(1 - is_upper, is_upper)], [*by, "branch"]
     )
     counts = contests.groupBy(*by).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("higher", "lower", "tied")))
     return counts.select(
-        *by, F.col("higher").alias("concordant"), F.col("lower").alias("discordant"), "tied", share_higher().alias("c_index")
+        *by,
+        F.col("higher").alias("concordant"),
+        F.col("lower").alias("discordant"),
+        "tied",
+        share_higher().alias("c_index"),
     )
 
 
@@ -50,11 +57,23 @@ def example_pairs(customers: DataFrame, keys: Sequence[str], months_apart: int =
         F.min(customer).alias("safest"),
     )
     pairs = extremes.select(
-        F.struct(F.col("riskiest_churner").alias("leaver"), F.min("safest").over(much_later).alias("stayer")).alias("concordant"),
-        F.struct(F.col("safest_churner").alias("leaver"), F.max("riskiest").over(much_later).alias("stayer")).alias("discordant"),
+        F.struct(F.col("riskiest_churner").alias("leaver"), F.min("safest").over(much_later).alias("stayer")).alias(
+            "concordant"
+        ),
+        F.struct(F.col("safest_churner").alias("leaver"), F.max("riskiest").over(much_later).alias("stayer")).alias(
+            "discordant"
+        ),
     ).unpivot([], ["concordant", "discordant"], "verdict", "pair")
-    margin = (F.col("pair.leaver.risk") - F.col("pair.stayer.risk")) * F.when(F.col("verdict") == "concordant", 1).otherwise(-1)
-    return pairs.where(margin > 0).groupBy("verdict").agg(F.max_by("pair", F.struct(margin, "pair")).alias("pair")).select("verdict", "pair.*")
+    margin = (
+        (F.col("pair.leaver.risk") - F.col("pair.stayer.risk"))
+        * F.when(F.col("verdict") == "concordant", 1).otherwise(-1)
+    )
+    return (
+        pairs.where(margin > 0)
+        .groupBy("verdict")
+        .agg(F.max_by("pair", F.struct(margin, "pair")).alias("pair"))
+        .select("verdict", "pair.*")
+    )
 
 
 @dataclass(frozen=True)
@@ -124,7 +143,10 @@ def brier_over_time(customers: DataFrame, plan: GradingPlan, by: Sequence[str] =
         .withColumn("point", F.col("point") + 1)
         .select(*by, "point", _at_point(plan.months).alias("month"), "brier")
         .withColumn("area", (month - month_before) * (brier + brier_before) / 2)
-        .withColumn("integrated_brier", F.try_divide(F.sum("area").over(curve), F.max(month).over(curve) - F.min(month).over(curve)))
+        .withColumn(
+            "integrated_brier",
+            F.try_divide(F.sum("area").over(curve), F.max(month).over(curve) - F.min(month).over(curve)),
+        )
         .withColumn("beats_guessing", F.col("integrated_brier") < GUESSING_BRIER)
         .drop("area")
     )

@@ -17,7 +17,9 @@ def _rules(spark: SparkSession, data_dir: str, min_support: float, min_confidenc
     return rules.association_rules(sets, min_confidence)
 
 
-def basket_frequent_itemsets(spark: SparkSession, data_dir: str, out_dir: str | None = None, min_support: float = MIN_SUPPORT, max_size: int = 3) -> DataFrame:
+def basket_frequent_itemsets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_support: float = MIN_SUPPORT, max_size: int = 3
+) -> DataFrame:
     """The sets of items that are bought often, ranked by popularity; the top items are published."""
     sets = itemsets.frequent_sets(read_table(spark, data_dir, "basket_lines"), min_support, max_size)
     Outputs(spark, out_dir).publish("popular_items", itemsets.popular_items(sets))

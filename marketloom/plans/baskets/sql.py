@@ -20,7 +20,9 @@ singled_out AS (
     SELECT [item] AS single, [other FOR other IN itemset IF other <> item] AS rest, baskets
     FROM (SELECT *, unnest(itemset) AS item FROM frequent WHERE len(itemset) > 1)
 ),
-divisions(antecedent, consequent, baskets_both) AS (FROM singled_out UNION SELECT rest, single, baskets FROM singled_out),
+divisions(antecedent, consequent, baskets_both) AS (
+    FROM singled_out UNION SELECT rest, single, baskets FROM singled_out
+),
 rules AS (
     SELECT divisions.*, a.baskets AS baskets_antecedent, c.baskets AS baskets_consequent,
            baskets_both / (FROM everyone) AS support, baskets_both / a.baskets AS confidence,
@@ -37,14 +39,16 @@ FROM frequent"""
 ASSOCIATION_RULES = f"{_RULES} SELECT * FROM rules"
 
 SUGGESTIONS = f"""{_RULES}
-SELECT antecedent[1] AS item, (row_number() OVER best)::INT AS rank, consequent[1] AS suggestion, support, confidence, lift
+SELECT antecedent[1] AS item, (row_number() OVER best)::INT AS rank, consequent[1] AS suggestion, support, confidence,
+       lift
 FROM rules WHERE len(antecedent) = 1 AND len(consequent) = 1 AND lift > 1
 WINDOW best AS (PARTITION BY antecedent ORDER BY round(lift, 9) DESC, confidence DESC, consequent)
 QUALIFY rank <= 5"""
 
 RULE_NETWORK = f"""{_RULES},
 strongest AS (
-    SELECT *, (row_number() OVER (ORDER BY round(lift, 9) DESC, confidence DESC, antecedent, consequent))::INT AS rule_rank
+    SELECT *, (row_number() OVER (ORDER BY round(lift, 9) DESC, confidence DESC, antecedent, consequent))::INT
+           AS rule_rank
     FROM rules QUALIFY rule_rank <= 10
 ),
 links AS (

@@ -39,7 +39,9 @@ def _valued_consumers(spark: SparkSession, data_dir: str, economics: Economics)
     return value.with_lifetime_value(base.table, retention.yearly_retention(valid, base), economics)
 
 
-def invoice_log_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_business: bool = False) -> DataFrame:
+def invoice_log_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_business: bool = False
+) -> DataFrame:
     """Publish the clean ``transactions`` of the raw log, and its ``rejected_lines`` with their reason.
 
     The log is parsed once into Parquet; sorting out business buyers then reads only the columns it needs.
@@ -48,7 +50,9 @@ def invoice_log_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     valid = transactions.valid_lines(lines)
     kept = valid if keep_business else transactions.consumer_lines(valid)
     clean, _ = Outputs(spark, out_dir).publish_all(
-        transactions=kept.select("customer_id", "invoice", "stock_code", "invoice_date", "quantity", "price", "revenue"),
+        transactions=kept.select(
+            "customer_id", "invoice", "stock_code", "invoice_date", "quantity", "price", "revenue"
+        ),
         rejected_lines=lines.withColumn("reason", transactions.rejection_reason()).dropna(subset="reason"),
     )
     return clean
@@ -97,7 +101,9 @@ def rfm_scores_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_retention(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The share of each monthly cohort who buy in every later month; also published as a matrix."""
     cohorts = materialize(retention.monthly_cohorts(*_consumers(spark, data_dir)))
-    Outputs(spark, out_dir).publish_all(cohort_matrix=retention.cohort_matrix(cohorts), first_cohort=retention.first_cohort_facts(cohorts))
+    Outputs(spark, out_dir).publish_all(
+        cohort_matrix=retention.cohort_matrix(cohorts), first_cohort=retention.first_cohort_facts(cohorts)
+    )
     return cohorts
 
 
@@ -108,7 +114,9 @@ def retention_by_recency_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, rows, "band string, customers long, returned long, retention_rate double")
 
 
-def customer_lifetime_value(spark: SparkSession, data_dir: str, out_dir: str | None = None, **economics: float) -> DataFrame:
+def customer_lifetime_value(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **economics: float
+) -> DataFrame:
     """Publish every consumer's lifetime value and tier at the retention rate that the log shows.
 
     ``economics`` may set ``margin``, ``discount_rate`` and ``acquisition_cost``.
@@ -144,7 +152,9 @@ def value_tier_profile(spark: SparkSession, data_dir: str, **economics: float) -
     return value.tier_profile(_valued_consumers(spark, data_dir, Economics(**economics)))
 
 
-def segment_action_table(spark: SparkSession, data_dir: str, out_dir: str | None = None, **economics: float) -> DataFrame:
+def segment_action_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **economics: float
+) -> DataFrame:
     """The main job: from the raw log to consumers per segment and value tier, with the action to take.
 
     Publishes ``customer_segments``, ``segment_by_tier`` and ``action_list``.
@@ -156,9 +166,13 @@ def segment_action_table(spark: SparkSession, data_dir: str, out_dir: str | None
     return table
 
 
-def winback_campaign_case(spark: SparkSession, data_dir: str, cost_per_customer: float = 25.0, success_rate: float = 0.10) -> DataFrame:
+def winback_campaign_case(
+    spark: SparkSession, data_dir: str, cost_per_customer: float = 25.0, success_rate: float = 0.10
+) -> DataFrame:
     """Whether a campaign pays, for valuable consumers who are slipping away and for cheap lost ones."""
-    return actions.campaign_case(actions.segment_and_value(*_consumers(spark, data_dir)), cost_per_customer, success_rate)
+    return actions.campaign_case(
+        actions.segment_and_value(*_consumers(spark, data_dir)), cost_per_customer, success_rate
+    )
 
 
 def merge_delivery(spark: SparkSession, data_dir: str, out_dir: str, delivery: str) -> DataFrame:
@@ -173,7 +187,9 @@ def _timeline(valid: DataFrame, period_days: dict[str, int]) -> lookalike.Timeli
     return lookalike.Timeline(transactions.last_day(valid) or date.today(), **period_days)
 
 
-def lookalike_training_set(spark: SparkSession, data_dir: str, out_dir: str | None = None, **period_days: int) -> DataFrame:
+def lookalike_training_set(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **period_days: int
+) -> DataFrame:
     """Publish leak-free training data on who stops buying, businesses included, and a report per period.
 
     ``period_days`` may set ``observation_days``, ``buffer_days`` and ``outcome_days``.
@@ -186,7 +202,9 @@ def lookalike_training_set(spark: SparkSession, data_dir: str, out_dir: str | No
     return training
 
 
-def lookalike_lapse_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None, test_share: float = 0.2, **period_days: int) -> DataFrame:
+def lookalike_lapse_scores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, test_share: float = 0.2, **period_days: int
+) -> DataFrame:
     """Learn from past customers who stopped buying, then publish the risk of those who are active now.
 
     A second fit without ``test_share`` of the past customers gives the published ``lapse_holdout`` score.
@@ -199,7 +217,9 @@ def lookalike_lapse_scores(spark: SparkSession, data_dir: str, out_dir: str | No
     model, tested = fit_models(past, ["customer_id"], lookalike.MODEL_FEATURES, "lapsed", fits)
     present = model.score(lookalike.with_model_features(lookalike.behaviour_in(valid, timeline.present())))
     scores, _ = Outputs(spark, out_dir).publish_all(
-        lapse_scores=present.select("customer_id", *lookalike.BEHAVIOUR, "propensity", risk_segment(F.col("propensity")).alias("segment")),
+        lapse_scores=present.select(
+            "customer_id", *lookalike.BEHAVIOUR, "propensity", risk_segment(F.col("propensity")).alias("segment")
+        ),
         lapse_holdout=roc_auc(tested.score(past.where(held_out)), label="lapsed"),
     )
     return scores

@@ -82,7 +82,9 @@ FROM valid GROUP BY customer_id, invoice"""
 BUSINESS_FLAGS = f"{_CONSUMER_LINES} SELECT * FROM flags"
 
 POPULATION_COMPARISON = f"""{_CONSUMER_LINES},
-tagged AS (SELECT valid.*, if(is_business, 'business', 'consumer') AS population FROM valid JOIN flags USING (customer_id)),
+tagged AS (
+    SELECT valid.*, if(is_business, 'business', 'consumer') AS population FROM valid JOIN flags USING (customer_id)
+),
 per_customer AS (
     SELECT population, (SELECT max(day) FROM valid) - max(day) AS r, count(DISTINCT invoice) AS f, sum(revenue) AS m
     FROM tagged GROUP BY population, customer_id
@@ -132,7 +134,8 @@ picks AS (
     UNION ALL SELECT 'same_sum_recent', first(customer_id ORDER BY r_score DESC, customer_id) FROM same_sum
     UNION ALL SELECT 'same_sum_quiet', first(customer_id ORDER BY r_score, customer_id) FROM same_sum
 )
-SELECT example, customer_id, rfm_cell, rfm_sum, recency, frequency, monetary FROM picks JOIN segments USING (customer_id)"""
+SELECT example, customer_id, rfm_cell, rfm_sum, recency, frequency, monetary
+FROM picks JOIN segments USING (customer_id)"""
 
 MONTHLY_COHORTS = f"""{_CONSUMER_LINES},
 visits AS (

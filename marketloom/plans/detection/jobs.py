@@ -19,26 +19,37 @@ def _photos(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "photo_detections")
 
 
-def detections_load(spark: SparkSession, exports: str, out_dir: str | None = None, one_document_per_file: bool = False) -> DataFrame:
+def detections_load(
+    spark: SparkSession, exports: str, out_dir: str | None = None, one_document_per_file: bool = False
+) -> DataFrame:
     """Publish the ``boxes`` of nested JSON exports by model, the ``photos`` seen and the ``rejected_entries``."""
     outputs, photos = Outputs(spark, out_dir), materialize(read_exports(spark, exports, one_document_per_file))
-    usable = boxes.usable_boxes(photos).select("model", "image", "position", shown_label(F.col("label")).alias("label"), "confidence", "box.*")
+    usable = (
+        boxes.usable_boxes(photos)
+        .select("model", "image", "position", shown_label(F.col("label")).alias("label"), "confidence", "box.*")
+    )
     published, _ = run_together(
         spark,
         [
             lambda: outputs.publish("boxes", usable, partition_by=["model"]),
-            lambda: outputs.publish_all(photos=boxes.photos_seen(photos), rejected_entries=boxes.rejected_entries(photos)),
+            lambda: outputs.publish_all(
+                photos=boxes.photos_seen(photos), rejected_entries=boxes.rejected_entries(photos)
+            ),
         ],
     )
     return published
 
 
-def detection_before_after(spark: SparkSession, data_dir: str, folder: str = DEFAULT_FOLDER, min_confidence: float = DEFAULT_CONFIDENCE) -> DataFrame:
+def detection_before_after(
+    spark: SparkSession, data_dir: str, folder: str = DEFAULT_FOLDER, min_confidence: float = DEFAULT_CONFIDENCE
+) -> DataFrame:
     """What the pretrained and the fine-tuned detector see on each photo of a folder, side by side."""
     return comparison.side_by_side(comparison.kept_boxes(_photos(spark, data_dir), folder, min_confidence))
 
 
-def detection_substitute_labels(spark: SparkSession, data_dir: str, dish: str = DEFAULT_FOLDER, min_confidence: float = DEFAULT_CONFIDENCE) -> DataFrame:
+def detection_substitute_labels(
+    spark: SparkSession, data_dir: str, dish: str = DEFAULT_FOLDER, min_confidence: float = DEFAULT_CONFIDENCE
+) -> DataFrame:
     """On how many photos in the dish's folder each detector names it, and what the old one says instead."""
     return comparison.substitute_labels(comparison.kept_boxes(_photos(spark, data_dir), dish, min_confidence), dish)
 
@@ -80,9 +91,13 @@ def detection_precision_recall(spark: SparkSession, data_dir: str, out_dir: str
     return grades
 
 
-def detector_training_metrics(spark: SparkSession, data_dir: str, metric: str = "mAP50", level: float = 0.9) -> DataFrame:
+def detector_training_metrics(
+    spark: SparkSession, data_dir: str, metric: str = "mAP50", level: float = 0.9
+) -> DataFrame:
     """The metrics of all training runs as one tidy table, with the epoch at which each run got good."""
-    return run_files.with_reached_epoch(run_files.training_metrics(read_table(spark, data_dir, "detector_files")), metric, level)
+    return run_files.with_reached_epoch(
+        run_files.training_metrics(read_table(spark, data_dir, "detector_files")), metric, level
+    )
 
 
 def photo_credits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,12 +29,15 @@ listed AS (
 )
 SELECT image, replace(regexp_replace(split_part(image, '/', -1), '\.[^.]*$', ''), '_', ' ') AS photo,
        coalesce(old.seen, '—') AS pretrained_sees, coalesce(new.seen, '—') AS fine_tuned_sees,
-       coalesce([label FOR label, place IN old.labels IF list_position(old.labels, label) = place], []) AS pretrained_labels
+       coalesce([label FOR label, place IN old.labels IF list_position(old.labels, label) = place], [])
+           AS pretrained_labels
 FROM dish LEFT JOIN (FROM listed WHERE model = 'pretrained') old USING (image)
 LEFT JOIN (FROM listed WHERE model = 'fine_tuned') new USING (image)"""
 
 SUBSTITUTE_LABELS = f"""{_BOXES},
-commonest AS (SELECT label, count(*) AS n FROM kept WHERE model = 'pretrained' GROUP BY label ORDER BY n DESC, label LIMIT 3)
+commonest AS (
+    SELECT label, count(*) AS n FROM kept WHERE model = 'pretrained' GROUP BY label ORDER BY n DESC, label LIMIT 3
+)
 SELECT count(DISTINCT image) AS photos,
        count(DISTINCT image) FILTER (model = 'pretrained' AND contains(label, 'spaghetti')) AS named_before,
        count(DISTINCT image) FILTER (model = 'fine_tuned' AND contains(label, 'spaghetti')) AS named_after,
@@ -61,7 +64,8 @@ FROM pairs WHERE a.model = 'pretrained' AND round(iou, 9) >= 0.5"""
 DETECTOR_GRADES = f"""{_BOXES},
 graded AS (
     FROM boxes WHERE image IN (
-        SELECT image FROM photo_detections WHERE model IN ('fine_tuned', 'hand_drawn') GROUP BY image HAVING count(*) = 2)
+        SELECT image FROM photo_detections WHERE model IN ('fine_tuned', 'hand_drawn')
+               GROUP BY image HAVING count(*) = 2)
 ),
 truths AS (SELECT count(*) FROM graded WHERE model = 'hand_drawn'),
 aims AS (
@@ -70,7 +74,8 @@ aims AS (
 ),
 judged AS (
     SELECT bar_pct, confidence, coalesce(fit >= bar_pct / 100, false) AS fits,
-           fits AND row_number() OVER (PARTITION BY bar_pct, image, aim, fits ORDER BY confidence DESC, position) = 1 AS hit
+           fits AND row_number() OVER (PARTITION BY bar_pct, image, aim, fits ORDER BY confidence DESC, position) = 1
+               AS hit
     FROM (SELECT *, unnest(range(50, 100, 5)) AS bar_pct FROM graded WHERE model = 'fine_tuned')
     LEFT JOIN aims USING (image, position)
 ),

@@ -23,9 +23,13 @@ def ledger_region_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_big_sales(spark: SparkSession, data_dir: str, region: str = "North", above: float = 250) -> DataFrame:
     """Two lists: the ten biggest sales, and all big sales of one region."""
     ledger = read_table(spark, data_dir, "ledger").drop("created_at")
-    lists = {"top_ten": reports.biggest_sales(ledger), f"{region.lower()}_big": reports.sales_above(ledger, region, above)}
+    lists = {
+        "top_ten": reports.biggest_sales(ledger),
+        f"{region.lower()}_big": reports.sales_above(ledger, region, above),
+    }
     return union_all(
-        sales.select(F.lit(name).alias("list_name"), F.col("rank").cast("long"), *ledger.columns) for name, sales in lists.items()
+        sales.select(F.lit(name).alias("list_name"), F.col("rank").cast("long"), *ledger.columns)
+        for name, sales in lists.items()
     )
 
 
@@ -45,14 +49,20 @@ def ledger_guarded_sql(spark: SparkSession, data_dir: str, statements: Sequence[
     return local_table(spark, outcomes, "statement_no int, status string, row_count long, message string")
 
 
-def undo_then_append(outputs: Outputs, sales: DataFrame, change: str, undo: int = 20, opening_rows: DataFrame | None = None) -> DataFrame:
+def undo_then_append(
+    outputs: Outputs, sales: DataFrame, change: str, undo: int = 20, opening_rows: DataFrame | None = None
+) -> DataFrame:
     """Take the stored ledger's newest rows back, append ``sales``, publish the counts and return the table.
 
     After a stop, calling it again with the same ``change`` name finishes the work and repeats nothing.
     """
     ledger = Ledger(outputs, opening_rows)
-    counts = ledger.delete_newest(undo, f"{change}_undo"), ledger.append(sales, f"{change}_append"), ledger.read().count()
-    outputs.publish("ledger_change", local_table(outputs.spark, [counts], "deleted long, appended long, final_count long"))
+    counts = (
+        ledger.delete_newest(undo, f"{change}_undo"), ledger.append(sales, f"{change}_append"), ledger.read().count()
+    )
+    outputs.publish(
+        "ledger_change", local_table(outputs.spark, [counts], "deleted long, appended long, final_count long")
+    )
     return ledger.read()
 
 

@@ -29,7 +29,10 @@ def _valid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_ratings_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each user's mean rating per title, and the number of unusable rows by reason."""
     tables = _movies_and_ratings(spark, data_dir)
-    per_title, _ = Outputs(spark, out_dir).publish_all(title_ratings=ratings.title_ratings(*tables), unusable_ratings=ratings.unusable_ratings(*tables))
+    per_title, _ = (
+        Outputs(spark, out_dir)
+        .publish_all(title_ratings=ratings.title_ratings(*tables), unusable_ratings=ratings.unusable_ratings(*tables))
+    )
     return per_title
 
 
@@ -38,7 +41,9 @@ def genre_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return genres.term_weights(_genre_space(spark, data_dir))
 
 
-def movie_genre_sets(spark: SparkSession, data_dir: str, out_dir: str | None = None, chosen: tuple[str, ...] = ("Comedy", "Drama")) -> DataFrame:
+def movie_genre_sets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, chosen: tuple[str, ...] = ("Comedy", "Drama")
+) -> DataFrame:
     """Each movie's genres, its twins by genre and its ``chosen`` genres. All ``genres`` are published."""
     movies = read_table(spark, data_dir, "movies")
     Outputs(spark, out_dir).publish("genres", genres.all_genres(movies))
@@ -50,7 +55,9 @@ def genre_map_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     return genres.genre_map(_genre_space(spark, data_dir))
 
 
-def content_similar_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 10, title: str | None = None) -> DataFrame:
+def content_similar_movies(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 10, title: str | None = None
+) -> DataFrame:
     """Publish the most similar movies by genre for every movie; with a ``title``, return only its list."""
     space = _genre_space(spark, data_dir)
     lists = Outputs(spark, out_dir).publish("similar_movies", content.similar_movies(space, count))
@@ -63,7 +70,9 @@ def content_list_diversity(spark: SparkSession, data_dir: str, count: int = 10)
     return content.list_diversity(space, content.similar_movies(space, count))
 
 
-def taste_profile_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 10) -> DataFrame:
+def taste_profile_recommendations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 10
+) -> DataFrame:
     """The movies closest to the blend of each user's favourites; the top match's overlap is published."""
     space = _genre_space(spark, data_dir)
     favourites = content.favourite_movies(space, read_table(spark, data_dir, "ratings"))
@@ -91,16 +100,26 @@ def user_neighbours_approx(spark: SparkSession, data_dir: str, count: int = 30,
 
 
 def user_based_recommendations(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 10, neighbours: int = 30, fewest_raters: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    count: int = 10,
+    neighbours: int = 30,
+    fewest_raters: int = 5,
 ) -> DataFrame:
     """Publish for every user the unseen titles that their most similar users liked best."""
     chosen = neighbourhood.neighbours_choice(_rating_matrix(spark, data_dir), count, neighbours, fewest_raters)
     return Outputs(spark, out_dir).publish("user_recommendations", chosen)
 
 
-def item_based_similar_titles(spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 10) -> DataFrame:
+def item_based_similar_titles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 10
+) -> DataFrame:
     """Publish for every rated title the titles that the same people rated most alike."""
-    return Outputs(spark, out_dir).publish("similar_titles", neighbourhood.similar_titles(_rating_matrix(spark, data_dir), count))
+    return (
+        Outputs(spark, out_dir)
+        .publish("similar_titles", neighbourhood.similar_titles(_rating_matrix(spark, data_dir), count))
+    )
 
 
 def rating_dense_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -122,7 +141,9 @@ def baseline_recommendations(spark: SparkSession, data_dir: str, count: int = 10
     return biases.best_liked_unseen(biases.fit_biases(valid), valid, count)
 
 
-def factor_model_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 10, **settings: float) -> DataFrame:
+def factor_model_recommendations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 10, **settings: float
+) -> DataFrame:
     """Publish explained personal recommendations from a latent-factor model, the model and its training error.
 
     ``settings`` are those of ``FactorSettings``.

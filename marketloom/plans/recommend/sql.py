@@ -14,7 +14,8 @@ terms AS (
     WHERE term <> 'no' GROUP BY movie_id, term
 ),
 weights AS (
-    SELECT movie_id, term, idf, times * idf / sqrt(sum((times * idf) ** 2) OVER (PARTITION BY movie_id)) AS weight FROM terms
+    SELECT movie_id, term, idf, times * idf / sqrt(sum((times * idf) ** 2) OVER (PARTITION BY movie_id)) AS weight
+    FROM terms
 )"""
 
 _SIMILAR_MOVIES = f"""{_GENRES},
@@ -23,7 +24,8 @@ cosines AS (
     FROM weights a JOIN weights b USING (term) GROUP BY ALL
 ),
 lists AS (
-    SELECT a.movie_id, (row_number() OVER closest)::INT AS rank, b.movie_id AS similar_id, coalesce(cosine, 0) AS similarity
+    SELECT a.movie_id, (row_number() OVER closest)::INT AS rank, b.movie_id AS similar_id,
+           coalesce(cosine, 0) AS similarity
     FROM movies a JOIN movies b ON a.movie_id <> b.movie_id
     LEFT JOIN cosines ON cosines.movie_id = a.movie_id AND cosines.similar_id = b.movie_id
     WINDOW closest AS (PARTITION BY a.movie_id ORDER BY round(coalesce(cosine, 0), 9) DESC, b.movie_id)
@@ -35,7 +37,8 @@ TERM_WEIGHTS = f"{_GENRES} SELECT * FROM weights"
 GENRE_SETS = f"""{_GENRES}
 SELECT movie_id, genre_set, count(*) OVER (PARTITION BY genre_set) - 1 AS twins,
        CASE WHEN list_has_all(genre_set, ['Comedy', 'Drama']) THEN 'Comedy + Drama'
-            WHEN 'Comedy' IN genre_set THEN 'Comedy' WHEN 'Drama' IN genre_set THEN 'Drama' ELSE 'other' END AS highlight
+            WHEN 'Comedy' IN genre_set THEN 'Comedy' WHEN 'Drama' IN genre_set THEN 'Drama' ELSE 'other' END
+                AS highlight
 FROM genre_sets"""
 
 SIMILAR_MOVIES = f"""{_SIMILAR_MOVIES}
@@ -63,9 +66,12 @@ profiles AS (
     SELECT user_id, term, blend / sqrt(sum(blend ** 2) OVER (PARTITION BY user_id)) AS taste
     FROM (SELECT user_id, term, sum(liking * weight) AS blend FROM liked JOIN weights USING (movie_id) GROUP BY ALL)
 ),
-cosines AS (SELECT user_id, movie_id, sum(taste * weight) AS cosine FROM profiles JOIN weights USING (term) GROUP BY ALL),
+cosines AS (
+    SELECT user_id, movie_id, sum(taste * weight) AS cosine FROM profiles JOIN weights USING (term) GROUP BY ALL
+),
 offers AS (
-    SELECT user_id, count(*) AS favourites, unnest((SELECT list(movie_id) FROM movies)) AS movie_id FROM liked GROUP BY user_id
+    SELECT user_id, count(*) AS favourites, unnest((SELECT list(movie_id) FROM movies)) AS movie_id
+    FROM liked GROUP BY user_id
 )
 SELECT user_id, (row_number() OVER closest)::INT AS rank, movie_id, coalesce(cosine, 0) AS similarity, favourites
 FROM offers ANTI JOIN liked USING (user_id, movie_id) LEFT JOIN cosines USING (user_id, movie_id)
@@ -82,7 +88,9 @@ WITH cells AS (
 def _cosines(owner: str, feature: str) -> str:
     """``cosines`` of owners that share a feature, and ``ranked`` pairs of all owners."""
     return f"""{_CELLS},
-units AS (SELECT {owner} AS id, {feature}, rating / sqrt(sum(rating ** 2) OVER (PARTITION BY {owner})) AS weight FROM cells),
+units AS (
+    SELECT {owner} AS id, {feature}, rating / sqrt(sum(rating ** 2) OVER (PARTITION BY {owner})) AS weight FROM cells
+),
 cosines AS (
     SELECT a.id, b.id AS other, sum(a.weight * b.weight) AS cosine, count(*) AS shared
     FROM units a JOIN units b USING ({feature}) WHERE a.id <> b.id GROUP BY ALL
@@ -98,7 +106,8 @@ ranked AS (
 TITLE_RATINGS = f"{_CELLS} SELECT * FROM cells"
 
 TOP_RATED = f"""{_CELLS}
-SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY round(rating, 9) DESC, title))::INT AS rank, title, rating
+SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY round(rating, 9) DESC, title))::INT AS rank, title,
+       rating
 FROM cells QUALIFY rank <= 10"""
 
 SIMILAR_USERS = f"""{_cosines("user_id", "title")}
@@ -142,6 +151,7 @@ FROM (SELECT 'user' AS kind, user_id AS id, n_ratings, bias FROM users_15 UNION
 
 BEST_LIKED_UNSEEN = f"""{_BIASES},
 offers AS (SELECT user_id, bias AS generosity, unnest((SELECT list(movie_id) FROM movies_15)) AS movie_id FROM users_15)
-SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY round(bias, 9) DESC, movie_id))::INT AS rank, movie_id,
+SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY round(bias, 9) DESC, movie_id))::INT AS rank,
+       movie_id,
        least(5, greatest(0.5, (SELECT any_value(mean_rating) FROM given) + generosity + bias)) AS predicted_rating
 FROM offers ANTI JOIN given USING (user_id, movie_id) JOIN movies_15 USING (movie_id) QUALIFY rank <= 10"""

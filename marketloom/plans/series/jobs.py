@@ -41,7 +41,9 @@ def _test_weeks(fitted: DataFrame, forecasts, *parameters: str) -> DataFrame:
 
 def weekly_sales_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish gap-free ``weekly_sales`` with store facts and prices, as one table folder per grain."""
-    dept_weeks, stores, store_weeks = (read_table(spark, data_dir, name) for name in ("dept_weeks", "stores", "store_weeks"))
+    dept_weeks, stores, store_weeks = (
+        read_table(spark, data_dir, name) for name in ("dept_weeks", "stores", "store_weeks")
+    )
     sales = weekly.with_store_facts(weekly.weekly_series(dept_weeks, departments=True), stores, store_weeks)
     return Outputs(spark, out_dir).publish("weekly_sales", sales, partition_by=["grain"])
 
@@ -59,7 +61,9 @@ def series_suitability_report(spark: SparkSession, data_dir: str, out_dir: str |
 
 def series_trend_nominal_real(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each series has a trend, in money and once inflation is taken out."""
-    return diagnostics.trend_tests(_series(spark, data_dir), weekly.price_index(read_table(spark, data_dir, "store_weeks")))
+    return diagnostics.trend_tests(
+        _series(spark, data_dir), weekly.price_index(read_table(spark, data_dir, "store_weeks"))
+    )
 
 
 def series_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +81,9 @@ def series_autocorrelation(spark: SparkSession, data_dir: str, lags: int = diagn
     return diagnostics.autocorrelations(_series(spark, data_dir), lags)
 
 
-def smoothing_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None, alpha_pcts: tuple[int, ...] = (20, 40, 80)) -> DataFrame:
+def smoothing_sweep(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, alpha_pcts: tuple[int, ...] = (20, 40, 80)
+) -> DataFrame:
     """The one-week errors of exponential smoothing with each weight; its weekly predictions are published."""
     smoothed = smoothing.smooth(_series(spark, data_dir), alpha_pcts)
     return smoothing.smoothing_errors(Outputs(spark, out_dir).publish("smoothed_sales", smoothed))
@@ -86,7 +92,10 @@ def smoothing_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def baseline_forecast_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Four unfitted forecasts on each series' last quarter: the bar that every model must clear."""
     tests = backtest.holdouts(_series(spark, data_dir), WEEKS_PER_YEAR + QUARTER)
-    forecasts = Outputs(spark, out_dir).publish("baseline_forecasts", backtest.weekly_forecasts(tests, list(backtest.BASELINES)))
+    forecasts = (
+        Outputs(spark, out_dir)
+        .publish("baseline_forecasts", backtest.weekly_forecasts(tests, list(backtest.BASELINES)))
+    )
     return forecasts.groupBy("store", "model").agg(*error_measures())
 
 
@@ -104,15 +113,26 @@ def forecast_miss_explanations(spark: SparkSession, data_dir: str, out_dir: str
     """The misses of repeating last year beside both years' events; the ``event_calendar`` is published."""
     series = materialize(_series(spark, data_dir))
     calendar = events.event_calendar(_holidays(spark, data_dir), events.easter_weeks(series))
-    return events.explain_misses(backtest.last_year_forecasts(series), Outputs(spark, out_dir).publish("event_calendar", calendar))
+    return events.explain_misses(
+        backtest.last_year_forecasts(series), Outputs(spark, out_dir).publish("event_calendar", calendar)
+    )
 
 
 def holt_winters_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each series' last quarter from its own level, trend and season, which are published week by week."""
     fit = F.col("fit")
-    fitted = materialize(_model_holdouts(_series(spark, data_dir)).withColumn("fit", smoothing.holt_winters_fit(F.col("history"))))
+    fitted = materialize(
+        _model_holdouts(_series(spark, data_dir)).withColumn("fit", smoothing.holt_winters_fit(F.col("history")))
+    )
     final = {part: F.element_at(fit[f"{part}s"], -1) for part in ("level", "trend")}
-    weeks = _test_weeks(fitted.select("*", "fit.*").withColumns(final), smoothing.holt_winters_ahead(fit, QUARTER), "alpha", "beta", "gamma", *final)
+    weeks = _test_weeks(
+        fitted.select("*", "fit.*").withColumns(final),
+        smoothing.holt_winters_ahead(fit, QUARTER),
+        "alpha",
+        "beta",
+        "gamma",
+        *final,
+    )
     Outputs(spark, out_dir).publish_all(
         holt_winters_parts=smoothing.holt_winters_parts(fitted),
         holt_winters_summary=weeks.agg((F.count("*") / QUARTER).cast("long").alias("models"), mape().alias("mape")),
@@ -126,14 +146,18 @@ def seasonal_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_weeks(fitted.select("*", "fit.*"), F.col("forecasts"), "ar", "ma", "seasonal_ma")
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None, with_arima: bool = False) -> DataFrame:
+def forecast_backtest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, with_arima: bool = False
+) -> DataFrame:
     """Back-test forecasts on three forward-moving quarters of each series and name the winner.
 
     Every fold's weekly forecasts are published. ``with_arima`` adds the seasonal ARIMA as a fourth model.
     """
     models = [*backtest.CONTENDERS, *(["seasonal_arima"] if with_arima else [])]
     forecasts = backtest.weekly_forecasts(_model_holdouts(_series(spark, data_dir), FOLDS), models)
-    scores = backtest.fold_scores(Outputs(spark, out_dir).publish("backtest_forecasts", forecasts.withColumn("miss_pct", miss_pct())), models)
+    scores = backtest.fold_scores(
+        Outputs(spark, out_dir).publish("backtest_forecasts", forecasts.withColumn("miss_pct", miss_pct())), models
+    )
     return backtest.with_near_ties(scores, "seasonal_arima") if with_arima else scores
 
 
@@ -151,10 +175,14 @@ def sales_forecast_publish(spark: SparkSession, data_dir: str, out_dir: str | No
     return table.rows_of(run)
 
 
-def additive_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None, flexibility: float = additive.DEFAULT_FLEXIBILITY) -> DataFrame:
+def additive_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, flexibility: float = additive.DEFAULT_FLEXIBILITY
+) -> DataFrame:
     """Each series as a bending trend, a yearly season and holiday effects; a summary of each is published."""
     holidays = events.days_per_event(_holidays(spark, data_dir))
-    weeks = materialize(additive.additive_weeks(_model_holdouts(_series(spark, data_dir)), holidays, flexibility).drop("fold"))
+    weeks = materialize(
+        additive.additive_weeks(_model_holdouts(_series(spark, data_dir)), holidays, flexibility).drop("fold")
+    )
     Outputs(spark, out_dir).publish("additive_summary", additive.additive_summary(weeks))
     return weeks
 
@@ -164,7 +192,9 @@ def holiday_calendar_comparison(spark: SparkSession, data_dir: str, out_dir: str
     series = materialize(_series(spark, data_dir))
     tests = _model_holdouts(series, FOLDS)
     errors = materialize(events.compare_calendars(tests, _holidays(spark, data_dir), events.easter_weeks(series)))
-    smoothed = backtest.weekly_forecasts(tests, ["holt_winters"]).groupBy("store", "fold", "model").agg(mape().alias("mape"))
+    smoothed = (
+        backtest.weekly_forecasts(tests, ["holt_winters"]).groupBy("store", "fold", "model").agg(mape().alias("mape"))
+    )
     both = smoothed.select("model", "mape").union(errors.select("calendar", "mape"))
     Outputs(spark, out_dir).publish("calendar_errors", both.groupBy("model").agg(F.avg("mape").alias("mean_mape")))
     return errors

@@ -10,7 +10,8 @@ grid AS (
     FROM totals GROUP BY store, dept
 ),
 weekly AS (
-    SELECT CASE WHEN grid.dept IS NOT NULL THEN 'department' WHEN grid.store IS NOT NULL THEN 'store' ELSE 'chain' END AS grain,
+    SELECT CASE WHEN grid.dept IS NOT NULL THEN 'department' WHEN grid.store IS NOT NULL THEN 'store' ELSE 'chain' END
+           AS grain,
            grid.*, coalesce(totals.sales, 0) AS sales, totals.sales IS NULL AS is_gap
     FROM grid LEFT JOIN totals ON grid.week_date = totals.week_date
          AND grid.store IS NOT DISTINCT FROM totals.store AND grid.dept IS NOT DISTINCT FROM totals.dept
@@ -23,18 +24,21 @@ priced AS (
     LEFT JOIN prices ON weekly.week_date = prices.week_date AND weekly.store IS NOT DISTINCT FROM prices.store
 ),
 series AS (
-    SELECT store, week_date, sales, cpi, row_number() OVER in_order - 1 AS place, count(*) OVER (PARTITION BY store) AS n,
+    SELECT store, week_date, sales, cpi, row_number() OVER in_order - 1 AS place,
+           count(*) OVER (PARTITION BY store) AS n,
            lag(sales, 52) OVER in_order AS last_year,
            CASE WHEN sales > 0 THEN 100 * (sales - last_year) / sales END AS miss_pct
     FROM priced WHERE dept IS NULL WINDOW in_order AS (PARTITION BY store ORDER BY week_date)
 )"""
 
 WEEKLY_SALES = f"""{_SERIES}
-SELECT grain, store, dept, week_date, sales, is_gap, store_type, store_size, cpi FROM priced LEFT JOIN stores USING (store)"""
+SELECT grain, store, dept, week_date, sales, is_gap, store_type, store_size, cpi
+FROM priced LEFT JOIN stores USING (store)"""
 
 TRACKING_START = """
 WITH sales_weeks AS (
-    SELECT store, week_date, bool_or(coalesce(markdown1, markdown2, markdown3, markdown4, markdown5) IS NOT NULL) AS tracked
+    SELECT store, week_date,
+           bool_or(coalesce(markdown1, markdown2, markdown3, markdown4, markdown5) IS NOT NULL) AS tracked
     FROM dept_weeks LEFT JOIN store_weeks USING (store, week_date) GROUP BY week_date, ROLLUP (store)
 )
 SELECT store, count(*)::INT AS weeks, first_recorded,
@@ -74,19 +78,22 @@ SMOOTHING_ERRORS = f"""{_SERIES},
 weighted AS (SELECT *, unnest([20, 40, 80]) AS alpha_pct FROM series),
 predictions AS (
     SELECT now.store, alpha_pct, now.place, any_value(next_sales) AS actual,
-           sum(past.sales * if(past.place = 0, 1, alpha_pct / 100) * (1 - alpha_pct / 100) ** (now.place - past.place)) AS forecast
+           sum(past.sales * if(past.place = 0, 1, alpha_pct / 100) * (1 - alpha_pct / 100) ** (now.place - past.place))
+               AS forecast
     FROM (SELECT *, lead(sales) OVER (PARTITION BY store ORDER BY place) AS next_sales FROM series) now
     JOIN weighted past ON now.store IS NOT DISTINCT FROM past.store AND past.place <= now.place
     GROUP BY now.store, alpha_pct, now.place
 )
 SELECT store, alpha_pct, arg_max(forecast, place) AS next_forecast, avg(abs(actual - forecast)) AS mae,
-       sqrt(avg((actual - forecast) ** 2)) AS rmse, avg(100 * abs(actual - forecast) / actual) FILTER (actual > 0) AS mape
+       sqrt(avg((actual - forecast) ** 2)) AS rmse,
+       avg(100 * abs(actual - forecast) / actual) FILTER (actual > 0) AS mape
 FROM predictions GROUP BY store, alpha_pct"""
 
 BASELINE_SCORES = f"""{_SERIES},
 history AS (
     SELECT store, arg_max(sales, place) AS latest, avg(sales) AS mean,
-           coalesce(sum(sales) FILTER (place >= n - 26) / nullif(round(sum(last_year) FILTER (place >= n - 26), 2), 0), 1) AS growth
+           coalesce(sum(sales) FILTER (place >= n - 26) / nullif(round(sum(last_year) FILTER (place >= n - 26), 2), 0),
+               1) AS growth
     FROM series WHERE n >= 78 AND place < n - 13 GROUP BY store
 ),
 errors AS (
@@ -101,11 +108,13 @@ FROM errors GROUP BY store, model"""
 
 CHRISTMAS_ERRORS = f"""{_SERIES},
 marked AS (
-    SELECT *, max(place - 6) FILTER (weekofyear(week_date) IN (51, 52) AND place - 6 > 52) OVER (PARTITION BY store) AS run_up
+    SELECT *, max(place - 6) FILTER (weekofyear(week_date) IN (51, 52) AND place - 6 > 52) OVER (PARTITION BY store)
+           AS run_up
     FROM series WHERE n >= 65
 )
 SELECT store, (count(*) FILTER (weekofyear(week_date) IN (51, 52)))::INT AS christmas_weeks,
-       max(week_date) FILTER (place = 104) AS earliest_testable, avg(abs(miss_pct)) FILTER (place >= n - 13) AS quiet_mape,
+       max(week_date) FILTER (place = 104) AS earliest_testable,
+       avg(abs(miss_pct)) FILTER (place >= n - 13) AS quiet_mape,
        max(week_date) FILTER (place = run_up) AS christmas_from,
        avg(abs(miss_pct)) FILTER (place BETWEEN run_up AND run_up + 12) AS christmas_mape
 FROM marked GROUP BY store"""
@@ -122,17 +131,20 @@ FROM banded GROUP BY store, band_pct"""
 
 MISS_EXPLANATIONS = f"""{_SERIES},
 easters AS (
-    SELECT y % 19 AS a, y // 100 AS b, y % 100 AS c, (19 * a + b - b // 4 - (b - (b + 8) // 25 + 1) // 3 + 15) % 30 AS h,
+    SELECT y % 19 AS a, y // 100 AS b, y % 100 AS c,
+           (19 * a + b - b // 4 - (b - (b + 8) // 25 + 1) // 3 + 15) % 30 AS h,
            (32 + 2 * (b % 4) + 2 * (c // 4) - h - c % 4) % 7 AS l,
            make_date(y, 3, 20) + (h + l - 7 * ((a + 11 * h + 22 * l) // 451))::INT AS week_date
     FROM (SELECT DISTINCT year(week_date) AS y FROM series)
 ),
 calendar AS (
     SELECT week_date AS day, coalesce(min(holiday), 'Easter') AS event
-    FROM (SELECT week_date, holiday FROM store_weeks WHERE holiday IS NOT NULL UNION SELECT week_date, NULL FROM easters)
+    FROM (SELECT week_date, holiday FROM store_weeks WHERE holiday IS NOT NULL UNION SELECT week_date, NULL
+        FROM easters)
     GROUP BY week_date
 )
-SELECT store, week_date, sales AS actual, last_year AS forecast, miss_pct, now.event AS event_now, past.event AS event_before,
+SELECT store, week_date, sales AS actual, last_year AS forecast, miss_pct, now.event AS event_now,
+       past.event AS event_before,
        CASE WHEN event_now IS DISTINCT FROM event_before
             THEN if(event_now IS NULL, 'copied from last year', 'event this year') END AS reason,
        miss_pct IS NOT NULL AND row_number() OVER largest <= 3 AS is_top

@@ -22,7 +22,9 @@ def _complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cox_model(customers: DataFrame) -> CoxModel:
-    features, timeline = run_together(customers.sparkSession, [lambda: SurvivalFeatures.fit(customers), lambda: Timeline.of(customers)])
+    features, timeline = run_together(
+        customers.sparkSession, [lambda: SurvivalFeatures.fit(customers), lambda: Timeline.of(customers)]
+    )
     return fit_cox(customers, features, timeline)
 
 
@@ -52,7 +54,9 @@ def cox_hazard_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, rows, "feature string, hazard_ratio double, coefficient double")
 
 
-def survival_customer_outlook(spark: SparkSession, data_dir: str, out_dir: str | None = None, months: tuple[int, ...] = (6, 12, 24)) -> DataFrame:
+def survival_customer_outlook(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, months: tuple[int, ...] = (6, 12, 24)
+) -> DataFrame:
     """Each subscriber's chance of staying so many months, and their median lifetime.
 
     Publishes ``survival_outlook`` with the unscaled profiles, and saves the model as ``hazards_model``.
@@ -62,7 +66,9 @@ def survival_customer_outlook(spark: SparkSession, data_dir: str, out_dir: str |
     figures = {f"survival_{month}": F.col("survival")[place] for place, month in enumerate(months)}
     figures["median_months"] = model.median_tenure()
     outputs.save_document("hazards_model", model.to_document())
-    outlook = outputs.publish("survival_outlook", model.predict(customers, months).withColumns(figures).drop("survival"))
+    outlook = outputs.publish(
+        "survival_outlook", model.predict(customers, months).withColumns(figures).drop("survival")
+    )
     return outlook.select(*KEYS, "tenure", LABEL, *figures)
 
 
@@ -77,7 +83,10 @@ def report_concordance(customers: DataFrame, outputs: Outputs) -> DataFrame:
     """Grade any ``risk`` column by concordance, and publish one right and one wrong pair as examples."""
     counts, _ = run_together(
         customers.sparkSession,
-        [lambda: grading.concordance(customers), lambda: outputs.publish("example_pairs", grading.example_pairs(customers, KEYS))],
+        [
+            lambda: grading.concordance(customers),
+            lambda: outputs.publish("example_pairs", grading.example_pairs(customers, KEYS)),
+        ],
     )
     return counts
 

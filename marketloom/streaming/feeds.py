@@ -21,7 +21,11 @@ class Feed:
     interval: str | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.readStream.schema(table_schema(table)).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
+        return (
+            spark.readStream.schema(table_schema(table))
+            .option("maxFilesPerTrigger", self.files_per_batch)
+            .parquet(self.folder)
+        )
 
     def run(self, writer: DataStreamWriter, outputs: Outputs, name: str) -> None:
         """Run a stream from where its last run stopped. Its progress is kept beside its output."""

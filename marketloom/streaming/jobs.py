@@ -21,7 +21,9 @@ from marketloom.sources.stored import Outputs
 from marketloom.streaming.feeds import Feed
 
 
-def stream_ledger_region_totals(spark: SparkSession, inbox: str, out_dir: str | None = None, **options: Any) -> DataFrame:
+def stream_ledger_region_totals(
+    spark: SparkSession, inbox: str, out_dir: str | None = None, **options: Any
+) -> DataFrame:
     """Keep the number of sales, their total and the newest id per region current."""
     feed = Feed(inbox, **options)
     totals = (
@@ -64,11 +66,20 @@ def stream_store_week_sales(spark: SparkSession, inbox: str, out_dir: str | None
         .agg(F.count("*").cast("int").alias("depts"), cents(F.zeroifnull(F.sum("weekly_sales"))).alias("sales"))
     )
     weeks = feed.keep_current(totals, Outputs(spark, out_dir), "store_week_sales", ["store", "week_date"])
-    year_ago = Window.partitionBy("store").orderBy(F.unix_date("week_date")).rangeBetween(-7 * WEEKS_PER_YEAR, -7 * WEEKS_PER_YEAR)
-    return weeks.withColumn("last_year", F.max("sales").over(year_ago)).withColumn("miss_pct", miss_pct("sales", "last_year"))
+    year_ago = (
+        Window.partitionBy("store")
+        .orderBy(F.unix_date("week_date"))
+        .rangeBetween(-7 * WEEKS_PER_YEAR, -7 * WEEKS_PER_YEAR)
+    )
+    return (
+        weeks.withColumn("last_year", F.max("sales").over(year_ago))
+        .withColumn("miss_pct", miss_pct("sales", "last_year"))
+    )
 
 
-def stream_basket_item_support(spark: SparkSession, inbox: str, out_dir: str | None = None, **options: Any) -> DataFrame:
+def stream_basket_item_support(
+    spark: SparkSession, inbox: str, out_dir: str | None = None, **options: Any
+) -> DataFrame:
     """Keep each item's number and share of baskets current.
 
     Every line also counts for a null item, whose stored row is therefore the number of all baskets.
@@ -87,7 +98,13 @@ def stream_basket_item_support(spark: SparkSession, inbox: str, out_dir: str | N
 
 
 def stream_churn_scoring(
-    spark: SparkSession, inbox: str, out_dir: str | None = None, *, model_dir: str, model_name: str = "churn_model", **options: Any
+    spark: SparkSession,
+    inbox: str,
+    out_dir: str | None = None,
+    *,
+    model_dir: str,
+    model_name: str = "churn_model",
+    **options: Any,
 ) -> DataFrame:
     """Score arriving subscribers with the model that a churn job saved in ``model_dir``.
 
@@ -96,7 +113,9 @@ def stream_churn_scoring(
     feed, outputs = Feed(inbox, **options), Outputs(spark, out_dir)
     model, codes = load_model(Outputs(spark, model_dir), model_name)
     is_complete = F.size(F.array_compact(F.array(*FEATURES))) == len(FEATURES)
-    customers = codes.encode(feed.read(spark, "subscribers").dropna(subset="customer_id")).withColumn("scored", is_complete)
+    customers = codes.encode(feed.read(spark, "subscribers").dropna(subset="customer_id")).withColumn(
+        "scored", is_complete
+    )
     propensity = F.when(F.col("scored"), F.col("propensity"))
     scores = model.score(customers.fillna(0)).select(
         *KEYS, "scored", propensity.alias("propensity"), risk_segment(propensity).alias("segment")

@@ -16,7 +16,8 @@ WITH weeks AS (
     SELECT store, week_date, count(*)::INT AS depts, round(coalesce(sum(weekly_sales), 0), 2) AS sales
     FROM (SELECT DISTINCT * FROM dept_weeks) GROUP BY store, week_date
 )
-SELECT now.*, past.sales AS last_year, CASE WHEN now.sales > 0 THEN 100 * (now.sales - past.sales) / now.sales END AS miss_pct
+SELECT now.*, past.sales AS last_year,
+       CASE WHEN now.sales > 0 THEN 100 * (now.sales - past.sales) / now.sales END AS miss_pct
 FROM weeks now LEFT JOIN weeks past ON past.store = now.store AND past.week_date = now.week_date - 364"""
 
 ITEM_SUPPORT = f"""{BASKET_ITEMS}

@@ -5,7 +5,18 @@ import random
 from datetime import date, datetime, timedelta
 
 # Awkward texts, made up for the tests. The last two sort differently by code point and by UTF-16 unit.
-AWKWARD_TEXTS = ["", " ", " padded ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "back\\slash\\", "#hash", "\uff21", "\U0001f35d"]
+AWKWARD_TEXTS = [
+    "",
+    " ",
+    " padded ",
+    'say "hi", twice',
+    "two\nlines",
+    "cr\r\nlf",
+    "back\\slash\\",
+    "#hash",
+    "\uff21",
+    "\U0001f35d",
+]
 HUGE_ID = 2**62
 FIRST_FRIDAY = date(2023, 2, 3)
 
@@ -71,7 +82,9 @@ def _ratings(draw: random.Random) -> list[tuple]:
     for _ in range(700):
         user = 1 if draw.random() < 0.15 else HUGE_ID + draw.randrange(110)
         movie = HUGE_ID if draw.random() < 1 / 3 else HUGE_ID - 3 * draw.randrange(-2, 66)
-        rows.append((user, movie, _or_null(draw, draw.choice([-1.0, 0.5, 2.0, 3.0, 4.0, 4.0, 4.0, 5.0, 5.0, 10.0])), None))
+        rows.append(
+            (user, movie, _or_null(draw, draw.choice([-1.0, 0.5, 2.0, 3.0, 4.0, 4.0, 4.0, 5.0, 5.0, 10.0])), None)
+        )
     return rows + [(user, HUGE_ID, 5.0, None) for user in range(10, 50)]
 
 
@@ -123,7 +136,10 @@ def _dept_weeks(draw: random.Random) -> list[tuple]:
     ]
     for dept in (2, 3, 4):
         weeks = draw.sample(range(150), 100)
-        rows += [(1, dept, FIRST_FRIDAY + timedelta(weeks=week), _or_null(draw, draw.randint(-500, 9000) / 100)) for week in weeks]
+        rows += [
+            (1, dept, FIRST_FRIDAY + timedelta(weeks=week), _or_null(draw, draw.randint(-500, 9000) / 100))
+            for week in weeks
+        ]
     return rows + draw.choices(rows, k=40) + [rows[0]] * 300
 
 
@@ -134,13 +150,30 @@ def _store_weeks(draw: random.Random) -> list[tuple]:
             markdown = 0.0 if store < 4 and week > 50 * store else None
             cpi = draw.choice([None, 0.0, *[round(200 + store + week / 10, 2)] * 12])
             holiday = f"Feast {store}" if week % 52 == 46 or week == 120 else None
-            rows.append((store, FIRST_FRIDAY + timedelta(weeks=week), _or_null(draw, 50.0), 3.0, None, None, markdown, None, None, cpi, 6.0, holiday))
+            rows.append(
+                (
+                    store,
+                    FIRST_FRIDAY + timedelta(weeks=week),
+                    _or_null(draw, 50.0),
+                    3.0,
+                    None,
+                    None,
+                    markdown,
+                    None,
+                    None,
+                    cpi,
+                    6.0,
+                    holiday,
+                )
+            )
     return rows
 
 
 def _photo_detections(draw: random.Random) -> list[tuple]:
     def entry() -> dict | None:
-        x, y, width, height = (draw.choice(values) for values in ([0, 2, 5, -7], [0, 3], [10, 12, 16, 20, 0, -10], [10, 14, 17]))
+        x, y, width, height = (
+            draw.choice(values) for values in ([0, 2, 5, -7], [0, 3], [10, 12, 16, 20, 0, -10], [10, 14, 17])
+        )
         box = [x + 0.0, y + 0.0, x + width + 0.0, y + height + 0.0]
         fields = {
             "class_id": _or_null(draw, draw.randrange(3), 0.2),
@@ -155,17 +188,27 @@ def _photo_detections(draw: random.Random) -> list[tuple]:
         image = f"{'everyday' if number % 4 == 3 else 'spaghetti'}/{['a_b.c', 'é (2)', 'deep/x'][number % 3]}_{number}.JPG"
         for model in draw.sample(["pretrained", "fine_tuned", "hand_drawn"], draw.choice([2, 3, 3]) if number else 3):
             entries = [entry() for _ in range(draw.randrange(6) if number else 60)]
-            rows.append((image, model, draw.choice([None, 0, 200, 200, 200]), 100, _or_null(draw, entries, 0.1 * bool(number))))
+            rows.append(
+                (image, model, draw.choice([None, 0, 200, 200, 200]), 100, _or_null(draw, entries, 0.1 * bool(number)))
+            )
     return rows
 
 
 # Deliberately broken files, made up for the tests.
 _DETECTOR_FILES = [
-    (1, "training/results.csv", "  epoch, metrics/mAP50(B),time,val/box_loss\r\n1,0.5,3,nan\r\n2,0.95,4,\r\n2,0.8,4,1e-1\r\n3,0.9,5,inf\r\n4,0."),
+    (
+        1,
+        "training/results.csv",
+        "  epoch, metrics/mAP50(B),time,val/box_loss\r\n1,0.5,3,nan\r\n2,0.95,4,\r\n2,0.8,4,1e-1\r\n3,0.9,5,inf\r\n4,0.",
+    ),
     (2, "training/results.csv", "metrics/recall(B),epoch\n0.1,1\n0.2,x\n0.3,2.5\n1.0d,3\n\n-.5,4\n"),
     (3, "training/results.csv", None),
     (4, "training/results.csv", "time\n1\n"),
-    (1, "CREDITS.md", "| File | Original | Author | License |\r\n|---|---|---|---|\r\n | `a.jpg` | [A](x_(2)) |  | free |\t\r\n| `b` | 1 | 2 | 3 | 4 |"),
+    (
+        1,
+        "CREDITS.md",
+        "| File | Original | Author | License |\r\n|---|---|---|---|\r\n | `a.jpg` | [A](x_(2)) |  | free |\t\r\n| `b` | 1 | 2 | 3 | 4 |",
+    ),
     (2, "CREDITS.md", "\n``c``|o|a|l\n``c``|o|a|l\n|| `d` | o | a ||"),
     (3, "CREDITS.md", None),
 ]
@@ -200,6 +243,18 @@ def odd_tables() -> dict[str, list[tuple]]:
         "photo_detections": _photo_detections(draw),
         "detector_files": _DETECTOR_FILES,
         "ledger": _ledger(draw),
-        "embeddings": [(1, [1.0, 2.0, 6.0]), (2, None), (3, []), (4, [None, math.nan, math.inf, -3.0]), (5, [-math.inf])],
-        "pages": [(1, "https://A.example/x://y", "é"), (2, "http://a.example?q", None), (3, None, "abc"), (4, "a.example", ""), (5, "x:///", "z")],
+        "embeddings": [
+            (1, [1.0, 2.0, 6.0]),
+            (2, None),
+            (3, []),
+            (4, [None, math.nan, math.inf, -3.0]),
+            (5, [-math.inf]),
+        ],
+        "pages": [
+            (1, "https://A.example/x://y", "é"),
+            (2, "http://a.example?q", None),
+            (3, None, "abc"),
+            (4, "a.example", ""),
+            (5, "x:///", "z"),
+        ],
     }

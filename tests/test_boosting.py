@@ -21,11 +21,18 @@ def rows(spark):
     draw = np.random.default_rng(1)
     a, b, noise = draw.uniform(-1, 1, (3, 12_000))
     label = np.sin(3 * a) + 2 * a * b + draw.normal(0, 0.2, len(a))
-    return materialize(table(spark, "id long, a double, b double, noise double, label double", zip(range(len(a)), a, b, noise, label)))
+    return materialize(
+        table(spark, "id long, a double, b double, noise double, label double", zip(range(len(a)), a, b, noise, label))
+    )
 
 
 def held_out_error(rows, prediction):
-    return rows.where("id >= 9000").withColumn("guess", prediction).agg(F.avg((F.col("guess") - F.col("label")) ** 2)).first()[0]
+    return (
+        rows.where("id >= 9000")
+        .withColumn("guess", prediction)
+        .agg(F.avg((F.col("guess") - F.col("label")) ** 2))
+        .first()[0]
+    )
 
 
 def test_a_stump_takes_the_best_of_all_splits():
@@ -36,7 +43,9 @@ def test_a_stump_takes_the_best_of_all_splits():
         return sum(residuals[side].sum() ** 2 / (side.sum() + 1) for side in (right, ~right))
 
     stump = BinnedRows(columns).grow(residuals, np.ones(60), np.arange(3), depth=1, penalty=1.0)
-    assert worth(leaves_of(columns, stump) == 1) == pytest.approx(max(worth(column > cut) for column in columns for cut in range(9)))
+    assert worth(leaves_of(columns, stump) == 1) == pytest.approx(
+        max(worth(column > cut) for column in columns for cut in range(9))
+    )
 
 
 def test_missing_values_can_be_split_off():
@@ -46,7 +55,9 @@ def test_missing_values_can_be_split_off():
 
 
 def test_leaf_values_come_from_all_shards(rows):
-    (model,) = fit_ensembles(rows, ["id"], [BoostTask(FEATURES, "label", F.lit(True), BoostSettings(trees=1, depth=3, learning_rate=1))])
+    (model,) = fit_ensembles(
+        rows, ["id"], [BoostTask(FEATURES, "label", F.lit(True), BoostSettings(trees=1, depth=3, learning_rate=1))]
+    )
     local = rows.toPandas()
     leaves = leaves_of(local[FEATURES].to_numpy().T.copy(), model.trees[0])
     expected = np.bincount(leaves, local.label - local.label.mean(), 8) / (np.bincount(leaves, minlength=8) + 1)
@@ -55,12 +66,18 @@ def test_leaf_values_come_from_all_shards(rows):
 
 def test_held_out_error_is_on_a_par_with_level_by_level_boosting(rows, monkeypatch):
     monkeypatch.setattr(training, "TREES_PER_PASS", 4)
-    (model,) = fit_ensembles(rows, ["id"], [BoostTask(FEATURES, "label", F.col("id") < 9000, BoostSettings(trees=15, learning_rate=0.4))])
+    (model,) = fit_ensembles(
+        rows, ["id"], [BoostTask(FEATURES, "label", F.col("id") < 9000, BoostSettings(trees=15, learning_rate=0.4))]
+    )
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
     levelwise = GBTRegressor(maxIter=15, maxDepth=4, stepSize=0.2).fit(vectors.where("id < 9000"))
-    assert held_out_error(rows, model.prediction()) < 1.1 * held_out_error(levelwise.transform(vectors), F.col("prediction"))
+    assert held_out_error(rows, model.prediction()) < 1.1 * held_out_error(
+        levelwise.transform(vectors), F.col("prediction")
+    )
     importance = model.importance()
-    assert sum(importance.values()) == pytest.approx(1) and importance["noise"] < 0.01 < importance["b"] < importance["a"]
+    assert (
+        sum(importance.values()) == pytest.approx(1) and importance["noise"] < 0.01 < importance["b"] < importance["a"]
+    )
 
 
 def test_models_share_passes_stop_early_and_ignore_row_order(rows):

@@ -41,7 +41,9 @@ def test_row_numbers_match_a_plain_sort(frame, rows):
 def test_running_totals_match_a_plain_sum_also_for_a_null_group(frame, rows):
     groups = rows.sort_values("id").groupby("kind").value
     totals = ordering.running_totals(frame.replace("a", None), ["id"], ["value"], by=["kind"])
-    assert_rows(totals.select("id", "value_so_far", "value_total"), zip(range(500), groups.cumsum(), groups.transform("sum")))
+    assert_rows(
+        totals.select("id", "value_so_far", "value_total"), zip(range(500), groups.cumsum(), groups.transform("sum"))
+    )
     assert "SinglePartition" not in physical_plan(totals)
 
 
@@ -61,7 +63,10 @@ def test_comparing_sides_matches_counting_all_pairs(frame, rows):
 def test_stratified_sample_keeps_class_shares_and_ignores_row_order(frame, rows):
     sample = sampling.stratified_sample(frame, "kind", ["id"], 100).toPandas()
     assert (sample.kind.value_counts() - rows.kind.value_counts() / 5).abs().max() <= 0.5
-    assert set(sampling.stratified_sample(frame.orderBy("value").repartition(3), "kind", ["id"], 100).toPandas().id) == set(sample.id)
+    assert (
+        set(sampling.stratified_sample(frame.orderBy("value").repartition(3), "kind", ["id"], 100).toPandas().id)
+        == set(sample.id)
+    )
     assert set(sampling.stratified_sample(frame, "kind", ["id"], 100, seed=1).toPandas().id) != set(sample.id)
 
 

@@ -9,7 +9,17 @@ from marketloom.plans.customers import jobs, sql
 from marketloom.sources.csv_files import write_csv
 from marketloom.sources.stored import Outputs
 from marketloom.sources.tables import read_table
-from tests.support import as_tuples, assert_matches_sql, assert_rows, data_folder, failing, job_name, physical_plan, run_sql, table
+from tests.support import (
+    as_tuples,
+    assert_matches_sql,
+    assert_rows,
+    data_folder,
+    failing,
+    job_name,
+    physical_plan,
+    run_sql,
+    table,
+)
 
 STATED_IN_SQL = [
     (jobs.customer_orders, sql.ORDER_HISTORY),
@@ -67,19 +77,31 @@ def test_load_from_csv_accounts_for_every_line(spark, odd_data, tmp_path):
 def test_business_limits_are_inclusive_and_can_be_changed(spark, tmp_path):
     quantities = {1: [23, 25], 2: [22, 25], 3: [1, 24, 24]}
     lines = [line(customer, "A", "2024-01-01", each, 1.0) for customer, bought in quantities.items() for each in bought]
-    data = data_folder(tmp_path, invoice_lines=[*lines, line(4, "B", "2024-01-01", 1, 999.996), line(5, "C", "2024-01-01", 1, 999.99)])
+    data = data_folder(
+        tmp_path, invoice_lines=[*lines, line(4, "B", "2024-01-01", 1, 999.996), line(5, "C", "2024-01-01", 1, 999.99)]
+    )
 
     def businesses(**limits):
-        return {row.customer_id for row in jobs.business_buyer_flags(spark, data, **limits).where("is_business").collect()}
+        return {
+            row.customer_id for row in jobs.business_buyer_flags(spark, data, **limits).where("is_business").collect()
+        }
 
     assert businesses() == {1, 3, 4}
     assert businesses(median_quantity=23.5, order_value=2000) == {1, 2, 3}
 
 
 def test_scores_of_fewer_customers_than_groups(spark, tmp_path):
-    lines = [line(1, "A1", "2011-01-01", 2), line(1, "A1", "2011-01-01", 3), line(1, "A2", "2011-06-01", 5), line(2, "B1", "2011-02-01")]
+    lines = [
+        line(1, "A1", "2011-01-01", 2),
+        line(1, "A1", "2011-01-01", 3),
+        line(1, "A2", "2011-06-01", 5),
+        line(2, "B1", "2011-02-01"),
+    ]
     scored = jobs.rfm_segments(spark, data_folder(tmp_path, invoice_lines=lines))
-    assert_rows(scored.select("customer_id", "recency", "frequency", "monetary", "rfm_cell"), [(1, 1, 2, 100.0, "222"), (2, 121, 1, 10.0, "111")])
+    assert_rows(
+        scored.select("customer_id", "recency", "frequency", "monetary", "rfm_cell"),
+        [(1, 1, 2, 100.0, "222"), (2, 121, 1, 10.0, "111")],
+    )
 
 
 def test_standing_and_plot_positions(spark, odd_data):
@@ -94,14 +116,21 @@ def test_standing_and_plot_positions(spark, odd_data):
 def test_approximate_scores_keep_ties_together_and_stay_near_the_quintiles(spark, medium_data):
     scored = jobs.rfm_scores_approx(spark, medium_data).toPandas()
     slack = 0.002 + 1 / len(scored)
-    for merit, score in [(-scored.recency, scored.r_score), (scored.frequency, scored.f_score), (scored.monetary, scored.m_score)]:
+    for merit, score in [
+        (-scored.recency, scored.r_score),
+        (scored.frequency, scored.f_score),
+        (scored.monetary, scored.m_score),
+    ]:
         assert score.groupby(merit).nunique().eq(1).all() and score.groupby(merit).max().is_monotonic_increasing
         assert ((merit.rank(method="min") - 1) / len(scored) <= score / 5 + slack).all()
         assert (merit.rank(method="max") / len(scored) >= (score - 1) / 5 - slack).all()
 
 
 def test_cohort_matrix_leaves_unobserved_cells_empty(spark, tmp_path):
-    lines = [line(customer, "A", "2024-01-31") for customer in (1, 2, 3)] + [line(1, "B", "2024-02-01"), line(4, "C", "2024-03-15")]
+    lines = [line(customer, "A", "2024-01-31") for customer in (1, 2, 3)] + [
+        line(1, "B", "2024-02-01"),
+        line(4, "C", "2024-03-15"),
+    ]
     outputs = Outputs(spark, str(tmp_path / "out"))
     jobs.cohort_retention(spark, data_folder(tmp_path, invoice_lines=lines), outputs.folder)
     matrix = outputs.read("cohort_matrix").select(*(f"period_{period}" for period in range(4)))
@@ -114,7 +143,11 @@ def test_the_multiplier_is_the_sum_of_all_discounted_years():
 
 
 def test_campaign_case_with_an_empty_audience(spark):
-    customers = table(spark, "segment string, tier string, future_value double", [("At Risk", "Premium", 100.0), ("At Risk", "High Value", 300.0)])
+    customers = table(
+        spark,
+        "segment string, tier string, future_value double",
+        [("At Risk", "Premium", 100.0), ("At Risk", "High Value", 300.0)],
+    )
     assert_rows(
         actions.campaign_case(customers, cost_per_customer=10, success_rate=0.25),
         [("urgent", 2, 400.0, 20.0, 100.0, 80.0, 5.0, 0.05), ("lost", 0, 0.0, 0.0, 0.0, 0.0, None, None)],
@@ -141,7 +174,9 @@ def test_lookalike_periods_are_contiguous_and_leak_nothing(spark, tmp_path):
     lines = [line(customer, day, f"2024-01-{day}T23:59:59") for customer, bought in days.items() for day in bought]
     outputs = Outputs(spark, str(tmp_path / "out"))
     data = data_folder(tmp_path, invoice_lines=lines)
-    training = jobs.lookalike_training_set(spark, data, outputs.folder, observation_days=3, buffer_days=1, outcome_days=2)
+    training = jobs.lookalike_training_set(
+        spark, data, outputs.folder, observation_days=3, buffer_days=1, outcome_days=2
+    )
     assert_rows(training, [(1, 2, 20.0, 1, 1, 0), (2, 1, 10.0, 1, 1, 1)])
     report = outputs.read("lapse_periods").select("period", F.day("first_day"), F.day("last_day"), "lines", "customers")
     assert_rows(report, [("observation", 2, 4, 3, 2), ("buffer", 5, 5, 3, 3), ("outcome", 6, 7, 2, 2)])
@@ -151,9 +186,13 @@ def test_lapse_scores_beat_chance_on_held_out_customers(spark, medium_data, tmp_
     scores = jobs.lookalike_lapse_scores(spark, medium_data, str(tmp_path)).toPandas()
     assert Outputs(spark, str(tmp_path)).read("lapse_holdout").first().roc_auc > 0.6
     assert scores.propensity[scores.orders == 1].mean() > scores.propensity[scores.orders >= 3].mean()
-    assert scores.propensity.mean() == pytest.approx(run_sql(sql.LAPSE_TRAINING_SET, medium_data).to_pandas().lapsed.mean(), abs=0.1)
+    assert scores.propensity.mean() == pytest.approx(
+        run_sql(sql.LAPSE_TRAINING_SET, medium_data).to_pandas().lapsed.mean(), abs=0.1
+    )
 
 
 def test_customer_totals_push_filters_down_and_read_only_what_they_need(spark, small_data):
-    plan = physical_plan(transactions.customer_totals(transactions.valid_lines(read_table(spark, small_data, "invoice_lines"))))
+    plan = physical_plan(
+        transactions.customer_totals(transactions.valid_lines(read_table(spark, small_data, "invoice_lines")))
+    )
     assert "GreaterThan(quantity,0)" in plan and "description" not in plan and "Sort" not in plan

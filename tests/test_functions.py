@@ -9,16 +9,32 @@ from tests.support import assert_rows, table
 
 
 def values_of(spark, expression, schema, rows):
-    return [row[0] for row in table(spark, schema, [row if isinstance(row, tuple) else (row,) for row in rows]).select(expression).collect()]
+    return [
+        row[0]
+        for row in table(spark, schema, [row if isinstance(row, tuple) else (row,) for row in rows]).select(
+            expression
+        ).collect()
+    ]
 
 
 def test_good_friday_including_the_earliest_latest_and_exceptional_years(spark):
-    expected = [date(1818, 3, 20), date(1943, 4, 23), date(1954, 4, 16), date(1981, 4, 17), date(2010, 4, 2), date(2011, 4, 22), date(2024, 3, 29)]
+    expected = [
+        date(1818, 3, 20),
+        date(1943, 4, 23),
+        date(1954, 4, 16),
+        date(1981, 4, 17),
+        date(2010, 4, 2),
+        date(2011, 4, 22),
+        date(2024, 3, 29),
+    ]
     assert values_of(spark, dates.good_friday(F.col("year")), "year int", [day.year for day in expected]) == expected
 
 
 def test_cents_round_a_half_up_whatever_noise_the_sum_left(spark):
-    assert values_of(spark, numeric.cents("x"), "x double", [1.0049999999999, 1.0050000000001, -1.005]) == [1.01, 1.01, -1.01]
+    assert (
+        values_of(spark, numeric.cents("x"), "x double", [1.0049999999999, 1.0050000000001, -1.005])
+        == [1.01, 1.01, -1.01]
+    )
 
 
 @pytest.mark.parametrize("count", [0, 1, 7, 8])
@@ -34,7 +50,9 @@ def test_a_value_on_an_edge_takes_the_lowest_band_it_fits(spark):
 
 
 def test_keyed_uniform_is_even_and_depends_on_the_seed(spark):
-    drawn = spark.range(4000).select(numeric.keyed_uniform(1, "id"), numeric.keyed_uniform(2, "id")).toPandas().to_numpy()
+    drawn = (
+        spark.range(4000).select(numeric.keyed_uniform(1, "id"), numeric.keyed_uniform(2, "id")).toPandas().to_numpy()
+    )
     assert np.histogram(drawn[:, 0], 4, (0, 1))[0] == pytest.approx([1000] * 4, abs=100)
     assert abs(np.corrcoef(drawn.T)[0, 1]) < 0.05
 
@@ -46,8 +64,14 @@ def test_correlation_with_a_constant_is_null(spark):
 
 def test_text_helpers(spark):
     assert values_of(spark, text.strip_space(F.col("x")), "x string", ["\u00a0 a b\t\n"]) == ["a b"]
-    assert values_of(spark, text.finite_number(F.col("x")), "x string", ["1e2", "1d", "NaN", "1e999", "3."]) == [100, None, None, None, 3]
-    assert values_of(spark, text.plain_words("x"), "x string", ["gender_Male", "WebVisitsMonth"]) == ["gender Male", "Web Visits Month"]
+    assert (
+        values_of(spark, text.finite_number(F.col("x")), "x string", ["1e2", "1d", "NaN", "1e999", "3."])
+        == [100, None, None, None, 3]
+    )
+    assert values_of(spark, text.plain_words("x"), "x string", ["gender_Male", "WebVisitsMonth"]) == [
+        "gender Male",
+        "Web Visits Month",
+    ]
 
 
 def test_percent_errors_skip_actual_values_that_are_not_positive(spark):

@@ -17,7 +17,10 @@ from tests.support import as_tuples, assert_rows, failing, table
 
 def test_csv_round_trip_keeps_every_value(spark, tmp_path):
     texts = [*AWKWARD_TEXTS, None, "\\N", "null", '"', '""', "\r", "a\rb", "\n", "\ufeffmark", "tab\t", "x" * 50_000]
-    rows = [(text, number, 0.1 * number, datetime(2024, 3, 31, 2, 30, 0, number), date(2024, 2, 29), text) for number, text in enumerate(texts)]
+    rows = [
+        (text, number, 0.1 * number, datetime(2024, 3, 31, 2, 30, 0, number), date(2024, 2, 29), text)
+        for number, text in enumerate(texts)
+    ]
     rows.append((None,) * 6)
     frame = table(spark, "first string, n long, x double, at timestamp_ntz, day date, last string", rows).coalesce(2)
     csv_files.write_csv(frame, str(tmp_path / "out"))
@@ -49,11 +52,16 @@ def test_parquet_with_missing_or_mistyped_columns_is_refused(spark, tmp_path):
 
 def test_one_export_document_may_hold_many_models_and_photos(spark, tmp_path):
     cup = {"class_id": 4, "label": "cup", "confidence": 0.9, "box": [1, 2, 3, 4]}
-    photos = {"a.jpg": {"width": 20, "height": 10, "detections": [cup]}, "b.jpg": {"width": 5, "height": 5, "detections": []}}
+    photos = {
+        "a.jpg": {"width": 20, "height": 10, "detections": [cup]},
+        "b.jpg": {"width": 5, "height": 5, "detections": []},
+    }
     document = {"note": "ignored", "models": {"old": {"images": photos}, "new": {"images": {"a.jpg": {}}}}}
     (tmp_path / "export.json").write_text(json.dumps(document, indent=2))
     found = read_exports(spark, str(tmp_path), one_document_per_file=True)
-    assert_rows(found, [("a.jpg", "old", 20, 10, [cup]), ("b.jpg", "old", 5, 5, []), ("a.jpg", "new", None, None, None)])
+    assert_rows(
+        found, [("a.jpg", "old", 20, 10, [cup]), ("b.jpg", "old", 5, 5, []), ("a.jpg", "new", None, None, None)]
+    )
 
 
 @pytest.fixture

@@ -29,13 +29,20 @@ def customers(odd_data) -> pd.DataFrame:
 
 @pytest.fixture(scope="module")
 def design(customers) -> pd.DataFrame:
-    numbers = customers[list(NUMERIC_FEATURES)].apply(lambda column: (column - column.mean()) / column.std(ddof=0) if column.nunique() > 2 else column)
+    numbers = (
+        customers[list(NUMERIC_FEATURES)]
+        .apply(lambda column: (column - column.mean()) / column.std(ddof=0) if column.nunique() > 2 else column)
+    )
     return numbers.join(pd.get_dummies(customers[list(TEXT_FEATURES)], drop_first=True)).astype(float)
 
 
 @pytest.fixture
 def risks(spark, customers):
-    return table(spark, "source_file string, customer_id long, tenure int, churn int, risk double", customers[[*KEYS, "tenure", "churn", "risk"]].itertuples(index=False))
+    return table(
+        spark,
+        "source_file string, customer_id long, tenure int, churn int, risk double",
+        customers[[*KEYS, "tenure", "churn", "risk"]].itertuples(index=False),
+    )
 
 
 def comparable(customers: pd.DataFrame) -> np.ndarray:
@@ -79,14 +86,22 @@ def test_outlook_follows_the_breslow_baseline_and_can_be_redrawn(spark, odd_data
     outlook = jobs.survival_customer_outlook(spark, odd_data, str(tmp_path))
     model = CoxModel.from_document(Outputs(spark, str(tmp_path)).load_document("hazards_model"))
     hazards = np.exp(design[list(model.features.columns())] @ model.coefficients)
-    baseline = (customers.groupby("tenure").churn.sum() / hazards.groupby(customers.tenure).sum()[::-1].cumsum()).cumsum()
+    baseline = (
+        (customers.groupby("tenure").churn.sum() / hazards.groupby(customers.tenure).sum()[::-1].cumsum()).cumsum()
+    )
     chances = pd.DataFrame(np.exp(-np.outer(hazards, baseline)), columns=baseline.index)
-    medians = [min((tenure for tenure, chance in curve.items() if chance <= 0.5), default=None) for _, curve in chances.iterrows()]
+    medians = [
+        min((tenure for tenure, chance in curve.items() if chance <= 0.5), default=None)
+        for _, curve in chances.iterrows()
+    ]
     keys = [customers[key] for key in KEYS]
     assert_rows(outlook.drop("tenure", "churn"), zip(*keys, chances[6], chances[12], chances[24], medians))
 
     whole_curves = model.curves(read_table(spark, odd_data, "subscribers").dropna(), KEYS)
-    assert_rows(whole_curves.groupBy(*KEYS).agg(curves.survival_at(20), curves.median_lifetime()), zip(*keys, chances[13], medians))
+    assert_rows(
+        whole_curves.groupBy(*KEYS).agg(curves.survival_at(20), curves.median_lifetime()),
+        zip(*keys, chances[13], medians),
+    )
 
 
 def test_ranker_is_the_least_squares_fit_over_all_comparable_pairs(spark, odd_data, customers, design):
@@ -104,7 +119,10 @@ def test_concordance_counts_all_pairs_and_shows_two(spark, risks, customers, tmp
     expected = signs.count(1), signs.count(-1), signs.count(0), (np.mean(signs) + 1) / 2
     assert_rows(jobs.report_concordance(risks, outputs), [expected])
     examples = outputs.read("example_pairs").collect()
-    assert {pair.verdict: pair.leaver.risk > pair.stayer.risk for pair in examples} == {"concordant": True, "discordant": False}
+    assert {pair.verdict: pair.leaver.risk > pair.stayer.risk for pair in examples} == {
+        "concordant": True,
+        "discordant": False,
+    }
     assert all(pair.stayer.tenure > pair.leaver.tenure + 6 for pair in examples)
 
 
@@ -116,13 +134,18 @@ def test_auc_and_brier_score_over_time_match_their_definitions(risks, customers,
     for month in months:
         stayed, chance = graded.tenure > month, np.exp(-month * np.exp(graded.risk) / 60)
         aucs.append(share_ordered(graded.risk[~stayed], graded.risk[stayed], weights[~stayed]))
-        briers.append(np.where(stayed, (1 - chance) ** 2 / still_observed(customers, month), chance**2 * weights).mean())
+        briers.append(
+            np.where(stayed, (1 - chance) ** 2 / still_observed(customers, month), chance**2 * weights).mean()
+        )
     mean_auc = np.average(aucs, weights=-np.diff([1, *(still_there(graded, month) for month in months)]))
     integrated = np.trapezoid(briers, months) / np.ptp(months)
 
     plan = grading.GradingPlan.of(Timeline.of(risks))
     predicted = risks.withColumn("survival", F.array(*(F.exp(-month * F.exp("risk") / 60) for month in plan.months)))
-    assert_rows(grading.auc_over_time(risks, plan), [(point, *pair, mean_auc) for point, pair in enumerate(zip(months, aucs), 1)])
+    assert_rows(
+        grading.auc_over_time(risks, plan),
+        [(point, *pair, mean_auc) for point, pair in enumerate(zip(months, aucs), 1)],
+    )
     assert_rows(
         grading.brier_over_time(predicted, plan).drop("beats_guessing"),
         [(point, *pair, integrated) for point, pair in enumerate(zip(months, briers), 1)],
@@ -153,6 +176,11 @@ def test_the_hazards_model_orders_its_own_risk_groups(spark, small_data):
 def test_all_three_models_beat_chance_on_held_out_customers(spark, medium_data, tmp_path):
     models = jobs.survival_model_comparison(spark, medium_data, str(tmp_path)).toPandas().set_index("model")
     assert models.test_c.min() > 0.7 and models.index[models.is_best].tolist() == [models.test_c.idxmax()]
-    assert models.integrated_brier[["cox", "forest"]].between(0, 0.2).all() and np.isnan(models.integrated_brier["ranker"])
+    assert models.integrated_brier[["cox", "forest"]].between(0, 0.2).all() and np.isnan(
+        models.integrated_brier["ranker"]
+    )
     assert abs(models.test_rows - 0.3 * models.customers).max() <= 1
-    assert Outputs(spark, str(tmp_path)).read("auc_over_time").toPandas().groupby("model").mean_auc.min().gt(0.7).sum() == 3
+    assert (
+        Outputs(spark, str(tmp_path)).read("auc_over_time").toPandas().groupby("model").mean_auc.min().gt(0.7).sum()
+        == 3
+    )
