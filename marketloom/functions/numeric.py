@@ -9,11 +9,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DOUBLE_STEPS = 2**53
+_HAIR = 5e-5
+
+
+def half_up(value: Column, decimals: int) -> Column:
+    """Round halves away from zero, also those that the order of a sum has left a hair too small.
+
+    Unlike Spark's ``round``, this stays in floating point instead of making a decimal of every value.
+    """
+    scale = 10.0**decimals
+    # Adding zero turns -0.0 into 0.0.
+    return F.rint(value * scale + F.signum(value) * _HAIR) / scale + 0.0
 
 
 def cents(amount: Column | str) -> Column:
-    """Money rounded to cents. The inner step removes the noise that the order of a sum leaves."""
-    return F.round(F.round(amount, 6), 2)
+    """Money rounded to cents."""
+    return half_up(F.col(amount) if isinstance(amount, str) else amount, 2)
 
 
 def at_decimals(value: Column, decimals: int = 9) -> Column:
@@ -47,9 +58,8 @@ def vector_length(values: Column | str) -> Column:
 
 def unit_length(values: Column | str) -> Column:
     """The vector scaled to length 1."""
-    return F.zip_with(
-        values, F.array_repeat(vector_length(values), F.size(values)), lambda value, length: value / length
-    )
+    lengths = F.array_repeat(vector_length(values), F.size(values))
+    return F.zip_with(values, lengths, lambda value, length: value / length)
 
 
 def edges_passed(value: Column, edges: Sequence[float], passes: Callable[[Column, Column], Column] = ge) -> Column:

@@ -1,9 +1,9 @@
 """Frequent sets of items, up to a chosen size.
 
-The lines are read and shuffled once, into distinct basket contents; a basket holds no more items than the
-shop sells, however many lines it has. Sets then grow one item at a time, and only those that proved
-frequent are grown further. Spark ML's FP-growth has no size limit, so a few equal long baskets would make
-it list every one of their subsets.
+The lines are read once and reduced to distinct basket contents. Repeated lines go first, so a basket is
+never gathered from more rows than the shop has items. Sets then grow one item at a time, and only those
+that proved frequent are grown further. Spark ML's FP-growth has no size limit, so a few equal long baskets
+would make it list every one of their subsets.
 """
 
 import math
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketloom.operators.common.joins import union_all
 from marketloom.operators.common.ordering import running_totals
-from marketloom.runtime import broadcast_if_small, collect_bounded, fan_out, local_table, materialize
+from marketloom.runtime import broadcast_if_small, collect_bounded, local_table, materialize, task_count
 
 BASKET = ("member_number", "basket_date")
 LONG_BASKET = 40
@@ -23,6 +23,8 @@ LONG_BASKET = 40
 # There are at most as many frequent items as the mean basket's length divided by the minimum support.
 ITEM_LIMIT = 200_000
 
+_LONG_WORK_PER_TASK = (2_000, 2_000_000)
+
 
 @dataclass(frozen=True)
 class FrequentSets:
@@ -46,42 +48,51 @@ def _take_next_item(partial_sets: DataFrame, name: str) -> DataFrame:
     )
 
 
+def _first_items(contents: DataFrame, frequent_items: list[str], long_work: int) -> DataFrame:
+    """Every basket once per frequent item in it, as ``item_1``, with its ``later`` frequent items.
+
+    ``long_work`` is the sum of the long baskets' squared lengths. Those baskets are shared out by first
+    item, so that no task has to do all the work on one.
+    """
+    baskets = contents.select("times", F.filter("items", lambda item: item.isin(frequent_items)).alias("later"))
+    if not long_work:
+        return _take_next_item(baskets, "item_1")
+    is_long = F.size("later") > LONG_BASKET
+    tasks = task_count(contents.sparkSession, long_work, *_LONG_WORK_PER_TASK)
+    shared_out = _take_next_item(baskets.where(is_long), "item_1").repartition(tasks)
+    return _take_next_item(baskets.where(~is_long), "item_1").unionByName(shared_out)
+
+
 def frequent_sets(lines: DataFrame, min_support: float = 0.001, max_size: int = 3) -> FrequentSets:
     """The sets of at most ``max_size`` items that at least ``min_support`` of the baskets hold."""
     contents = materialize(
         basket_items(lines)
+        .distinct()
         .groupBy(*BASKET)
-        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .groupBy("items")
         .agg(F.count("*").alias("times"))
     )
-    total = contents.agg(F.sum("times")).first()[0] or 0
+    length = F.size("items").cast("long")
+    total, long_work = contents.agg(
+        F.zeroifnull(F.sum("times")), F.zeroifnull(F.sum(F.when(length > LONG_BASKET, length * length)))
+    ).first()
+
+    baskets = F.sum("times").alias("baskets")
     is_frequent = F.col("baskets") >= math.ceil(Fraction(str(min_support)) * total)
-    singles = contents.select(F.explode("items").alias("item"), "times").groupBy("item")
-    popular = collect_bounded(
-        singles.agg(F.sum("times").alias("baskets")).where(is_frequent), ITEM_LIMIT, "frequent items"
-    )
-    levels = [
-        local_table(
-            lines.sparkSession, [([item], baskets) for item, baskets in popular], "itemset array<string>, baskets long"
-        )
-    ]
+    singles = contents.select(F.explode("items").alias("item"), "times").groupBy("item").agg(baskets)
+    popular = collect_bounded(singles.where(is_frequent), ITEM_LIMIT, "frequent items")
+    single_sets = [([row.item], row.baskets) for row in popular]
+    levels = [local_table(lines.sparkSession, single_sets, "itemset array<string>, baskets long")]
 
-    contents = contents.select(
-        "times", F.filter("items", lambda item: item.isin([row.item for row in popular])).alias("later")
-    )
-    names, is_long = ["item_1"], F.size("later") > LONG_BASKET
-    # The work on a long basket is shared out by first item, so that no task has to do all of it.
-    growing = _take_next_item(contents.where(~is_long), names[0]).unionByName(
-        fan_out(_take_next_item(contents.where(is_long), names[0]))
-    )
+    growing = _first_items(contents, [row.item for row in popular], long_work)
     for size in range(2, max_size + 1):
-        names.append(f"item_{size}")
+        names = [f"item_{place}" for place in range(1, size + 1)]
         growing = _take_next_item(growing, names[-1])
-        frequent = materialize(growing.groupBy(*names).agg(F.sum("times").alias("baskets")).where(is_frequent))
+        frequent = materialize(growing.groupBy(*names).agg(baskets).where(is_frequent))
         levels.append(frequent.select(F.array(*names).alias("itemset"), "baskets"))
         if size < max_size:
-            growing = growing.join(broadcast_if_small(frequent, frequent.count()), list(names), "left_semi")
+            growing = growing.join(broadcast_if_small(frequent, frequent.count()), names, "left_semi")
     return FrequentSets(union_all(levels), total)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marketloom.operators.boosting.trees import SPLIT, leaves_of
-from marketloom.operators.common.blocks import as_matrix
+from marketloom.operators.common.blocks import side_by_side
 
 
 @dataclass(frozen=True)
@@ -27,12 +27,12 @@ class Ensemble:
 
         @F.arrow_udf("double")
         def boosted_trees(rows: pa.Array) -> pa.Array:
-            columns, total = as_matrix(rows).T.copy(), np.full(len(rows), start)
+            columns, total = side_by_side(rows.flatten()).T.copy(), np.full(len(rows), start)
             for tree, values in zip(trees, leaf_values):
                 total += values.take(leaves_of(columns, tree))
             return pa.array(total)
 
-        return boosted_trees(F.array(*(F.col(name).cast("double") for name in self.features)))
+        return boosted_trees(F.struct(*(F.col(name).cast("double") for name in self.features)))
 
     def importance(self) -> dict[str, float]:
         """Each feature's share of the gain of all splits; 0 throughout if nothing was split."""

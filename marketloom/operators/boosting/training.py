@@ -13,18 +13,17 @@ Tasks keep nothing between passes, so any of them can be retried or moved.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.operators.boosting.ensemble import Ensemble
 from marketloom.operators.boosting.trees import BinnedRows, gains_per_feature, leaf_sums, leaves_of
-from marketloom.operators.common.blocks import as_matrix, merge_summaries
+from marketloom.operators.common.blocks import PACKED, RowBlocks, pack, side_by_side
 
 TREES_PER_PASS = 30
 SMALLEST_SHARD = 2_000
@@ -150,34 +149,27 @@ def _merge_reports(first: dict, second: dict) -> dict:
     return merged
 
 
-def _pack_shards(frame: DataFrame, keys: Sequence[str], cells: Column, shards: int, lanes: int) -> RDD:
+def _pack_shards(frame: DataFrame, keys: Sequence[str], cells: Sequence[Column], shards: int, lanes: int) -> RowBlocks:
     """One partition per shard and lane, holding the shard as a matrix in a repeatable row order."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if filled := [batch for batch in batches if batch.num_rows]:
-            rows = pa.Table.from_batches(filled)
-            packed = {
-                "slot": [rows["slot"][0].as_py()],
-                "rows": [len(rows)],
-                "cells": [as_matrix(rows["cells"]).tobytes()],
-            }
-            yield pa.record_batch(packed)
-
-    def unpack(packed) -> tuple[int, int, np.ndarray]:
-        return *divmod(packed.slot, lanes), np.frombuffer(packed.cells).reshape(packed.rows, -1)
-
-    first_slot = F.pmod("draw", F.lit(shards)) * lanes
-    return (
-        frame.select(F.xxhash64(*keys).alias("draw"), cells.alias("cells"))
+    def pack_slot(rows: pa.Table) -> pa.Table:
+        shard, lane = divmod(rows["slot"][0].as_py(), lanes)
+        matrix = side_by_side(rows.sort_by("draw").drop_columns(["draw", "slot"]).columns)
+        return pa.table(pack((shard, lane, matrix)))
+
+    first_slot = F.pmod("draw", F.lit(shards)).cast("int") * lanes
+    slots = (
+        frame.select(
+            F.xxhash64(*keys).alias("draw"), *(cell.alias(f"cell_{place}") for place, cell in enumerate(cells))
+        )
         .withColumn("slot", F.explode(F.sequence(first_slot, first_slot + lanes - 1)))
-        .repartitionById(shards * lanes, F.col("slot").cast("int"))
-        .sortWithinPartitions("draw", "cells")
-        .mapInArrow(pack, "slot long, rows long, cells binary")
-        .rdd.map(unpack)
+        .repartitionById(shards * lanes, "slot")
+        .groupBy("slot")
     )
+    return RowBlocks(slots.applyInArrow(pack_slot, PACKED), shards * lanes)
 
 
-def _run_pass(packed: RDD, fits: dict[int, _Fit], step: int, shards: int, lanes: int) -> dict:
+def _run_pass(blocks: RowBlocks, fits: dict[int, _Fit], step: int, shards: int, lanes: int) -> dict:
     def visit(item: tuple[int, int, np.ndarray]) -> dict:
         shard, lane, rows = item
         return {
@@ -186,7 +178,7 @@ def _run_pass(packed: RDD, fits: dict[int, _Fit], step: int, shards: int, lanes:
             if number // shards % lanes == lane
         }
 
-    return merge_summaries(packed.map(visit), _merge_reports)
+    return blocks.summarise(visit, _merge_reports)
 
 
 def fit_ensembles(frame: DataFrame, keys: Sequence[str], tasks: Sequence[BoostTask]) -> list[Ensemble]:
@@ -216,16 +208,13 @@ def fit_ensembles(frame: DataFrame, keys: Sequence[str], tasks: Sequence[BoostTa
     # While shards are fewer than cores, each is copied into lanes that share the models out among them.
     shards = max(1, min(USUAL_SHARDS, rows // SMALLEST_SHARD), math.ceil(rows / LARGEST_SHARD))
     lanes = max(1, min(math.ceil(len(tasks) / shards), frame.sparkSession.sparkContext.defaultParallelism // shards))
-    cells = F.array(*(column.cast("double") for column in [*map(F.col, names), *(task.role() for task in tasks)]))
-    packed = _pack_shards(frame, keys, cells, shards, lanes).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    cells = [column.cast("double") for column in [*map(F.col, names), *(task.role() for task in tasks)]]
+    with _pack_shards(frame, keys, cells, shards, lanes) as blocks:
         step = 0
         while running := {number: fit for number, fit in enumerate(fits) if not fit.finished}:
-            for number, report in _run_pass(packed, running, step, shards, lanes).items():
+            for number, report in _run_pass(blocks, running, step, shards, lanes).items():
                 fits[number].absorb(report)
             step += 1
-    finally:
-        packed.unpersist()
     return [fit.ensemble for fit in fits]
 
 

@@ -1,24 +1,40 @@
-"""Repeated passes over numeric rows, for fits that boil the data down to small sums at every step."""
+"""Passes over numeric rows, for fits that boil the data down to small sums at every step.
 
-from collections.abc import Callable, Hashable, Iterable, Iterator
+Rows are packed into NumPy blocks, one per cell of a binary column. A pass summarises each block in its
+task and merges the summaries on the executors, so only a handful of them are ever collected.
+"""
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
 from operator import add
-from typing import TypeVar
+from typing import Any, Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 
+from marketloom.runtime import partition_count
+
 Summary = TypeVar("Summary")
 
-_SUMMARIES_PER_TASK = 64
+PACKED = "packed binary"
+SUMMARIES_PER_TASK = 64
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Arrow lists of equal length as the rows of a matrix; nulls become NaN."""
+    """Arrow lists of equal length as the rows of a matrix, or plain numbers as one column. Nulls become NaN."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+    cells = vectors.flatten() if pa.types.is_list(vectors.type) else vectors
+    return cells.to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
+def side_by_side(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
+    """Columns of numbers or vectors as one matrix of doubles."""
+    return np.hstack([as_matrix(column) for column in columns], dtype=float)
 
 
 def as_lists(matrix: np.ndarray) -> pa.Array:
@@ -26,42 +42,55 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
-def merge_summaries(summaries: RDD, merge: Callable[[Summary, Summary], Summary] = add) -> Summary:
-    """Merge on the executors, in as many levels as it takes for each step to see only a few summaries."""
-    depth = 1
-    while _SUMMARIES_PER_TASK**depth < summaries.getNumPartitions():
-        depth += 1
-    return summaries.treeReduce(merge, depth)
+def pack(value: Any) -> pa.RecordBatch:
+    """NumPy arrays, or plain containers of them, as one row of the schema ``PACKED``."""
+    return pa.record_batch({"packed": [pickle.dumps(value)]})
+
 
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Any]:
+    return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["packed"])
 
+
+@dataclass(frozen=True)
 class RowBlocks:
-    """A column of equally long vectors, cached on the executors as NumPy blocks of one Arrow batch each.
+    """Packed ``blocks`` that lie in ``tasks`` partitions.
 
-    Use it as a context manager. A block that is lost with its executor is rebuilt from ``frame``.
+    As a context manager it keeps them cached between passes. A block that is lost with its executor is
+    rebuilt from the rows it was made of.
     """
 
-    def __init__(self, frame: DataFrame, vector: Column) -> None:
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if batch.num_rows:
-                    yield pa.record_batch({"rows": [batch.num_rows], "cells": [as_matrix(batch[0]).tobytes()]})
+    blocks: DataFrame
+    tasks: int
+
+    @classmethod
+    def of(cls, stored: DataFrame, columns: Sequence[Column | str]) -> Self:
+        """One matrix per Arrow batch of a stored table, with ``columns`` side by side."""
 
-        packed = frame.select(vector.cast("array<double>").alias("vector")).mapInArrow(pack, "rows long, cells binary")
-        self._blocks = packed.rdd.map(lambda block: np.frombuffer(block.cells).reshape(block.rows, -1))
+        def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pack(side_by_side(batch.columns)) for batch in batches if batch.num_rows)
 
-    def __enter__(self) -> "RowBlocks":
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        cells = stored.select(*columns).toDF(*(f"cell_{place}" for place in range(len(columns))))
+        return cls(cells.mapInArrow(pack_batches, PACKED), partition_count(stored))
+
+    def __enter__(self) -> Self:
+        self.blocks.persist()
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._blocks.unpersist()
+        self.blocks.unpersist()
 
     def summarise(
-        self, summary: Callable[[np.ndarray], Summary], merge: Callable[[Summary, Summary], Summary] = add
+        self, summary: Callable[[Any], Summary], merge: Callable[[Summary, Summary], Summary] = add
     ) -> Summary:
         """One pass: take ``summary`` of every block and merge the results. There must be a row."""
-        return merge_summaries(self._blocks.map(summary), merge)
 
-    def sums_by_key(self, entries: Callable[[np.ndarray], Iterable[tuple[Hashable, np.ndarray]]]) -> RDD:
-        """One pass for keys that may be too many to gather: the sum of the blocks' ``entries`` per key."""
-        return self._blocks.flatMap(entries).reduceByKey(add)
+        def merged(summaries: Iterator[Summary]) -> Iterator[pa.RecordBatch]:
+            if (first := next(summaries, None)) is not None:
+                yield pack(reduce(merge, summaries, first))
+
+        per_task = self.blocks.mapInArrow(lambda batches: merged(map(summary, _unpack(batches))), PACKED)
+        tasks = self.tasks
+        while tasks > SUMMARIES_PER_TASK:
+            tasks = math.ceil(tasks / SUMMARIES_PER_TASK)
+            per_task = per_task.repartition(tasks).mapInArrow(lambda batches: merged(_unpack(batches)), PACKED)
+        return reduce(merge, (pickle.loads(row.packed) for row in per_task.collect()))

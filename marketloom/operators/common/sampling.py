@@ -19,6 +19,11 @@ def random_order(keys: Sequence[str], seed: int = DEFAULT_SEED) -> list[Column |
     return [F.xxhash64(F.lit(seed), *keys), *keys]
 
 
+def draw_rows(frame: DataFrame, keys: Sequence[str], count: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A few rows picked at random, the same on every run."""
+    return frame.orderBy(*random_order(keys, seed)).limit(count)
+
+
 def shuffle_within_classes(frame: DataFrame, label: str, keys: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``class_place``, from 0, and ``class_size``."""
     return row_numbers(frame, random_order(keys, seed), "class_place", by=[label], size="class_size")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketloom.operators.customers.transactions import valid_lines
+from marketloom.runtime import BROADCAST_ROW_LIMIT, materialize
 from marketloom.sources.stored import Outputs
 
 _TOTALS = "first_date date, last_date date, orders bigint, line_count bigint, revenue double"
@@ -27,9 +28,9 @@ class CustomerTable:
         )
 
     def merge(self, lines: DataFrame, delivery: str) -> None:
-        if not self.customers.has(delivery):
+        if not self.invoices.has(delivery):
             self.invoices.append(self._invoice_totals(valid_lines(lines)), delivery)
-            self.customers.upsert(self._updated_customers(self.invoices.rows_of(delivery)), delivery)
+        self.customers.upsert(self._updated_customers(self.invoices.rows_of(delivery)), delivery)
 
     def read(self) -> DataFrame:
         tenure_days = F.datediff("last_date", "first_date").alias("tenure_days")
@@ -38,19 +39,23 @@ class CustomerTable:
         )
 
     def _invoice_totals(self, valid: DataFrame) -> DataFrame:
-        """Totals per invoice, where ``orders`` is 1 only the first time an invoice is delivered."""
-        known = self.invoices.read().where(F.col("orders") == 1).select("customer_id", "invoice", "orders")
-        return (
-            valid.groupBy("customer_id", "invoice")
-            .agg(
+        """Totals per invoice, where ``orders`` is 1 only the first time an invoice is delivered.
+
+        For a small delivery the history is narrowed to its customers while it is read, and not shuffled whole.
+        """
+        delivered = materialize(
+            valid.groupBy("customer_id", "invoice").agg(
                 F.min("day").alias("first_date"),
                 F.max("day").alias("last_date"),
                 F.count("*").alias("line_count"),
                 F.sum("revenue").alias("revenue"),
             )
-            .join(known, ["customer_id", "invoice"], "left")
-            .withColumn("orders", 1 - F.zeroifnull("orders"))
         )
+        known = self.invoices.read().where(F.col("orders") == 1).select("customer_id", "invoice", "orders")
+        if delivered.count() <= BROADCAST_ROW_LIMIT:
+            known = known.join(F.broadcast(delivered.select("customer_id")), "customer_id", "left_semi")
+        marked = delivered.join(known, ["customer_id", "invoice"], "left")
+        return marked.withColumn("orders", 1 - F.zeroifnull("orders"))
 
     def _updated_customers(self, invoices: DataFrame) -> DataFrame:
         added = _per_customer(invoices)

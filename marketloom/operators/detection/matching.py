@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.boxes import centre, extent, overlap
-from marketloom.functions.numeric import at_decimals, ratio_or_zero
+from marketloom.functions.numeric import at_decimals, half_up, ratio_or_zero
 from marketloom.operators.common.ordering import running_totals
 from marketloom.operators.detection.boxes import FINE_TUNED, HAND_DRAWN, usable_boxes
 from marketloom.runtime import materialize
@@ -118,13 +118,12 @@ def _without_copies(boxes: DataFrame) -> DataFrame:
     return boxes.groupBy("image", "label", "box").agg(F.min("position").alias("position"))
 
 
-def grades_in_counts(grades: DataFrame) -> DataFrame:
-    """Precision as right and false boxes per 100 drawn, and recall as things found and missed per 100."""
-    right, found = (F.round(100 * F.col(name)).cast("int") for name in ("precision", "recall"))
-    return grades.select(
-        "bar_pct",
+def counts_per_100() -> list[Column]:
+    """``precision`` as right and false boxes per 100 drawn, and ``recall`` as things found and missed per 100."""
+    right, found = (half_up(100 * F.col(name), 0).try_cast("int") for name in ("precision", "recall"))
+    return [
         right.alias("right_per_100"),
         (100 - right).alias("false_per_100"),
         found.alias("found_per_100"),
         (100 - found).alias("missed_per_100"),
-    )
+    ]

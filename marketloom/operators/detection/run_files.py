@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.text import finite_number, strip_space, text_lines
+from marketloom.operators.common.ordering import top_per_group
 
 METRICS_FILE = "training/results.csv"
 CREDITS_FILE = "CREDITS.md"
@@ -20,13 +21,19 @@ METRIC_NAMES = {
     "val/cls_loss": "validation class loss",
 }
 
+# The metrics that score a detector, and their columns in a row per epoch.
+SCORE_COLUMNS = {"precision": "precision", "recall": "recall", "mAP50": "map50", "mAP50-95": "map50_95"}
+
 
 def _lines_of(files: DataFrame, file_name: str) -> DataFrame:
     return files.where(F.col("file_name") == file_name).select("run_id", text_lines("content").alias("lines"))
 
 
 def training_metrics(files: DataFrame) -> DataFrame:
-    """One row per run, epoch and metric. Broken lines are skipped, and the last line of an epoch counts."""
+    """One row per run, epoch and metric. Broken lines are skipped, and the last line of an epoch counts.
+
+    The files are laid out by run while they are still compact text; no later step per run shuffles again.
+    """
     header = F.transform(F.split(F.get("lines", 0), ","), lambda name: F.trim(name))
     places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in ["epoch", *METRIC_NAMES]))
 
@@ -36,7 +43,7 @@ def training_metrics(files: DataFrame) -> DataFrame:
     epoch = F.when(cell(0).rlike(r"^[+-]?[0-9]+\z"), cell(0).try_cast("int"))
     values = F.array(*(finite_number(cell(number)) for number in range(1, len(METRIC_NAMES) + 1)))
     return (
-        _lines_of(files, METRICS_FILE)
+        _lines_of(files.repartition("run_id"), METRICS_FILE)
         .withColumn("header", header)
         .select("run_id", "lines", F.size("header").alias("width"), places.alias("places"))
         .select("run_id", "width", "places", F.posexplode("lines").alias("line_no", "line"))
@@ -59,6 +66,17 @@ def with_reached_epoch(metrics: DataFrame, metric: str = "mAP50", level: float =
     return metrics.withColumn("reached_epoch", F.min(good_epoch).over(Window.partitionBy("run_id")))
 
 
+def best_epochs(metrics: DataFrame, metric: str = "mAP50-95") -> DataFrame:
+    """Per run that reports ``metric``: the epoch where it peaks, the earliest on a tie, and its scores."""
+
+    def value_of(name: str) -> Column:
+        return F.max(F.when(F.col("metric") == name, F.col("value")))
+
+    scores = (value_of(name).alias(column) for name, column in SCORE_COLUMNS.items())
+    epochs = metrics.groupBy("run_id", "epoch").agg(value_of(metric).alias("merit"), *scores).dropna(subset="merit")
+    return top_per_group(epochs, ["run_id"], [F.desc("merit"), "epoch"], 1).drop("merit", "rank")
+
+
 def credit_rows(files: DataFrame) -> DataFrame:
     """The rows of each run's Markdown table of photo credits: four cells, the first in backticks."""
     cells = F.transform(F.split(F.btrim(strip_space(F.col("line")), F.lit("|")), r"\|"), lambda cell: strip_space(cell))

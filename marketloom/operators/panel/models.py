@@ -96,11 +96,11 @@ def chain_totals(forecasts: DataFrame) -> DataFrame:
 
 
 def with_chain_totals(forecasts: DataFrame) -> DataFrame:
-    """Mark the rows too small for percent errors, and add each week's totals over all rows."""
+    """Mark the rows too small for percent errors, and add the totals of each of the 13 test weeks."""
     names = {"actual": "chain_actual", "forecast": "chain_forecast"}
     totals = chain_totals(forecasts).select("week_date", *names).withColumnsRenamed(names)
     is_small = (F.col("actual") < SMALL_SALES).alias("is_small")
-    return forecasts.join(totals, "week_date").select(*forecasts.columns, is_small, *names.values())
+    return forecasts.join(F.broadcast(totals), "week_date").select(*forecasts.columns, is_small, *names.values())
 
 
 def misleading_miss(forecasts: DataFrame, percent: float = 500) -> DataFrame:

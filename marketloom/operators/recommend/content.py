@@ -4,6 +4,8 @@ The search runs over kinds of movie. A kind is named by its lowest id, so the be
 the best n movies, and only the first few members of each kind are ever looked at.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from marketloom.operators.common.ordering import row_numbers, top_per_group
 from marketloom.operators.recommend.genres import GenreSpace, genre_set, shared_genres
 from marketloom.operators.recommend.ratings import valid_ratings
 from marketloom.operators.recommend.search import best_matches
-from marketloom.runtime import materialize
+from marketloom.runtime import local_table, materialize
 
 TIE_FROM = 0.9995
 
@@ -34,7 +36,7 @@ def similar_movies(space: GenreSpace, count: int = 10) -> DataFrame:
     )
     others = F.slice(F.filter("closest", lambda other: other.movie_id != F.col("movie_id")), 1, count)
     return (
-        members.join(lists, "kind")
+        members.join(materialize(lists), "kind")
         .select("movie_id", "genre_set", F.posexplode(others).alias("place", "other"))
         .select(
             "movie_id",
@@ -100,6 +102,21 @@ def favourite_movies(space: GenreSpace, ratings: DataFrame, lowest_mean: float =
     return materialize(liked.join(space.members.select("movie_id", "kind"), "movie_id"))
 
 
+def favourites_by_title(space: GenreSpace, likings: Mapping[str, float]) -> DataFrame:
+    """The favourites of one visitor who names titles and gives each a positive weight, stored.
+
+    A title stands for its lowest id. Unknown titles are skipped, and ``LookupError`` says that all are.
+    """
+    if not all(liking > 0 for liking in likings.values()):
+        raise ValueError("the weight of a favourite must be positive")
+    named = local_table(space.members.sparkSession, likings.items(), "title string, liking double")
+    found = top_per_group(space.members.join(named, "title"), ["title"], ["movie_id"], 1)
+    favourites = materialize(found.select(F.lit(0).cast("long").alias("user_id"), "movie_id", "liking", "kind"))
+    if favourites.isEmpty():
+        raise LookupError("none of the titles was found")
+    return favourites
+
+
 def _taste_profiles(space: GenreSpace, liked_kinds: DataFrame) -> DataFrame:
     """Each user's blend of their favourites' vectors at unit length."""
     entry = F.when(F.col("term").isNotNull(), F.struct("term", "weight"))
@@ -117,6 +134,25 @@ def _taste_profiles(space: GenreSpace, liked_kinds: DataFrame) -> DataFrame:
     )
 
 
+def _leading_members(space: GenreSpace, matches: DataFrame, count: int) -> DataFrame:
+    """From each user's closest kinds, the lowest ids that could still make a list of ``count``.
+
+    Members of a kind sit in consecutive seats, so the first few of any kind are a short range. It is
+    longer by the members that are ``taken`` as the user's favourites, since those will be struck out.
+    """
+    seats = materialize(row_numbers(space.members.select("kind", "movie_id"), ["kind", "movie_id"], "seat"))
+    first_seats = seats.where(F.col("kind") == F.col("movie_id")).join(space.kinds, "kind")
+    closer = Window.partitionBy("user_id").orderBy(F.desc("closeness")).rangeBetween(Window.unboundedPreceding, -1)
+    needed = F.least("movies", F.col("missing") + F.col("taken"))
+    return (
+        matches.join(first_seats.select("kind", "seat", "movies"), "kind")
+        .withColumn("missing", count - F.zeroifnull(F.sum(F.col("movies") - F.col("taken")).over(closer)))
+        .where(F.col("missing") > 0)
+        .withColumn("seat", F.explode(F.sequence("seat", F.col("seat") + needed - 1)))
+        .join(seats.drop("kind"), "seat")
+    )
+
+
 def closest_to_taste(space: GenreSpace, favourites: DataFrame, count: int = 10) -> DataFrame:
     """For every user with favourites, the other movies closest to the blend of them."""
     liked_kinds = materialize(
@@ -127,30 +163,14 @@ def closest_to_taste(space: GenreSpace, favourites: DataFrame, count: int = 10)
         (F.count("*") + count).alias("wanted"), F.sum("taken").alias("favourites")
     )
     queries = _taste_profiles(space, liked_kinds).join(demand, "user_id").withColumnRenamed("user_id", "query_id")
-
-    # Members of a kind sit in consecutive seats, so the first few of any kind are a short range.
-    seats = materialize(row_numbers(space.members.select("kind", "movie_id"), ["kind", "movie_id"], "seat"))
-    first_seats = (
-        seats.where(F.col("kind") == F.col("movie_id")).join(space.kinds, "kind").select("kind", "seat", "movies")
-    )
-    closer = Window.partitionBy("user_id").orderBy(F.desc("closeness")).rangeBetween(Window.unboundedPreceding, -1)
-    missing = count - F.zeroifnull(F.sum(F.col("movies") - F.col("taken")).over(closer))
-    candidates = (
+    matches = (
         best_matches(queries.drop("favourites"), space.as_targets())
         .select(F.col("query_id").alias("user_id"), F.col("target_id").alias("kind"), "score")
-        .join(first_seats, "kind")
+        .withColumn("closeness", at_decimals(F.col("score")).cast("long"))
         .join(liked_kinds.drop("liking"), ["user_id", "kind"], "left")
         .fillna({"taken": 0})
-        .withColumn("closeness", at_decimals(F.col("score")).cast("long"))
-        .withColumn("missing", missing)
-        .where(F.col("missing") > 0)
-        .withColumn(
-            "seat",
-            F.explode(F.sequence("seat", F.col("seat") + F.least("movies", F.col("missing") + F.col("taken")) - 1)),
-        )
-        .join(seats.drop("kind"), "seat")
-        .join(favourites, ["user_id", "movie_id"], "left_anti")
     )
+    candidates = _leading_members(space, matches, count).join(favourites, ["user_id", "movie_id"], "left_anti")
     return (
         top_per_group(candidates, ["user_id"], [F.desc("closeness"), "movie_id"], count)
         .join(demand, "user_id")

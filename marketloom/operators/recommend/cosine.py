@@ -3,9 +3,9 @@
 Joining all vectors that share a feature would cost the square of a hit movie's audience. So features
 are split by how many vectors hold them:
 
-* A rare feature has a bounded number of holders. Vectors that share one are compared directly, and
-  each carries its popular features along, so their similarity is complete.
-* Vectors that share only popular features are found by a pruned search on those features alone.
+* A rare feature has a bounded number of holders. :mod:`.audiences` finds each vector's best partners
+  among those it shares one with.
+* Vectors that share only popular features are found by :mod:`.search`, on those features alone.
 
 Nothing is lost: if a vector is not among the best by popular features alone, those that are rank above
 it with their complete similarity too.
@@ -13,71 +13,72 @@ it with their complete similarity too.
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.numeric import array_sum, at_decimals
 from marketloom.operators.common.joins import union_all
 from marketloom.operators.common.ordering import top_per_group
+from marketloom.operators.recommend.audiences import rare_feature_candidates
 from marketloom.operators.recommend.search import best_matches
-from marketloom.runtime import broadcast_if_small, materialize, task_count
+from marketloom.runtime import broadcast_if_small, materialize
 
+# A feature is popular with more holders than the square root of all entries, kept within this range.
 POPULAR_RANGE = (64, 2048)
 
-_PAIRS_PER_TASK = (50_000, 4_000_000)
+# A vector is long with more entries than this, or with more popular entries than that.
+MOST_ENTRIES = 2048
+MOST_POPULAR_ENTRIES = 128
 
 
 def _closest(pairs: DataFrame, count: int) -> DataFrame:
     return top_per_group(pairs, ["id"], [at_decimals(F.col("similarity")).desc(), "other"], count)
 
 
-def _popular_overlap(first: str, second: str) -> tuple[Column, Column]:
-    """The dot product and the number of shared features of two profiles' popular parts."""
-    ours, theirs = F.col(f"{first}.popular"), F.col(f"{second}.popular")
-    may_overlap = F.col(f"{first}.signature").bitwiseAND(F.col(f"{second}.signature")) != 0
-    shared = F.array_intersect(F.map_keys(ours), F.map_keys(theirs))
-    product = array_sum(F.transform(shared, lambda feature: ours[feature] * theirs[feature]))
-    return F.when(may_overlap, product).otherwise(0.0), F.when(may_overlap, F.size(shared)).otherwise(0)
-
-
 def _profiles(entries: DataFrame) -> DataFrame:
-    """Per vector its length, its popular weights at unit length, and a bit signature of those features."""
+    """Per vector its ``length``, its number of ``entries``, and a map of its ``popular`` weights at unit length."""
     popular_entry = F.when(F.col("is_popular"), F.struct("feature", "value"))
-    bit = F.when(F.col("is_popular"), F.expr("shiftleft(1L, pmod(hash(feature), 64))"))
     return (
         entries.groupBy("id")
         .agg(
             F.sqrt(F.sum(F.col("value") ** 2)).alias("length"),
+            F.count("*").alias("entries"),
             F.map_from_entries(F.sort_array(F.collect_list(popular_entry))).alias("popular"),
-            F.zeroifnull(F.bit_or(bit)).alias("signature"),
         )
         .withColumn("popular", F.transform_values("popular", lambda _, value: value / F.col("length")))
     )
 
 
-def _sharing_rare_features(entries: DataFrame, profiles: DataFrame, pair_count: int) -> DataFrame:
-    """The complete similarity of vectors that share a rare feature, worked out once for both directions."""
+def _with_popular_overlap(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Complete the ``product`` and the ``shared`` count of pairs by their popular features."""
+    parts = profiles.where(F.size("popular") > 0).select("id", "popular")
+    products = F.map_values(F.map_zip_with("ours", "theirs", lambda _, ours, theirs: ours * theirs))
+    return (
+        pairs.join(parts.toDF("id", "ours"), "id", "left")
+        .join(parts.toDF("other", "theirs"), "other", "left")
+        .withColumn("overlap", F.array_compact(products))
+        .select(
+            "id",
+            "other",
+            (F.col("product") + F.zeroifnull(array_sum("overlap"))).alias("similarity"),
+            (F.col("shared") + F.zeroifnull(F.array_size("overlap"))).alias("shared"),
+        )
+    )
+
+
+def _by_rare_features(entries: DataFrame, profiles: DataFrame, products: int, count: int) -> DataFrame:
+    is_short = (F.col("entries") <= MOST_ENTRIES) & (F.size("popular") <= MOST_POPULAR_ENTRIES)
     rare = (
         entries.where(F.col("is_popular").isNull())
         .join(profiles, "id")
-        .select("feature", "id", (F.col("value") / F.col("length")).alias("weight"), "popular", "signature")
-        .repartition(task_count(entries.sparkSession, pair_count, *_PAIRS_PER_TASK), "feature")
-    )
-    product, shared = _popular_overlap("a", "b")
-    meet = (F.col("a.feature") == F.col("b.feature")) & (F.col("a.id") < F.col("b.id"))
-    directions = [
-        F.struct(F.col(one).alias("id"), F.col(two).alias("other")) for one, two in [("low", "high"), ("high", "low")]
-    ]
-    return (
-        rare.alias("a")
-        .join(rare.alias("b").hint("merge"), meet)
-        .groupBy(F.col("a.id").alias("low"), F.col("b.id").alias("high"))
-        .agg(
-            (F.sum(F.col("a.weight") * F.col("b.weight")) + F.max(product)).alias("similarity"),
-            (F.count("*") + F.max(shared)).alias("shared"),
+        .select(
+            "id",
+            "feature",
+            (F.col("value") / F.col("length")).alias("weight"),
+            F.when(is_short, F.map_entries("popular")).alias("popular"),
         )
-        .select(F.inline(F.array(*directions)), "similarity", "shared")
     )
+    return _with_popular_overlap(rare_feature_candidates(rare, products, count), profiles)
 
 
 def _by_popular_features(profiles: DataFrame, known: DataFrame, count: int, slack: float) -> DataFrame:
@@ -85,39 +86,27 @@ def _by_popular_features(profiles: DataFrame, known: DataFrame, count: int, slac
     parts = profiles.where(F.size("popular") > 0).select(
         "id", F.map_keys("popular").alias("features"), F.map_values("popular").alias("weights")
     )
-    floors = known.where(F.col("rank") == count).select("id", "similarity")
-    queries = parts.join(floors, "id", "left").select(
-        F.col("id").alias("query_id"),
-        "features",
-        "weights",
-        F.lit(count + 1).alias("wanted"),
-        F.zeroifnull("similarity").alias("floor"),
-    )
+    floors = known.where(F.col("rank") == count).select("id", F.col("similarity").alias("floor"))
+    queries = parts.join(floors, "id", "left").fillna({"floor": 0.0}).withColumn("wanted", F.lit(count + 1))
     # Of equal vectors only the lowest ids can ever win a tie.
-    targets = (
-        top_per_group(parts, ["features", "weights"], ["id"], count + 1)
-        .select(F.col("id").alias("target_id"), "features", "weights")
-    )
-    return (
-        best_matches(queries, targets, slack)
+    targets = top_per_group(parts, ["features", "weights"], ["id"], count + 1).drop("rank")
+    matches = (
+        best_matches(queries.withColumnRenamed("id", "query_id"), targets.withColumnRenamed("id", "target_id"), slack)
         .where((F.col("score") > 0) & (F.col("query_id") != F.col("target_id")))
-        .join(profiles.alias("a"), F.col("query_id") == F.col("a.id"))
-        .join(profiles.alias("b"), F.col("target_id") == F.col("b.id"))
-        .select(
-            F.col("query_id").alias("id"),
-            F.col("target_id").alias("other"),
-            F.col("score").alias("similarity"),
-            _popular_overlap("a", "b")[1].alias("shared"),
-        )
+        .select("query_id", "target_id", F.lit(0.0), F.lit(0))
     )
+    return _with_popular_overlap(matches.toDF("id", "other", "product", "shared"), profiles)
 
 
-def _strangers(profiles: DataFrame, count: int) -> DataFrame:
-    """The lowest ids at similarity 0: enough of them to fill any list."""
+def _strangers(profiles: DataFrame, known: DataFrame, count: int) -> DataFrame:
+    """For the vectors whose list is not full yet, enough of the lowest ids at similarity 0 to fill it."""
     lowest = [row.id for row in profiles.select("id").orderBy("id").take(count + 1)]
     other = F.explode(F.lit(lowest).cast("array<long>")).alias("other")
-    pairs = profiles.select("id", other, F.lit(0.0).alias("similarity"), F.lit(0).alias("shared"))
-    return pairs.where(F.col("id") != F.col("other"))
+    return (
+        profiles.join(known.where(F.col("rank") == count), "id", "left_anti")
+        .select("id", other, F.lit(0.0).alias("similarity"), F.lit(0).alias("shared"))
+        .where(F.col("id") != F.col("other"))
+    )
 
 
 def nearest_vectors(
@@ -132,20 +121,24 @@ def nearest_vectors(
     low, high = POPULAR_RANGE
     popular_above = popular_above or min(max(math.isqrt(entries.count()), low), high)
     features = materialize(entries.groupBy("feature").agg(F.count("*").alias("holders")))
-    is_popular = F.col("holders") > popular_above
-    popular_count, pair_count = features.agg(
-        F.count_if(is_popular), F.zeroifnull(F.sum(F.when(~is_popular, F.col("holders") ** 2 / 2)))
+    holders = F.col("holders")
+    is_popular = holders > popular_above
+    popular_count, products = features.agg(
+        F.count_if(is_popular), F.zeroifnull(F.sum(F.when(~is_popular, holders * holders)))
     ).first()
     popular = features.where(is_popular).select("feature", F.lit(True).alias("is_popular"))
     entries = entries.join(broadcast_if_small(popular, popular_count), "feature", "left")
     profiles = materialize(_profiles(entries))
 
-    known = materialize(_closest(_sharing_rare_features(entries, profiles, int(pair_count)), count))
+    known = materialize(_closest(_by_rare_features(entries, profiles, products, count), count))
     others = [_by_popular_features(profiles, known, count, slack)] if popular_count else []
-    others += [_strangers(profiles, count)] if fill else []
+    others += [_strangers(profiles, known, count)] if fill else []
     if others:
-        candidates = union_all([known.drop("rank"), *others]).repartition("id").groupBy("id", "other")
-        known = _closest(
-            candidates.agg(F.max("similarity").alias("similarity"), F.max("shared").alias("shared")), count
+        candidates = (
+            union_all([known.drop("rank"), *others])
+            .repartition("id")
+            .groupBy("id", "other")
+            .agg(F.max("similarity").alias("similarity"), F.max("shared").alias("shared"))
         )
+        known = _closest(candidates, count)
     return known.select("id", "rank", "other", F.least("similarity", F.lit(1.0)).alias("similarity"), "shared")

@@ -41,7 +41,7 @@ def all_genres(movies: DataFrame) -> DataFrame:
 def genre_sets(movies: DataFrame, chosen: Sequence[str] = ("Comedy", "Drama")) -> DataFrame:
     """Each movie's genres, the number of others with the very same, and which chosen genres it has."""
     sets = movies.select("movie_id", genre_set().alias("genre_set"))
-    twins = sets.groupBy("genre_set").agg((F.count("*") - 1).alias("twins"))
+    twins = materialize(sets.groupBy("genre_set").agg((F.count("*") - 1).alias("twins")))
     found = F.array_intersect(F.lit(list(chosen)), "genre_set")
     highlight = F.when(F.size(found) > 0, F.array_join(found, " + ")).otherwise("other")
     return sets.join(twins, "genre_set").select("movie_id", "genre_set", "twins", highlight.alias("highlight"))
@@ -67,7 +67,8 @@ class GenreSpace:
             .agg(F.min("movie_id").alias("kind"), F.count("*").alias("movies"))
             .withColumn("term", F.explode_outer(F.array_distinct("terms")))
         )
-        idfs = entries.groupBy("term").agg((F.log((1 + catalogue.count()) / (1 + F.sum("movies"))) + 1).alias("idf"))
+        idf = F.log((1 + catalogue.count()) / (1 + F.sum("movies"))) + 1
+        idfs = materialize(entries.groupBy("term").agg(idf.alias("idf")))
         times = F.size("terms") - F.size(F.array_remove("terms", F.col("term")))
         entry = F.when(F.col("term").isNotNull(), F.struct("term", "idf", (times * F.col("idf")).alias("weight")))
         kinds = (
@@ -101,15 +102,11 @@ def term_weights(space: GenreSpace) -> DataFrame:
 
 def genre_map(space: GenreSpace) -> DataFrame:
     """Every movie's place on the two principal axes of the term vectors."""
-    terms = sorted(
-        row.term for row in collect_bounded(space.entries().select("term").distinct(), MAP_TERM_LIMIT, "genre terms")
-    )
-    if not terms:
+    vocabulary = collect_bounded(space.entries().select("term").distinct(), MAP_TERM_LIMIT, "genre terms")
+    if not vocabulary:
         return space.members.select("movie_id", F.lit(0.0).alias("x"), F.lit(0.0).alias("y"))
-    weight_of = F.map_from_arrays("features", "weights")
-    dense = space.kinds.withColumn(
-        "vector", F.transform(F.lit(terms), lambda term: F.coalesce(weight_of[term], F.lit(0.0)))
-    )
+    terms, weight_of = F.lit(sorted(row.term for row in vocabulary)), F.map_from_arrays("features", "weights")
+    dense = space.kinds.withColumn("vector", F.transform(terms, lambda term: F.coalesce(weight_of[term], F.lit(0.0))))
     plane = principal_plane(dense, "vector", F.col("movies"))
     places = dense.select("kind", plane.coordinate("vector", 0).alias("x"), plane.coordinate("vector", 1).alias("y"))
     return space.members.join(places, "kind").select("movie_id", "x", "y")

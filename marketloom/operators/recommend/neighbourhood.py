@@ -11,6 +11,8 @@ from marketloom.operators.recommend.cosine import nearest_vectors
 from marketloom.operators.recommend.ratings import dense_numbers, title_ratings
 from marketloom.runtime import materialize
 
+PROLIFIC_ABOVE = 2_000
+
 
 @dataclass(frozen=True)
 class RatingMatrix:
@@ -45,11 +47,27 @@ def similar_titles(matrix: RatingMatrix, count: int = 10) -> DataFrame:
     return named.select("title", "rank", "similar_title", "similarity")
 
 
+def _neighbours_ratings(matrix: RatingMatrix, neighbours: DataFrame, fewest_raters: int) -> DataFrame:
+    """The neighbours' ratings of every title that could reach ``fewest_raters`` for a user.
+
+    The few most prolific users cannot get a title there by themselves. So their ratings are only looked
+    up for titles that another neighbour has rated, instead of being copied whole to everyone near them.
+    """
+    theirs = matrix.cells.withColumnRenamed("user_id", "neighbour_id")
+    sizes = theirs.groupBy("neighbour_id").count().where(F.col("count") > PROLIFIC_ABOVE)
+    prolific = [row.neighbour_id for row in sizes.orderBy(F.desc("count")).take(max(fewest_raters - 1, 0))]
+    if not prolific:
+        return neighbours.join(theirs, "neighbour_id")
+    neighbours, is_prolific = materialize(neighbours), F.col("neighbour_id").isin(prolific)
+    usual = neighbours.where(~is_prolific).join(theirs, "neighbour_id")
+    wanted = usual.select("user_id", "title_no").distinct().join(neighbours.where(is_prolific), "user_id")
+    return usual.unionByName(wanted.join(theirs, ["neighbour_id", "title_no"]))
+
+
 def neighbours_choice(matrix: RatingMatrix, count: int = 10, neighbours: int = 30, fewest_raters: int = 5) -> DataFrame:
     """Unseen titles by the similarity-weighted mean rating of those neighbours who rated them."""
     candidates = (
-        similar_users(matrix, neighbours, fill=True)
-        .join(matrix.cells.withColumnRenamed("user_id", "neighbour_id"), "neighbour_id")
+        _neighbours_ratings(matrix, similar_users(matrix, neighbours, fill=True), fewest_raters)
         .groupBy("user_id", "title_no")
         .agg(
             F.try_divide(F.sum(F.col("similarity") * F.col("rating")), F.sum("similarity")).alias("score"),
@@ -58,7 +76,6 @@ def neighbours_choice(matrix: RatingMatrix, count: int = 10, neighbours: int = 3
         .where((F.col("raters") >= fewest_raters) & F.col("score").isNotNull())
         .join(matrix.cells, ["user_id", "title_no"], "left_anti")
     )
-    best = top_per_group(
-        candidates, ["user_id"], [at_decimals(F.col("score")).desc(), F.desc("raters"), "title_no"], count
-    )
+    best_first = [at_decimals(F.col("score")).desc(), F.desc("raters"), "title_no"]
+    best = top_per_group(candidates, ["user_id"], best_first, count)
     return matrix.with_title(best, "title_no", "title").select("user_id", "rank", "title", "score", "raters")

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.functions.accuracy import mape, miss_pct
+from marketloom.functions.accuracy import error_measures, mape, miss_pct
 from marketloom.functions.dates import WEEKS_PER_YEAR, add_weeks
-from marketloom.functions.numeric import array_sum
+from marketloom.functions.numeric import array_sum, at_decimals
 from marketloom.operators.common.joins import null_safe_join
 from marketloom.operators.series import baselines
 from marketloom.operators.series.arima import seasonal_arima_fit
@@ -75,6 +75,13 @@ def last_year_forecasts(series: DataFrame, folds: int = 3) -> DataFrame:
     return weekly_forecasts(holdouts(series, WEEKS_PER_YEAR, folds), ["seasonal_naive"])
 
 
+def ranked_models(forecasts: DataFrame) -> DataFrame:
+    """All error measures per series and model, and the model's ``rank`` by mean absolute error."""
+    best_first = Window.partitionBy("store").orderBy(at_decimals(F.col("mae"), 6), "model")
+    scores = forecasts.groupBy("store", "model").agg(*error_measures())
+    return scores.withColumn("rank", F.row_number().over(best_first))
+
+
 def _lowest(errors: dict[str, Column]) -> Column:
     """The name of the lowest error that is not null, the earlier one on a tie."""
     ranked = (
@@ -150,7 +157,8 @@ def next_quarter(series: DataFrame, forecasts: DataFrame, scores: DataFrame, mod
     for model in models:
         chosen = with_forecast(chosen, model, F.when(F.col("model") == model, F.col("sales")))
     width = F.abs("forecast") * F.col("band_pct") / 100
-    return unrolled(chosen, ["store", "model", "band_pct"], add_weeks("first_week", F.col("weeks")), forecast=F.coalesce(*models)).select(
+    next_week = add_weeks("first_week", F.col("weeks"))
+    return unrolled(chosen, ["store", "model", "band_pct"], next_week, forecast=F.coalesce(*models)).select(
         "store",
         "week_date",
         "model",

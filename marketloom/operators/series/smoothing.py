@@ -66,8 +66,9 @@ def _holt_winters(sales: np.ndarray) -> tuple | None:
 
 def holt_winters_fit(history: Column) -> Column:
     """The additive model of at least two years: its weights, and its weekly parts from the second year on."""
-    fields = "alpha double, beta double, gamma double, levels array<double>, trends array<double>, seasons array<double>"
-    return per_series(_holt_winters, fields, history)
+    weights = "alpha double, beta double, gamma double"
+    parts = "levels array<double>, trends array<double>, seasons array<double>"
+    return per_series(_holt_winters, f"{weights}, {parts}", history)
 
 
 def holt_winters_ahead(fit: Column, horizon: int) -> Column:

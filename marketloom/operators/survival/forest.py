@@ -84,6 +84,6 @@ def fit_forest(
         )
         return np.bincount(cells.ravel(), minlength=np.prod(shape)).reshape(shape)
 
-    outcome_and_leaves = F.concat(F.array("churn", "tenure"), vector_to_array(F.col("leaves")))
-    censored, churned = RowBlocks(fitted.transform(rows), outcome_and_leaves).summarise(count_outcomes)
+    outcome_and_leaves = ["churn", "tenure", vector_to_array(F.col("leaves"))]
+    censored, churned = RowBlocks.of(fitted.transform(rows), outcome_and_leaves).summarise(count_outcomes)
     return SurvivalForest(features, fitted, tenures, share_of(churned, still_at_risk(censored + churned, axis=2)))

@@ -46,30 +46,33 @@ def concordance(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def example_pairs(customers: DataFrame, keys: Sequence[str], months_apart: int = 6) -> DataFrame:
-    """The most clearly right and the most clearly wrong pair that lie more than ``months_apart`` apart."""
+    """The most clearly right and the most clearly wrong pair that lie more than ``months_apart`` apart.
+
+    Only the riskiest and the safest at each tenure can be in them, so only those are paired up.
+    """
     customer = F.struct("risk", "tenure", *keys)
     churner = F.when(F.col("churn") == 1, customer)
     much_later = whole_report().orderBy("tenure").rangeBetween(months_apart + 1, Window.unboundedFollowing)
-    extremes = customers.groupBy("tenure").agg(
-        F.max(churner).alias("riskiest_churner"),
-        F.min(churner).alias("safest_churner"),
-        F.max(customer).alias("riskiest"),
-        F.min(customer).alias("safest"),
-    )
-    pairs = extremes.select(
-        F.struct(F.col("riskiest_churner").alias("leaver"), F.min("safest").over(much_later).alias("stayer")).alias(
-            "concordant"
-        ),
-        F.struct(F.col("safest_churner").alias("leaver"), F.max("riskiest").over(much_later).alias("stayer")).alias(
-            "discordant"
-        ),
-    ).unpivot([], ["concordant", "discordant"], "verdict", "pair")
-    margin = (
-        (F.col("pair.leaver.risk") - F.col("pair.stayer.risk"))
-        * F.when(F.col("verdict") == "concordant", 1).otherwise(-1)
-    )
+
+    def pair(leaver: str, stayer: Column) -> Column:
+        return F.struct(F.col(leaver).alias("leaver"), stayer.over(much_later).alias("stayer"))
+
+    lead = F.col("pair.leaver.risk") - F.col("pair.stayer.risk")
+    margin = F.when(F.col("verdict") == "concordant", lead).otherwise(-lead)
     return (
-        pairs.where(margin > 0)
+        customers.groupBy("tenure")
+        .agg(
+            F.max(churner).alias("riskiest_churner"),
+            F.min(churner).alias("safest_churner"),
+            F.max(customer).alias("riskiest"),
+            F.min(customer).alias("safest"),
+        )
+        .select(
+            pair("riskiest_churner", F.min("safest")).alias("concordant"),
+            pair("safest_churner", F.max("riskiest")).alias("discordant"),
+        )
+        .unpivot([], ["concordant", "discordant"], "verdict", "pair")
+        .where(margin > 0)
         .groupBy("verdict")
         .agg(F.max_by("pair", F.struct(margin, "pair")).alias("pair"))
         .select("verdict", "pair.*")

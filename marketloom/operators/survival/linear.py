@@ -56,8 +56,14 @@ class CoxModel(Ranker):
 
     def curves(self, customers: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Each customer's whole curve, one row per tenure."""
-        steps = F.arrays_zip(F.lit(self.baseline.tenures).alias("tenure"), "survival")
-        return self.predict(customers, self.baseline.tenures).select(*keys, F.inline(steps))
+        steps = F.arrays_zip(
+            F.lit(self.baseline.tenures).alias("tenure"), F.lit(self.baseline.values).alias("baseline")
+        )
+        return (
+            customers.select(*keys, F.exp(self.risk()).alias("hazard"))
+            .select("*", F.inline(steps))
+            .select(*keys, F.col("tenure").cast("int"), F.exp(-F.col("hazard") * F.col("baseline")).alias("survival"))
+        )
 
     def to_document(self) -> dict:
         return {
@@ -77,7 +83,7 @@ def _row_blocks(customers: DataFrame, features: SurvivalFeatures, timeline: Time
     columns = features.columns()
     if 2 * len(timeline.tenures) * (len(columns) + 1) ** 2 > MOMENT_LIMIT:
         raise TooLargeError(f"{len(columns)} features at {len(timeline.tenures)} tenures; use a coarser time unit")
-    return RowBlocks(customers, F.array("tenure", "churn", F.lit(1.0), *columns.values()))
+    return RowBlocks.of(customers, ["tenure", "churn", F.lit(1.0), *columns.values()])
 
 
 def _moments(tenures: np.ndarray, coefficients: np.ndarray, block: np.ndarray) -> np.ndarray:

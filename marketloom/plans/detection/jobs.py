@@ -70,7 +70,8 @@ def detection_box_overlaps(spark: SparkSession, data_dir: str, bar: float = 0.5)
     """The boxes with which the pretrained and the fine-tuned detector point at the same thing."""
     usable = boxes.usable_boxes(_photos(spark, data_dir))
     sides = {PRETRAINED: F.col("first"), FINE_TUNED: F.col("second")}
-    return matching.overlapping_pairs(*(usable.where(F.col("model") == model) for model in sides), ["image"], bar).select(
+    before, after = (usable.where(F.col("model") == model) for model in sides)
+    return matching.overlapping_pairs(before, after, ["image"], bar).select(
         "image",
         *(side.position.alias(f"{model}_position") for model, side in sides.items()),
         *(shown_label(side.label).alias(f"{model}_label") for model, side in sides.items()),
@@ -86,18 +87,25 @@ def detection_precision_recall(spark: SparkSession, data_dir: str, out_dir: str
     grades = materialize(matching.grade_detector(_photos(spark, data_dir)))
     Outputs(spark, out_dir).publish_all(
         mean_average_precision=grades.agg(F.avg("average_precision").alias("mean_average_precision")),
-        grades_per_100=matching.grades_in_counts(grades),
+        grades_per_100=grades.select("bar_pct", *matching.counts_per_100()),
     )
     return grades
 
 
+def _training_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_files.training_metrics(read_table(spark, data_dir, "detector_files"))
+
+
 def detector_training_metrics(
     spark: SparkSession, data_dir: str, metric: str = "mAP50", level: float = 0.9
 ) -> DataFrame:
     """The metrics of all training runs as one tidy table, with the epoch at which each run got good."""
-    return run_files.with_reached_epoch(
-        run_files.training_metrics(read_table(spark, data_dir, "detector_files")), metric, level
-    )
+    return run_files.with_reached_epoch(_training_metrics(spark, data_dir), metric, level)
+
+
+def detector_best_epochs(spark: SparkSession, data_dir: str, metric: str = "mAP50-95") -> DataFrame:
+    """The epoch worth keeping from each training run, with its scores and what they mean per 100 boxes."""
+    return run_files.best_epochs(_training_metrics(spark, data_dir), metric).select("*", *matching.counts_per_100())
 
 
 def photo_credits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,6 +112,18 @@ SELECT run_id, epoch, metric, value,
 FROM (SELECT run_id, epoch, unnest(names) AS name, try_cast(unnest(cells) AS DOUBLE) AS value FROM latest)
 JOIN named USING (name) WHERE isfinite(value) AND epoch IS NOT NULL"""
 
+BEST_EPOCHS = f"""
+WITH epochs AS (
+    SELECT run_id, epoch,
+           max(value) FILTER (metric = 'precision') AS precision, max(value) FILTER (metric = 'recall') AS recall,
+           max(value) FILTER (metric = 'mAP50') AS map50, max(value) FILTER (metric = 'mAP50-95') AS map50_95
+    FROM ({TRAINING_METRICS}) GROUP BY run_id, epoch
+)
+SELECT *, round(round(100 * precision, 6))::INT AS right_per_100, 100 - right_per_100 AS false_per_100,
+       round(round(100 * recall, 6))::INT AS found_per_100, 100 - found_per_100 AS missed_per_100
+FROM epochs WHERE map50_95 IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY map50_95 DESC, epoch) = 1"""
+
 CREDIT_ROWS = rf"""{_LINES},
 split AS (
     SELECT *, [regexp_replace(cell, '^\s+|\s+$', '', 'g')

@@ -1,8 +1,10 @@
 """Recommendations from ``movies`` and ``ratings``. Only ratings from 0.5 to 5 count."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.operators.recommend import biases, content, factors, genres, neighbourhood, ratings
+from marketloom.operators.recommend import biases, content, evaluation, factors, genres, neighbourhood, ratings
 from marketloom.operators.recommend.genres import GenreSpace
 from marketloom.operators.recommend.neighbourhood import RatingMatrix
 from marketloom.runtime import materialize, run_together
@@ -81,6 +83,13 @@ def taste_profile_recommendations(
     return closest
 
 
+def movies_for_titles(spark: SparkSession, data_dir: str, likings: Mapping[str, float], count: int = 10) -> DataFrame:
+    """The movies closest to a blend of named titles, for a visitor who has rated nothing yet."""
+    space = _genre_space(spark, data_dir)
+    closest = content.closest_to_taste(space, content.favourites_by_title(space, likings), count)
+    return closest.join(space.members, "movie_id").select("rank", "movie_id", "title", "similarity").orderBy("rank")
+
+
 def user_top_rated(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Each user's own best-rated titles."""
     return ratings.top_rated(ratings.title_ratings(*_movies_and_ratings(spark, data_dir)), count)
@@ -150,11 +159,12 @@ def factor_model_recommendations(
     """
     outputs, valid = Outputs(spark, out_dir), _valid_ratings(spark, data_dir)
     model = factors.fit_factor_model(valid, factors.FactorSettings(**settings))
+    error = model.predict(valid).agg(evaluation.rating_rmse().alias("rmse"))
     recommendations, *_ = run_together(
         spark,
         [
             lambda: outputs.publish("factor_recommendations", factors.recommend_unseen(model, valid, count)),
-            lambda: outputs.publish("training_error", model.predict(valid).agg(factors.rating_rmse().alias("rmse"))),
+            lambda: outputs.publish("training_error", error),
             lambda: model.save(outputs),
         ],
     )
@@ -163,10 +173,10 @@ def factor_model_recommendations(
 
 def rating_model_holdout(spark: SparkSession, data_dir: str, test_share: float = 0.25) -> DataFrame:
     """The overall mean, the bias baseline and the learning factor model on held-out ratings."""
-    return factors.compare_on_holdout(_valid_ratings(spark, data_dir), test_share)
+    return evaluation.compare_on_holdout(_valid_ratings(spark, data_dir), test_share)
 
 
 def rating_grid_completion(spark: SparkSession, data_dir: str, movies: int = 5) -> DataFrame:
     """The grid of users and the most-rated movies, with its blanks filled by the factor model."""
     valid = _valid_ratings(spark, data_dir)
-    return factors.complete_grid(factors.fit_factor_model(valid), factors.rating_grid(valid, movies))
+    return evaluation.complete_grid(factors.fit_factor_model(valid), evaluation.rating_grid(valid, movies))

@@ -25,12 +25,16 @@ def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly.store_series(read_table(spark, data_dir, "dept_weeks"))
 
 
+def _stored_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(_series(spark, data_dir))
+
+
 def _holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.listed_holidays(read_table(spark, data_dir, "store_weeks"))
 
 
 def _model_holdouts(series: DataFrame, folds: int = 1) -> DataFrame:
-    """Holdouts for models that are fitted per series and need two years to learn a season."""
+    """Holdouts of stored series, for models that are fitted per series and need two years to learn a season."""
     return backtest.holdouts(fan_out(series), TWO_YEARS, folds)
 
 
@@ -55,7 +59,7 @@ def markdown_tracking_break(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_suitability_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish whether each series can be forecast: its grid, history, trend, season and stationarity."""
-    report = diagnostics.suitability(materialize(_series(spark, data_dir)))
+    report = diagnostics.suitability(_stored_series(spark, data_dir))
     return Outputs(spark, out_dir).publish("series_suitability", report).drop("peak_week", "trough_week")
 
 
@@ -111,7 +115,7 @@ def forecast_error_bands(spark: SparkSession, data_dir: str, coverage: float = b
 
 def forecast_miss_explanations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The misses of repeating last year beside both years' events; the ``event_calendar`` is published."""
-    series = materialize(_series(spark, data_dir))
+    series = _stored_series(spark, data_dir)
     calendar = events.event_calendar(_holidays(spark, data_dir), events.easter_weeks(series))
     return events.explain_misses(
         backtest.last_year_forecasts(series), Outputs(spark, out_dir).publish("event_calendar", calendar)
@@ -122,7 +126,7 @@ def holt_winters_forecast(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Each series' last quarter from its own level, trend and season, which are published week by week."""
     fit = F.col("fit")
     fitted = materialize(
-        _model_holdouts(_series(spark, data_dir)).withColumn("fit", smoothing.holt_winters_fit(F.col("history")))
+        _model_holdouts(_stored_series(spark, data_dir)).withColumn("fit", smoothing.holt_winters_fit(F.col("history")))
     )
     final = {part: F.element_at(fit[f"{part}s"], -1) for part in ("level", "trend")}
     weeks = _test_weeks(
@@ -142,7 +146,10 @@ def holt_winters_forecast(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def seasonal_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' last quarter from its change against last year, its last week and its recent errors."""
-    fitted = _model_holdouts(_series(spark, data_dir)).withColumn("fit", seasonal_arima_fit(F.col("history"), QUARTER))
+    fitted = (
+        _model_holdouts(_stored_series(spark, data_dir))
+        .withColumn("fit", seasonal_arima_fit(F.col("history"), QUARTER))
+    )
     return _test_weeks(fitted.select("*", "fit.*"), F.col("forecasts"), "ar", "ma", "seasonal_ma")
 
 
@@ -154,19 +161,33 @@ def forecast_backtest(
     Every fold's weekly forecasts are published. ``with_arima`` adds the seasonal ARIMA as a fourth model.
     """
     models = [*backtest.CONTENDERS, *(["seasonal_arima"] if with_arima else [])]
-    forecasts = backtest.weekly_forecasts(_model_holdouts(_series(spark, data_dir), FOLDS), models)
+    forecasts = backtest.weekly_forecasts(_model_holdouts(_stored_series(spark, data_dir), FOLDS), models)
     scores = backtest.fold_scores(
         Outputs(spark, out_dir).publish("backtest_forecasts", forecasts.withColumn("miss_pct", miss_pct())), models
     )
     return backtest.with_near_ties(scores, "seasonal_arima") if with_arima else scores
 
 
+def seasonal_arima_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whether the seasonal ARIMA earns its cost, or merely ties with repeating last year, fold by fold."""
+    return forecast_backtest(spark, data_dir, out_dir, with_arima=True)
+
+
+def forecast_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every kind of forecast, fitted or not, on each series' last quarter, ranked by mean absolute error."""
+    tests = _model_holdouts(_stored_series(spark, data_dir))
+    from_sales = backtest.weekly_forecasts(tests, [*backtest.BASELINES, "holt_winters", "seasonal_arima"])
+    with_calendar = additive.additive_weeks(tests, events.days_per_event(_holidays(spark, data_dir))).where("is_test")
+    forecasts = from_sales.unionByName(with_calendar.withColumn("model", F.lit("additive")), allowMissingColumns=True)
+    return backtest.ranked_models(forecasts)
+
+
 def sales_forecast_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """From raw sales to next quarter's published forecast, by each series' best back-tested model.
 
     ``sales_forecasts`` keeps earlier forecasts for other weeks; those for the same weeks are replaced.
     """
-    outputs, series = Outputs(spark, out_dir), materialize(_series(spark, data_dir))
+    outputs, series = Outputs(spark, out_dir), _stored_series(spark, data_dir)
     tested = materialize(backtest.weekly_forecasts(_model_holdouts(series, FOLDS), backtest.CONTENDERS))
     scores = outputs.publish("backtest_scores", backtest.fold_scores(tested, backtest.CONTENDERS))
     ahead = backtest.next_quarter(series, tested, scores, backtest.CONTENDERS)
@@ -181,7 +202,7 @@ def additive_forecast(
     """Each series as a bending trend, a yearly season and holiday effects; a summary of each is published."""
     holidays = events.days_per_event(_holidays(spark, data_dir))
     weeks = materialize(
-        additive.additive_weeks(_model_holdouts(_series(spark, data_dir)), holidays, flexibility).drop("fold")
+        additive.additive_weeks(_model_holdouts(_stored_series(spark, data_dir)), holidays, flexibility).drop("fold")
     )
     Outputs(spark, out_dir).publish("additive_summary", additive.additive_summary(weeks))
     return weeks
@@ -189,7 +210,7 @@ def additive_forecast(
 
 def holiday_calendar_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whether adding Easter improves the additive forecast; mean errors are published beside Holt-Winters'."""
-    series = materialize(_series(spark, data_dir))
+    series = _stored_series(spark, data_dir)
     tests = _model_holdouts(series, FOLDS)
     errors = materialize(events.compare_calendars(tests, _holidays(spark, data_dir), events.easter_weeks(series)))
     smoothed = (

@@ -72,6 +72,17 @@ def survival_customer_outlook(
     return outlook.select(*KEYS, "tenure", LABEL, *figures)
 
 
+def survival_customer_curves(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Each subscriber's own chance of still being there after every month.
+
+    The hazards model is fitted afresh, unless ``model_dir`` names where the outlook job saved one.
+    """
+    customers = _complete(spark, data_dir)
+    if model_dir is None:
+        return _cox_model(customers).curves(customers, KEYS)
+    return CoxModel.from_document(Outputs(spark, model_dir).load_document("hazards_model")).curves(customers, KEYS)
+
+
 def survival_model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A hazards model, a survival forest and a rank-only model on held-out subscribers."""
     summary, aucs = compare_survival_models(_complete(spark, data_dir))

@@ -75,9 +75,15 @@ def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int)
     return max(1, busy, math.ceil(rows / most_rows))
 
 
-def fan_out(frame: DataFrame) -> DataFrame:
-    """Spread rows that are few in bytes but costly to compute over all cores."""
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
+def partition_count(stored: DataFrame) -> int:
+    """The partitions of a table that is read, or computed row by row, from storage."""
+    return stored.rdd.getNumPartitions()
+
+
+def fan_out(stored: DataFrame) -> DataFrame:
+    """Spread rows that are few in bytes but costly to compute over all cores. A large table stays as it is."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored if partition_count(stored) >= cores else stored.repartition(cores)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

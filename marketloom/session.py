@@ -14,6 +14,10 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Let Spark drop an intermediate result once nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Fits repeat the same few plans many times, so their compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression takes longer than many of the jobs' stages.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

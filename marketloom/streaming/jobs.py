@@ -18,7 +18,7 @@ from marketloom.operators.churn.models import load_model
 from marketloom.operators.churn.subscribers import FEATURES, KEYS
 from marketloom.operators.customers.transactions import valid_lines
 from marketloom.sources.stored import Outputs
-from marketloom.streaming.feeds import Feed
+from marketloom.streaming.feeds import Feed, first_arrivals
 
 
 def stream_ledger_region_totals(
@@ -41,7 +41,7 @@ def stream_customer_rfm(spark: SparkSession, inbox: str, out_dir: str | None = N
     """
     feed = Feed(inbox, **options)
     lines = valid_lines(feed.read(spark, "invoice_lines"))
-    new_invoices = lines.select("customer_id", "invoice").dropDuplicates()
+    new_invoices = first_arrivals(lines.select("customer_id", "invoice"))
     totals = (
         lines.select("customer_id", "day", "revenue")
         .unionByName(new_invoices, allowMissingColumns=True)
@@ -60,8 +60,7 @@ def stream_store_week_sales(spark: SparkSession, inbox: str, out_dir: str | None
     """
     feed = Feed(inbox, **options)
     totals = (
-        feed.read(spark, "dept_weeks")
-        .dropDuplicates(["store", "dept", "week_date"])
+        first_arrivals(feed.read(spark, "dept_weeks"))
         .groupBy("store", "week_date")
         .agg(F.count("*").cast("int").alias("depts"), cents(F.zeroifnull(F.sum("weekly_sales"))).alias("sales"))
     )
@@ -85,13 +84,8 @@ def stream_basket_item_support(
     Every line also counts for a null item, whose stored row is therefore the number of all baskets.
     """
     feed = Feed(inbox, **options)
-    totals = (
-        basket_items(feed.read(spark, "basket_lines"))
-        .withColumn("item", F.explode(F.array("item", F.lit(None))))
-        .dropDuplicates()
-        .groupBy("item")
-        .agg(F.count("*").alias("baskets"))
-    )
+    lines = basket_items(feed.read(spark, "basket_lines")).withColumn("item", F.explode(F.array("item", F.lit(None))))
+    totals = first_arrivals(lines).groupBy("item").agg(F.count("*").alias("baskets"))
     counts = feed.keep_current(totals, Outputs(spark, out_dir), "item_baskets", ["item"])
     all_baskets = counts.agg(F.max("baskets")).scalar()
     return counts.dropna().withColumn("support", F.col("baskets") / all_baskets)

@@ -185,7 +185,8 @@ def _photo_detections(draw: random.Random) -> list[tuple]:
 
     rows = []
     for number in range(16):
-        image = f"{'everyday' if number % 4 == 3 else 'spaghetti'}/{['a_b.c', 'é (2)', 'deep/x'][number % 3]}_{number}.JPG"
+        folder, name = "everyday" if number % 4 == 3 else "spaghetti", ["a_b.c", "é (2)", "deep/x"][number % 3]
+        image = f"{folder}/{name}_{number}.JPG"
         for model in draw.sample(["pretrained", "fine_tuned", "hand_drawn"], draw.choice([2, 3, 3]) if number else 3):
             entries = [entry() for _ in range(draw.randrange(6) if number else 60)]
             rows.append(
@@ -199,7 +200,8 @@ _DETECTOR_FILES = [
     (
         1,
         "training/results.csv",
-        "  epoch, metrics/mAP50(B),time,val/box_loss\r\n1,0.5,3,nan\r\n2,0.95,4,\r\n2,0.8,4,1e-1\r\n3,0.9,5,inf\r\n4,0.",
+        "  epoch, metrics/mAP50(B),time,val/box_loss\r\n"
+        "1,0.5,3,nan\r\n2,0.95,4,\r\n2,0.8,4,1e-1\r\n3,0.9,5,inf\r\n4,0.",
     ),
     (2, "training/results.csv", "metrics/recall(B),epoch\n0.1,1\n0.2,x\n0.3,2.5\n1.0d,3\n\n-.5,4\n"),
     (3, "training/results.csv", None),
@@ -207,7 +209,8 @@ _DETECTOR_FILES = [
     (
         1,
         "CREDITS.md",
-        "| File | Original | Author | License |\r\n|---|---|---|---|\r\n | `a.jpg` | [A](x_(2)) |  | free |\t\r\n| `b` | 1 | 2 | 3 | 4 |",
+        "| File | Original | Author | License |\r\n|---|---|---|---|\r\n"
+        " | `a.jpg` | [A](x_(2)) |  | free |\t\r\n| `b` | 1 | 2 | 3 | 4 |",
     ),
     (2, "CREDITS.md", "\n``c``|o|a|l\n``c``|o|a|l\n|| `d` | o | a ||"),
     (3, "CREDITS.md", None),
