@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from marketloom.runtime import task_count
 
-_PRODUCTS_PER_TASK = (200_000, 4_000_000)
-_PRODUCTS_AT_ONCE = 100_000
+PRODUCTS_PER_TASK = (200_000, 4_000_000)
+PRODUCTS_AT_ONCE = 100_000
+
 _CANDIDATE_SCHEMA = "id long, other long, product double, shared long"
 
 
@@ -41,7 +42,7 @@ def _popular_products(popular: pa.ListArray, first: np.ndarray, second: np.ndarr
 
 def _in_batches(entries: np.ndarray, vectors: np.ndarray, costs: np.ndarray) -> list[np.ndarray]:
     """The entries in batches of about equal cost, with those of one vector kept together."""
-    batch = (np.bincount(vectors, costs).cumsum() // _PRODUCTS_AT_ONCE)[vectors]
+    batch = (np.bincount(vectors, costs).cumsum() // PRODUCTS_AT_ONCE)[vectors]
     return [entries[batch == number] for number in np.unique(batch)]
 
 
@@ -79,7 +80,7 @@ def rare_feature_candidates(rare: DataFrame, products: int, count: int) -> DataF
     for a long vector. ``products`` is the sum of the squared audience sizes. The result has ``id`` and
     ``other``, and their ``product`` and number of ``shared`` features over the rare features alone.
     """
-    shards = task_count(rare.sparkSession, products, *_PRODUCTS_PER_TASK)
+    shards = task_count(rare.sparkSession, products, *PRODUCTS_PER_TASK)
     dealt_by = F.when(F.col("popular").isNull(), F.col("feature")).otherwise(F.col("id"))
 
     def search(audiences: pa.Table) -> pa.Table:

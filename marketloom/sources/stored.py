@@ -22,6 +22,8 @@ CHANGES_BEFORE_REWRITE = 16
 
 
 class _Change(NamedTuple):
+    """One Spark output. Its label is the caller's name for the change or, for a full copy, the file format."""
+
     number: str
     kind: str
     label: str
@@ -68,7 +70,8 @@ class StoredTable:
         for change in changes[1:]:
             rows = self._rows(change)
             if change.kind != "append":
-                table = null_safe_join(table, rows.select(self.key), self.key, "left_anti")
+                key = self.key or [field.name for field in rows.schema if field.metadata.get("is_key")]
+                table = null_safe_join(table, rows.select(key), key, "left_anti")
             if change.kind != "delete":
                 table = table.unionByName(rows)
         return table
@@ -79,7 +82,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back."""
-        return self._rows(self._write("full", rows, "copy"))
+        return self._rows(self._write("full", rows, self.file_format))
 
     def append(self, rows: DataFrame, label: str) -> None:
         self._apply("append", rows, label)
@@ -93,8 +96,13 @@ class StoredTable:
         self._apply("delete", rows if self.exists() else rows.limit(0), label)
 
     def _apply(self, kind: str, rows: DataFrame, label: str) -> None:
+        if kind != "append" and not self.key:
+            raise ValueError(f"{kind} needs a table with a key")
         if self.has(label):
             return
+        # The files record the key, so that readers need to know nothing but the table's name.
+        for name in self.key:
+            rows = rows.withMetadata(name, {"is_key": True})
         self._write(kind, rows, quote(label, safe=""))
         if len(self._current()) > CHANGES_BEFORE_REWRITE:
             self.replace(self.read())
@@ -107,7 +115,8 @@ class StoredTable:
         return change
 
     def _rows(self, change: _Change) -> DataFrame:
-        rows = self.spark.read.load(f"{self.path}/{change.folder}", self.file_format, self.schema)
+        file_format = change.label if change.kind == "full" else self.file_format
+        rows = self.spark.read.load(f"{self.path}/{change.folder}", file_format, self.schema)
         return rows.select(self.schema.names) if self.schema and self.partition_by else rows
 
     def _attempts(self) -> list[_Change]:

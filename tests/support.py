@@ -55,6 +55,13 @@ def share_ordered(higher: Sequence[float], lower: Sequence[float], weights: Sequ
     return np.average(wins.mean(axis=1), weights=weights)
 
 
+def principal_coordinates(vectors: np.ndarray) -> np.ndarray:
+    """The rows on their first two principal axes, each pointing towards its largest loading."""
+    centred = vectors - vectors.mean(axis=0)
+    axes = np.linalg.svd(centred, full_matrices=False).Vh[:2]
+    return centred @ np.array([axis * np.sign(axis[np.abs(axis).round(9).argmax()]) for axis in axes]).T
+
+
 def write_rows(path: Path, name: str, rows: Iterable[Sequence]) -> None:
     schema = to_arrow_schema(table_schema(name))
     path.parent.mkdir(parents=True, exist_ok=True)

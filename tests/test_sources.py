@@ -69,13 +69,19 @@ def totals(spark, tmp_path):
     return Outputs(spark, str(tmp_path)).table("totals", schema=StructType.fromDDL("key string, n int"), key=["key"])
 
 
-def test_changes_apply_in_order_and_once_per_label(spark, totals):
+def test_changes_apply_in_order_and_once_per_label(spark, totals, tmp_path):
     assert not totals.exists() and as_tuples(totals.read()) == []
     totals.append(table(spark, totals.schema, [("a", 1), (None, 2), ("b", 3)]), "2024-01/first")
     totals.upsert(table(spark, totals.schema, [(None, 20), ("c", 4)]), "second")
     totals.delete(table(spark, totals.schema, [("a", 0)]), "third")
     totals.append(table(spark, totals.schema, [("again", 0)]), "2024-01/first")
-    assert_rows(totals.read(), [(None, 20), ("b", 3), ("c", 4)])
+    for read_back in (totals.read(), Outputs(spark, str(tmp_path)).read("totals")):
+        assert_rows(read_back, [(None, 20), ("b", 3), ("c", 4)])
+
+
+def test_a_table_without_a_key_takes_no_upsert(spark, tmp_path):
+    with pytest.raises(ValueError, match="needs a table with a key"):
+        Outputs(spark, str(tmp_path)).table("numbers").upsert(spark.range(1), "first")
 
 
 def test_a_failed_change_leaves_the_earlier_table_and_can_be_repeated(spark, totals):
