@@ -13,9 +13,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.operators.common.joins import union_all
+from marketloom.operators.common.joins import lookup_join, union_all
 from marketloom.operators.common.ordering import running_totals
-from marketloom.runtime import broadcast_if_small, collect_bounded, local_table, materialize, task_count
+from marketloom.runtime import collect_bounded, local_table, materialize, task_count
 
 BASKET = ("member_number", "basket_date")
 LONG_BASKET = 40
@@ -92,7 +92,7 @@ def frequent_sets(lines: DataFrame, min_support: float = 0.001, max_size: int =
         frequent = materialize(growing.groupBy(*names).agg(baskets).where(is_frequent))
         levels.append(frequent.select(F.array(*names).alias("itemset"), "baskets"))
         if size < max_size:
-            growing = growing.join(broadcast_if_small(frequent, frequent.count()), names, "left_semi")
+            growing = lookup_join(growing, frequent, names, "left_semi")
     return FrequentSets(union_all(levels), total)
 
 

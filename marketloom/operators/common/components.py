@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.operators.common.joins import lookup_join
 from marketloom.runtime import materialize
 
 LOCAL_EDGE_LIMIT = 200_000
@@ -39,7 +40,7 @@ def _finish_locally(edges: DataFrame) -> DataFrame:
 
 def renamed_nodes(frame: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their component; a node without one is its own."""
-    joined = frame.join(components.toDF(column, "_component"), column, "left")
+    joined = lookup_join(frame, components.toDF(column, "_component"), column, "left")
     return joined.withColumn(column, F.coalesce("_component", column)).select(frame.columns)
 
 

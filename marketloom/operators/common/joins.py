@@ -1,10 +1,20 @@
-"""Combining tables."""
+"""Combining tables, also where one key holds a large share of the rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from marketloom.functions.numeric import add_up, array_sum
+from marketloom.runtime import materialize
+
+BROADCAST_BYTES = 64 * 2**20
+ROWS_PER_PIECE = 1_000_000
+MOST_HOT_KEYS = 10_000
+
+_WORD = 8
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -16,3 +26,53 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda whole, frame: whole.unionByName(frame), frames)
+
+
+def _bytes_of(value: Column, kind: T.DataType) -> Column:
+    match kind:
+        case T.StringType() | T.BinaryType():
+            content = F.octet_length(value)
+        case T.StructType():
+            content = add_up(_bytes_of(value[field.name], field.dataType) for field in kind)
+        case T.ArrayType():
+            content = array_sum(F.transform(value, lambda element: _bytes_of(element, kind.elementType)))
+        case T.MapType():
+            entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+            content = _bytes_of(F.map_entries(value), T.ArrayType(entry))
+        case _:
+            return F.lit(_WORD)
+    return _WORD + F.zeroifnull(content)
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table is small enough to send to every executor, by one pass that measures it."""
+    size = stored.agg(F.sum(_bytes_of(F.struct(*stored.columns), stored.schema))).first()[0]
+    return (size or 0) <= BROADCAST_BYTES
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Cut each hot key's rows into pieces, and repeat its part of ``table`` for every piece.
+
+    A row's piece follows from the partition it is in, so that even exact copies are spread and a retried
+    task deals its rows as before.
+    """
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_PIECE).alias("_pieces"))
+    hot = F.broadcast(materialize(sizes.where(F.col("_pieces") > 1).orderBy(F.desc("_pieces")).limit(MOST_HOT_KEYS)))
+    pieces = F.coalesce("_pieces", F.lit(1))
+    dealt = null_safe_join(rows, hot, keys, "left").withColumn("_piece", F.spark_partition_id() % pieces)
+    repeated = table.join(hot, keys, "left").withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt.drop("_pieces").join(repeated.drop("_pieces"), [*keys, "_piece"], how).drop("_piece")
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", is_small: bool | None = None
+) -> DataFrame:
+    """Join a stored ``table`` onto rows among which some keys may be hot. ``how`` is an inner or left kind.
+
+    A small table is broadcast. For a larger one, an extra pass over the rows' keys finds the hot ones,
+    which are then salted. ``is_small`` takes an earlier answer of :func:`fits_broadcast`.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if is_small is None:
+        is_small = fits_broadcast(table)
+    return rows.join(F.broadcast(table), keys, how) if is_small else _salted_join(rows, table, keys, how)

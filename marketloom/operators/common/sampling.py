@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.functions.numeric import keyed_uniform
 from marketloom.operators.common.ordering import row_numbers
 
 DEFAULT_SEED = 42
@@ -19,9 +20,13 @@ def random_order(keys: Sequence[str], seed: int = DEFAULT_SEED) -> list[Column |
     return [F.xxhash64(F.lit(seed), *keys), *keys]
 
 
-def draw_rows(frame: DataFrame, keys: Sequence[str], count: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A few rows picked at random, the same on every run."""
-    return frame.orderBy(*random_order(keys, seed)).limit(count)
+def draw_rows(stored: DataFrame, keys: Sequence[str], count: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``count`` rows picked at random, the same on every run.
+
+    They are those with the lowest draws. Draws that are far too high for that are dropped in their own task.
+    """
+    draw = keyed_uniform(seed, *keys)
+    return stored.where(draw * stored.count() < 2 * count + 100).orderBy(draw, *keys).limit(count)
 
 
 def shuffle_within_classes(frame: DataFrame, label: str, keys: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:

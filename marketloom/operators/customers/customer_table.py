@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketloom.operators.common.joins import fits_broadcast
 from marketloom.operators.customers.transactions import valid_lines
-from marketloom.runtime import BROADCAST_ROW_LIMIT, materialize
+from marketloom.runtime import materialize
 from marketloom.sources.stored import Outputs
 
 _TOTALS = "first_date date, last_date date, orders bigint, line_count bigint, revenue double"
@@ -52,8 +53,8 @@ class CustomerTable:
             )
         )
         known = self.invoices.read().where(F.col("orders") == 1).select("customer_id", "invoice", "orders")
-        if delivered.count() <= BROADCAST_ROW_LIMIT:
-            known = known.join(F.broadcast(delivered.select("customer_id")), "customer_id", "left_semi")
+        if fits_broadcast(customers := delivered.select("customer_id")):
+            known = known.join(F.broadcast(customers), "customer_id", "left_semi")
         marked = delivered.join(known, ["customer_id", "invoice"], "left")
         return marked.withColumn("orders", 1 - F.zeroifnull("orders"))
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.labels import band_up_to, first_match
 from marketloom.functions.numeric import add_up, keyed_uniform
+from marketloom.operators.common.joins import lookup_join
 from marketloom.operators.common.ordering import exact_quantiles, row_numbers, running_totals
 from marketloom.operators.customers.transactions import CustomerBase
 from marketloom.runtime import materialize
@@ -124,7 +125,7 @@ def standing(scored: DataFrame, jitter: float = 0.3, seed: int = 0) -> DataFrame
     names = {"recency": "more_recent_than", "frequency": "more_frequent_than", "monetary": "spends_more_than"}
     for measure, name in names.items():
         beaten = shares.where(F.col("measure") == measure).select("merit", F.col("beats").alias(name))
-        scored = scored.withColumn("merit", _merit(measure)).join(beaten, "merit")
+        scored = lookup_join(scored.withColumn("merit", _merit(measure)), beaten, "merit")
     nudged = (
         (F.col(score) + jitter * (2 * keyed_uniform(f"{seed}/{score}", "customer_id") - 1)).alias(f"plot_{score[0]}")
         for score in SCORES.values()

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from marketloom.functions.labels import first_match
 from marketloom.functions.numeric import cents
 from marketloom.functions.statistics import correlation
+from marketloom.operators.common.joins import lookup_join
 from marketloom.operators.common.ordering import exact_quantiles, group_medians, whole_report
-from marketloom.runtime import broadcast_if_small, materialize
+from marketloom.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -134,7 +135,7 @@ def business_flags(valid: DataFrame, limits: BusinessLimits = BusinessLimits())
 def consumer_lines(valid: DataFrame, limits: BusinessLimits = BusinessLimits()) -> DataFrame:
     """The valid lines of everyone who is not a business."""
     businesses = materialize(customer_totals(valid, limits).where("is_business").select("customer_id"))
-    return valid.join(broadcast_if_small(businesses, businesses.count()), "customer_id", "left_anti")
+    return lookup_join(valid, businesses, "customer_id", "left_anti")
 
 
 def compare_populations(valid: DataFrame, limits: BusinessLimits = BusinessLimits()) -> DataFrame:
@@ -144,8 +145,7 @@ def compare_populations(valid: DataFrame, limits: BusinessLimits = BusinessLimit
     members = customers.select("customer_id", "population")
 
     order_values = (
-        order_history(valid)
-        .join(members, "customer_id")
+        lookup_join(order_history(valid), members, "customer_id")
         .groupBy("population", "invoice")
         .agg(F.sum("amount").alias("value"))
         .select("population", F.lit("median_order_value").alias("measure"), "value", F.lit(1).alias("times"))

@@ -1,42 +1,40 @@
-"""Recommendations from genres alone.
+"""Similar movies by genres alone.
 
 The search runs over kinds of movie. A kind is named by its lowest id, so the best n kinds always hold
 the best n movies, and only the first few members of each kind are ever looked at.
 """
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.numeric import at_decimals, clip, ratio_or_zero, unit_length
-from marketloom.operators.common.ordering import row_numbers, top_per_group
+from marketloom.functions.numeric import at_decimals, clip, ratio_or_zero
+from marketloom.operators.common.joins import lookup_join
+from marketloom.operators.common.ordering import top_per_group
 from marketloom.operators.recommend.genres import GenreSpace, genre_set, shared_genres
-from marketloom.operators.recommend.ratings import valid_ratings
 from marketloom.operators.recommend.search import best_matches
-from marketloom.runtime import local_table, materialize
+from marketloom.runtime import materialize
 
 TIE_FROM = 0.9995
 
 
-def similar_movies(space: GenreSpace, count: int = 10) -> DataFrame:
-    """Every movie's most similar other movies by cosine, ties to the lower id."""
-    with_self = count + 1
-    members = space.members.withColumn("genre_set", genre_set())
-    queries = space.kinds.select(
-        F.col("kind").alias("query_id"), "features", "weights", F.lit(with_self).alias("wanted")
-    )
-    first_members = top_per_group(members, ["kind"], ["movie_id"], with_self).drop("rank")
-    entry = F.struct(-at_decimals(F.col("score")), "movie_id", "title", "genre_set", "score")
-    lists = (
-        best_matches(queries, space.as_targets())
-        .join(first_members, F.col("target_id") == F.col("kind"))
+def _closest_per_kind(space: GenreSpace, count: int) -> DataFrame:
+    """Per kind, the array of its ``closest`` movies, those of the kind itself included, stored."""
+    queries = space.kinds.select(F.col("kind").alias("query_id"), "features", "weights", F.lit(count).alias("wanted"))
+    matches = best_matches(queries, space.as_targets()).withColumnRenamed("target_id", "kind")
+    first_members = materialize(top_per_group(space.members, ["kind"], ["movie_id"], count).drop("rank"))
+    entry = F.struct(-at_decimals(F.col("score")), "movie_id", "title", genre_set().alias("genre_set"), "score")
+    return materialize(
+        lookup_join(matches, first_members, "kind")
         .groupBy(F.col("query_id").alias("kind"))
-        .agg(F.slice(F.sort_array(F.collect_list(entry)), 1, with_self).alias("closest"))
+        .agg(F.slice(F.sort_array(F.collect_list(entry)), 1, count).alias("closest"))
     )
+
+
+def similar_movies(space: GenreSpace, count: int = 10) -> DataFrame:
+    """Every movie's most similar other movies by cosine, ties to the lower id."""
     others = F.slice(F.filter("closest", lambda other: other.movie_id != F.col("movie_id")), 1, count)
     return (
-        members.join(materialize(lists), "kind")
+        lookup_join(space.members.withColumn("genre_set", genre_set()), _closest_per_kind(space, count + 1), "kind")
         .select("movie_id", "genre_set", F.posexplode(others).alias("place", "other"))
         .select(
             "movie_id",
@@ -62,17 +60,13 @@ def list_diversity(space: GenreSpace, lists: DataFrame) -> DataFrame:
 
     For each term, the products over all pairs add up to the square of the sum less the sum of squares.
     """
-    vectors = space.members.join(space.kinds, "kind").select(
-        F.col("movie_id").alias("similar_id"), "features", "weights"
-    )
-    entries = lists.join(vectors, "similar_id").select(
-        "movie_id",
-        "similarity",
-        F.posexplode_outer(F.map_from_arrays("features", "weights")).alias("place", "term", "weight"),
-    )
-    once_per_movie, weight = F.zeroifnull("place") == 0, F.col("weight")
+    vector = F.map_from_arrays("features", "weights").alias("vector")
+    vectors = materialize(space.movie_vectors().select(F.col("movie_id").alias("similar_id"), vector))
+    once_per_movie, weight, size = F.zeroifnull("place") == 0, F.col("weight"), F.col("list_size")
     totals = (
-        entries.repartition("movie_id")
+        lookup_join(lists, vectors, "similar_id")
+        .repartition("movie_id")
+        .select("movie_id", "similarity", F.posexplode_outer("vector").alias("place", "term", "weight"))
         .groupBy("movie_id", "term")
         .agg(
             F.count_if(once_per_movie).alias("list_size"),
@@ -82,7 +76,6 @@ def list_diversity(space: GenreSpace, lists: DataFrame) -> DataFrame:
         .groupBy("movie_id")
         .agg(*(F.sum(name).alias(name) for name in ("list_size", "ties", "products")))
     )
-    size = F.col("list_size")
     return (
         space.members.join(totals, "movie_id", "left")
         .fillna(0)
@@ -93,99 +86,3 @@ def list_diversity(space: GenreSpace, lists: DataFrame) -> DataFrame:
             F.col("ties").cast("int"),
         )
     )
-
-
-def favourite_movies(space: GenreSpace, ratings: DataFrame, lowest_mean: float = 4.0) -> DataFrame:
-    """The listed movies each user rated highly, with their ``kind`` and the mean as ``liking``, stored."""
-    means = valid_ratings(ratings).groupBy("user_id", "movie_id").agg(F.avg("rating").alias("liking"))
-    liked = means.where(F.col("liking") >= lowest_mean)
-    return materialize(liked.join(space.members.select("movie_id", "kind"), "movie_id"))
-
-
-def favourites_by_title(space: GenreSpace, likings: Mapping[str, float]) -> DataFrame:
-    """The favourites of one visitor who names titles and gives each a positive weight, stored.
-
-    A title stands for its lowest id. Unknown titles are skipped, and ``LookupError`` says that all are.
-    """
-    if not all(liking > 0 for liking in likings.values()):
-        raise ValueError("the weight of a favourite must be positive")
-    named = local_table(space.members.sparkSession, likings.items(), "title string, liking double")
-    found = top_per_group(space.members.join(named, "title"), ["title"], ["movie_id"], 1)
-    favourites = materialize(found.select(F.lit(0).cast("long").alias("user_id"), "movie_id", "liking", "kind"))
-    if favourites.isEmpty():
-        raise LookupError("none of the titles was found")
-    return favourites
-
-
-def _taste_profiles(space: GenreSpace, liked_kinds: DataFrame) -> DataFrame:
-    """Each user's blend of their favourites' vectors at unit length."""
-    entry = F.when(F.col("term").isNotNull(), F.struct("term", "weight"))
-    return (
-        liked_kinds.join(space.entries(), "kind", "left")
-        .groupBy("user_id", "term")
-        .agg(F.sum(F.col("liking") * F.col("weight")).alias("weight"))
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .select(
-            "user_id",
-            F.col("entries.term").alias("features"),
-            unit_length("entries.weight").alias("weights"),
-        )
-    )
-
-
-def _leading_members(space: GenreSpace, matches: DataFrame, count: int) -> DataFrame:
-    """From each user's closest kinds, the lowest ids that could still make a list of ``count``.
-
-    Members of a kind sit in consecutive seats, so the first few of any kind are a short range. It is
-    longer by the members that are ``taken`` as the user's favourites, since those will be struck out.
-    """
-    seats = materialize(row_numbers(space.members.select("kind", "movie_id"), ["kind", "movie_id"], "seat"))
-    first_seats = seats.where(F.col("kind") == F.col("movie_id")).join(space.kinds, "kind")
-    closer = Window.partitionBy("user_id").orderBy(F.desc("closeness")).rangeBetween(Window.unboundedPreceding, -1)
-    needed = F.least("movies", F.col("missing") + F.col("taken"))
-    return (
-        matches.join(first_seats.select("kind", "seat", "movies"), "kind")
-        .withColumn("missing", count - F.zeroifnull(F.sum(F.col("movies") - F.col("taken")).over(closer)))
-        .where(F.col("missing") > 0)
-        .withColumn("seat", F.explode(F.sequence("seat", F.col("seat") + needed - 1)))
-        .join(seats.drop("kind"), "seat")
-    )
-
-
-def closest_to_taste(space: GenreSpace, favourites: DataFrame, count: int = 10) -> DataFrame:
-    """For every user with favourites, the other movies closest to the blend of them."""
-    liked_kinds = materialize(
-        favourites.groupBy("user_id", "kind").agg(F.sum("liking").alias("liking"), F.count("*").alias("taken"))
-    )
-    # Favourites may use up their own kinds, so each of those calls for one more kind.
-    demand = liked_kinds.groupBy("user_id").agg(
-        (F.count("*") + count).alias("wanted"), F.sum("taken").alias("favourites")
-    )
-    queries = _taste_profiles(space, liked_kinds).join(demand, "user_id").withColumnRenamed("user_id", "query_id")
-    matches = (
-        best_matches(queries.drop("favourites"), space.as_targets())
-        .select(F.col("query_id").alias("user_id"), F.col("target_id").alias("kind"), "score")
-        .withColumn("closeness", at_decimals(F.col("score")).cast("long"))
-        .join(liked_kinds.drop("liking"), ["user_id", "kind"], "left")
-        .fillna({"taken": 0})
-    )
-    candidates = _leading_members(space, matches, count).join(favourites, ["user_id", "movie_id"], "left_anti")
-    return (
-        top_per_group(candidates, ["user_id"], [F.desc("closeness"), "movie_id"], count)
-        .join(demand, "user_id")
-        .select("user_id", "rank", "movie_id", F.least("score", F.lit(1.0)).alias("similarity"), "favourites")
-    )
-
-
-def top_match_overlap(movies: DataFrame, favourites: DataFrame, recommendations: DataFrame) -> DataFrame:
-    """How many of each favourite's genres the user's top match has."""
-    sets = movies.select("movie_id", genre_set())
-    return (
-        recommendations.where(F.col("rank") == 1)
-        .select("user_id", F.col("movie_id").alias("match_id"))
-        .join(sets.toDF("match_id", "match_genres"), "match_id")
-        .join(favourites.select("user_id", F.col("movie_id").alias("favourite_id")), "user_id")
-        .join(sets.toDF("favourite_id", "favourite_genres"), "favourite_id")
-        .select("user_id", "match_id", "favourite_id", *shared_genres("favourite_genres", "match_genres"))
-    )

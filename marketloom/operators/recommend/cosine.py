@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.numeric import array_sum, at_decimals
-from marketloom.operators.common.joins import union_all
+from marketloom.operators.common.joins import fits_broadcast, lookup_join, union_all
 from marketloom.operators.common.ordering import top_per_group
 from marketloom.operators.recommend.audiences import rare_feature_candidates
 from marketloom.operators.recommend.search import best_matches
-from marketloom.runtime import broadcast_if_small, materialize
+from marketloom.runtime import materialize
 
 # A feature is popular with more holders than the square root of all entries, kept within this range.
 POPULAR_RANGE = (64, 2048)
@@ -50,12 +50,13 @@ def _profiles(entries: DataFrame) -> DataFrame:
 
 
 def _with_popular_overlap(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Complete the ``product`` and the ``shared`` count of pairs by their popular features."""
+    """Complete the ``product`` and the ``shared`` count of stored pairs by their popular features."""
     parts = profiles.where(F.size("popular") > 0).select("id", "popular")
+    is_small = fits_broadcast(parts)
     products = F.map_values(F.map_zip_with("ours", "theirs", lambda _, ours, theirs: ours * theirs))
     return (
-        pairs.join(parts.toDF("id", "ours"), "id", "left")
-        .join(parts.toDF("other", "theirs"), "other", "left")
+        pairs.transform(lookup_join, parts.toDF("id", "ours"), "id", "left", is_small)
+        .transform(lookup_join, parts.toDF("other", "theirs"), "other", "left", is_small)
         .withColumn("overlap", F.array_compact(products))
         .select(
             "id",
@@ -67,18 +68,13 @@ def _with_popular_overlap(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def _by_rare_features(entries: DataFrame, profiles: DataFrame, products: int, count: int) -> DataFrame:
+    """Each vector's best partners among those it shares a rare feature with, at their complete similarity."""
     is_short = (F.col("entries") <= MOST_ENTRIES) & (F.size("popular") <= MOST_POPULAR_ENTRIES)
-    rare = (
-        entries.where(F.col("is_popular").isNull())
-        .join(profiles, "id")
-        .select(
-            "id",
-            "feature",
-            (F.col("value") / F.col("length")).alias("weight"),
-            F.when(is_short, F.map_entries("popular")).alias("popular"),
-        )
+    carried = profiles.select("id", "length", F.when(is_short, F.map_entries("popular")).alias("popular"))
+    rare = lookup_join(entries.where(F.col("is_popular").isNull()), carried, "id").select(
+        "id", "feature", (F.col("value") / F.col("length")).alias("weight"), "popular"
     )
-    return _with_popular_overlap(rare_feature_candidates(rare, products, count), profiles)
+    return _with_popular_overlap(materialize(rare_feature_candidates(rare, products, count)), profiles)
 
 
 def _by_popular_features(profiles: DataFrame, known: DataFrame, count: int, slack: float) -> DataFrame:
@@ -127,7 +123,7 @@ def nearest_vectors(
         F.count_if(is_popular), F.zeroifnull(F.sum(F.when(~is_popular, holders * holders)))
     ).first()
     popular = features.where(is_popular).select("feature", F.lit(True).alias("is_popular"))
-    entries = entries.join(broadcast_if_small(popular, popular_count), "feature", "left")
+    entries = lookup_join(entries, popular, "feature", "left")
     profiles = materialize(_profiles(entries))
 
     known = materialize(_closest(_by_rare_features(entries, profiles, products, count), count))

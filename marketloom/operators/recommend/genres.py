@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.numeric import unit_length
+from marketloom.operators.common.joins import lookup_join
 from marketloom.operators.common.projection import principal_plane
 from marketloom.runtime import collect_bounded, materialize
 
@@ -44,7 +45,12 @@ def genre_sets(movies: DataFrame, chosen: Sequence[str] = ("Comedy", "Drama")) -
     twins = materialize(sets.groupBy("genre_set").agg((F.count("*") - 1).alias("twins")))
     found = F.array_intersect(F.lit(list(chosen)), "genre_set")
     highlight = F.when(F.size(found) > 0, F.array_join(found, " + ")).otherwise("other")
-    return sets.join(twins, "genre_set").select("movie_id", "genre_set", "twins", highlight.alias("highlight"))
+    return lookup_join(sets, twins, "genre_set").select("movie_id", "genre_set", "twins", highlight.alias("highlight"))
+
+
+def _each_term() -> Column:
+    columns = F.col("features").alias("term"), F.col("idfs").alias("idf"), F.col("weights").alias("weight")
+    return F.inline(F.arrays_zip(*columns))
 
 
 @dataclass(frozen=True)
@@ -72,7 +78,7 @@ class GenreSpace:
         times = F.size("terms") - F.size(F.array_remove("terms", F.col("term")))
         entry = F.when(F.col("term").isNotNull(), F.struct("term", "idf", (times * F.col("idf")).alias("weight")))
         kinds = (
-            entries.join(idfs, "term", "left")
+            lookup_join(entries, idfs, "term", "left")
             .groupBy("kind", "movies", "terms")
             .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
             .select(
@@ -85,19 +91,25 @@ class GenreSpace:
             )
         )
         kinds = materialize(kinds)
-        return cls(kinds.drop("terms"), catalogue.join(kinds.select("terms", "kind"), "terms").drop("terms"))
+        members = lookup_join(catalogue, kinds.select("terms", "kind"), "terms")
+        return cls(kinds.drop("terms"), materialize(members.drop("terms")))
 
     def entries(self) -> DataFrame:
         """One row per kind and term."""
-        columns = F.col("features").alias("term"), F.col("idfs").alias("idf"), F.col("weights").alias("weight")
-        return self.kinds.select("kind", F.inline(F.arrays_zip(*columns)))
+        return self.kinds.select("kind", _each_term())
+
+    def movie_vectors(self) -> DataFrame:
+        """The catalogue with the vector of each movie's kind."""
+        return lookup_join(self.members, self.kinds, "kind")
 
     def as_targets(self) -> DataFrame:
+        """The kinds as the vectors that a search chooses from."""
         return self.kinds.select(F.col("kind").alias("target_id"), "features", "weights")
 
 
 def term_weights(space: GenreSpace) -> DataFrame:
-    return space.members.join(space.entries(), "kind").select("movie_id", "term", "idf", "weight")
+    """One row per movie and term, with the term's ``idf`` and its ``weight`` in the movie."""
+    return space.movie_vectors().select("movie_id", _each_term())
 
 
 def genre_map(space: GenreSpace) -> DataFrame:
@@ -109,4 +121,4 @@ def genre_map(space: GenreSpace) -> DataFrame:
     dense = space.kinds.withColumn("vector", F.transform(terms, lambda term: F.coalesce(weight_of[term], F.lit(0.0))))
     plane = principal_plane(dense, "vector", F.col("movies"))
     places = dense.select("kind", plane.coordinate("vector", 0).alias("x"), plane.coordinate("vector", 1).alias("y"))
-    return space.members.join(places, "kind").select("movie_id", "x", "y")
+    return lookup_join(space.members, places, "kind").select("movie_id", "x", "y")

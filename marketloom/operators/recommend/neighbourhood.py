@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.numeric import at_decimals
+from marketloom.operators.common.joins import lookup_join
 from marketloom.operators.common.ordering import top_per_group
 from marketloom.operators.recommend.cosine import nearest_vectors
 from marketloom.operators.recommend.ratings import dense_numbers, title_ratings
-from marketloom.runtime import materialize
+from marketloom.runtime import materialize, task_count
 
 PROLIFIC_ABOVE = 2_000
 
+_VOTES_PER_TASK = (200_000, 4_000_000)
+
 
 @dataclass(frozen=True)
 class RatingMatrix:
@@ -24,14 +27,14 @@ class RatingMatrix:
     @classmethod
     def of(cls, movies: DataFrame, ratings: DataFrame) -> "RatingMatrix":
         titles = dense_numbers(movies, "title", "title_no")
-        cells = title_ratings(movies.join(titles, "title"), ratings, "title_no").drop("n_ratings")
+        cells = title_ratings(lookup_join(movies, titles, "title"), ratings, "title_no").drop("n_ratings")
         return cls(materialize(cells), titles)
 
     def vectors(self, owner: str, feature: str) -> DataFrame:
         return self.cells.select(owner, feature, "rating").toDF("id", "feature", "value")
 
     def with_title(self, frame: DataFrame, number: str, name: str) -> DataFrame:
-        return frame.join(self.titles.select("title_no", "title").toDF(number, name), number)
+        return lookup_join(frame, self.titles.select("title_no", "title").toDF(number, name), number)
 
 
 def similar_users(matrix: RatingMatrix, count: int = 30, fill: bool = False, slack: float = 1.0) -> DataFrame:
@@ -56,18 +59,20 @@ def _neighbours_ratings(matrix: RatingMatrix, neighbours: DataFrame, fewest_rate
     theirs = matrix.cells.withColumnRenamed("user_id", "neighbour_id")
     sizes = theirs.groupBy("neighbour_id").count().where(F.col("count") > PROLIFIC_ABOVE)
     prolific = [row.neighbour_id for row in sizes.orderBy(F.desc("count")).take(max(fewest_raters - 1, 0))]
+    is_prolific = F.col("neighbour_id").isin(prolific)
+    usual = lookup_join(neighbours.where(~is_prolific), theirs, "neighbour_id")
     if not prolific:
-        return neighbours.join(theirs, "neighbour_id")
-    neighbours, is_prolific = materialize(neighbours), F.col("neighbour_id").isin(prolific)
-    usual = neighbours.where(~is_prolific).join(theirs, "neighbour_id")
+        return usual
     wanted = usual.select("user_id", "title_no").distinct().join(neighbours.where(is_prolific), "user_id")
     return usual.unionByName(wanted.join(theirs, ["neighbour_id", "title_no"]))
 
 
 def neighbours_choice(matrix: RatingMatrix, count: int = 10, neighbours: int = 30, fewest_raters: int = 5) -> DataFrame:
     """Unseen titles by the similarity-weighted mean rating of those neighbours who rated them."""
+    tasks = task_count(matrix.cells.sparkSession, neighbours * matrix.cells.count(), *_VOTES_PER_TASK)
+    nearest = materialize(similar_users(matrix, neighbours, fill=True)).repartition(tasks, "user_id")
     candidates = (
-        _neighbours_ratings(matrix, similar_users(matrix, neighbours, fill=True), fewest_raters)
+        _neighbours_ratings(matrix, nearest, fewest_raters)
         .groupBy("user_id", "title_no")
         .agg(
             F.try_divide(F.sum(F.col("similarity") * F.col("rating")), F.sum("similarity")).alias("score"),

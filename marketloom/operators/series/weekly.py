@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from marketloom.functions.dates import add_weeks, weeks_between
 from marketloom.functions.labels import first_match
 from marketloom.functions.numeric import cents
-from marketloom.operators.common.joins import null_safe_join
+from marketloom.operators.common.joins import lookup_join, null_safe_join
 
 GRAINS = ("department", "store", "chain")
 SERIES_KEYS = ("store", "dept")
@@ -93,10 +93,10 @@ def price_index(store_weeks: DataFrame) -> DataFrame:
 
 
 def with_store_facts(weekly: DataFrame, stores: DataFrame, store_weeks: DataFrame) -> DataFrame:
-    described = null_safe_join(
-        weekly.join(stores, "store", "left"), price_index(store_weeks), ["store", "week_date"], "left"
-    )
-    return described.select(*weekly.columns, "store_type", "store_size", "cpi")
+    """Add the store's type and size and the week's price index; null where they are unknown."""
+    described = lookup_join(weekly, stores, "store", "left")
+    priced = null_safe_join(described, price_index(store_weeks), ["store", "week_date"], "left")
+    return priced.select(*weekly.columns, "store_type", "store_size", "cpi")
 
 
 def tracking_start(dept_weeks: DataFrame, store_weeks: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.operators.recommend import biases, content, evaluation, factors, genres, neighbourhood, ratings
+from marketloom.operators.recommend import biases, content, evaluation, factors, genres, neighbourhood, ratings, taste
 from marketloom.operators.recommend.genres import GenreSpace
 from marketloom.operators.recommend.neighbourhood import RatingMatrix
 from marketloom.runtime import materialize, run_together
@@ -77,16 +77,16 @@ def taste_profile_recommendations(
 ) -> DataFrame:
     """The movies closest to the blend of each user's favourites; the top match's overlap is published."""
     space = _genre_space(spark, data_dir)
-    favourites = content.favourite_movies(space, read_table(spark, data_dir, "ratings"))
-    closest = materialize(content.closest_to_taste(space, favourites, count))
-    Outputs(spark, out_dir).publish("top_match_overlap", content.top_match_overlap(space.members, favourites, closest))
+    favourites = taste.favourite_movies(space, read_table(spark, data_dir, "ratings"))
+    closest = materialize(taste.closest_to_taste(space, favourites, count))
+    Outputs(spark, out_dir).publish("top_match_overlap", taste.top_match_overlap(space.members, favourites, closest))
     return closest
 
 
 def movies_for_titles(spark: SparkSession, data_dir: str, likings: Mapping[str, float], count: int = 10) -> DataFrame:
     """The movies closest to a blend of named titles, for a visitor who has rated nothing yet."""
     space = _genre_space(spark, data_dir)
-    closest = content.closest_to_taste(space, content.favourites_by_title(space, likings), count)
+    closest = taste.closest_to_taste(space, taste.favourites_by_title(space, likings), count)
     return closest.join(space.members, "movie_id").select("rank", "movie_id", "title", "similarity").orderBy("rank")
 
 

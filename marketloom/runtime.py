@@ -10,7 +10,6 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,7 +17,6 @@ from marketloom.errors import SetupError, TooLargeError
 
 Result = TypeVar("Result")
 
-BROADCAST_ROW_LIMIT = 2_000_000
 CONCURRENT_ACTIONS = 8
 
 
@@ -64,11 +62,6 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
-    """Mark a narrow table of ``rows`` rows for broadcast; a larger one joins by shuffle."""
-    return F.broadcast(frame) if rows <= BROADCAST_ROW_LIMIT else frame
-
-
 def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:
     """Tasks that keep all cores busy with between ``fewest_rows`` and ``most_rows`` rows each."""
     busy = min(spark.sparkContext.defaultParallelism, rows // fewest_rows)

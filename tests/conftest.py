@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from marketloom.operators.common import joins
 from marketloom.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import data_folder, sample_data
@@ -32,6 +33,16 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def large_tables(spark: SparkSession, many_partitions: None, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Join small tables as large ones are joined: by shuffle, with their hot keys salted."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 10)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     return sample_data("sf0.001")
@@ -43,10 +54,10 @@ def medium_data() -> str:
 
 
 @pytest.fixture(scope="session")
-def odd_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+def odd_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return data_folder(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
 @pytest.fixture(scope="session")
-def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+def empty_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return data_folder(tmp_path_factory.mktemp("empty"), **dict.fromkeys(odd_tables(), ()))

@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketloom.errors import TooLargeError
-from marketloom.operators.common import ordering, sampling
+from marketloom.operators.common import blocks, joins, ordering, sampling
 from marketloom.operators.common.components import connected_components, renamed_nodes
 from marketloom.operators.common.encoding import Scaling, TextCodes
 from marketloom.operators.common.pairs import compare_sides
-from marketloom.runtime import BROADCAST_ROW_LIMIT, broadcast_if_small, collect_bounded, materialize, shared_folder
+from marketloom.runtime import collect_bounded, fan_out, materialize, partition_count, shared_folder
 from tests.support import as_tuples, assert_rows, physical_plan, table
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -95,9 +95,41 @@ def test_a_summary_that_is_too_large_fails_instead_of_being_cut(spark):
         collect_bounded(spark.range(4), 3, "things")
 
 
-def test_only_tables_within_the_limit_are_marked_for_broadcast(frame):
-    assert broadcast_if_small(frame, BROADCAST_ROW_LIMIT + 1) is frame
-    assert broadcast_if_small(frame, BROADCAST_ROW_LIMIT) is not frame
+def test_the_size_check_counts_what_is_inside_texts_and_nested_values(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    schema = "key int, nested map<int, array<struct<text: string>>>"
+    assert joins.fits_broadcast(table(spark, schema, [(1, {1: [("x" * 400,)] * 2}), (2, None)]))
+    assert not joins.fits_broadcast(table(spark, schema, [(1, {1: [("x" * 400,)] * 3})]))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, frame, large_tables, how):
+    rows, names = frame.replace("a", None), table(spark, "kind string, name int", [("b", 1), ("b", 2), (None, 3)])
+    assert_rows(joins.lookup_join(rows, names, "kind", how), as_tuples(rows.join(names, "kind", how)))
+
+
+def test_a_salted_join_spreads_even_exact_copies_over_tasks(spark, large_tables):
+    copies = materialize(spark.range(0, 3000, numPartitions=12).select(F.lit(7).alias("key")))
+    joined = joins.lookup_join(copies, table(spark, "key int", [(7,), (8,)]), "key")
+    assert joined.groupBy(F.spark_partition_id()).count().toPandas()["count"].max() <= 1000
+
+
+def test_drawn_rows_are_as_many_as_asked_and_ignore_row_order(frame):
+    drawn = as_tuples(sampling.draw_rows(frame, ["id"], 20))
+    assert len(drawn) == 20 and as_tuples(sampling.draw_rows(frame.orderBy("value"), ["id"], 20)) == drawn
+
+
+def test_summaries_merge_in_levels_and_outlive_the_loss_of_cached_blocks(spark, frame, rows, monkeypatch):
+    monkeypatch.setattr(blocks, "SUMMARIES_PER_TASK", 2)
+    with blocks.RowBlocks.of(materialize(frame.repartition(7)), ["id", F.array("value", F.lit(1.0))]) as cached:
+        for _ in range(2):
+            assert cached.summarise(lambda block: block.sum(axis=0)).tolist() == [rows.id.sum(), rows.value.sum(), 500]
+            spark.catalog.clearCache()
+
+
+def test_fanning_out_never_takes_partitions_away(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert [partition_count(fan_out(spark.range(0, 999, 1, parts))) for parts in (1, cores + 3)] == [cores, cores + 3]
 
 
 def test_intermediate_results_lie_in_the_configured_shared_folder(spark, frame):

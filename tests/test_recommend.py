@@ -57,6 +57,15 @@ def test_job_matches_sql(spark, odd_data, job, expected):
     assert_matches_sql(job(spark, odd_data), expected, odd_data)
 
 
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [(jobs.content_list_diversity, sql.LIST_DIVERSITY), (jobs.user_based_recommendations, sql.NEIGHBOURS_CHOICE)],
+    ids=job_name,
+)
+def test_job_matches_sql_when_nothing_can_be_broadcast(spark, odd_data, large_tables, job, expected):
+    assert_matches_sql(job(spark, odd_data), expected, odd_data)
+
+
 def test_load_accounts_for_every_rating(spark, odd_data, tmp_path):
     per_title = jobs.movie_ratings_load(spark, odd_data, str(tmp_path))
     assert_matches_sql(per_title, sql.TITLE_RATINGS, odd_data)
@@ -156,8 +165,8 @@ def test_dense_index_has_no_gaps_and_can_be_turned_back(spark, odd_data, tmp_pat
 def test_factor_recommendations_are_the_best_unseen_movies_of_the_saved_model(spark, odd_data, tmp_path):
     found = jobs.factor_model_recommendations(spark, odd_data, str(tmp_path), passes=4)
     model, ratings = FactorModel.load(Outputs(spark, str(tmp_path))), run_sql(VALID_RATINGS, odd_data).to_pandas()
-    users = model.users.join(model.biases.users, "user_id").toPandas()
-    movies = model.movies.join(model.biases.movies, "movie_id").toPandas().sort_values("movie_id")
+    users = model.users.toPandas()
+    movies = model.movies.toPandas().sort_values("movie_id")
 
     expected = []
     for user in users.itertuples():
