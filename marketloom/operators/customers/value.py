@@ -116,6 +116,8 @@ def tier_profile(valued: DataFrame) -> DataFrame:
             F.count_if(unprofitable & (F.col("orders") == 1)).alias("unprofitable_one_order"),
         )
         .join(medians, "tier")
+        .join(local_table(valued.sparkSession, [(OVERALL,)], "tier string"), "tier", "full")
+        .fillna(0, ["customers", "unprofitable", "unprofitable_one_order"])
         .select(
             "tier",
             "customers",

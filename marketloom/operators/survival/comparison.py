@@ -27,6 +27,8 @@ def compare_survival_models(customers: DataFrame, test_share: float = 0.3) -> tu
     features, trained, tested = run_together(
         spark, [partial(SurvivalFeatures.fit, train), partial(Timeline.of, train), partial(Timeline.of, test)]
     )
+    if not trained.customers:
+        raise ValueError("there are no complete subscribers to learn from")
     plan = GradingPlan.of(tested, trained)
     models = run_together(spark, [partial(fit, train, features, trained) for fit in MODELS.values()])
     predicted = materialize(

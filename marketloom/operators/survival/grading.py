@@ -123,6 +123,7 @@ def auc_over_time(customers: DataFrame, plan: GradingPlan, by: Sequence[str] = (
         compare_sides(plan.weighted(customers), "risk", contests, by)
         .withColumn("point", F.col("contest") + 1)
         .select(*by, "point", _at_point(plan.months).alias("month"), share_higher().alias("auc"))
+        .dropna(subset="month")
         .withColumn("mean_auc", F.try_divide(F.sum(F.col("auc") * fall).over(curve), F.sum(fall).over(curve)))
     )
 

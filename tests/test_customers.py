@@ -64,6 +64,10 @@ def test_an_empty_log_gives_an_empty_action_table(spark, empty_data):
     assert jobs.segment_action_table(spark, empty_data).isEmpty()
 
 
+def test_an_empty_log_still_has_a_tier_profile_of_everybody(spark, empty_data):
+    assert_matches_sql(jobs.value_tier_profile(spark, empty_data), sql.TIER_PROFILE, empty_data)
+
+
 def test_load_from_csv_accounts_for_every_line(spark, odd_data, tmp_path):
     raw, outputs = read_table(spark, odd_data, "invoice_lines"), Outputs(spark, str(tmp_path / "out"))
     write_csv(raw, str(tmp_path / "invoice_lines.csv"))
