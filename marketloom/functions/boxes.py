@@ -7,6 +7,7 @@ CORNERS = ("x1", "y1", "x2", "y2")
 
 
 def extent(box: Column, axis: str) -> Column:
+    """The width along ``x`` or the height along ``y``; negative if the corners are swapped."""
     return box[f"{axis}2"] - box[f"{axis}1"]
 
 

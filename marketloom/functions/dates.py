@@ -12,6 +12,7 @@ def add_weeks(day: Column | str, weeks: Column | int) -> Column:
 
 
 def weeks_between(later: Column | str, earlier: Column | str) -> Column:
+    """The whole weeks from one day to another."""
     return F.floor(F.datediff(later, earlier) / 7).cast("int")
 
 

@@ -33,6 +33,7 @@ def at_decimals(value: Column, decimals: int = 9) -> Column:
 
 
 def ratio_or_zero(numerator: Column | str, divisor: Column | str) -> Column:
+    """The ratio, or 0 where it is undefined."""
     return F.coalesce(F.try_divide(numerator, divisor), F.lit(0.0))
 
 
@@ -53,6 +54,7 @@ def array_sum(values: Column | str) -> Column:
 
 
 def vector_length(values: Column | str) -> Column:
+    """The Euclidean length of an array."""
     return F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value))
 
 

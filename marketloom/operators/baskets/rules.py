@@ -41,6 +41,7 @@ def association_rules(sets: FrequentSets, min_confidence: float = 0.1) -> DataFr
 
 
 def rule_text() -> Column:
+    """A rule for readers, such as ``bread, butter → milk``."""
     return F.concat_ws(" → ", F.array_join("antecedent", ", "), F.array_join("consequent", ", "))
 
 
@@ -58,6 +59,7 @@ def suggestions(rules: DataFrame, count: int = 5) -> DataFrame:
 
 
 def surest_rule(rules: DataFrame) -> DataFrame:
+    """The rule with the highest confidence."""
     return rules.orderBy(F.desc("confidence"), *_strongest_first()).limit(1)
 
 

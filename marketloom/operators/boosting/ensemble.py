@@ -1,6 +1,7 @@
 """A fitted set of boosted trees."""
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -40,15 +41,17 @@ class Ensemble:
         return dict(zip(self.features, (gains / (gains.sum() or 1.0)).tolist()))
 
     def first(self, count: int) -> "Ensemble":
+        """The model as it stood after ``count`` trees."""
         return Ensemble(self.features, self.start, self.trees[:count], self.leaf_values[:count], self.gains[:count])
 
     def to_document(self) -> dict:
+        """The model as plain lists, which can be saved as JSON."""
         parts = {"trees": self.trees, "leaf_values": self.leaf_values, "gains": self.gains}
         listed = {name: [array.tolist() for array in arrays] for name, arrays in parts.items()}
         return {"features": self.features, "start": self.start, **listed}
 
     @classmethod
-    def from_document(cls, document: dict) -> "Ensemble":
+    def from_document(cls, document: dict) -> Self:
         return cls(
             document["features"],
             document["start"],

@@ -5,7 +5,7 @@ depth 4, and again for every fold and setting. Here the rows are shuffled once i
 bounded size, and each pass adds a whole batch of trees to every model:
 
 * One shard, another one in each pass, proposes the splits of the next trees from its own rows, as in
-  stochastic gradient boosting.
+  stochastic gradient boosting (Friedman, 2002).
 * In the following pass every shard boosts its rows through those trees and sums its residuals per leaf.
   The merged sums set the leaf values and gains, so all rows decide what the model predicts.
 
@@ -59,6 +59,7 @@ class BoostTask:
     validates_on: Column | None = None
 
     def role(self) -> Column:
+        """What each row is to this model: one to learn from, one to validate on, or null."""
         role = F.when(self.learns_from, _LEARN)
         return role if self.validates_on is None else role.when(self.validates_on, _VALIDATE)
 
@@ -77,12 +78,17 @@ class _Fit:
     finished: bool = False
 
     def visit(self, shard: np.ndarray, shards: int, proposes: bool) -> dict:
-        """The work of one pass on one shard."""
+        """The work of one pass on one shard.
+
+        The report holds the leaf ``sums`` of the trees that were proposed last time, any validation
+        ``errors`` after each accepted tree and, from the proposing shard, the trees ``proposed`` next.
+        """
         role = shard[:, self.role_column]
         report = {"errors": self._catch_up(shard[role == _VALIDATE])[3]} if self.validated else {}
         columns, labels, predictions, _ = self._catch_up(shard[role == _LEARN])
 
         def boost(tree: np.ndarray, residuals: np.ndarray, weights: np.ndarray) -> np.ndarray:
+            """Move the predictions on by a tree, with this shard's sums standing in for those of all."""
             leaves = leaves_of(columns, tree)
             sums = leaf_sums(leaves, residuals, weights, len(tree) + 1)
             predictions[:] += self._leaf_values(sums * shards).take(leaves)
@@ -142,6 +148,7 @@ class _Fit:
 
 
 def _merge_reports(first: dict, second: dict) -> dict:
+    """Add up what two shards report under the same name, and keep what only one of them does."""
     merged = {**first, **second}
     for key in first.keys() & second.keys():
         nested = isinstance(first[key], dict)
@@ -170,6 +177,7 @@ def _pack_shards(frame: DataFrame, keys: Sequence[str], cells: Sequence[Column],
 
 
 def _run_pass(blocks: RowBlocks, fits: dict[int, _Fit], step: int, shards: int, lanes: int) -> dict:
+    """The merged report of every model. The turn to propose moves on by one shard with each step."""
     def visit(item: tuple[int, int, np.ndarray]) -> dict:
         shard, lane, rows = item
         return {
@@ -219,6 +227,7 @@ def fit_ensembles(frame: DataFrame, keys: Sequence[str], tasks: Sequence[BoostTa
 
 
 def _starting_value(mean_label: float | None, settings: BoostSettings) -> float:
+    """The best constant prediction: the mean label, as log-odds for classes."""
     if mean_label is None or not settings.classify:
         return mean_label or 0.0
     rate = min(max(mean_label, 1e-6), 1 - 1e-6)

@@ -27,6 +27,7 @@ def leaves_of(columns: np.ndarray, tree: np.ndarray) -> np.ndarray:
 
 
 def leaf_sums(leaves: np.ndarray, residuals: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+    """Two rows, the sums of the residuals and of the weights, for each of ``size`` leaves."""
     return np.array([np.bincount(leaves, residuals, size), np.bincount(leaves, weights, size)], float)
 
 

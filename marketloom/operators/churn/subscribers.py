@@ -7,7 +7,7 @@ from marketloom.functions.statistics import correlation
 from marketloom.operators.common.encoding import TextCodes
 from marketloom.operators.common.ordering import row_numbers, whole_report
 from marketloom.operators.common.sampling import DEFAULT_SEED, in_first, shuffle_within_classes
-from marketloom.runtime import fan_out, materialize
+from marketloom.runtime import fan_out
 
 KEYS = ("source_file", "customer_id")
 LABEL = "churn"
@@ -28,6 +28,7 @@ TRAINING_SHARE = 0.8
 
 
 def complete_rows(subscribers: DataFrame) -> DataFrame:
+    """The subscribers without any null; an empty text is not one."""
     return subscribers.dropna()
 
 
@@ -38,6 +39,7 @@ def number_subscribers(complete: DataFrame) -> DataFrame:
 
 
 def dropped_per_export(subscribers: DataFrame) -> DataFrame:
+    """How many rows of each export are ``kept``, and how many are ``dropped`` for a null."""
     incomplete = F.array_contains(F.array(*(F.col(name).isNull() for name in subscribers.columns)), True)
     return subscribers.groupBy("source_file").agg(
         F.count_if(~incomplete).alias("kept"), F.count_if(incomplete).alias("dropped")
@@ -47,7 +49,7 @@ def dropped_per_export(subscribers: DataFrame) -> DataFrame:
 def modelling_table(complete: DataFrame, seed: int = DEFAULT_SEED) -> tuple[DataFrame, TextCodes]:
     """The stored, encoded subscribers with a random place in their class, and the codes used."""
     codes = TextCodes.fit(complete, TEXT_FEATURES)
-    return materialize(fan_out(shuffle_within_classes(codes.encode(complete), LABEL, KEYS, seed))), codes
+    return fan_out(shuffle_within_classes(codes.encode(complete), LABEL, KEYS, seed)), codes
 
 
 def is_training() -> Column:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ class TextCodes:
     levels: dict[str, list[str]]
 
     @classmethod
-    def fit(cls, frame: DataFrame, columns: Sequence[str]) -> "TextCodes":
+    def fit(cls, frame: DataFrame, columns: Sequence[str]) -> Self:
+        """Find the levels in one pass. Columns with too many to be categories are refused."""
         values = frame.unpivot([], list(columns), "column", "level").dropna().distinct()
         found = collect_bounded(values, LEVEL_LIMIT, f"different values in {', '.join(columns)}")
         return cls({name: sorted(row.level for row in found if row.column == name) for name in columns})
@@ -40,7 +42,8 @@ class Scaling:
     spreads: dict[str, float]
 
     @classmethod
-    def fit(cls, frame: DataFrame, columns: Sequence[str]) -> "Scaling":
+    def fit(cls, frame: DataFrame, columns: Sequence[str]) -> Self:
+        """Measure all columns in one pass."""
         rows, means, spreads = frame.agg(
             F.count("*"),
             F.array(*(F.zeroifnull(F.avg(name)) for name in columns)),

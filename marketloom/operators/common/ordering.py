@@ -36,6 +36,7 @@ def top_per_group(frame: DataFrame, by: Sequence[str], order: Order, limit: int,
 
 
 def _slabs_by_group(summary: DataFrame, by: Sequence[str]) -> dict[tuple, list[Row]]:
+    """Each group's rows of a summary per slab, in slab order."""
     groups = defaultdict(list)
     for slab in sorted(collect_bounded(summary, _SLAB_LIMIT, "ordered groups"), key=lambda row: row[_SLAB]):
         groups[tuple(slab[name] for name in by)].append(slab)
@@ -43,6 +44,7 @@ def _slabs_by_group(summary: DataFrame, by: Sequence[str]) -> dict[tuple, list[R
 
 
 def _with_slab_values(ranged: DataFrame, by: Sequence[str], rows: list, fields: list[StructField]) -> DataFrame:
+    """Give every row the ``fields`` worked out for its group and slab, of which there is a bounded number."""
     keys = [*by, _SLAB]
     values = local_table(ranged.sparkSession, rows, StructType([ranged.schema[key] for key in keys] + fields))
     return null_safe_join(ranged, F.broadcast(values), keys)
@@ -107,16 +109,11 @@ def _quantile(value: str, share: float) -> Column:
     return below + (above - below) * F.max(place - F.floor(place))
 
 
-def exact_quantiles(
-    frame: DataFrame, value: str, shares: Mapping[str, float], by: Sequence[str] = (), weight: str | None = None
-) -> DataFrame:
-    """One row per group with the named quantiles; ``weight`` says how often each row counts."""
-    counts = frame.groupBy(*by, value).agg((F.sum(weight) if weight else F.count("*")).alias("rows"))
-    return (
-        running_totals(counts, [value], ["rows"], by)
-        .groupBy(*by)
-        .agg(*(_quantile(value, share).alias(name) for name, share in shares.items()))
-    )
+def exact_quantiles(frame: DataFrame, value: str, shares: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
+    """One row per group with the named quantiles. Only the distinct values are sorted."""
+    counts = frame.groupBy(*by, value).agg(F.count("*").alias("rows"))
+    quantiles = (_quantile(value, share).alias(name) for name, share in shares.items())
+    return running_totals(counts, [value], ["rows"], by).groupBy(*by).agg(*quantiles)
 
 
 def quartile_edges(frame: DataFrame, value: str) -> list[float]:

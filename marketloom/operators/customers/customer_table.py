@@ -29,11 +29,13 @@ class CustomerTable:
         )
 
     def merge(self, lines: DataFrame, delivery: str) -> None:
+        """Take in raw invoice lines, unless a delivery of this name is already in."""
         if not self.invoices.has(delivery):
             self.invoices.append(self._invoice_totals(valid_lines(lines)), delivery)
         self.customers.upsert(self._updated_customers(self.invoices.rows_of(delivery)), delivery)
 
     def read(self) -> DataFrame:
+        """One row per customer, as of the last finished merge."""
         tenure_days = F.datediff("last_date", "first_date").alias("tenure_days")
         return self.customers.read().select(
             "customer_id", "first_date", "last_date", tenure_days, "orders", "line_count", "revenue"

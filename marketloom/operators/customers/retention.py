@@ -28,10 +28,12 @@ class YearlyRetention:
     counts: dict[str, tuple[int, int]]
 
     def rate(self, band: str = OVERALL) -> float | None:
+        """The share who bought again; none for an empty band."""
         customers, returned = self.counts[band]
         return returned / customers if customers else None
 
     def rate_or_overall(self, band: str) -> float | None:
+        """The band's own rate, or everybody's if the band was empty."""
         return self.rate(band if self.counts[band][0] else OVERALL)
 
 

@@ -15,6 +15,7 @@ SCORES = {"recency": "r_score", "frequency": "f_score", "monetary": "m_score"}
 
 
 def rfm_measures(customers: DataFrame) -> DataFrame:
+    """Rows of the customer base with their orders as ``frequency`` and their revenue as ``monetary``."""
     return customers.withColumns({"frequency": F.col("orders"), "monetary": F.col("revenue")})
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.labels import first_match
 from marketloom.functions.numeric import cents
 from marketloom.functions.statistics import correlation
-from marketloom.operators.common.joins import lookup_join
+from marketloom.operators.common.joins import lookup_join, union_all
 from marketloom.operators.common.ordering import exact_quantiles, group_medians, whole_report
 from marketloom.runtime import materialize
 
@@ -58,10 +58,12 @@ def valid_lines(lines: DataFrame) -> DataFrame:
 
 
 def last_day(valid: DataFrame) -> date | None:
+    """The date of the latest purchase; none for an empty log."""
     return valid.agg(F.max("day")).first()[0]
 
 
 def order_history(valid: DataFrame) -> DataFrame:
+    """One row per customer and invoice, dated by its latest line."""
     return valid.groupBy("customer_id", "invoice").agg(
         F.max("day").alias("order_date"), F.count("*").alias("line_count"), F.sum("revenue").alias("amount")
     )
@@ -138,56 +140,33 @@ def consumer_lines(valid: DataFrame, limits: BusinessLimits = BusinessLimits())
     return lookup_join(valid, businesses, "customer_id", "left_anti")
 
 
+def _population_medians(valid: DataFrame, members: DataFrame) -> DataFrame:
+    """Each population's median order value and median quantity, from one sort of their distinct values."""
+    lines = lookup_join(valid.select("customer_id", "invoice", "quantity", "revenue"), members, "customer_id")
+    values = {
+        "median_order_value": lines.groupBy("population", "invoice").agg(F.sum("revenue").alias("value")),
+        "median_quantity": lines.withColumn("value", F.col("quantity").cast("double")),
+    }
+    both = union_all(rows.select("population", F.lit(name).alias("measure"), "value") for name, rows in values.items())
+    medians = exact_quantiles(both, "value", {"median": 0.5}, by=["population", "measure"])
+    return medians.groupBy("population").pivot("measure", list(values)).max("median")
+
+
 def compare_populations(valid: DataFrame, limits: BusinessLimits = BusinessLimits()) -> DataFrame:
     """Consumers beside businesses: their size, typical order and RFM correlations."""
     population = F.when(F.col("is_business"), "business").otherwise("consumer")
     customers = materialize(customer_totals(valid, limits).withColumn("population", population))
-    members = customers.select("customer_id", "population")
-
-    order_values = (
-        lookup_join(order_history(valid), members, "customer_id")
-        .groupBy("population", "invoice")
-        .agg(F.sum("amount").alias("value"))
-        .select("population", F.lit("median_order_value").alias("measure"), "value", F.lit(1).alias("times"))
-    )
-    quantities = (
-        valid.groupBy("customer_id", F.col("quantity").cast("double").alias("value"))
-        .agg(F.count("*").alias("times"))
-        .join(members, "customer_id")
-        .select("population", F.lit("median_quantity").alias("measure"), "value", "times")
-    )
-    medians = (
-        exact_quantiles(
-            order_values.unionByName(quantities), "value", {"median": 0.5}, ["population", "measure"], "times"
-        )
-        .groupBy("population")
-        .pivot("measure", ["median_order_value", "median_quantity"])
-        .max("median")
-    )
-
     # A correlation does not depend on the day from which recency is counted.
     recency = -F.unix_date("last_date")
-    return (
-        customers.groupBy("population")
-        .agg(
-            F.count("*").alias("customers"),
-            F.sum("line_count").alias("line_count"),
-            F.sum("revenue").alias("revenue"),
-            correlation(recency, "orders").alias("corr_rf"),
-            correlation(recency, "revenue").alias("corr_rm"),
-            correlation("orders", "revenue").alias("corr_fm"),
-        )
-        .join(medians, "population")
-        .select(
-            "population",
-            "customers",
-            "line_count",
-            "revenue",
-            F.try_divide("revenue", F.sum("revenue").over(whole_report())).alias("revenue_share"),
-            "median_order_value",
-            "median_quantity",
-            "corr_rf",
-            "corr_rm",
-            "corr_fm",
-        )
+    pairs = {"corr_rf": (recency, "orders"), "corr_rm": (recency, "revenue"), "corr_fm": ("orders", "revenue")}
+    totals = customers.groupBy("population").agg(
+        F.count("*").alias("customers"),
+        F.sum("line_count").alias("line_count"),
+        F.sum("revenue").alias("revenue"),
+        *(correlation(*pair).alias(name) for name, pair in pairs.items()),
+    )
+    medians = _population_medians(valid, customers.select("customer_id", "population"))
+    share = F.try_divide("revenue", F.sum("revenue").over(whole_report())).alias("revenue_share")
+    return totals.join(medians, "population").select(
+        "population", "customers", "line_count", "revenue", share, "median_order_value", "median_quantity", *pairs
     )

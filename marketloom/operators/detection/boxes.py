@@ -53,6 +53,7 @@ def usable_boxes(photos: DataFrame) -> DataFrame:
 
 
 def rejected_entries(photos: DataFrame) -> DataFrame:
+    """The number of list entries that are not usable boxes, by reason."""
     return (
         _entries(photos).groupBy(fault_of(F.col("entry")).alias("reason")).agg(F.count("*").alias("entries")).dropna()
     )

@@ -43,6 +43,7 @@ def _in_words(boxes: str) -> Column:
 
 
 def side_by_side(kept: DataFrame) -> DataFrame:
+    """The rows of :func:`kept_boxes` in words, such as ``bowl (60%), fork (29%)``."""
     file_stem = F.regexp_replace(F.substring_index("image", "/", -1), r"\.[^.]*\z", "")
     return kept.select(
         "image",

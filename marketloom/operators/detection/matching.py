@@ -20,6 +20,20 @@ def _reaches(iou: Column, bar: float) -> Column:
     return at_decimals(iou) >= round(bar * 1e9)
 
 
+def _size_class(length: Column) -> Column:
+    return F.greatest(F.ceil(F.log(length) / math.log(_SIZE_CLASS_RATIO)), F.lit(-_SIZE_CLASSES_BELOW_A_PIXEL))
+
+
+def _grid_cell(coordinate: Column) -> Column:
+    """The cell in the grid of the row's ``size_class``. Cells are twice as wide as the class's largest box."""
+    return F.floor(coordinate / (2 * F.pow(_SIZE_CLASS_RATIO, "size_class")))
+
+
+def _with_area(boxes: DataFrame, on: Sequence[str], name: str) -> DataFrame:
+    has_area = (extent(F.col("box"), "x") > 0) & (extent(F.col("box"), "y") > 0)
+    return boxes.where(has_area).select(*on, "box", F.struct("position", "label", "box").alias(name))
+
+
 def overlapping_pairs(first: DataFrame, second: DataFrame, on: Sequence[str], bar: float = 0.5) -> DataFrame:
     """Pairs of boxes that agree in ``on`` and overlap by at least ``bar``, as structs ``first`` and ``second``.
 
@@ -31,28 +45,13 @@ def overlapping_pairs(first: DataFrame, second: DataFrame, on: Sequence[str], ba
         raise ValueError("bar must be above 0 and at most 1")
     box, lenient = F.col("box"), bar * (1 - 1e-6)
     size = F.greatest(extent(box, "x"), extent(box, "y"))
-
-    def size_class(length: Column) -> Column:
-        return F.greatest(F.ceil(F.log(length) / math.log(_SIZE_CLASS_RATIO)), F.lit(-_SIZE_CLASSES_BELOW_A_PIXEL))
-
-    def cell(coordinate: Column) -> Column:
-        return F.floor(coordinate / (2 * F.pow(_SIZE_CLASS_RATIO, "size_class")))
-
-    def with_area(boxes: DataFrame, name: str) -> DataFrame:
-        return (
-            boxes.where((extent(box, "x") > 0) & (extent(box, "y") > 0))
-            .select(*on, "box", F.struct("position", "label", "box").alias(name))
-        )
-
-    filed = with_area(second, "second").withColumn("size_class", size_class(size))
-    seekers = (
-        with_area(first, "first")
-        .withColumn("size_class", F.explode(F.sequence(size_class(size * lenient), size_class(size / lenient))))
-    )
+    partner_classes = F.sequence(_size_class(size * lenient), _size_class(size / lenient))
+    seekers = _with_area(first, on, "first").withColumn("size_class", F.explode(partner_classes))
+    filed = _with_area(second, on, "second").withColumn("size_class", _size_class(size))
     for axis in "xy":
         middle, reach = centre(box, axis), extent(box, axis) * (1 - lenient) / lenient
-        filed = filed.withColumn(axis, cell(middle))
-        seekers = seekers.withColumn(axis, F.explode(F.sequence(cell(middle - reach), cell(middle + reach))))
+        nearby_cells = F.sequence(_grid_cell(middle - reach), _grid_cell(middle + reach))
+        seekers, filed = seekers.withColumn(axis, F.explode(nearby_cells)), filed.withColumn(axis, _grid_cell(middle))
     return (
         seekers.drop("box")
         .join(filed.drop("box"), [*on, "size_class", "x", "y"])
@@ -61,41 +60,62 @@ def overlapping_pairs(first: DataFrame, second: DataFrame, on: Sequence[str], ba
     )
 
 
-def grade_detector(photos: DataFrame, bar_pcts: Sequence[int] = range(50, 100, 5)) -> DataFrame:
-    """Hits, false alarms, misses and average precision of the fine-tuned model at each bar of overlap.
-
-    A box aims at the hand-drawn box of its label that it overlaps most. It is a hit at every bar that it
-    reaches and that no more confident box with the same aim reaches, so one ordering serves all bars.
-    """
+def _graded_boxes(photos: DataFrame) -> DataFrame:
+    """The boxes on photos that both the fine-tuned model and a person saw, with ``copies`` merged, stored."""
 
     def boxes_of(model: str, other: str) -> DataFrame:
-        both_saw = photos.where(F.col("model") == model).join(
-            photos.where(F.col("model") == other), "image", "left_semi"
-        )
-        return usable_boxes(both_saw)
+        seen_by_other = photos.where(F.col("model") == other)
+        return usable_boxes(photos.where(F.col("model") == model).join(seen_by_other, "image", "left_semi"))
+
+    return materialize(
+        boxes_of(FINE_TUNED, HAND_DRAWN)
+        .union(boxes_of(HAND_DRAWN, FINE_TUNED))
+        .groupBy("model", "image", "label", "box", "confidence")
+        .agg(F.min("position").alias("position"), F.count("*").alias("copies"))
+    )
 
-    boxes = materialize(boxes_of(FINE_TUNED, HAND_DRAWN).union(boxes_of(HAND_DRAWN, FINE_TUNED)))
-    found, drawn = boxes.where(F.col("model") == FINE_TUNED), boxes.where(F.col("model") == HAND_DRAWN)
-    aims = (
-        overlapping_pairs(_without_copies(found), _without_copies(drawn), ["image", "label"], min(bar_pcts) / 100)
-        .groupBy("image", "label", "first.box")
-        .agg(
-            F.min_by("second.position", F.struct(-at_decimals(F.col("iou")), "second.position")).alias("aim"),
-            F.max("iou").alias("iou"),
-        )
+
+def _aims(found: DataFrame, drawn: DataFrame, bar: float) -> DataFrame:
+    """For each found place that reaches the bar: the position of the drawn box it overlaps most, and by how much."""
+    keys = ["image", "label"]
+    places = (boxes.groupBy(*keys, "box").agg(F.min("position").alias("position")) for boxes in (found, drawn))
+    closest_first = F.struct(-at_decimals(F.col("iou")), "second.position")
+    return (
+        overlapping_pairs(*places, keys, bar)
+        .groupBy(*keys, "first.box")
+        .agg(F.min_by("second.position", closest_first).alias("aim"), F.max("iou").alias("iou"))
     )
+
+
+def _hits_per_confidence(found: DataFrame, drawn: DataFrame, bar_pcts: Sequence[int]) -> DataFrame:
+    """The ``boxes`` of each distinct confidence, and their ``hits_<bar>``.
+
+    A box is a hit at every bar that it reaches and that no more confident box with the same aim reaches,
+    so one ordering serves all bars.
+    """
     # Boxes without an aim compete with nobody, so each is a group of its own.
-    rivals = Window.partitionBy("image", F.coalesce("aim", -F.col("position"))).orderBy(
-        F.desc("confidence"), "position"
+    rivals = Window.partitionBy("image", F.coalesce("aim", -F.col("position")))
+    surer_rivals = rivals.orderBy(F.desc("confidence"), "position").rowsBetween(Window.unboundedPreceding, -1)
+    hits = (
+        F.count_if(_reaches(F.col("iou"), pct / 100) & ~_reaches(F.col("rival_iou"), pct / 100)).alias(f"hits_{pct}")
+        for pct in bar_pcts
     )
-    is_hit = {pct: _reaches(F.col("iou"), pct / 100) & ~_reaches(F.col("rival_iou"), pct / 100) for pct in bar_pcts}
-    per_confidence = (
-        found.join(aims, ["image", "label", "box"], "left")
-        .withColumn("rival_iou", F.zeroifnull(F.max("iou").over(rivals.rowsBetween(Window.unboundedPreceding, -1))))
+    return (
+        found.join(_aims(found, drawn, min(bar_pcts) / 100), ["image", "label", "box"], "left")
+        .withColumn("rival_iou", F.zeroifnull(F.max("iou").over(surer_rivals)))
         .groupBy("confidence")
-        .agg(F.count("*").alias("boxes"), *(F.count_if(hit).alias(f"hits_{pct}") for pct, hit in is_hit.items()))
+        .agg(F.sum("copies").alias("boxes"), *hits)
     )
-    truths = F.lit(drawn.count())
+
+
+def grade_detector(photos: DataFrame, bar_pcts: Sequence[int] = range(50, 100, 5)) -> DataFrame:
+    """Hits, false alarms, misses and average precision of the fine-tuned model at each bar of overlap.
+
+    A box aims at the hand-drawn box of its label that it overlaps most, and each of those is hit at most once.
+    """
+    boxes = _graded_boxes(photos)
+    found, drawn = boxes.where(F.col("model") == FINE_TUNED), boxes.where(F.col("model") == HAND_DRAWN)
+    truths = F.lit(drawn.agg(F.zeroifnull(F.sum("copies"))).first()[0])
 
     def grade(pct: int) -> Column:
         hits, all_boxes = F.zeroifnull(F.sum(f"hits_{pct}")), F.zeroifnull(F.sum("boxes"))
@@ -110,14 +130,11 @@ def grade_detector(photos: DataFrame, bar_pcts: Sequence[int] = range(50, 100, 5
             ratio_or_zero(precisions, truths).alias("average_precision"),
         )
 
-    curve = running_totals(per_confidence, [F.desc("confidence")], per_confidence.columns[1:])
+    counts = _hits_per_confidence(found, drawn, bar_pcts)
+    curve = running_totals(counts, [F.desc("confidence")], counts.drop("confidence").columns)
     return curve.agg(F.array(*map(grade, bar_pcts)).alias("grades")).select(F.inline("grades"))
 
 
-def _without_copies(boxes: DataFrame) -> DataFrame:
-    return boxes.groupBy("image", "label", "box").agg(F.min("position").alias("position"))
-
-
 def counts_per_100() -> list[Column]:
     """``precision`` as right and false boxes per 100 drawn, and ``recall`` as things found and missed per 100."""
     right, found = (half_up(100 * F.col(name), 0).try_cast("int") for name in ("precision", "recall"))

@@ -51,28 +51,29 @@ def _biggest_first() -> list[Column | str]:
 
 
 def biggest_sales(ledger: DataFrame, count: int = 10) -> DataFrame:
+    """The sales with the highest amounts, ranked, ties to the lower id."""
     return top_per_group(ledger.dropna(subset="amount"), [], _biggest_first(), count)
 
 
 def sales_above(ledger: DataFrame, region: str, amount: float) -> DataFrame:
     """All sales of a region above an amount, ranked from the biggest."""
-    return row_numbers(
-        ledger.where((F.col("region") == region) & (F.col("amount") > amount)), _biggest_first(), "rank", start=1
-    )
+    big = ledger.where((F.col("region") == region) & (F.col("amount") > amount))
+    return row_numbers(big, _biggest_first(), "rank", start=1)
+
+
+def _plain_type(declared: T.DataType) -> str:
+    return next((words for kind, words in PLAIN_TYPES if isinstance(declared, kind)), declared.simpleString())
 
 
 def column_profile(table: DataFrame) -> DataFrame:
     """Per column of any table: its type in plain words, nulls, distinct values and whether it is a key."""
 
     def profile(position: int, field: T.StructField) -> Column:
-        plain = next(
-            (words for kind, words in PLAIN_TYPES if isinstance(field.dataType, kind)), field.dataType.simpleString()
-        )
         rows, different = F.count("*"), F.count_distinct(field.name)
         return F.struct(
             F.lit(field.name).alias("column_name"),
             F.lit(position).alias("position"),
-            F.lit(plain).alias("plain_type"),
+            F.lit(_plain_type(field.dataType)).alias("plain_type"),
             (rows - F.count(field.name)).alias("null_count"),
             different.alias("distinct_count"),
             ((rows > 0) & (different == rows)).alias("is_key"),

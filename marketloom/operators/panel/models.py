@@ -82,6 +82,7 @@ def held_out_forecasts(rows: DataFrame, model: Ensemble, keys: Sequence[str]) ->
 
 
 def errors_beside_baseline(forecasts: DataFrame) -> DataFrame:
+    """All error measures of the boosted forecasts and of repeating last year."""
     return (
         forecasts.withColumnRenamed("forecast", "boosted")
         .unpivot("actual", ["boosted", "seasonal_naive"], "model", "forecast")
@@ -91,6 +92,7 @@ def errors_beside_baseline(forecasts: DataFrame) -> DataFrame:
 
 
 def chain_totals(forecasts: DataFrame) -> DataFrame:
+    """Actual and forecast sales added up per week."""
     totals = (F.sum(name).alias(name) for name in ("actual", "seasonal_naive", "forecast"))
     return forecasts.groupBy("week_date").agg(*totals)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ def shared_genres(own: Column | str, other: Column | str) -> list[Column]:
 
 
 def all_genres(movies: DataFrame) -> DataFrame:
+    """Every genre of the catalogue once, in code-point order."""
     return movies.select(F.explode(genre_set()).alias("genre")).distinct().orderBy("genre")
 
 
@@ -66,7 +68,8 @@ class GenreSpace:
     members: DataFrame
 
     @classmethod
-    def of(cls, movies: DataFrame) -> "GenreSpace":
+    def of(cls, movies: DataFrame) -> Self:
+        """Weigh a term that df of n movies hold by ln((1 + n) / (1 + df)) + 1."""
         catalogue = materialize(movies.withColumn("terms", genre_terms()))
         entries = (
             catalogue.groupBy("terms")

@@ -1,6 +1,7 @@
 """Recommendations from who rated what alike."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,15 +26,17 @@ class RatingMatrix:
     titles: DataFrame
 
     @classmethod
-    def of(cls, movies: DataFrame, ratings: DataFrame) -> "RatingMatrix":
+    def of(cls, movies: DataFrame, ratings: DataFrame) -> Self:
         titles = dense_numbers(movies, "title", "title_no")
         cells = title_ratings(lookup_join(movies, titles, "title"), ratings, "title_no").drop("n_ratings")
         return cls(materialize(cells), titles)
 
     def vectors(self, owner: str, feature: str) -> DataFrame:
+        """The matrix read by rows or by columns, as entries of sparse vectors."""
         return self.cells.select(owner, feature, "rating").toDF("id", "feature", "value")
 
     def with_title(self, frame: DataFrame, number: str, name: str) -> DataFrame:
+        """Add the title that the column ``number`` stands for, as ``name``."""
         return lookup_join(frame, self.titles.select("title_no", "title").toDF(number, name), number)
 
 

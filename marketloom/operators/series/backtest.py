@@ -64,10 +64,15 @@ def weekly_forecasts(tests: DataFrame, models: Sequence[str], horizon: int = QUA
         tests = with_forecast(tests, model, F.col("history"), horizon)
     keys = ["store", "fold", "test_from", "train_weeks"]
     per_model = tests.unpivot([*keys, "actuals"], list(models), "model", "forecasts")
-    return (
-        unrolled(per_model, [*keys, "model"], "test_from", actual=F.col("actuals"), forecast=F.col("forecasts"))
-        .drop("position")
-    )
+    weeks = unrolled(per_model, [*keys, "model"], "test_from", actual=F.col("actuals"), forecast=F.col("forecasts"))
+    return weeks.drop("position")
+
+
+def held_out_weeks(tests: DataFrame, forecasts: Column, **parameters: Column) -> DataFrame:
+    """One row per test week, with one model's ``forecasts`` and the parameters it was fitted with."""
+    keep = ["store", *parameters]
+    weeks = unrolled(tests.withColumns(parameters), keep, "test_from", actual=F.col("actuals"), forecast=forecasts)
+    return weeks.select("store", "week_date", "actual", "forecast", *parameters)
 
 
 def last_year_forecasts(series: DataFrame, folds: int = 3) -> DataFrame:
@@ -96,6 +101,7 @@ def fold_scores(forecasts: DataFrame, models: Sequence[str]) -> DataFrame:
     errors = {model: F.col(f"{model}_mape") for model in models}
     known = F.array_compact(F.array(*errors.values()))
     difficulty, one_series = F.try_divide(array_sum(known), F.size(known)), Window.partitionBy("store")
+    hardest_first = one_series.orderBy(difficulty.desc(), "fold")
     return (
         forecasts.groupBy("store", "fold", "test_from", "train_weeks")
         .agg(*(F.avg(F.when(F.col("model") == model, F.abs(miss_pct()))).alias(f"{model}_mape") for model in models))
@@ -103,8 +109,7 @@ def fold_scores(forecasts: DataFrame, models: Sequence[str]) -> DataFrame:
             {
                 "fold_winner": _lowest(errors),
                 "winner": _lowest({model: F.avg(error).over(one_series) for model, error in errors.items()}),
-                "is_hardest": difficulty.isNotNull()
-                & (F.row_number().over(one_series.orderBy(difficulty.desc(), "fold")) == 1),
+                "is_hardest": difficulty.isNotNull() & (F.row_number().over(hardest_first) == 1),
             }
         )
     )
@@ -179,13 +184,9 @@ def christmas_errors(series: DataFrame, weeks_before: int = 6) -> DataFrame:
     def date_at(place: Column | int) -> Column:
         return F.max(F.when(position == place, F.col("week_date")))
 
+    long_enough = series.where(F.col("weeks") >= WEEKS_PER_YEAR + QUARTER)
     return (
-        unrolled(
-            series.where(F.col("weeks") >= WEEKS_PER_YEAR + QUARTER),
-            ["store", "weeks"],
-            "first_week",
-            actual=F.col("sales"),
-        )
+        unrolled(long_enough, ["store", "weeks"], "first_week", actual=F.col("sales"))
         .withColumn("christmas_start", F.when(run_up > WEEKS_PER_YEAR, run_up))
         .withColumn("forecast", F.lag("actual", WEEKS_PER_YEAR).over(one_series.orderBy(position)))
         .withColumn("quiet", F.when(position >= F.col("weeks") - QUARTER, F.col("actual")))

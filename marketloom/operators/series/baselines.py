@@ -9,10 +9,12 @@ from marketloom.operators.series.weekly import QUARTER
 
 
 def naive(history: Column, horizon: int) -> Column:
+    """The last week over and over."""
     return F.array_repeat(F.element_at(history, -1), horizon)
 
 
 def mean(history: Column, horizon: int) -> Column:
+    """The mean week over and over."""
     return F.array_repeat(array_sum(history) / F.size(history), horizon)
 
 

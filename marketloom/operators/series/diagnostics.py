@@ -68,43 +68,38 @@ def trend_tests(series: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def _centred_yearly_mean() -> Column:
+    """The mean of the 53 weeks around each one, the outer two at half weight; null near a series' ends."""
+    half, in_order = WEEKS_PER_YEAR // 2, Window.partitionBy("store").orderBy("position")
+    earlier_year = F.sum("observed").over(in_order.rowsBetween(-half, half - 1))
+    later_year = F.sum("observed").over(in_order.rowsBetween(1 - half, half))
+    is_covered = F.col("position").between(half, F.col("weeks") - half - 1)
+    return F.when(is_covered, (earlier_year + later_year) / (2 * WEEKS_PER_YEAR))
+
+
+def _without(whole: Column, part: Column) -> Column:
+    return F.when(F.col("model") == "additive", whole - part).otherwise(F.try_divide(whole, part))
+
+
 def decompose(series: DataFrame) -> DataFrame:
     """Trend, yearly season and residual of series of at least two years.
 
     The trend is a centred yearly average. Series that are positive throughout also get a multiplicative
     model, which divides wherever the additive one subtracts.
     """
-    half, position = WEEKS_PER_YEAR // 2, F.col("position")
-    in_order = Window.partitionBy("store").orderBy("position")
-    two_years = sum(F.sum("observed").over(in_order.rowsBetween(shift - half, shift + half - 1)) for shift in (0, 1))
     models = F.slice(F.lit(["additive", "multiplicative"]), 1, F.when(F.array_min("sales") > 0, 2).otherwise(1))
-
-    def without(whole: Column, part: Column) -> Column:
-        return F.when(F.col("model") == "additive", whole - part).otherwise(F.try_divide(whole, part))
-
-    detrended = without(F.col("observed"), F.col("trend"))
-    all_phases = F.avg(F.when(position < WEEKS_PER_YEAR, F.col("phase_mean"))).over(
-        Window.partitionBy("store", "model")
-    )
+    long_enough = series.where(F.col("weeks") >= 2 * WEEKS_PER_YEAR).withColumn("models", models)
+    detrended, phase_mean = _without(F.col("observed"), F.col("trend")), F.col("phase_mean")
+    one_phase = Window.partitionBy("store", "model", F.col("position") % WEEKS_PER_YEAR)
+    each_phase_once = F.when(F.col("position") < WEEKS_PER_YEAR, phase_mean)
     return (
-        _weeks(series.where(F.col("weeks") >= 2 * WEEKS_PER_YEAR).withColumn("models", models), "weeks", "models")
-        .withColumn(
-            "trend", F.when(position.between(half, F.col("weeks") - half - 1), two_years / (2 * WEEKS_PER_YEAR))
-        )
+        _weeks(long_enough, "weeks", "models")
+        .withColumn("trend", _centred_yearly_mean())
         .withColumn("model", F.explode("models"))
-        .withColumn(
-            "phase_mean", F.avg(detrended).over(Window.partitionBy("store", "model", position % WEEKS_PER_YEAR))
-        )
-        .withColumn("seasonal", without(F.col("phase_mean"), all_phases))
-        .select(
-            "store",
-            "model",
-            "week_date",
-            "observed",
-            "trend",
-            "seasonal",
-            without(detrended, F.col("seasonal")).alias("residual"),
-        )
+        .withColumn("phase_mean", F.avg(detrended).over(one_phase))
+        .withColumn("seasonal", _without(phase_mean, F.avg(each_phase_once).over(Window.partitionBy("store", "model"))))
+        .withColumn("residual", _without(detrended, F.col("seasonal")))
+        .select("store", "model", "week_date", "observed", "trend", "seasonal", "residual")
     )
 
 
@@ -123,6 +118,7 @@ def _correlogram(lags: int, values: np.ndarray) -> tuple | None:
 
 
 def correlogram(lags: int = MOST_LAGS) -> Column:
+    """The arrays ``acf`` and ``pacf`` of the row's ``sales``; null if those are constant."""
     return per_series(partial(_correlogram, lags), "acf array<double>, pacf array<double>", "sales")
 
 
@@ -161,6 +157,7 @@ def _dickey_fuller(values: np.ndarray) -> tuple[int, float | None]:
 
 
 def dickey_fuller(values: Column | str) -> Column:
+    """The ``observations`` and the ``statistic`` of the augmented Dickey-Fuller test of an array."""
     return per_series(_dickey_fuller, "observations int, statistic double", values)
 
 

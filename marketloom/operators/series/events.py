@@ -36,23 +36,25 @@ def event_calendar(holidays: DataFrame, easters: DataFrame) -> DataFrame:
 
 def days_per_event(events: DataFrame) -> dict[str, list[int]]:
     """A calendar as the additive model takes it."""
+    listed = collect_bounded(events.select("event", F.unix_date("week_date")), CALENDAR_LIMIT, "holidays")
     days = defaultdict(list)
-    for event, day in sorted(
-        collect_bounded(events.select("event", F.unix_date("week_date")), CALENDAR_LIMIT, "holidays")
-    ):
+    for event, day in sorted(listed):
         days[event].append(day)
     return dict(days)
 
 
 def explain_misses(forecasts: DataFrame, calendar: DataFrame, top: int = 3) -> DataFrame:
-    """Put this year's and last year's event beside each miss of a same-week-last-year forecast."""
+    """Put this year's and last year's event beside each miss of a same-week-last-year forecast.
+
+    The calendar has at most one row per week, so it is small however many series there are.
+    """
     a_year_on = calendar.select(add_weeks("week_date", WEEKS_PER_YEAR), "event")
     now, before = F.col("event_now"), F.col("event_before")
     reason = F.when(now.isNotNull(), "event this year").otherwise("copied from last year")
     largest_first = Window.partitionBy("store").orderBy(at_decimals(F.abs(miss_pct()), 6).desc(), "week_date")
     return (
-        forecasts.join(calendar.toDF("week_date", "event_now"), "week_date", "left")
-        .join(a_year_on.toDF("week_date", "event_before"), "week_date", "left")
+        forecasts.join(F.broadcast(calendar.toDF("week_date", "event_now")), "week_date", "left")
+        .join(F.broadcast(a_year_on.toDF("week_date", "event_before")), "week_date", "left")
         .select(
             "store",
             "week_date",

@@ -72,22 +72,14 @@ def holt_winters_fit(history: Column) -> Column:
 
 
 def holt_winters_ahead(fit: Column, horizon: int) -> Column:
+    """The next weeks of a fit: its last level, moved on by its last trend, plus last year's season."""
     level, trend = F.element_at(fit.levels, -1), F.element_at(fit.trends, -1)
     return F.transform(seasonal_naive(fit.seasons, horizon), lambda season, week: level + (week + 1) * trend + season)
 
 
 def holt_winters_parts(fitted: DataFrame) -> DataFrame:
     """Level, trend and season per training week of rows with a ``fit``, and the trend in percent a year."""
-    fit = F.col("fit")
-    weeks = unrolled(
-        fitted,
-        ["store"],
-        add_weeks("first_week", WEEKS_PER_YEAR),
-        level=fit.levels,
-        trend=fit.trends,
-        season=fit.seasons,
-    )
-    return (
-        weeks.drop("position")
-        .withColumn("trend_pct_per_year", F.try_divide(100 * WEEKS_PER_YEAR * F.col("trend"), "level"))
-    )
+    fit, second_year = F.col("fit"), add_weeks("first_week", WEEKS_PER_YEAR)
+    weeks = unrolled(fitted, ["store"], second_year, level=fit.levels, trend=fit.trends, season=fit.seasons)
+    yearly_growth = F.try_divide(100 * WEEKS_PER_YEAR * F.col("trend"), "level")
+    return weeks.drop("position").withColumn("trend_pct_per_year", yearly_growth)

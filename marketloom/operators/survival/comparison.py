@@ -14,15 +14,25 @@ from marketloom.operators.survival.forest import fit_forest
 from marketloom.operators.survival.grading import GradingPlan, auc_over_time, brier_over_time, concordance
 from marketloom.operators.survival.linear import fit_cox, fit_ranker
 from marketloom.operators.survival.timeline import Timeline
-from marketloom.runtime import materialize, run_together
+from marketloom.runtime import fan_out, materialize, run_together
 
 MODELS = {"cox": fit_cox, "forest": fit_forest, "ranker": fit_ranker}
 
 
+def _train_and_test_concordance(predicted: DataFrame) -> DataFrame:
+    index, is_test = F.col("c_index"), F.col("is_test")
+    return (
+        concordance(predicted, ["model", "is_test"])
+        .groupBy("model")
+        .agg(F.max(F.when(~is_test, index)).alias("train_c"), F.max(F.when(is_test, index)).alias("test_c"))
+        .withColumn("gap", F.col("train_c") - F.col("test_c"))
+    )
+
+
 def compare_survival_models(customers: DataFrame, test_share: float = 0.3) -> tuple[DataFrame, DataFrame]:
     """Each model's concordance and Brier score, and its test AUC month by month."""
     spark = customers.sparkSession
-    table = materialize(shuffle_within_classes(customers, LABEL, KEYS).withColumn("is_test", in_first(test_share)))
+    table = fan_out(shuffle_within_classes(customers, LABEL, KEYS)).withColumn("is_test", in_first(test_share))
     train, test = table.where(~F.col("is_test")), table.where("is_test")
     features, trained, tested = run_together(
         spark, [partial(SurvivalFeatures.fit, train), partial(Timeline.of, train), partial(Timeline.of, test)]
@@ -30,37 +40,23 @@ def compare_survival_models(customers: DataFrame, test_share: float = 0.3) -> tu
     if not trained.customers:
         raise ValueError("there are no complete subscribers to learn from")
     plan = GradingPlan.of(tested, trained)
-    models = run_together(spark, [partial(fit, train, features, trained) for fit in MODELS.values()])
-    predicted = materialize(
-        union_all(
-            model.predict(table, plan.months).select(
-                F.lit(name).alias("model"), "is_test", "tenure", LABEL, "risk", "survival"
-            )
-            for name, model in zip(MODELS, models)
-        )
-    )
+
+    def predictions(name: str) -> DataFrame:
+        predicted = MODELS[name](train, features, trained).predict(table, plan.months)
+        return materialize(predicted.select(F.lit(name).alias("model"), "is_test", "tenure", LABEL, "risk", "survival"))
+
+    predicted = union_all(run_together(spark, [partial(predictions, name) for name in MODELS]))
     held_out = predicted.where("is_test")
     indices, aucs = run_together(
-        spark,
-        [partial(concordance, predicted, ["model", "is_test"]), partial(auc_over_time, held_out, plan, ["model"])],
+        spark, [partial(_train_and_test_concordance, predicted), partial(auc_over_time, held_out, plan, ["model"])]
     )
     briers = brier_over_time(held_out, plan, ["model"]).select("model", "integrated_brier").distinct()
-    summary = (
-        indices.groupBy("model")
-        .agg(
-            F.max(F.when(~F.col("is_test"), F.col("c_index"))).alias("train_c"),
-            F.max(F.when(F.col("is_test"), F.col("c_index"))).alias("test_c"),
-        )
-        .join(briers, "model", "left")
-        .select(
-            "model",
-            F.lit(trained.customers + tested.customers).cast("long").alias("customers"),
-            F.lit(tested.customers).cast("long").alias("test_rows"),
-            "train_c",
-            "test_c",
-            (F.col("train_c") - F.col("test_c")).alias("gap"),
-            "integrated_brier",
-            (F.row_number().over(whole_report().orderBy(F.desc("test_c"), "model")) == 1).alias("is_best"),
-        )
+    summary = indices.join(briers, "model", "left").select(
+        "model",
+        F.lit(trained.customers + tested.customers).cast("long").alias("customers"),
+        F.lit(tested.customers).cast("long").alias("test_rows"),
+        *indices.drop("model").columns,
+        "integrated_brier",
+        (F.row_number().over(whole_report().orderBy(F.desc("test_c"), "model")) == 1).alias("is_best"),
     )
     return summary, aucs

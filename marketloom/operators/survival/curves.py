@@ -37,6 +37,7 @@ def by_dimension(customers: DataFrame, dimensions: Sequence[str], overall: bool
 
 
 def life_table(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group and tenure, how many ``churned`` then and how many were ``censored``."""
     return customers.groupBy(*by, "tenure").agg(
         F.count_if(F.col("churn") == 1).alias("churned"), F.count_if(F.col("churn") == 0).alias("censored")
     )
@@ -45,14 +46,13 @@ def life_table(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def kaplan_meier(customers: DataFrame, by: Sequence[str]) -> DataFrame:
     """The share of each group still there after each tenure, with a 95% log-log band."""
     in_order = Window.partitionBy(*by).orderBy("tenure")
+    longest_first = Window.partitionBy(*by).orderBy(F.desc("tenure"))
     churned, at_risk, survival = F.col("churned"), F.col("at_risk"), F.col("survival")
     greenwood = F.sum(F.try_divide(churned / at_risk, at_risk - churned)).over(in_order)
     width = F.when((survival > 0) & (survival < 1), F.try_divide(NORMAL_95 * F.sqrt(greenwood), -F.log(survival)))
     return (
         life_table(customers, by)
-        .withColumn(
-            "at_risk", F.sum(churned + F.col("censored")).over(Window.partitionBy(*by).orderBy(F.desc("tenure")))
-        )
+        .withColumn("at_risk", F.sum(churned + F.col("censored")).over(longest_first))
         .withColumn("survival", F.product(1 - churned / at_risk).over(in_order))
         .select(
             *by,

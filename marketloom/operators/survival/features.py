@@ -1,6 +1,7 @@
 """The features of survival models. Ids, tenure and churn are never among them."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ class SurvivalFeatures:
     codes: TextCodes
 
     @classmethod
-    def fit(cls, customers: DataFrame) -> "SurvivalFeatures":
+    def fit(cls, customers: DataFrame) -> Self:
+        """Learn the scaling and the levels. A number with only two values is left as it is."""
         return cls(
             *run_together(
                 customers.sparkSession,
@@ -44,10 +46,11 @@ class SurvivalFeatures:
         )
 
     @classmethod
-    def from_document(cls, document: dict) -> "SurvivalFeatures":
+    def from_document(cls, document: dict) -> Self:
         return cls(Scaling(**document["scaling"]), document["scaled"], TextCodes(**document["codes"]))
 
     def columns(self) -> dict[str, Column]:
+        """The features by name, in the order of a model's coefficients."""
         columns = {
             name: self.scaling.standardised(name) if name in self.scaled else F.col(name) for name in NUMERIC_FEATURES
         }

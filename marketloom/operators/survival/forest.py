@@ -37,9 +37,8 @@ class SurvivalForest:
     def predict(self, customers: DataFrame, months: Sequence[float]) -> DataFrame:
         """Add ``risk``, the cumulative hazard summed over all tenures, and ``survival`` at ``months``."""
         curves = np.insert(np.cumprod(1 - self.hazards, axis=2), 0, 1.0, axis=2)
-        per_leaf = np.dstack(
-            [self.hazards.cumsum(axis=2).sum(axis=2), curves[..., self.tenures.searchsorted(months, "right")]]
-        )
+        risks = self.hazards.cumsum(axis=2).sum(axis=2)
+        per_leaf = np.dstack([risks, curves[..., self.tenures.searchsorted(months, "right")]])
 
         @F.arrow_udf("array<double>")
         def mean_of_leaves(leaves: pa.Array) -> pa.Array:
@@ -64,6 +63,7 @@ def fit_forest(
     smallest_leaf: int = 15,
     seed: int = DEFAULT_SEED,
 ) -> SurvivalForest:
+    """Grow the trees, then count what happened in each of their leaves at each tenure."""
     rows = _with_vector(customers, features)
     fitted = RandomForestRegressor(
         numTrees=trees,
@@ -78,10 +78,8 @@ def fit_forest(
     shape = (2, trees, 2**depth, len(tenures))
 
     def count_outcomes(block: np.ndarray) -> np.ndarray:
-        block = block.astype(np.intp)
-        cells = np.ravel_multi_index(
-            (block[:, :1], np.arange(trees), block[:, 2:], tenures.searchsorted(block[:, 1:2])), shape
-        )
+        outcome, tenure, leaves = np.split(block.astype(np.intp), [1, 2], axis=1)
+        cells = np.ravel_multi_index((outcome, np.arange(trees), leaves, tenures.searchsorted(tenure)), shape)
         return np.bincount(cells.ravel(), minlength=np.prod(shape)).reshape(shape)
 
     outcome_and_leaves = ["churn", "tenure", vector_to_array(F.col("leaves"))]

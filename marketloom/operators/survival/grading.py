@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,7 +93,7 @@ class GradingPlan:
     survival: StepCurve
 
     @classmethod
-    def of(cls, graded: Timeline, training: Timeline | None = None) -> "GradingPlan":
+    def of(cls, graded: Timeline, training: Timeline | None = None) -> Self:
         """Months come from the graded customers, and weights from ``training`` if there is one."""
         training = training or graded
         horizon = min(graded.longest, training.longest)

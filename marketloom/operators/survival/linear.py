@@ -7,6 +7,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -74,7 +75,7 @@ class CoxModel(Ranker):
         }
 
     @classmethod
-    def from_document(cls, document: dict) -> "CoxModel":
+    def from_document(cls, document: dict) -> Self:
         baseline = StepCurve(np.array(document["tenures"]), np.array(document["baseline"]), 0.0)
         return cls(SurvivalFeatures.from_document(document["features"]), np.array(document["coefficients"]), baseline)
 

@@ -1,6 +1,7 @@
 """The outcomes at each tenure, as the small table that weights and baselines are read from."""
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,7 @@ def still_at_risk(per_tenure: np.ndarray, axis: int = 0) -> np.ndarray:
 
 
 def share_of(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """The ratio, or 0 where the whole is empty."""
     return np.divide(part, whole, out=np.zeros(part.shape), where=whole > 0)
 
 
@@ -34,6 +36,7 @@ class StepCurve:
         return float(np.append(self.start, self.values)[self.tenures.searchsorted(month, "right")])
 
     def at_own_tenure(self) -> Column:
+        """The curve's value at each row's ``tenure``."""
         return F.get(F.lit(np.append(self.start, self.values)), edges_passed(F.col("tenure"), self.tenures))
 
 
@@ -46,7 +49,7 @@ class Timeline:
     censored: np.ndarray
 
     @classmethod
-    def of(cls, customers: DataFrame) -> "Timeline":
+    def of(cls, customers: DataFrame) -> Self:
         rows = sorted(collect_bounded(life_table(customers), TENURE_LIMIT, "different tenures"))
         return cls(*np.array(rows, dtype=np.int64).reshape(-1, 3).T.copy())
 
@@ -63,13 +66,16 @@ class Timeline:
         return int(self.tenures[-1]) if self.customers else 0
 
     def below(self, horizon: int) -> "Timeline":
+        """The timeline of the customers whose tenure is shorter than ``horizon``."""
         kept = self.tenures < horizon
         return Timeline(self.tenures[kept], self.churned[kept], self.censored[kept])
 
     def survival(self) -> StepCurve:
+        """The Kaplan-Meier curve."""
         return StepCurve(self.tenures, np.cumprod(1 - self.churned / self.at_risk), 1.0)
 
     def cumulative_hazard(self) -> StepCurve:
+        """The Nelson-Aalen curve."""
         return StepCurve(self.tenures, np.cumsum(self.churned / self.at_risk), 0.0)
 
     def still_observed(self) -> StepCurve:

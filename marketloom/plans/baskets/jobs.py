@@ -20,7 +20,11 @@ def _rules(spark: SparkSession, data_dir: str, min_support: float, min_confidenc
 def basket_frequent_itemsets(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, min_support: float = MIN_SUPPORT, max_size: int = 3
 ) -> DataFrame:
-    """The sets of items that are bought often, ranked by popularity; the top items are published."""
+    """Count the single items and the combinations that turn up in many baskets.
+
+    One row per set of up to ``max_size`` items, ranked within its size. The twenty commonest items are
+    published as ``popular_items``.
+    """
     sets = itemsets.frequent_sets(read_table(spark, data_dir, "basket_lines"), min_support, max_size)
     Outputs(spark, out_dir).publish("popular_items", itemsets.popular_items(sets))
     return itemsets.ranked_sets(sets)
@@ -35,19 +39,30 @@ def basket_rules(
     max_size: int = 3,
     source: str | None = None,
 ) -> DataFrame:
-    """Publish association rules, each with a readable text and its ``source``, by default the data folder."""
+    """Mine rules of the form "who buys these also buys those".
+
+    One row per rule. Confidence is how often it holds, and lift how much more often than by chance. Published
+    as ``basket_rules`` with a readable text and a ``source``, by default the data folder.
+    """
     found = _rules(spark, data_dir, min_support, min_confidence, max_size)
     described = found.withColumns({"rule": rules.rule_text(), "source": F.lit(source or data_dir)})
     return Outputs(spark, out_dir).publish("basket_rules", described).select(found.columns)
 
 
 def basket_suggestions(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """For each item put in the basket, the products that it truly makes more likely."""
+    """Choose what to offer when an item is put in the basket.
+
+    One row per item and ``rank``. Only a lift above 1 counts, so staples that are in every basket anyway are
+    not offered.
+    """
     return rules.suggestions(_rules(spark, data_dir, MIN_SUPPORT, MIN_CONFIDENCE, max_size=2), count)
 
 
 def basket_rule_network(spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 10) -> DataFrame:
-    """The product links of the strongest rules and their hub; the surest rule of all is published."""
+    """Draw the strongest rules as links between products, and name the product with the most partners.
+
+    One row per link. The rule with the highest confidence of all is published as ``surest_rule``.
+    """
     found = materialize(_rules(spark, data_dir, MIN_SUPPORT, MIN_CONFIDENCE, max_size=3))
     Outputs(spark, out_dir).publish("surest_rule", rules.surest_rule(found))
     return rules.rule_network(found, count)

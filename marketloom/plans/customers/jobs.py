@@ -42,9 +42,11 @@ def _valued_consumers(spark: SparkSession, data_dir: str, economics: Economics)
 def invoice_log_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_business: bool = False
 ) -> DataFrame:
-    """Publish the clean ``transactions`` of the raw log, and its ``rejected_lines`` with their reason.
+    """Clean the raw shop log, so that later work starts from real purchases by consumers.
 
-    The log is parsed once into Parquet; sorting out business buyers then reads only the columns it needs.
+    Returns one row per kept line with its revenue, and publishes them as ``transactions``. Unusable lines go to
+    ``rejected_lines`` with a reason. ``keep_business`` keeps the resellers' lines as well. The log is parsed
+    once into Parquet; sorting out the resellers then reads only the columns it needs.
     """
     lines = Outputs(spark).publish("parsed_log", read_table(spark, data_dir, "invoice_lines"))
     valid = transactions.valid_lines(lines)
@@ -59,47 +61,81 @@ def invoice_log_load(
 
 
 def customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders of all customers, businesses included: date, number of lines and amount."""
+    """Turn product lines into orders, each with its date, number of lines and amount.
+
+    One row per customer and invoice, businesses included. An order that runs past midnight has its later date.
+    """
     return transactions.order_history(_valid_lines(spark, data_dir))
 
 
 def business_buyer_flags(spark: SparkSession, data_dir: str, **limits: float) -> DataFrame:
-    """Tell resellers from consumers. ``limits`` are those of ``BusinessLimits``."""
+    """Spot the resellers, whom the log does not mark, from how they buy.
+
+    One row per customer. Reaching any one limit makes a business; ``limits`` may change ``median_quantity``
+    (24), ``order_value`` (1000) and ``orders`` (50).
+    """
     return transactions.business_flags(_valid_lines(spark, data_dir), BusinessLimits(**limits))
 
 
 def consumer_business_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What leaving the businesses out costs in revenue, and how it changes the RFM correlations."""
+    """Set consumers beside businesses, to see what an analysis gives up by leaving the latter out.
+
+    One row per population: its customers, lines and share of revenue, its median order and quantity, and the
+    correlations between recency, frequency and spend, which a few resellers can distort.
+    """
     return transactions.compare_populations(_valid_lines(spark, data_dir))
 
 
 def rfm_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish every consumer's recency, frequency and monetary scores and marketing segment."""
+    """Score every consumer from 1 to 5 on recency, frequency and spend, and name their marketing segment.
+
+    One row per consumer, published as ``rfm_segments``. Each score holds a fifth of them. ``rfm_cube`` says
+    with H or L whether each measure is better than its median.
+    """
     return Outputs(spark, out_dir).publish("rfm_segments", _scored_consumers(spark, data_dir))
 
 
 def rfm_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size and average behaviour of each segment and of each corner of the RFM cube."""
+    """Show how large each RFM segment and cube corner is, and how its members behave on average.
+
+    One row per ``scheme``, which is ``segment`` or ``cube``, and ``name``.
+    """
     return rfm.segment_profile(_scored_consumers(spark, data_dir))
 
 
 def rfm_standing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of consumers that each one beats per measure, and their place in a plot of the scores."""
+    """Make scores tangible: the share of consumers that each one is ahead of, per measure.
+
+    One row per consumer; ties get equal shares. The ``plot_`` columns are the scores moved by up to 0.3 at
+    random, the same way on every run, so that customers with equal scores do not hide each other in a chart.
+    """
     return rfm.standing(_scored_consumers(spark, data_dir))
 
 
 def rfm_example_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A typical champion, and two consumers whose equal score sums hide opposite behaviour."""
+    """Find three consumers to explain the scores with.
+
+    One is a typical champion. The other two have the same score sum but the best and the worst recency among
+    those who do, which shows why the sum alone makes a poor segment.
+    """
     return rfm.example_customers(_scored_consumers(spark, data_dir))
 
 
 def rfm_scores_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RFM scores of all customers, businesses included, from approximate quintile edges."""
+    """Score all customers without sorting them, by comparing each with sketched quintile edges.
+
+    One row per customer, businesses included. The measures are exact, and equal values get equal scores, so the
+    five groups may differ in size.
+    """
     return rfm.approximate_scores(transactions.customer_base(_valid_lines(spark, data_dir), keep_business=True))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The share of each monthly cohort who buy in every later month; also published as a matrix."""
+    """Follow the consumers who first bought in the same month, to see how many buy in each later one.
+
+    One row per cohort and month up to the end of the log, with the average over cohorts. Publishes
+    ``cohort_matrix``, the first 13 periods in percent, and ``first_cohort``, a few facts about the oldest one.
+    """
     cohorts = materialize(retention.monthly_cohorts(*_consumers(spark, data_dir)))
     Outputs(spark, out_dir).publish_all(
         cohort_matrix=retention.cohort_matrix(cohorts), first_cohort=retention.first_cohort_facts(cohorts)
@@ -108,7 +144,10 @@ def cohort_retention(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def retention_by_recency_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly retention, overall and by how long consumers had been quiet at the end of year one."""
+    """Measure how many of the first year's consumers came back in the second, by how quiet they had been.
+
+    One row per band of days since the last purchase of year one, and one for ``all``.
+    """
     measured = retention.yearly_retention(*_consumers(spark, data_dir))
     rows = [(band, *counts, measured.rate(band)) for band, counts in measured.counts.items()]
     return local_table(spark, rows, "band string, customers long, returned long, retention_rate double")
@@ -117,9 +156,11 @@ def retention_by_recency_band(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_lifetime_value(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **economics: float
 ) -> DataFrame:
-    """Publish every consumer's lifetime value and tier at the retention rate that the log shows.
+    """Estimate what each consumer will be worth, at the yearly retention that the log itself shows.
 
-    ``economics`` may set ``margin``, ``discount_rate`` and ``acquisition_cost``.
+    One row per consumer, published as ``customer_values``. Their yearly margin is carried forward with
+    retention and discounting, the cost of winning them is taken off, and the quartiles of the result give four
+    tiers. ``economics`` may set ``margin`` (0.30), ``discount_rate`` (0.10) and ``acquisition_cost`` (100).
     """
     valued = _valued_consumers(spark, data_dir, Economics(**economics)).select(
         "customer_id",
@@ -137,27 +178,41 @@ def customer_lifetime_value(
 
 
 def behavioural_lifetime_value(spark: SparkSession, data_dir: str, **economics: float) -> DataFrame:
-    """Every consumer's value at the retention rate of their own recency, in total and for five years."""
+    """Estimate lifetime values that allow for quiet consumers being less likely to return.
+
+    One row per consumer, valued at the retention of their recency band, with the discounted value of each of
+    the next five years. ``economics`` are as for :func:`customer_lifetime_value`.
+    """
     valid, base = _consumers(spark, data_dir)
     return value.behavioural_values(base.table, retention.yearly_retention(valid, base), Economics(**economics))
 
 
 def equity_sensitivity(spark: SparkSession, data_dir: str, **economics: float) -> DataFrame:
-    """How the value of all consumers moves with the assumed retention and discount rates."""
+    """Test how much the worth of the whole consumer base depends on two assumptions.
+
+    One row per retention rate from 35% to 95% and discount rate from 5% to 20%, with the total lifetime value
+    and the share of consumers who would never earn back what they cost.
+    """
     return value.equity_grid(_consumers(spark, data_dir)[1].table, Economics(**economics))
 
 
 def value_tier_profile(spark: SparkSession, data_dir: str, **economics: float) -> DataFrame:
-    """What each value tier holds of the equity, and how many consumers never repay their acquisition."""
+    """Describe the four value tiers, to see where the worth sits and who is served at a loss.
+
+    One row per occurring tier and one for ``all``. Shares of the total can be negative or above 1, since values
+    can.
+    """
     return value.tier_profile(_valued_consumers(spark, data_dir, Economics(**economics)))
 
 
 def segment_action_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **economics: float
 ) -> DataFrame:
-    """The main job: from the raw log to consumers per segment and value tier, with the action to take.
+    """Decide what to do with whom: consumers per RFM segment and value tier, with an action. The main job.
 
-    Publishes ``customer_segments``, ``segment_by_tier`` and ``action_list``.
+    One row per occurring segment and occurring tier. Publishes each consumer's ``customer_segments``, the
+    counts as a ``segment_by_tier`` matrix, and the ``action_list`` with the largest group first. ``economics``
+    are as for :func:`customer_lifetime_value`.
     """
     outputs = Outputs(spark, out_dir)
     customers = actions.segment_and_value(*_consumers(spark, data_dir), Economics(**economics))
@@ -169,14 +224,21 @@ def segment_action_table(
 def winback_campaign_case(
     spark: SparkSession, data_dir: str, cost_per_customer: float = 25.0, success_rate: float = 0.10
 ) -> DataFrame:
-    """Whether a campaign pays, for valuable consumers who are slipping away and for cheap lost ones."""
-    return actions.campaign_case(
-        actions.segment_and_value(*_consumers(spark, data_dir)), cost_per_customer, success_rate
-    )
+    """Weigh the cost of a win-back campaign against the future value it would save.
+
+    Two rows: ``urgent`` for valuable consumers who have gone quiet, and ``lost`` for low-value ones who are
+    gone. ``break_even_rate`` is the success rate from which contacting them pays.
+    """
+    customers = actions.segment_and_value(*_consumers(spark, data_dir))
+    return actions.campaign_case(customers, cost_per_customer, success_rate)
 
 
 def merge_delivery(spark: SparkSession, data_dir: str, out_dir: str, delivery: str) -> DataFrame:
-    """Merge the lines in ``data_dir`` into the stored totals of all customers, once per ``delivery`` name."""
+    """Fold one delivery of invoice lines into the stored totals of all customers.
+
+    The lines in ``data_dir`` may be late, and may continue invoices of earlier deliveries. A ``delivery`` name
+    counts once, so after a stop the same call finishes the work. Returns the totals, one row per customer.
+    """
     table = CustomerTable(Outputs(spark, out_dir))
     table.merge(read_table(spark, data_dir, "invoice_lines"), str(delivery))
     return table.read()
@@ -190,9 +252,11 @@ def _timeline(valid: DataFrame, period_days: dict[str, int]) -> lookalike.Timeli
 def lookalike_training_set(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **period_days: int
 ) -> DataFrame:
-    """Publish leak-free training data on who stops buying, businesses included, and a report per period.
+    """Prepare examples of customers who did and did not stop buying, without letting the outcome leak in.
 
-    ``period_days`` may set ``observation_days``, ``buffer_days`` and ``outcome_days``.
+    One row per customer who bought in the observation period, businesses included, published as
+    ``lapse_training``; ``lapse_periods`` describes the periods. ``period_days`` may set ``observation_days``
+    (84), ``buffer_days`` (14) and ``outcome_days`` (28).
     """
     valid = _valid_lines(spark, data_dir)
     timeline = _timeline(valid, period_days)
@@ -205,9 +269,10 @@ def lookalike_training_set(
 def lookalike_lapse_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, test_share: float = 0.2, **period_days: int
 ) -> DataFrame:
-    """Learn from past customers who stopped buying, then publish the risk of those who are active now.
+    """Rate today's active customers by how much they resemble those who stopped buying before.
 
-    A second fit without ``test_share`` of the past customers gives the published ``lapse_holdout`` score.
+    One row per customer of the latest observation period, published as ``lapse_scores``. A second fit without
+    ``test_share`` of the past customers gives the ROC-AUC in ``lapse_holdout``.
     """
     valid = _valid_lines(spark, data_dir)
     timeline = _timeline(valid, period_days)

@@ -22,7 +22,11 @@ def _photos(spark: SparkSession, data_dir: str) -> DataFrame:
 def detections_load(
     spark: SparkSession, exports: str, out_dir: str | None = None, one_document_per_file: bool = False
 ) -> DataFrame:
-    """Publish the ``boxes`` of nested JSON exports by model, the ``photos`` seen and the ``rejected_entries``."""
+    """Flatten a detector's nested JSON exports into a table of boxes.
+
+    One row per usable box, published as ``boxes`` by model. Also publishes the ``photos`` each model saw, and
+    the ``rejected_entries`` by reason.
+    """
     outputs, photos = Outputs(spark, out_dir), materialize(read_exports(spark, exports, one_document_per_file))
     usable = (
         boxes.usable_boxes(photos)
@@ -43,31 +47,46 @@ def detections_load(
 def detection_before_after(
     spark: SparkSession, data_dir: str, folder: str = DEFAULT_FOLDER, min_confidence: float = DEFAULT_CONFIDENCE
 ) -> DataFrame:
-    """What the pretrained and the fine-tuned detector see on each photo of a folder, side by side."""
+    """Show in words what fine-tuning changed, photo by photo.
+
+    One row per photo in the ``folder`` that the fine-tuned model saw, with both models' confident boxes.
+    """
     return comparison.side_by_side(comparison.kept_boxes(_photos(spark, data_dir), folder, min_confidence))
 
 
 def detection_substitute_labels(
     spark: SparkSession, data_dir: str, dish: str = DEFAULT_FOLDER, min_confidence: float = DEFAULT_CONFIDENCE
 ) -> DataFrame:
-    """On how many photos in the dish's folder each detector names it, and what the old one says instead."""
+    """Sum up what fine-tuning changed: how often each model names the dish, and what it was taken for before.
+
+    One row, over the photos in the dish's folder.
+    """
     return comparison.substitute_labels(comparison.kept_boxes(_photos(spark, data_dir), dish, min_confidence), dish)
 
 
 def detection_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each detector finds per label as the confidence threshold rises."""
+    """Help choose a confidence threshold, by counting what is left at each of four.
+
+    One row per model, label and threshold.
+    """
     return boxes.label_summary(boxes.usable_boxes(_photos(spark, data_dir)))
 
 
 def detection_label_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Pixel boxes as the size-independent lines that a detector trains on, also published as text."""
+    """Write boxes in the format that a detector trains on: centre and size as shares of the photo.
+
+    One row per box. The lines are also published as text, in ``label_lines``.
+    """
     labels = boxes.training_labels(boxes.usable_boxes(_photos(spark, data_dir)))
     Outputs(spark, out_dir).publish("label_lines", boxes.label_text(labels), partition_by=["model"], file_format="text")
     return labels
 
 
 def detection_box_overlaps(spark: SparkSession, data_dir: str, bar: float = 0.5) -> DataFrame:
-    """The boxes with which the pretrained and the fine-tuned detector point at the same thing."""
+    """Pair up the boxes of the two detectors that cover the same thing, whatever they call it.
+
+    One row per pair whose intersection over union reaches the ``bar``.
+    """
     usable = boxes.usable_boxes(_photos(spark, data_dir))
     sides = {PRETRAINED: F.col("first"), FINE_TUNED: F.col("second")}
     before, after = (usable.where(F.col("model") == model) for model in sides)
@@ -80,9 +99,10 @@ def detection_box_overlaps(spark: SparkSession, data_dir: str, bar: float = 0.5)
 
 
 def detection_precision_recall(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The fine-tuned detector against hand-drawn boxes, from a loose to a strict fit.
+    """Score the fine-tuned detector against a person's boxes, asking for an ever closer fit.
 
-    The mean average precision, and the grades as counts per 100, are published.
+    One row per bar of overlap from 50% to 95%. Publishes ``mean_average_precision``, and ``grades_per_100`` for
+    readers who prefer counts.
     """
     grades = materialize(matching.grade_detector(_photos(spark, data_dir)))
     Outputs(spark, out_dir).publish_all(
@@ -99,15 +119,25 @@ def _training_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def detector_training_metrics(
     spark: SparkSession, data_dir: str, metric: str = "mAP50", level: float = 0.9
 ) -> DataFrame:
-    """The metrics of all training runs as one tidy table, with the epoch at which each run got good."""
+    """Gather the logs of all training runs into one table that can be charted.
+
+    One row per run, epoch and metric; broken lines are skipped. ``reached_epoch`` is when the run's ``metric``
+    first reached the ``level``.
+    """
     return run_files.with_reached_epoch(_training_metrics(spark, data_dir), metric, level)
 
 
 def detector_best_epochs(spark: SparkSession, data_dir: str, metric: str = "mAP50-95") -> DataFrame:
-    """The epoch worth keeping from each training run, with its scores and what they mean per 100 boxes."""
+    """Pick the epoch worth keeping from each training run, which need not be its last.
+
+    One row per run that reports the ``metric``, with that epoch's scores and what they mean per 100 boxes.
+    """
     return run_files.best_epochs(_training_metrics(spark, data_dir), metric).select("*", *matching.counts_per_100())
 
 
 def photo_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The photo credits in the Markdown files of all training runs."""
+    """Collect the source, author and licence of every training photo from the runs' Markdown tables.
+
+    One row per run and credit line.
+    """
     return run_files.credit_rows(read_table(spark, data_dir, "detector_files"))

@@ -16,12 +16,19 @@ from marketloom.sources.tables import read_table
 
 
 def ledger_region_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales per region, and whether the leader has more sales or bigger ones."""
+    """Rank the regions by sales, and explain the lead.
+
+    One row per region as it is spelled. The leader's ``verdict`` says whether it has ``more`` sales than the
+    last region, ``bigger`` ones, ``both`` or ``neither``.
+    """
     return reports.region_report(read_table(spark, data_dir, "ledger"))
 
 
 def ledger_big_sales(spark: SparkSession, data_dir: str, region: str = "North", above: float = 250) -> DataFrame:
-    """Two lists: the ten biggest sales, and all big sales of one region."""
+    """Pull out the sales worth a second look: the ten largest, and all of one region above an amount.
+
+    One row per list and ``rank``.
+    """
     ledger = read_table(spark, data_dir, "ledger").drop("created_at")
     lists = {
         "top_ten": reports.biggest_sales(ledger),
@@ -34,14 +41,18 @@ def ledger_big_sales(spark: SparkSession, data_dir: str, region: str = "North",
 
 
 def ledger_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each column of the ledger in plain words, with its nulls, distinct values and whether it is a key."""
+    """Get to know the ledger: what each column holds, how complete it is and whether it could be a key.
+
+    One row per column.
+    """
     return reports.column_profile(read_table(spark, data_dir, "ledger"))
 
 
 def ledger_guarded_sql(spark: SparkSession, data_dir: str, statements: Sequence[str]) -> DataFrame:
-    """Run SQL texts in order on the table ``ledger``, refusing writes and reporting errors as messages.
+    """Let users query the table ``ledger`` in SQL without being able to change it.
 
-    They run in a session of their own, so they see none of the caller's views and leave none behind.
+    One row per statement, saying whether it ran, was refused or failed. They run in a session of their own, so
+    they see none of the caller's views and leave none behind.
     """
     session = spark.newSession()
     read_table(session, data_dir, "ledger").createTempView("ledger")
@@ -57,15 +68,18 @@ def undo_then_append(
     After a stop, calling it again with the same ``change`` name finishes the work and repeats nothing.
     """
     ledger = Ledger(outputs, opening_rows)
-    counts = (
-        ledger.delete_newest(undo, f"{change}_undo"), ledger.append(sales, f"{change}_append"), ledger.read().count()
-    )
-    outputs.publish(
-        "ledger_change", local_table(outputs.spark, [counts], "deleted long, appended long, final_count long")
-    )
+    deleted = ledger.delete_newest(undo, f"{change}_undo")
+    appended = ledger.append(sales, f"{change}_append")
+    counts = [(deleted, appended, ledger.read().count())]
+    report = local_table(outputs.spark, counts, "deleted long, appended long, final_count long")
+    outputs.publish("ledger_change", report)
     return ledger.read()
 
 
 def ledger_append(spark: SparkSession, data_dir: str, out_dir: str, change: str, undo: int = 0) -> DataFrame:
-    """Append the sales in ``data_dir`` to the stored ledger, after taking its ``undo`` newest rows back."""
+    """Add a batch of sales to the stored ledger, after taking its ``undo`` newest rows back.
+
+    New ids go on from the highest that remains. A ``change`` name counts once. Returns the stored table, and
+    publishes the counts as ``ledger_change``.
+    """
     return undo_then_append(Outputs(spark, out_dir), read_table(spark, data_dir, "ledger"), change, undo)

@@ -29,7 +29,11 @@ def _valid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_ratings_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish each user's mean rating per title, and the number of unusable rows by reason."""
+    """Turn raw ratings into one mean rating per user and title.
+
+    Movies that share a title merge. Publishes the result as ``title_ratings``, and counts the rows it had to
+    leave out, by reason, in ``unusable_ratings``.
+    """
     tables = _movies_and_ratings(spark, data_dir)
     per_title, _ = (
         Outputs(spark, out_dir)
@@ -39,35 +43,52 @@ def movie_ratings_load(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def genre_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's genres as a TF-IDF vector of unit length, one row per term."""
+    """Describe each movie by its genre words, weighing rare ones more than common ones.
+
+    One row per movie and term. A movie's weights form a TF-IDF vector of length 1.
+    """
     return genres.term_weights(_genre_space(spark, data_dir))
 
 
 def movie_genre_sets(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, chosen: tuple[str, ...] = ("Comedy", "Drama")
 ) -> DataFrame:
-    """Each movie's genres, its twins by genre and its ``chosen`` genres. All ``genres`` are published."""
+    """Show how coarse genres are: for each movie, how many others have exactly the same ones.
+
+    One row per movie, which also says which of the ``chosen`` genres it has. All ``genres`` are published.
+    """
     movies = read_table(spark, data_dir, "movies")
     Outputs(spark, out_dir).publish("genres", genres.all_genres(movies))
     return genres.genre_sets(movies, chosen)
 
 
 def genre_map_2d(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every movie's place on a two-dimensional map of genre space."""
+    """Lay the catalogue out for a scatter plot, with movies of like genres close together.
+
+    One row per movie, with its place on the first two principal axes of the genre vectors.
+    """
     return genres.genre_map(_genre_space(spark, data_dir))
 
 
 def content_similar_movies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 10, title: str | None = None
 ) -> DataFrame:
-    """Publish the most similar movies by genre for every movie; with a ``title``, return only its list."""
+    """Recommend by genre alone, which also works for movies that nobody has rated yet.
+
+    One row per movie and ``rank``, published as ``similar_movies``. With a ``title``, only that movie's list is
+    returned, or ``LookupError`` says that it is not found.
+    """
     space = _genre_space(spark, data_dir)
     lists = Outputs(spark, out_dir).publish("similar_movies", content.similar_movies(space, count))
     return lists if title is None else content.list_for_title(space.members, lists, title)
 
 
 def content_list_diversity(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """How alike the movies within each genre-based list are, and how much of the list is a tie."""
+    """Check how monotonous the genre-based lists are.
+
+    One row per movie: the mean similarity among the movies on its list, and how many of them genres cannot tell
+    from it.
+    """
     space = _genre_space(spark, data_dir)
     return content.list_diversity(space, content.similar_movies(space, count))
 
@@ -75,7 +96,11 @@ def content_list_diversity(spark: SparkSession, data_dir: str, count: int = 10)
 def taste_profile_recommendations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 10
 ) -> DataFrame:
-    """The movies closest to the blend of each user's favourites; the top match's overlap is published."""
+    """Recommend the movies whose genres best match everything a user liked, taken together.
+
+    One row per user and ``rank``. Favourites are movies rated 4 or more on average, and weigh by that rating.
+    ``top_match_overlap`` is published to explain each first choice.
+    """
     space = _genre_space(spark, data_dir)
     favourites = taste.favourite_movies(space, read_table(spark, data_dir, "ratings"))
     closest = materialize(taste.closest_to_taste(space, favourites, count))
@@ -84,24 +109,33 @@ def taste_profile_recommendations(
 
 
 def movies_for_titles(spark: SparkSession, data_dir: str, likings: Mapping[str, float], count: int = 10) -> DataFrame:
-    """The movies closest to a blend of named titles, for a visitor who has rated nothing yet."""
+    """Recommend from a few named titles with weights, for a visitor who has rated nothing yet.
+
+    One row per ``rank``. Unknown titles are skipped, and ``LookupError`` says that all of them are.
+    """
     space = _genre_space(spark, data_dir)
     closest = taste.closest_to_taste(space, taste.favourites_by_title(space, likings), count)
     return closest.join(space.members, "movie_id").select("rank", "movie_id", "title", "similarity").orderBy("rank")
 
 
 def user_top_rated(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Each user's own best-rated titles."""
+    """List the titles each user rated highest, as context for what is recommended to them.
+
+    One row per user and ``rank``.
+    """
     return ratings.top_rated(ratings.title_ratings(*_movies_and_ratings(spark, data_dir)), count)
 
 
 def user_neighbours(spark: SparkSession, data_dir: str, count: int = 30) -> DataFrame:
-    """Each user's most similar users, exactly, among those who share a rated title."""
+    """Find the users whose ratings are most like each user's own, exactly.
+
+    One row per user and ``rank``, by the cosine of whole rating vectors, among those who share a title.
+    """
     return neighbourhood.similar_users(_rating_matrix(spark, data_dir), count)
 
 
 def user_neighbours_approx(spark: SparkSession, data_dir: str, count: int = 30, quality: float = 0.85) -> DataFrame:
-    """Nearly each user's most similar users: the search through the audiences of hit titles ends early.
+    """Find nearly the most similar users, ending the search through the audiences of hit titles early.
 
     Similarities are true ones, and at every rank at least ``quality`` times that of the exact list.
     """
@@ -116,7 +150,11 @@ def user_based_recommendations(
     neighbours: int = 30,
     fewest_raters: int = 5,
 ) -> DataFrame:
-    """Publish for every user the unseen titles that their most similar users liked best."""
+    """Recommend the unseen titles that like-minded users rated best.
+
+    One row per user and ``rank``, published as ``user_recommendations``. A title needs ``fewest_raters`` among
+    the ``neighbours``, so that one enthusiast cannot put it on top.
+    """
     chosen = neighbourhood.neighbours_choice(_rating_matrix(spark, data_dir), count, neighbours, fewest_raters)
     return Outputs(spark, out_dir).publish("user_recommendations", chosen)
 
@@ -124,7 +162,10 @@ def user_based_recommendations(
 def item_based_similar_titles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 10
 ) -> DataFrame:
-    """Publish for every rated title the titles that the same people rated most alike."""
+    """Link titles that the same people rate alike, whatever their genres.
+
+    One row per rated title and ``rank``, published as ``similar_titles``.
+    """
     return (
         Outputs(spark, out_dir)
         .publish("similar_titles", neighbourhood.similar_titles(_rating_matrix(spark, data_dir), count))
@@ -132,7 +173,10 @@ def item_based_similar_titles(
 
 
 def rating_dense_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The ratings with users and movies numbered from 0; both mappings are published."""
+    """Replace ids that have gaps by row and column numbers, as matrix tools need them.
+
+    One row per rating. The ways back are published as ``user_index`` and ``movie_index``.
+    """
     valid = _valid_ratings(spark, data_dir)
     index = ratings.DenseIndex.of(valid)
     Outputs(spark, out_dir).publish_all(user_index=index.users, movie_index=index.movies)
@@ -140,12 +184,19 @@ def rating_dense_index(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def rating_bias_baseline(spark: SparkSession, data_dir: str, passes: int = biases.DEFAULT_PASSES) -> DataFrame:
-    """How generous each user is and how well liked each movie."""
+    """Separate a user's generosity from a movie's quality.
+
+    One row per user and per movie, with how far they pull a rating from the overall mean. Biases that rest on
+    few ratings are shrunk towards 0.
+    """
     return biases.fit_biases(_valid_ratings(spark, data_dir), passes).as_table()
 
 
 def baseline_recommendations(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """For every user, the best-liked movies they have not rated, with the rating the biases predict."""
+    """Recommend what everybody likes, less what the user has seen: the list that personal models must beat.
+
+    One row per user and ``rank``, with the rating that the biases predict.
+    """
     valid = _valid_ratings(spark, data_dir)
     return biases.best_liked_unseen(biases.fit_biases(valid), valid, count)
 
@@ -153,9 +204,11 @@ def baseline_recommendations(spark: SparkSession, data_dir: str, count: int = 10
 def factor_model_recommendations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 10, **settings: float
 ) -> DataFrame:
-    """Publish explained personal recommendations from a latent-factor model, the model and its training error.
+    """Recommend from learned tastes, and show how much of each score is quality and how much is taste.
 
-    ``settings`` are those of ``FactorSettings``.
+    One row per user and ``rank``, published as ``factor_recommendations`` beside ``user_model``,
+    ``movie_model`` and ``training_error``. ``settings`` may set ``factors``, ``passes``, ``penalty`` and
+    ``seed``.
     """
     outputs, valid = Outputs(spark, out_dir), _valid_ratings(spark, data_dir)
     model = factors.fit_factor_model(valid, factors.FactorSettings(**settings))
@@ -172,11 +225,17 @@ def factor_model_recommendations(
 
 
 def rating_model_holdout(spark: SparkSession, data_dir: str, test_share: float = 0.25) -> DataFrame:
-    """The overall mean, the bias baseline and the learning factor model on held-out ratings."""
+    """Measure what biases and factors each add to guessing the mean, on ratings they have not seen.
+
+    One row per model and number of passes, with the training and the test error.
+    """
     return evaluation.compare_on_holdout(_valid_ratings(spark, data_dir), test_share)
 
 
 def rating_grid_completion(spark: SparkSession, data_dir: str, movies: int = 5) -> DataFrame:
-    """The grid of users and the most-rated movies, with its blanks filled by the factor model."""
+    """Illustrate the factor model on the most-rated movies, by predicting the ratings that are missing.
+
+    One row per such movie and user who rated at least two of them and left at least two unrated.
+    """
     valid = _valid_ratings(spark, data_dir)
     return evaluation.complete_grid(factors.fit_factor_model(valid), evaluation.rating_grid(valid, movies))

@@ -12,12 +12,19 @@ from marketloom.sources.tables import read_table
 
 
 def row_means(spark: SparkSession, data_dir: str, compute: Callable[[np.ndarray], float] | None = None) -> DataFrame:
-    """The mean of each row's finite numbers; ``compute`` puts a Python function in place of Spark's own."""
+    """Reduce each row of a wide numeric table to its mean.
+
+    Nulls, NaN and infinities are skipped. ``compute`` puts a Python function of a NumPy array in place of
+    Spark's own arithmetic.
+    """
     rows = read_table(spark, data_dir, "embeddings").withColumn("values", finite_values("embedding"))
     mean = row_mean("values") if compute is None else row_computation("values", compute)
     return rows.select("vec_id", F.size("values").alias("n_values"), mean.alias("row_mean"))
 
 
 def page_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bytes fetched per web host, with failed fetches counting as zero."""
+    """Total what was downloaded from each web host.
+
+    One row per host, with its fetches, how many of them failed, and the bytes of the others.
+    """
     return bytes_per_host(read_table(spark, data_dir, "pages"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.accuracy import error_measures, mape, miss_pct
 from marketloom.functions.dates import WEEKS_PER_YEAR
+from marketloom.operators.common.joins import union_all
 from marketloom.operators.series import additive, backtest, diagnostics, events, smoothing, weekly
 from marketloom.operators.series.arima import seasonal_arima_fit
 from marketloom.operators.series.weekly import QUARTER
@@ -38,104 +39,140 @@ def _model_holdouts(series: DataFrame, folds: int = 1) -> DataFrame:
     return backtest.holdouts(fan_out(series), TWO_YEARS, folds)
 
 
-def _test_weeks(fitted: DataFrame, forecasts, *parameters: str) -> DataFrame:
-    weeks = weekly.unrolled(fitted, ["store", *parameters], "test_from", actual=F.col("actuals"), forecast=forecasts)
-    return weeks.select("store", "week_date", "actual", "forecast", *parameters)
-
-
 def weekly_sales_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish gap-free ``weekly_sales`` with store facts and prices, as one table folder per grain."""
-    dept_weeks, stores, store_weeks = (
-        read_table(spark, data_dir, name) for name in ("dept_weeks", "stores", "store_weeks")
-    )
-    sales = weekly.with_store_facts(weekly.weekly_series(dept_weeks, departments=True), stores, store_weeks)
-    return Outputs(spark, out_dir).publish("weekly_sales", sales, partition_by=["grain"])
+    """Turn department reports into weekly series without holes, for departments, stores and the chain.
+
+    One row per series and week, with store facts and the price index. Re-sent reports count once, and
+    ``is_gap`` marks weeks that were filled in. Publishes ``department_sales``, ``store_sales`` and
+    ``chain_sales``.
+    """
+    weeks = weekly.weekly_series(read_table(spark, data_dir, "dept_weeks"), departments=True)
+    facts = (read_table(spark, data_dir, name) for name in ("stores", "store_weeks"))
+    sales = materialize(weekly.with_store_facts(weeks, *facts))
+    tables = {f"{grain}_sales": sales.where(F.col("grain") == grain) for grain in weekly.GRAINS}
+    return union_all(Outputs(spark, out_dir).publish_all(**tables))
 
 
 def markdown_tracking_break(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When promotions began to be recorded, and how many sales weeks lie before that."""
+    """Date the start of promotion records, before which an empty markdown means unknown and not none.
+
+    One row per store and one for the chain.
+    """
     return weekly.tracking_start(read_table(spark, data_dir, "dept_weeks"), read_table(spark, data_dir, "store_weeks"))
 
 
 def series_suitability_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish whether each series can be forecast: its grid, history, trend, season and stationarity."""
+    """Check each series before forecasting it: is it complete, long enough, trending, seasonal and stationary?
+
+    One row per series, published as ``series_suitability`` with the weeks of its seasonal peak and trough.
+    """
     report = diagnostics.suitability(_stored_series(spark, data_dir))
     return Outputs(spark, out_dir).publish("series_suitability", report).drop("peak_week", "trough_week")
 
 
 def series_trend_nominal_real(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each series has a trend, in money and once inflation is taken out."""
-    return diagnostics.trend_tests(
-        _series(spark, data_dir), weekly.price_index(read_table(spark, data_dir, "store_weeks"))
-    )
+    """Tell real growth from inflation, by fitting a line to sales as booked and at constant prices.
+
+    One row per series and ``basis``, with the slope, its size in percent a year, R² and a p-value.
+    """
+    prices = weekly.price_index(read_table(spark, data_dir, "store_weeks"))
+    return diagnostics.trend_tests(_series(spark, data_dir), prices)
 
 
 def series_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series split into trend, yearly season and residual, additively and multiplicatively."""
+    """Take each series apart into its trend, its yearly pattern and the rest.
+
+    One row per week and model for series of two years or more. The multiplicative model needs positive sales
+    throughout.
+    """
     return diagnostics.decompose(_series(spark, data_dir))
 
 
 def series_stationarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The augmented Dickey-Fuller test of each series and of its weekly changes."""
+    """Run the augmented Dickey-Fuller test, to see whether a series must be differenced before it is modelled.
+
+    One row per series and ``form``: the sales themselves, and their changes from week to week.
+    """
     return diagnostics.stationarity_tests(_series(spark, data_dir))
 
 
 def series_autocorrelation(spark: SparkSession, data_dir: str, lags: int = diagnostics.MOST_LAGS) -> DataFrame:
-    """The plain and partial autocorrelations of each series."""
+    """Find out which earlier weeks say most about a week's sales.
+
+    One row per series and lag, with the plain and the partial autocorrelation and the band that chance allows.
+    """
     return diagnostics.autocorrelations(_series(spark, data_dir), lags)
 
 
 def smoothing_sweep(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, alpha_pcts: tuple[int, ...] = (20, 40, 80)
 ) -> DataFrame:
-    """The one-week errors of exponential smoothing with each weight; its weekly predictions are published."""
+    """Compare slow and quick exponential smoothing by their errors one week ahead.
+
+    One row per series and weight. The predictions of every week are published as ``smoothed_sales``.
+    """
     smoothed = smoothing.smooth(_series(spark, data_dir), alpha_pcts)
     return smoothing.smoothing_errors(Outputs(spark, out_dir).publish("smoothed_sales", smoothed))
 
 
 def baseline_forecast_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Four unfitted forecasts on each series' last quarter: the bar that every model must clear."""
+    """Set the bar for fitted models with four forecasts that need no fitting.
+
+    One row per series and model, on the last quarter: the last week, the mean, last year's sales, and those
+    times recent growth. The weeks are published as ``baseline_forecasts``.
+    """
     tests = backtest.holdouts(_series(spark, data_dir), WEEKS_PER_YEAR + QUARTER)
-    forecasts = (
-        Outputs(spark, out_dir)
-        .publish("baseline_forecasts", backtest.weekly_forecasts(tests, list(backtest.BASELINES)))
-    )
-    return forecasts.groupBy("store", "model").agg(*error_measures())
+    forecasts = backtest.weekly_forecasts(tests, list(backtest.BASELINES))
+    published = Outputs(spark, out_dir).publish("baseline_forecasts", forecasts)
+    return published.groupBy("store", "model").agg(*error_measures())
 
 
 def christmas_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much a quiet test quarter flatters a forecast, against a quarter that holds Christmas."""
+    """Warn against trusting an easy test: score the same forecast on the last quarter and around Christmas.
+
+    One row per series. ``earliest_testable`` is the first week for which a seasonal model has two years to
+    learn from.
+    """
     return backtest.christmas_errors(_series(spark, data_dir))
 
 
 def forecast_error_bands(spark: SparkSession, data_dir: str, coverage: float = backtest.BAND_COVERAGE) -> DataFrame:
-    """A planning band from the misses of repeating last year, and how often the last quarter stays in it."""
+    """Turn the past misses of repeating last year into a margin to plan with.
+
+    One row per series, with the percent band that holds ``coverage`` of three quarters' misses, and how many of
+    the last quarter's it holds.
+    """
     return backtest.error_bands(backtest.last_year_forecasts(_series(spark, data_dir)), coverage)
 
 
 def forecast_miss_explanations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The misses of repeating last year beside both years' events; the ``event_calendar`` is published."""
+    """Trace large forecast misses back to holidays that fell in another week than a year before.
+
+    One row per series and week of the last three quarters. The holidays, with Easter added, are published as
+    ``event_calendar``.
+    """
     series = _stored_series(spark, data_dir)
     calendar = events.event_calendar(_holidays(spark, data_dir), events.easter_weeks(series))
-    return events.explain_misses(
-        backtest.last_year_forecasts(series), Outputs(spark, out_dir).publish("event_calendar", calendar)
-    )
+    published = Outputs(spark, out_dir).publish("event_calendar", calendar)
+    return events.explain_misses(backtest.last_year_forecasts(series), published)
 
 
 def holt_winters_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each series' last quarter from its own level, trend and season, which are published week by week."""
-    fit = F.col("fit")
-    fitted = materialize(
-        _model_holdouts(_stored_series(spark, data_dir)).withColumn("fit", smoothing.holt_winters_fit(F.col("history")))
-    )
-    final = {part: F.element_at(fit[f"{part}s"], -1) for part in ("level", "trend")}
-    weeks = _test_weeks(
-        fitted.select("*", "fit.*").withColumns(final),
+    """Forecast each series' last quarter by smoothing its own level, trend and yearly season.
+
+    One row per series and test week. Publishes the weekly ``holt_winters_parts`` and a
+    ``holt_winters_summary``.
+    """
+    tests, fit = _model_holdouts(_stored_series(spark, data_dir)), F.col("fit")
+    fitted = materialize(tests.withColumn("fit", smoothing.holt_winters_fit(F.col("history"))))
+    weeks = backtest.held_out_weeks(
+        fitted,
         smoothing.holt_winters_ahead(fit, QUARTER),
-        "alpha",
-        "beta",
-        "gamma",
-        *final,
+        alpha=fit.alpha,
+        beta=fit.beta,
+        gamma=fit.gamma,
+        level=F.element_at(fit.levels, -1),
+        trend=F.element_at(fit.trends, -1),
     )
     Outputs(spark, out_dir).publish_all(
         holt_winters_parts=smoothing.holt_winters_parts(fitted),
@@ -145,36 +182,43 @@ def holt_winters_forecast(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def seasonal_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' last quarter from its change against last year, its last week and its recent errors."""
-    fitted = (
-        _model_holdouts(_stored_series(spark, data_dir))
-        .withColumn("fit", seasonal_arima_fit(F.col("history"), QUARTER))
-    )
-    return _test_weeks(fitted.select("*", "fit.*"), F.col("forecasts"), "ar", "ma", "seasonal_ma")
+    """Forecast each series' last quarter with a seasonal ARIMA, which models the change against last year.
+
+    One row per series and test week, with the three fitted coefficients.
+    """
+    tests, fit = _model_holdouts(_stored_series(spark, data_dir)), F.col("fit")
+    fitted = tests.withColumn("fit", seasonal_arima_fit(F.col("history"), QUARTER))
+    return backtest.held_out_weeks(fitted, fit.forecasts, ar=fit.ar, ma=fit.ma, seasonal_ma=fit.seasonal_ma)
 
 
 def forecast_backtest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, with_arima: bool = False
 ) -> DataFrame:
-    """Back-test forecasts on three forward-moving quarters of each series and name the winner.
+    """Choose a forecast per series by replaying the last three quarters, each from the weeks before it.
 
-    Every fold's weekly forecasts are published. ``with_arima`` adds the seasonal ARIMA as a fourth model.
+    One row per series and fold. Repeating last year, that times growth, and Holt-Winters compete;
+    ``with_arima`` adds the seasonal ARIMA. The weeks are published as ``backtest_forecasts``.
     """
     models = [*backtest.CONTENDERS, *(["seasonal_arima"] if with_arima else [])]
     forecasts = backtest.weekly_forecasts(_model_holdouts(_stored_series(spark, data_dir), FOLDS), models)
-    scores = backtest.fold_scores(
-        Outputs(spark, out_dir).publish("backtest_forecasts", forecasts.withColumn("miss_pct", miss_pct())), models
-    )
+    published = Outputs(spark, out_dir).publish("backtest_forecasts", forecasts.withColumn("miss_pct", miss_pct()))
+    scores = backtest.fold_scores(published, models)
     return backtest.with_near_ties(scores, "seasonal_arima") if with_arima else scores
 
 
 def seasonal_arima_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Whether the seasonal ARIMA earns its cost, or merely ties with repeating last year, fold by fold."""
+    """Check whether the seasonal ARIMA earns its cost, or merely ties with repeating last year.
+
+    The rows of :func:`forecast_backtest` with the fourth model and its number of near ties.
+    """
     return forecast_backtest(spark, data_dir, out_dir, with_arima=True)
 
 
 def forecast_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every kind of forecast, fitted or not, on each series' last quarter, ranked by mean absolute error."""
+    """Rank every kind of single-series forecast, fitted or not, on the same last quarter.
+
+    One row per series and model, with all error measures and the ``rank`` by mean absolute error.
+    """
     tests = _model_holdouts(_stored_series(spark, data_dir))
     from_sales = backtest.weekly_forecasts(tests, [*backtest.BASELINES, "holt_winters", "seasonal_arima"])
     with_calendar = additive.additive_weeks(tests, events.days_per_event(_holidays(spark, data_dir))).where("is_test")
@@ -183,9 +227,11 @@ def forecast_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_forecast_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """From raw sales to next quarter's published forecast, by each series' best back-tested model.
+    """Forecast the next 13 weeks for planning, each series by the model that won its back-test.
 
-    ``sales_forecasts`` keeps earlier forecasts for other weeks; those for the same weeks are replaced.
+    One row per series and week, with a band that held 80% of the winner's misses. Publishes
+    ``backtest_scores``. ``sales_forecasts`` keeps earlier forecasts for other weeks; those for the same weeks
+    are replaced.
     """
     outputs, series = Outputs(spark, out_dir), _stored_series(spark, data_dir)
     tested = materialize(backtest.weekly_forecasts(_model_holdouts(series, FOLDS), backtest.CONTENDERS))
@@ -199,17 +245,24 @@ def sales_forecast_publish(spark: SparkSession, data_dir: str, out_dir: str | No
 def additive_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, flexibility: float = additive.DEFAULT_FLEXIBILITY
 ) -> DataFrame:
-    """Each series as a bending trend, a yearly season and holiday effects; a summary of each is published."""
+    """Forecast in a way that can be explained: trend plus yearly wave plus an amount per holiday.
+
+    One row per series and week, the last quarter held out, with a 95% range. A higher ``flexibility`` lets the
+    trend bend more. The size of each part is published in ``additive_summary``.
+    """
     holidays = events.days_per_event(_holidays(spark, data_dir))
-    weeks = materialize(
-        additive.additive_weeks(_model_holdouts(_stored_series(spark, data_dir)), holidays, flexibility).drop("fold")
-    )
+    tests = _model_holdouts(_stored_series(spark, data_dir))
+    weeks = materialize(additive.additive_weeks(tests, holidays, flexibility).drop("fold"))
     Outputs(spark, out_dir).publish("additive_summary", additive.additive_summary(weeks))
     return weeks
 
 
 def holiday_calendar_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Whether adding Easter improves the additive forecast; mean errors are published beside Holt-Winters'."""
+    """Measure what the additive forecast gains from being told about Easter, which the holiday list lacks.
+
+    One row per series, fold and calendar. ``calendar_errors`` is published with the mean errors beside
+    Holt-Winters'.
+    """
     series = _stored_series(spark, data_dir)
     tests = _model_holdouts(series, FOLDS)
     errors = materialize(events.compare_calendars(tests, _holidays(spark, data_dir), events.easter_weeks(series)))

@@ -29,26 +29,42 @@ def _cox_model(customers: DataFrame) -> CoxModel:
 
 
 def customer_lifetimes_censored(spark: SparkSession, data_dir: str, silent_days: int = 180) -> DataFrame:
-    """Each shop customer's observed lifetime, censored ``silent_days`` before the end of the log."""
+    """Derive survival data from the shop log, where nobody announces that they are leaving.
+
+    One row per customer who first bought at least ``silent_days`` before the log ends. Those who have been
+    silent for that long have churned; the others are censored at the start of that stretch.
+    """
     valid = valid_lines(read_table(spark, data_dir, "invoice_lines"))
     spans = valid.groupBy("customer_id").agg(F.min("day").alias("first_date"), F.max("day").alias("last_date"))
     return curves.censor_at(spans, last_day(valid), silent_days)
 
 
 def survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of subscribers still there after each month, overall and per level of each text column."""
+    """Draw Kaplan-Meier curves of how long subscribers stay, with 95% bands.
+
+    One row per group and tenure in it. The groups are everybody, and each gender, subscription type and
+    contract length.
+    """
     groups = curves.by_dimension(_complete(spark, data_dir), TEXT_FEATURES, overall=True)
     return curves.kaplan_meier(groups, ["dimension", "level"])
 
 
 def survival_group_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which groups of subscribers stay longest, and whether the gap opens early or late."""
+    """Compare the most and the least loyal group of each kind, after half a year and after two years.
+
+    One row per dimension. The ``verdict`` says whether the two ``overlap``, or part ways ``early`` or ``late``,
+    which tells when an intervention would have to come.
+    """
     groups = curves.by_dimension(_complete(spark, data_dir), TEXT_FEATURES)
     return curves.group_gaps(curves.kaplan_meier(groups, ["dimension", "level"]))
 
 
 def cox_hazard_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much sooner each feature makes subscribers leave, by a proportional hazards model."""
+    """Say by what factor each feature raises the monthly risk of leaving, by Cox's model.
+
+    One row per feature. Numbers count per standard deviation, and a text level against the first level of its
+    column.
+    """
     model = _cox_model(_complete(spark, data_dir))
     rows = [(name, math.exp(effect), effect) for name, effect in zip(model.features.columns(), model.coefficients)]
     return local_table(spark, rows, "feature string, hazard_ratio double, coefficient double")
@@ -57,23 +73,22 @@ def cox_hazard_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 def survival_customer_outlook(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, months: tuple[int, ...] = (6, 12, 24)
 ) -> DataFrame:
-    """Each subscriber's chance of staying so many months, and their median lifetime.
+    """Predict how likely each subscriber is to stay so many months, and when the odds turn against it.
 
-    Publishes ``survival_outlook`` with the unscaled profiles, and saves the model as ``hazards_model``.
+    One row per subscriber. Publishes ``survival_outlook`` with the unscaled profiles, and saves the model as
+    ``hazards_model``.
     """
     outputs, customers = Outputs(spark, out_dir), _complete(spark, data_dir)
     model = _cox_model(customers)
     figures = {f"survival_{month}": F.col("survival")[place] for place, month in enumerate(months)}
     figures["median_months"] = model.median_tenure()
     outputs.save_document("hazards_model", model.to_document())
-    outlook = outputs.publish(
-        "survival_outlook", model.predict(customers, months).withColumns(figures).drop("survival")
-    )
-    return outlook.select(*KEYS, "tenure", LABEL, *figures)
+    outlook = model.predict(customers, months).withColumns(figures).drop("survival")
+    return outputs.publish("survival_outlook", outlook).select(*KEYS, "tenure", LABEL, *figures)
 
 
 def survival_customer_curves(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Each subscriber's own chance of still being there after every month.
+    """Draw each subscriber's own predicted survival curve, one row per month.
 
     The hazards model is fitted afresh, unless ``model_dir`` names where the outlook job saved one.
     """
@@ -84,7 +99,11 @@ def survival_customer_curves(spark: SparkSession, data_dir: str, model_dir: str
 
 
 def survival_model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """A hazards model, a survival forest and a rank-only model on held-out subscribers."""
+    """Let Cox's model, a survival forest and a pure ranking model compete on held-out subscribers.
+
+    One row per model, with its concordance on training and test rows and, if it predicts curves, its Brier
+    score. Publishes ``auc_over_time``.
+    """
     summary, aucs = compare_survival_models(_complete(spark, data_dir))
     Outputs(spark, out_dir).publish("auc_over_time", aucs)
     return summary
@@ -108,6 +127,9 @@ def report_risk_groups(customers: DataFrame, outputs: Outputs) -> DataFrame:
 
 
 def cox_risk_strata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """What really happened to four groups of subscribers cut by the hazards model's own risk."""
+    """Check the hazards model against events: do its four risk groups really leave in that order?
+
+    One row per quartile of predicted risk. Their observed curves are published as ``risk_group_curves``.
+    """
     customers = _complete(spark, data_dir)
     return report_risk_groups(customers.withColumn("risk", _cox_model(customers).risk()), Outputs(spark, out_dir))

@@ -1,4 +1,8 @@
-"""How jobs keep intermediate results, move small ones and share the cluster."""
+"""How jobs keep intermediate results, move small ones and share the cluster.
+
+Throughout the library a *stored* table is one that is read from files or from a checkpoint, perhaps with
+work done row by row, so that going over it again costs a scan and no shuffle.
+"""
 
 import math
 import tempfile
@@ -69,14 +73,14 @@ def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int)
 
 
 def partition_count(stored: DataFrame) -> int:
-    """The partitions of a table that is read, or computed row by row, from storage."""
+    """The number of tasks that a scan of a stored table takes."""
     return stored.rdd.getNumPartitions()
 
 
 def fan_out(stored: DataFrame) -> DataFrame:
-    """Spread rows that are few in bytes but costly to compute over all cores. A large table stays as it is."""
+    """Store rows that are few in bytes but costly to work on in one part per core. A large table stays as it is."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored if partition_count(stored) >= cores else stored.repartition(cores)
+    return stored if partition_count(stored) >= cores else materialize(stored.repartition(cores))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

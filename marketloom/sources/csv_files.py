@@ -29,6 +29,7 @@ _NULL_STAND_IN = "\u0000null\u0000"
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
+    """Write a new folder of CSV files that :func:`read_csv` reads back unchanged."""
     frame.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
 
 

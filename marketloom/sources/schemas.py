@@ -36,6 +36,7 @@ _TABLES = {
 
 
 def table_schema(name: str) -> T.StructType:
+    """The declared columns of an input table."""
     return T.StructType.fromDDL(_TABLES[name])
 
 

@@ -85,6 +85,7 @@ class StoredTable:
         return self._rows(self._write("full", rows, self.file_format))
 
     def append(self, rows: DataFrame, label: str) -> None:
+        """Add ``rows`` to those that are there."""
         self._apply("append", rows, label)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
@@ -147,9 +148,11 @@ class Outputs:
         self.folder = out_dir or scratch_folder(spark, "outputs")
 
     def table(self, name: str, **layout: Any) -> StoredTable:
+        """The table ``name``; ``layout`` takes the options of :class:`StoredTable`."""
         return StoredTable(self.spark, f"{self.folder}/{name}", **layout)
 
     def read(self, name: str) -> DataFrame:
+        """The present rows of a table. Raises ``FileNotFoundError`` if it was never published."""
         return self.table(name).read()
 
     def publish(self, name: str, rows: DataFrame, **layout: Any) -> DataFrame:
@@ -165,4 +168,5 @@ class Outputs:
         self.publish(name, local_table(self.spark, [(json.dumps(document),)], "document string"))
 
     def load_document(self, name: str) -> dict:
+        """What :meth:`save_document` kept."""
         return json.loads(self.read(name).first().document)

@@ -38,6 +38,7 @@ class Feed:
     interval: str | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The arriving files as a stream with the declared columns of ``table``."""
         return (
             spark.readStream.schema(table_schema(table))
             .option("maxFilesPerTrigger", self.files_per_batch)

@@ -24,7 +24,10 @@ from marketloom.streaming.feeds import Feed, first_arrivals
 def stream_ledger_region_totals(
     spark: SparkSession, inbox: str, out_dir: str | None = None, **options: Any
 ) -> DataFrame:
-    """Keep the number of sales, their total and the newest id per region current."""
+    """Maintain each region's count, total and newest id while sales come in.
+
+    The stored table is ``region_totals``.
+    """
     feed = Feed(inbox, **options)
     totals = (
         feed.read(spark, "ledger")
@@ -35,9 +38,10 @@ def stream_ledger_region_totals(
 
 
 def stream_customer_rfm(spark: SparkSession, inbox: str, out_dir: str | None = None, **options: Any) -> DataFrame:
-    """Keep every customer's last purchase, distinct invoices and spend current.
+    """Maintain every customer's last purchase, number of invoices and spend while the log grows.
 
-    Recency moves for everyone whenever a later day arrives, so it is worked out on reading, not stored.
+    The stored table is ``customer_rfm``. Recency moves for everyone whenever a later day arrives, so it is
+    worked out on reading.
     """
     feed = Feed(inbox, **options)
     lines = valid_lines(feed.read(spark, "invoice_lines"))
@@ -54,9 +58,10 @@ def stream_customer_rfm(spark: SparkSession, inbox: str, out_dir: str | None = N
 
 
 def stream_store_week_sales(spark: SparkSession, inbox: str, out_dir: str | None = None, **options: Any) -> DataFrame:
-    """Total department reports into store weeks, ignoring re-sent ones, and set each beside last year's.
+    """Maintain store weeks from department reports that may come late or twice.
 
-    The comparison is made on reading, so a late report also corrects the week a year after it.
+    The stored table is ``store_week_sales``. The comparison with last year is made on reading, so a late report
+    also corrects the week a year after it.
     """
     feed = Feed(inbox, **options)
     totals = (
@@ -79,9 +84,10 @@ def stream_store_week_sales(spark: SparkSession, inbox: str, out_dir: str | None
 def stream_basket_item_support(
     spark: SparkSession, inbox: str, out_dir: str | None = None, **options: Any
 ) -> DataFrame:
-    """Keep each item's number and share of baskets current.
+    """Maintain how many baskets hold each item while receipt lines come in.
 
-    Every line also counts for a null item, whose stored row is therefore the number of all baskets.
+    The stored table is ``item_baskets``. Every line also counts for a null item, whose row is therefore the
+    number of all baskets.
     """
     feed = Feed(inbox, **options)
     lines = basket_items(feed.read(spark, "basket_lines")).withColumn("item", F.explode(F.array("item", F.lit(None))))
@@ -100,16 +106,16 @@ def stream_churn_scoring(
     model_name: str = "churn_model",
     **options: Any,
 ) -> DataFrame:
-    """Score arriving subscribers with the model that a churn job saved in ``model_dir``.
+    """Score subscribers as they arrive, with the model that a churn job saved in ``model_dir``.
 
-    A customer with a missing feature, or with a text that training never saw, is listed but not scored.
+    Scores are appended to the Parquet folder ``arriving_scores``. A customer with a missing feature, or with a
+    text that training never saw, is listed but not scored.
     """
     feed, outputs = Feed(inbox, **options), Outputs(spark, out_dir)
     model, codes = load_model(Outputs(spark, model_dir), model_name)
     is_complete = F.size(F.array_compact(F.array(*FEATURES))) == len(FEATURES)
-    customers = codes.encode(feed.read(spark, "subscribers").dropna(subset="customer_id")).withColumn(
-        "scored", is_complete
-    )
+    arriving = feed.read(spark, "subscribers").dropna(subset="customer_id")
+    customers = codes.encode(arriving).withColumn("scored", is_complete)
     propensity = F.when(F.col("scored"), F.col("propensity"))
     scores = model.score(customers.fillna(0)).select(
         *KEYS, "scored", propensity.alias("propensity"), risk_segment(propensity).alias("segment")

@@ -9,12 +9,8 @@ from tests.support import assert_rows, table
 
 
 def values_of(spark, expression, schema, rows):
-    return [
-        row[0]
-        for row in table(spark, schema, [row if isinstance(row, tuple) else (row,) for row in rows]).select(
-            expression
-        ).collect()
-    ]
+    frame = table(spark, schema, [row if isinstance(row, tuple) else (row,) for row in rows])
+    return [value for (value,) in frame.select(expression).collect()]
 
 
 def test_good_friday_including_the_earliest_latest_and_exceptional_years(spark):
