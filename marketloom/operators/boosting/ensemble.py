@@ -1,5 +1,6 @@
 """A fitted set of boosted trees."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -22,16 +23,17 @@ class Ensemble:
     leaf_values: list[np.ndarray]
     gains: list[np.ndarray]
 
+    def steps(self, columns: np.ndarray) -> Iterator[np.ndarray]:
+        """What each tree in turn adds for rows that are given as one array per feature."""
+        return (values.take(leaves_of(columns, tree)) for tree, values in zip(self.trees, self.leaf_values))
+
     def prediction(self) -> Column:
         """The sum of all trees; log-odds if they were fitted to classes."""
-        start, trees, leaf_values = self.start, self.trees, self.leaf_values
 
         @F.arrow_udf("double")
         def boosted_trees(rows: pa.Array) -> pa.Array:
-            columns, total = side_by_side(rows.flatten()).T.copy(), np.full(len(rows), start)
-            for tree, values in zip(trees, leaf_values):
-                total += values.take(leaves_of(columns, tree))
-            return pa.array(total)
+            columns = side_by_side(rows.flatten()).T.copy()
+            return pa.array(sum(self.steps(columns), np.full(len(rows), self.start)))
 
         return boosted_trees(F.struct(*(F.col(name).cast("double") for name in self.features)))
 

@@ -1,0 +1,136 @@
+"""One boosted model while it is being fitted: what a shard does for it in a pass, and what it learns from that."""
+
+import math
+from dataclasses import dataclass, field
+from typing import NamedTuple
+
+import numpy as np
+
+from marketloom.operators.boosting.ensemble import Ensemble
+from marketloom.operators.boosting.trees import BinnedRows, gains_per_feature, leaf_sums, leaves_of
+from marketloom.operators.common.sampling import DEFAULT_SEED
+
+# What a row can be to a model.
+LEARN, VALIDATE = 1, 2
+
+
+@dataclass(frozen=True)
+class BoostSettings:
+    """``patience`` is the number of trees without a better validation error after which a fit stops."""
+
+    classify: bool = False
+    trees: int = 150
+    depth: int = 4
+    learning_rate: float = 0.1
+    row_share: float = 1.0
+    feature_share: float = 1.0
+    penalty: float = 1.0
+    patience: int = 30
+    trees_per_pass: int = 30
+    seed: int = DEFAULT_SEED
+
+    def starting_value(self, mean_label: float | None) -> float:
+        """The best constant prediction: the mean label, as log-odds for classes."""
+        if mean_label is None or not self.classify:
+            return mean_label or 0.0
+        rate = min(max(mean_label, 1e-6), 1 - 1e-6)
+        return math.log(rate / (1 - rate))
+
+
+class _Rows(NamedTuple):
+    """Some rows of a shard: one array per feature, the labels, and predictions that move as trees are added."""
+
+    columns: np.ndarray
+    labels: np.ndarray
+    predictions: np.ndarray
+
+
+@dataclass
+class Progress:
+    """The accepted and the ``proposed`` trees of one model, and where its columns lie in a shard."""
+
+    settings: BoostSettings
+    feature_columns: list[int]
+    label_column: int
+    role_column: int
+    validated: bool
+    ensemble: Ensemble
+    proposed: list[np.ndarray] = field(default_factory=list)
+    finished: bool = False
+
+    def visit(self, shard: np.ndarray, shards: int, proposes: bool) -> dict:
+        """The work of one pass on one shard.
+
+        The report holds the leaf ``sums`` of the trees that were proposed last time, any validation
+        ``errors`` after each accepted tree and, from the proposing shard, the trees ``proposed`` next.
+        """
+        rows = self._rows(shard, LEARN)
+        for step in self.ensemble.steps(rows.columns):
+            rows.predictions[:] += step
+        report = {"sums": np.array([self._try_out(tree, rows, shards) for tree in self.proposed])}
+        if proposes:
+            report["proposed"] = self._propose(rows, shards)
+        if self.validated:
+            report["errors"] = self._errors(self._rows(shard, VALIDATE))
+        return report
+
+    def absorb(self, report: dict) -> None:
+        """Take in the merged reports of a pass, and stop when there is nothing left to gain."""
+        ensemble = self.ensemble
+        for tree, sums in zip(self.proposed, report["sums"]):
+            ensemble.trees.append(tree)
+            ensemble.leaf_values.append(self._leaf_values(sums))
+            ensemble.gains.append(gains_per_feature(tree, sums, self.settings.penalty, len(ensemble.features)))
+        self.proposed = report["proposed"]
+        if not self.validated:
+            self.finished = not self.proposed
+        elif graded := len(report["errors"]):
+            best = int(report["errors"].argmin()) + 1
+            if graded - best >= self.settings.patience or graded == self.settings.trees:
+                self.ensemble, self.finished = ensemble.first(best), True
+
+    def _rows(self, shard: np.ndarray, role: int) -> _Rows:
+        rows = shard[shard[:, self.role_column] == role]
+        columns, labels = rows[:, self.feature_columns].T.copy(), rows[:, self.label_column].copy()
+        return _Rows(columns, labels, np.full(len(rows), self.ensemble.start))
+
+    def _residuals(self, rows: _Rows) -> tuple[np.ndarray, np.ndarray]:
+        """The negative slope of the loss at each row, and its curvature as the row's weight."""
+        if not self.settings.classify:
+            return rows.labels - rows.predictions, np.ones(len(rows.labels))
+        chances = 1 / (1 + np.exp(-rows.predictions))
+        return rows.labels - chances, chances * (1 - chances)
+
+    def _leaf_values(self, sums: np.ndarray) -> np.ndarray:
+        return self.settings.learning_rate * sums[0] / (sums[1] + self.settings.penalty)
+
+    def _try_out(self, tree: np.ndarray, rows: _Rows, shards: int) -> np.ndarray:
+        """The rows' sums per leaf. Their predictions move on, with these sums standing in for those of all shards."""
+        leaves = leaves_of(rows.columns, tree)
+        sums = leaf_sums(leaves, *self._residuals(rows), len(tree) + 1)
+        rows.predictions[:] += self._leaf_values(sums * shards).take(leaves)
+        return sums
+
+    def _propose(self, rows: _Rows, shards: int) -> list[np.ndarray]:
+        """The splits of the next batch of trees."""
+        settings, width = self.settings, len(self.feature_columns)
+        numbers = range(len(self.ensemble.trees) + len(self.proposed), settings.trees)[: settings.trees_per_pass]
+        if not numbers:
+            return []
+        binned, trees = BinnedRows(rows.columns), []
+        for number in numbers:
+            random = np.random.default_rng([settings.seed, number])
+            drawn = random.random(len(rows.labels)) < settings.row_share
+            features = np.sort(random.permutation(width)[: math.ceil(width * settings.feature_share)])
+            residuals, weights = self._residuals(rows)
+            trees.append(binned.grow(residuals * drawn, weights * drawn, features, settings.depth, settings.penalty))
+            self._try_out(trees[-1], rows, shards)
+        return trees
+
+    def _errors(self, rows: _Rows) -> np.ndarray:
+        """The rows' total squared error after each accepted tree."""
+        errors = []
+        for step in self.ensemble.steps(rows.columns):
+            rows.predictions[:] += step
+            errors.append(np.square(self._residuals(rows)[0]).sum())
+        return np.array(errors)

@@ -14,7 +14,8 @@ Tasks keep nothing between passes, so any of them can be retried or moved.
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -22,31 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.operators.boosting.ensemble import Ensemble
-from marketloom.operators.boosting.trees import BinnedRows, gains_per_feature, leaf_sums, leaves_of
+from marketloom.operators.boosting.progress import LEARN, VALIDATE, BoostSettings, Progress
 from marketloom.operators.common.blocks import PACKED, RowBlocks, pack, side_by_side
 
-TREES_PER_PASS = 30
 SMALLEST_SHARD = 2_000
 LARGEST_SHARD = 100_000
 USUAL_SHARDS = 4
 
-_LEARN, _VALIDATE = 1, 2
-
-
-@dataclass(frozen=True)
-class BoostSettings:
-    """``patience`` is the number of trees without a better validation error after which a fit stops."""
-
-    classify: bool = False
-    trees: int = 150
-    depth: int = 4
-    learning_rate: float = 0.1
-    row_share: float = 1.0
-    feature_share: float = 1.0
-    penalty: float = 1.0
-    patience: int = 30
-    seed: int = 42
-
 
 @dataclass(frozen=True)
 class BoostTask:
@@ -60,91 +43,52 @@ class BoostTask:
 
     def role(self) -> Column:
         """What each row is to this model: one to learn from, one to validate on, or null."""
-        role = F.when(self.learns_from, _LEARN)
-        return role if self.validates_on is None else role.when(self.validates_on, _VALIDATE)
+        role = F.when(self.learns_from, LEARN)
+        return role if self.validates_on is None else role.when(self.validates_on, VALIDATE)
 
 
-@dataclass
-class _Fit:
-    """The state of one model between passes, and where its columns lie in a shard."""
+@dataclass(frozen=True)
+class _Layout:
+    """One task per shard and lane. While shards are fewer than cores, lanes are copies that share out the models."""
+
+    shards: int
+    lanes: int
+
+    @classmethod
+    def of(cls, rows: int, models: int, cores: int) -> Self:
+        shards = max(1, min(USUAL_SHARDS, rows // SMALLEST_SHARD), math.ceil(rows / LARGEST_SHARD))
+        return cls(shards, max(1, min(math.ceil(models / shards), cores // shards)))
+
+    def blocks(self, frame: DataFrame, keys: Sequence[str], cells: Sequence[Column]) -> RowBlocks:
+        """Each shard as a matrix of ``cells`` in a repeatable row order, once per lane."""
+
+        def pack_slot(rows: pa.Table) -> pa.Table:
+            shard, lane = divmod(rows["slot"][0].as_py(), self.lanes)
+            matrix = side_by_side(rows.sort_by("draw").drop_columns(["draw", "slot"]).columns)
+            return pa.table(pack((shard, lane, matrix)))
+
+        named = (cell.cast("double").alias(f"cell_{place}") for place, cell in enumerate(cells))
+        first_slot = F.pmod("draw", F.lit(self.shards)).cast("int") * self.lanes
+        slots = (
+            frame.select(F.xxhash64(*keys).alias("draw"), *named)
+            .withColumn("slot", F.explode(F.sequence(first_slot, first_slot + self.lanes - 1)))
+            .repartitionById(self.shards * self.lanes, "slot")
+            .groupBy("slot")
+        )
+        return RowBlocks(slots.applyInArrow(pack_slot, PACKED), self.shards * self.lanes)
 
-    settings: BoostSettings
-    feature_columns: list[int]
-    label_column: int
-    role_column: int
-    validated: bool
-    ensemble: Ensemble
-    proposed: list[np.ndarray] = field(default_factory=list)
-    finished: bool = False
-
-    def visit(self, shard: np.ndarray, shards: int, proposes: bool) -> dict:
-        """The work of one pass on one shard.
-
-        The report holds the leaf ``sums`` of the trees that were proposed last time, any validation
-        ``errors`` after each accepted tree and, from the proposing shard, the trees ``proposed`` next.
-        """
-        role = shard[:, self.role_column]
-        report = {"errors": self._catch_up(shard[role == _VALIDATE])[3]} if self.validated else {}
-        columns, labels, predictions, _ = self._catch_up(shard[role == _LEARN])
-
-        def boost(tree: np.ndarray, residuals: np.ndarray, weights: np.ndarray) -> np.ndarray:
-            """Move the predictions on by a tree, with this shard's sums standing in for those of all."""
-            leaves = leaves_of(columns, tree)
-            sums = leaf_sums(leaves, residuals, weights, len(tree) + 1)
-            predictions[:] += self._leaf_values(sums * shards).take(leaves)
-            return sums
-
-        report["sums"] = np.array([boost(tree, *self._residuals(labels, predictions)) for tree in self.proposed])
-        grown = len(self.ensemble.trees) + len(self.proposed)
-        if proposes and grown < self.settings.trees:
-            binned, report["proposed"] = BinnedRows(columns), []
-            for number in range(grown, min(grown + TREES_PER_PASS, self.settings.trees)):
-                residuals, weights = self._residuals(labels, predictions)
-                report["proposed"].append(self._grow(binned, residuals, weights, number))
-                boost(report["proposed"][-1], residuals, weights)
-        return report
-
-    def absorb(self, report: dict) -> None:
-        """Take in the merged reports of a pass, and stop when there is nothing left to gain."""
-        ensemble = self.ensemble
-        for tree, sums in zip(self.proposed, report["sums"]):
-            ensemble.trees.append(tree)
-            ensemble.leaf_values.append(self._leaf_values(sums))
-            ensemble.gains.append(gains_per_feature(tree, sums, self.settings.penalty, len(ensemble.features)))
-        self.proposed = report.get("proposed", [])
-        if not self.validated:
-            self.finished = not self.proposed
-        elif graded := len(report["errors"]):
-            best = int(report["errors"].argmin()) + 1
-            if graded - best >= self.settings.patience or graded == self.settings.trees:
-                self.ensemble, self.finished = ensemble.first(best), True
-
-    def _catch_up(self, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The rows' features, labels and present predictions, and their squared error after each tree."""
-        columns, labels = rows[:, self.feature_columns].T.copy(), rows[:, self.label_column].copy()
-        predictions, errors = np.full(len(rows), self.ensemble.start), []
-        for tree, values in zip(self.ensemble.trees, self.ensemble.leaf_values):
-            predictions += values.take(leaves_of(columns, tree))
-            if self.validated:
-                errors.append(np.square(self._residuals(labels, predictions)[0]).sum())
-        return columns, labels, predictions, np.array(errors)
-
-    def _residuals(self, labels: np.ndarray, predictions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The negative slope of the loss at each row, and its curvature as the row's weight."""
-        if not self.settings.classify:
-            return labels - predictions, np.ones(len(labels))
-        chances = 1 / (1 + np.exp(-predictions))
-        return labels - chances, chances * (1 - chances)
-
-    def _leaf_values(self, sums: np.ndarray) -> np.ndarray:
-        return self.settings.learning_rate * sums[0] / (sums[1] + self.settings.penalty)
-
-    def _grow(self, binned: BinnedRows, residuals: np.ndarray, weights: np.ndarray, number: int) -> np.ndarray:
-        settings, width = self.settings, len(self.feature_columns)
-        random = np.random.default_rng([settings.seed, number])
-        drawn = random.random(len(residuals)) < settings.row_share
-        features = np.sort(random.permutation(width)[: math.ceil(width * settings.feature_share)])
-        return binned.grow(residuals * drawn, weights * drawn, features, settings.depth, settings.penalty)
+    def run_pass(self, blocks: RowBlocks, fits: dict[int, Progress], step: int) -> dict:
+        """The merged report of every model. The turn to propose moves on by one shard with each step."""
+
+        def visit(block: tuple[int, int, np.ndarray]) -> dict:
+            shard, lane, rows = block
+            return {
+                number: fit.visit(rows, self.shards, proposes=shard == (number + step) % self.shards)
+                for number, fit in fits.items()
+                if number // self.shards % self.lanes == lane
+            }
+
+        return blocks.summarise(visit, _merge_reports)
 
 
 def _merge_reports(first: dict, second: dict) -> dict:
@@ -156,79 +100,35 @@ def _merge_reports(first: dict, second: dict) -> dict:
     return merged
 
 
-def _pack_shards(frame: DataFrame, keys: Sequence[str], cells: Sequence[Column], shards: int, lanes: int) -> RowBlocks:
-    """One partition per shard and lane, holding the shard as a matrix in a repeatable row order."""
-
-    def pack_slot(rows: pa.Table) -> pa.Table:
-        shard, lane = divmod(rows["slot"][0].as_py(), lanes)
-        matrix = side_by_side(rows.sort_by("draw").drop_columns(["draw", "slot"]).columns)
-        return pa.table(pack((shard, lane, matrix)))
-
-    first_slot = F.pmod("draw", F.lit(shards)).cast("int") * lanes
-    slots = (
-        frame.select(
-            F.xxhash64(*keys).alias("draw"), *(cell.alias(f"cell_{place}") for place, cell in enumerate(cells))
-        )
-        .withColumn("slot", F.explode(F.sequence(first_slot, first_slot + lanes - 1)))
-        .repartitionById(shards * lanes, "slot")
-        .groupBy("slot")
-    )
-    return RowBlocks(slots.applyInArrow(pack_slot, PACKED), shards * lanes)
-
-
-def _run_pass(blocks: RowBlocks, fits: dict[int, _Fit], step: int, shards: int, lanes: int) -> dict:
-    """The merged report of every model. The turn to propose moves on by one shard with each step."""
-    def visit(item: tuple[int, int, np.ndarray]) -> dict:
-        shard, lane, rows = item
-        return {
-            number: fit.visit(rows, shards, proposes=shard == (number + step) % shards)
-            for number, fit in fits.items()
-            if number // shards % lanes == lane
-        }
-
-    return blocks.summarise(visit, _merge_reports)
-
-
 def fit_ensembles(frame: DataFrame, keys: Sequence[str], tasks: Sequence[BoostTask]) -> list[Ensemble]:
-    """Fit all tasks side by side. ``keys`` tell rows apart and decide their shard; features may be null.
+    """Fit all tasks side by side on a stored table. A task without rows gives a model of 0.
 
-    ``frame`` is read twice, so it should be stored or cheap. A task without rows gives a model of 0.
+    ``keys`` tell rows apart and decide their shard. Features may be null.
     """
     names = list(dict.fromkeys(name for task in tasks for name in (*task.features, task.label)))
     rows, means, validated = frame.agg(
         F.count("*"),
         F.array(*(F.avg(F.when(task.learns_from, F.col(task.label))) for task in tasks)),
-        F.array(*(F.count_if(task.role() == _VALIDATE) > 0 for task in tasks)),
+        F.array(*(F.count_if(task.role() == VALIDATE) > 0 for task in tasks)),
     ).first()
     fits = [
-        _Fit(
+        Progress(
             task.settings,
             feature_columns=[names.index(name) for name in task.features],
             label_column=names.index(task.label),
             role_column=len(names) + number,
             validated=validated[number],
-            ensemble=Ensemble(list(task.features), _starting_value(means[number], task.settings), [], [], []),
+            ensemble=Ensemble(list(task.features), task.settings.starting_value(means[number]), [], [], []),
             finished=means[number] is None or task.settings.trees == 0,
         )
         for number, task in enumerate(tasks)
     ]
 
-    # While shards are fewer than cores, each is copied into lanes that share the models out among them.
-    shards = max(1, min(USUAL_SHARDS, rows // SMALLEST_SHARD), math.ceil(rows / LARGEST_SHARD))
-    lanes = max(1, min(math.ceil(len(tasks) / shards), frame.sparkSession.sparkContext.defaultParallelism // shards))
-    cells = [column.cast("double") for column in [*map(F.col, names), *(task.role() for task in tasks)]]
-    with _pack_shards(frame, keys, cells, shards, lanes) as blocks:
+    layout = _Layout.of(rows, len(tasks), frame.sparkSession.sparkContext.defaultParallelism)
+    with layout.blocks(frame, keys, [*map(F.col, names), *(task.role() for task in tasks)]) as blocks:
         step = 0
         while running := {number: fit for number, fit in enumerate(fits) if not fit.finished}:
-            for number, report in _run_pass(blocks, running, step, shards, lanes).items():
+            for number, report in layout.run_pass(blocks, running, step).items():
                 fits[number].absorb(report)
             step += 1
     return [fit.ensemble for fit in fits]
-
-
-def _starting_value(mean_label: float | None, settings: BoostSettings) -> float:
-    """The best constant prediction: the mean label, as log-odds for classes."""
-    if mean_label is None or not settings.classify:
-        return mean_label or 0.0
-    rate = min(max(mean_label, 1e-6), 1 - 1e-6)
-    return math.log(rate / (1 - rate))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from marketloom.operators.common.joins import null_safe_join
-from marketloom.runtime import collect_bounded, local_table, materialize
+from marketloom.runtime import collect_bounded, local_table, materialize, partition_count
 
 Order = Sequence[Column | str]
 
@@ -96,9 +96,12 @@ def running_totals(frame: DataFrame, order: Order, amounts: Sequence[str], by: S
         for part in ("so_far", "total")
         for amount in amounts
     ]
+
+    # Left to itself, the window would hash the slabs and give some tasks several of them.
+    slab_per_task = ranged.repartitionById(max(partition_count(ranged), 1), _SLAB)
     in_slab = Window.partitionBy(*by, _SLAB).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     so_far = {f"{amount}_so_far": F.col(f"{amount}_so_far") + F.sum(amount).over(in_slab) for amount in amounts}
-    return _with_slab_values(ranged, by, starts, fields).withColumns(so_far).drop(_SLAB)
+    return _with_slab_values(slab_per_task, by, starts, fields).withColumns(so_far).drop(_SLAB)
 
 
 def _quantile(value: str, share: float) -> Column:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from marketloom.functions.accuracy import error_measures, miss_pct
 from marketloom.functions.dates import WEEKS_PER_YEAR
 from marketloom.operators.boosting.ensemble import Ensemble
-from marketloom.operators.boosting.training import BoostSettings, BoostTask, fit_ensembles
+from marketloom.operators.boosting.progress import BoostSettings
+from marketloom.operators.boosting.training import BoostTask, fit_ensembles
 from marketloom.operators.common.sampling import DEFAULT_SEED
 from marketloom.operators.panel.features import CALENDAR, IDENTITY, RELATIVE_LAGS, STORE_FACTS, trend_line
 from marketloom.operators.series.weekly import QUARTER, SERIES_KEYS

@@ -21,7 +21,7 @@ from marketloom.runtime import task_count
 PRODUCTS_PER_TASK = (200_000, 4_000_000)
 PRODUCTS_AT_ONCE = 100_000
 
-_CANDIDATE_SCHEMA = "id long, other long, product double, shared long"
+_CANDIDATE_SCHEMA = "id long, other long, similarity double, shared long"
 
 
 def _unnest(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
@@ -29,15 +29,16 @@ def _unnest(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
     return pc.list_parent_indices(lists).to_numpy(), lists.flatten()
 
 
-def _popular_products(popular: pa.ListArray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The dot product of the popular parts for each pair of vectors."""
+def _popular_overlap(popular: pa.ListArray, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair of vectors, the dot product of their popular parts and the number of features those share."""
     owners = np.unique(first)
     place, entries = _unnest(popular.take(owners))
     ours = pa.table([owners[place], *entries.flatten()], ["owner", "feature", "ours"])
     pair, entries = _unnest(popular.take(second))
     theirs = pa.table([pair, first[pair], *entries.flatten()], ["pair", "owner", "feature", "theirs"])
     both = theirs.join(ours, ["owner", "feature"], join_type="inner", use_threads=False)
-    return np.bincount(both["pair"].to_numpy(), pc.multiply(both["ours"], both["theirs"]).to_numpy(), len(first))
+    pair, products = both["pair"].to_numpy(), pc.multiply(both["ours"], both["theirs"]).to_numpy()
+    return np.bincount(pair, products, len(first)), np.bincount(pair, minlength=len(first))
 
 
 def _in_batches(entries: np.ndarray, vectors: np.ndarray, costs: np.ndarray) -> list[np.ndarray]:
@@ -59,17 +60,17 @@ def _best_partners(audiences: pa.Table, count: int) -> Iterator[pa.Table]:
     for entries in _in_batches(own, vector[own], np.bincount(audience)[audience[own]]):
         place, met = _unnest(entries_of.take(audience[entries]))
         ours, theirs = entries[place], met.to_numpy()
-        pairs, pair, shared = np.unique(
-            vector[ours] * len(ids) + vector[theirs], return_inverse=True, return_counts=True
-        )
+        pairs, pair = np.unique(vector[ours] * len(ids) + vector[theirs], return_inverse=True)
         first, second = np.divmod(pairs, len(ids))
-        products = np.bincount(pair, weight[ours] * weight[theirs])
+        popular_products, popular_shared = _popular_overlap(popular, first, second)
+        similarity = np.bincount(pair, weight[ours] * weight[theirs]) + popular_products
+        shared = np.bincount(pair) + popular_shared
 
-        best_first = np.lexsort([-np.rint(1e9 * (products + _popular_products(popular, first, second))), first])
+        best_first = np.lexsort([-np.rint(1e9 * similarity), first])
         kept = is_long[first] | is_long[second]
         # One more than ``count``, because every vector also meets itself.
         kept[best_first[np.arange(len(pairs)) - first.searchsorted(first) <= count]] = True
-        found = {"id": ids[first], "other": ids[second], "product": products, "shared": shared}
+        found = {"id": ids[first], "other": ids[second], "similarity": similarity, "shared": shared}
         yield pa.table(found).filter(kept & (first != second))
 
 
@@ -77,8 +78,9 @@ def rare_feature_candidates(rare: DataFrame, products: int, count: int) -> DataF
     """Pairs that include each vector's ``count`` best among those it shares a rare feature with.
 
     ``rare`` holds ``id``, ``feature`` and ``weight``, and the vector's ``popular`` entries, which are null
-    for a long vector. ``products`` is the sum of the squared audience sizes. The result has ``id`` and
-    ``other``, and their ``product`` and number of ``shared`` features over the rare features alone.
+    for a long vector. ``products`` is the sum of the squared audience sizes. The result has ``id``,
+    ``other``, their ``similarity`` and their number of ``shared`` features. For a pair with a long vector
+    these two cover only rare features, and may be spread over several rows.
     """
     shards = task_count(rare.sparkSession, products, *PRODUCTS_PER_TASK)
     dealt_by = F.when(F.col("popular").isNull(), F.col("feature")).otherwise(F.col("id"))
@@ -88,6 +90,7 @@ def rare_feature_candidates(rare: DataFrame, products: int, count: int) -> DataF
 
     return (
         rare.withColumn("shard", F.pmod(F.xxhash64(dealt_by), F.lit(shards)).cast("int"))
+        .repartition(shards, "feature")
         .groupBy("feature")
         .agg(
             F.collect_list(F.struct("id", "weight", "shard", "popular")).alias("holders"),
@@ -98,6 +101,4 @@ def rare_feature_candidates(rare: DataFrame, products: int, count: int) -> DataF
         .repartitionById(shards, "shard")
         .groupBy("shard")
         .applyInArrow(search, _CANDIDATE_SCHEMA)
-        .groupBy("id", "other")
-        .agg(F.sum("product").alias("product"), F.sum("shared").alias("shared"))
     )

@@ -13,7 +13,7 @@ it with their complete similarity too.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.numeric import array_sum, at_decimals
@@ -36,32 +36,47 @@ def _closest(pairs: DataFrame, count: int) -> DataFrame:
 
 
 def _profiles(entries: DataFrame) -> DataFrame:
-    """Per vector its ``length``, its number of ``entries``, and a map of its ``popular`` weights at unit length."""
-    popular_entry = F.when(F.col("is_popular"), F.struct("feature", "value"))
+    """Per vector: its ``length``, whether it ``is_long``, and its popular ``features`` with their unit ``weights``."""
+    sizes = entries.groupBy("id").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"), F.count("*").alias("entries"))
+    popular = (
+        entries.where("is_popular")
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("feature", "value"))).alias("popular"))
+    )
     return (
-        entries.groupBy("id")
-        .agg(
-            F.sqrt(F.sum(F.col("value") ** 2)).alias("length"),
-            F.count("*").alias("entries"),
-            F.map_from_entries(F.sort_array(F.collect_list(popular_entry))).alias("popular"),
+        sizes.join(popular, "id", "left")
+        .withColumn("popular", F.coalesce("popular", F.array()))
+        .select(
+            "id",
+            "length",
+            ((F.col("entries") > MOST_ENTRIES) | (F.size("popular") > MOST_POPULAR_ENTRIES)).alias("is_long"),
+            F.col("popular.feature").alias("features"),
+            F.transform("popular.value", lambda value: value / F.col("length")).alias("weights"),
         )
-        .withColumn("popular", F.transform_values("popular", lambda _, value: value / F.col("length")))
     )
 
 
-def _with_popular_overlap(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Complete the ``product`` and the ``shared`` count of stored pairs by their popular features."""
-    parts = profiles.where(F.size("popular") > 0).select("id", "popular")
+def _with_both(pairs: DataFrame, profiles: DataFrame, part: Column | str) -> DataFrame:
+    """Add one ``part`` of the two vectors' profiles to stored pairs, as ``ours`` and ``theirs``."""
+    parts = profiles.select("id", part)
     is_small = fits_broadcast(parts)
-    products = F.map_values(F.map_zip_with("ours", "theirs", lambda _, ours, theirs: ours * theirs))
+    with_ours = lookup_join(pairs, parts.toDF("id", "ours"), "id", is_small=is_small)
+    return lookup_join(with_ours, parts.toDF("other", "theirs"), "other", is_small=is_small)
+
+
+def _complete_long_pairs(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add up the rows of each pair that has a long vector, and add what the two have in popular features."""
+    pairs = candidates.groupBy("id", "other").agg(*(F.sum(name).alias(name) for name in ("similarity", "shared")))
+    part = F.struct("is_long", F.map_from_arrays("features", "weights").alias("popular"))
+    products = F.map_zip_with("ours.popular", "theirs.popular", lambda _, ours, theirs: ours * theirs)
+    overlap = F.when(F.col("ours.is_long") | F.col("theirs.is_long"), F.array_compact(F.map_values(products)))
     return (
-        pairs.transform(lookup_join, parts.toDF("id", "ours"), "id", "left", is_small)
-        .transform(lookup_join, parts.toDF("other", "theirs"), "other", "left", is_small)
-        .withColumn("overlap", F.array_compact(products))
+        _with_both(materialize(pairs), profiles, part)
+        .withColumn("overlap", overlap)
         .select(
             "id",
             "other",
-            (F.col("product") + F.zeroifnull(array_sum("overlap"))).alias("similarity"),
+            (F.col("similarity") + F.zeroifnull(array_sum("overlap"))).alias("similarity"),
             (F.col("shared") + F.zeroifnull(F.array_size("overlap"))).alias("shared"),
         )
     )
@@ -69,19 +84,15 @@ def _with_popular_overlap(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def _by_rare_features(entries: DataFrame, profiles: DataFrame, products: int, count: int) -> DataFrame:
     """Each vector's best partners among those it shares a rare feature with, at their complete similarity."""
-    is_short = (F.col("entries") <= MOST_ENTRIES) & (F.size("popular") <= MOST_POPULAR_ENTRIES)
-    carried = profiles.select("id", "length", F.when(is_short, F.map_entries("popular")).alias("popular"))
-    rare = lookup_join(entries.where(F.col("is_popular").isNull()), carried, "id").select(
-        "id", "feature", (F.col("value") / F.col("length")).alias("weight"), "popular"
-    )
-    return _with_popular_overlap(materialize(rare_feature_candidates(rare, products, count)), profiles)
+    popular = F.when(~F.col("is_long"), F.arrays_zip("features", "weights")).alias("popular")
+    rare = lookup_join(entries.where(F.col("is_popular").isNull()), profiles.select("id", "length", popular), "id")
+    candidates = rare_feature_candidates(rare.withColumn("weight", F.col("value") / F.col("length")), products, count)
+    return candidates if profiles.where("is_long").isEmpty() else _complete_long_pairs(candidates, profiles)
 
 
 def _by_popular_features(profiles: DataFrame, known: DataFrame, count: int, slack: float) -> DataFrame:
     """Each vector's best matches on popular features alone, as far as they can beat the ``known`` ones."""
-    parts = profiles.where(F.size("popular") > 0).select(
-        "id", F.map_keys("popular").alias("features"), F.map_values("popular").alias("weights")
-    )
+    parts = profiles.where(F.size("features") > 0).select("id", "features", "weights")
     floors = known.where(F.col("rank") == count).select("id", F.col("similarity").alias("floor"))
     queries = parts.join(floors, "id", "left").fillna({"floor": 0.0}).withColumn("wanted", F.lit(count + 1))
     # Of equal vectors only the lowest ids can ever win a tie.
@@ -89,9 +100,11 @@ def _by_popular_features(profiles: DataFrame, known: DataFrame, count: int, slac
     matches = (
         best_matches(queries.withColumnRenamed("id", "query_id"), targets.withColumnRenamed("id", "target_id"), slack)
         .where((F.col("score") > 0) & (F.col("query_id") != F.col("target_id")))
-        .select("query_id", "target_id", F.lit(0.0), F.lit(0))
+        .select("query_id", "target_id", "score")
+        .toDF("id", "other", "similarity")
     )
-    return _with_popular_overlap(matches.toDF("id", "other", "product", "shared"), profiles)
+    shared = F.size(F.array_intersect("ours", "theirs")).alias("shared")
+    return _with_both(matches, parts, "features").select(*matches.columns, shared)
 
 
 def _strangers(profiles: DataFrame, known: DataFrame, count: int) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from marketloom.operators.boosting import training
 from marketloom.operators.boosting.ensemble import Ensemble
-from marketloom.operators.boosting.training import BoostSettings, BoostTask, fit_ensembles
+from marketloom.operators.boosting.progress import BoostSettings
+from marketloom.operators.boosting.training import BoostTask, fit_ensembles
 from marketloom.operators.boosting.trees import BinnedRows, leaves_of
 from marketloom.runtime import materialize
 from tests.support import table
@@ -64,10 +64,15 @@ def test_leaf_values_come_from_all_shards(rows):
     assert model.leaf_values[0] == pytest.approx(expected)
 
 
-def test_held_out_error_is_on_a_par_with_level_by_level_boosting(rows, monkeypatch):
-    monkeypatch.setattr(training, "TREES_PER_PASS", 4)
+def test_held_out_error_is_on_a_par_with_level_by_level_boosting(rows):
     (model,) = fit_ensembles(
-        rows, ["id"], [BoostTask(FEATURES, "label", F.col("id") < 9000, BoostSettings(trees=15, learning_rate=0.4))]
+        rows,
+        ["id"],
+        [
+            BoostTask(
+                FEATURES, "label", F.col("id") < 9000, BoostSettings(trees=15, learning_rate=0.4, trees_per_pass=4)
+            )
+        ],
     )
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
     levelwise = GBTRegressor(maxIter=15, maxDepth=4, stepSize=0.2).fit(vectors.where("id < 9000"))

@@ -44,7 +44,7 @@ def test_running_totals_match_a_plain_sum_also_for_a_null_group(frame, rows):
     assert_rows(
         totals.select("id", "value_so_far", "value_total"), zip(range(500), groups.cumsum(), groups.transform("sum"))
     )
-    assert "SinglePartition" not in physical_plan(totals)
+    assert "SinglePartition" not in physical_plan(totals) and "hashpartitioning" not in physical_plan(totals)
 
 
 def test_quantiles_and_medians_are_exact(frame, rows):

@@ -133,11 +133,13 @@ def test_auc_and_brier_score_over_time_match_their_definitions(risks, customers,
     aucs, briers = [], []
     for month in months:
         stayed, chance = graded.tenure > month, np.exp(-month * np.exp(graded.risk) / 60)
-        aucs.append(share_ordered(graded.risk[~stayed], graded.risk[stayed], weights[~stayed]))
-        briers.append(
-            np.where(stayed, (1 - chance) ** 2 / still_observed(customers, month), chance**2 * weights).mean()
-        )
-    mean_auc = np.average(aucs, weights=-np.diff([1, *(still_there(graded, month) for month in months)]))
+        left, remaining = graded.risk[~stayed], graded.risk[stayed]
+        aucs.append(share_ordered(left, remaining, weights[~stayed]) if len(remaining) else None)
+        errors = np.where(stayed, (1 - chance) ** 2 / still_observed(customers, month), chance**2 * weights)
+        briers.append(errors.mean())
+    # Nobody outlasts the last month, so it has no pairs, no AUC and no part in the mean.
+    assert aucs.index(None) == len(months) - 1
+    mean_auc = np.average(aucs[:-1], weights=-np.diff([1, *(still_there(graded, month) for month in months[:-1])]))
     integrated = np.trapezoid(briers, months) / np.ptp(months)
 
     plan = grading.GradingPlan.of(Timeline.of(risks))
