@@ -16,6 +16,11 @@ def weeks_between(later: Column | str, earlier: Column | str) -> Column:
     return F.floor(F.datediff(later, earlier) / 7).cast("int")
 
 
+def on_or_after(day: Column, weekday: str) -> Column:
+    """The day itself if it is that weekday, and else the next one that is."""
+    return F.next_day(F.date_sub(day, 1), weekday)
+
+
 def good_friday(year: Column) -> Column:
     """Good Friday of a Gregorian year: two days before the Sunday after the paschal full moon."""
     lunar_year = year % 19

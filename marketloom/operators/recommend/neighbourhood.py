@@ -53,6 +53,26 @@ def similar_titles(matrix: RatingMatrix, count: int = 10) -> DataFrame:
     return named.select("title", "rank", "similar_title", "similarity")
 
 
+def similar_to_title(matrix: RatingMatrix, title: str, count: int = 10) -> DataFrame:
+    """One title's list of :func:`similar_titles`, from a single pass over the ratings.
+
+    Raises ``LookupError`` if nobody has rated it.
+    """
+    number = matrix.titles.where(F.col("title") == title).agg(F.min("title_no")).first()[0]
+    raters = matrix.cells.where(F.col("title_no") == F.lit(number)).select("user_id", F.col("rating").alias("own"))
+    own_length = raters.agg(F.sqrt(F.sum(F.col("own") ** 2))).first()[0]
+    if own_length is None:
+        raise LookupError(f"no ratings of {title!r} were found")
+    product, length = F.zeroifnull(F.sum(F.col("rating") * F.col("own"))), F.sqrt(F.sum(F.col("rating") ** 2))
+    cosines = (
+        lookup_join(matrix.cells.where(F.col("title_no") != number), raters, "user_id", "left")
+        .groupBy("title_no")
+        .agg(F.least(product / length / own_length, F.lit(1.0)).alias("similarity"))
+    )
+    best = top_per_group(cosines, [], [at_decimals(F.col("similarity")).desc(), "title_no"], count)
+    return matrix.with_title(best, "title_no", "similar_title").select("rank", "similar_title", "similarity")
+
+
 def _neighbours_ratings(matrix: RatingMatrix, neighbours: DataFrame, fewest_raters: int) -> DataFrame:
     """The neighbours' ratings of every title that could reach ``fewest_raters`` for a user.
 

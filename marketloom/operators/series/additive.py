@@ -4,7 +4,7 @@ It is a Bayesian linear regression per series. ``flexibility`` is the size expec
 against the highest sales and the length of the training period.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from marketloom.functions.dates import DAYS_PER_YEAR
 from marketloom.operators.series.weekly import per_series, unrolled
 
+Calendar = Mapping[Hashable, Sequence[int]]
+
 DEFAULT_FLEXIBILITY = 0.05
 BENDS = 25
 BENDS_UNTIL = 0.8
@@ -24,7 +26,7 @@ _NORMAL_95 = 1.96
 _PARTS = ("trend", "yearly", "holidays", "margin")
 
 
-def _fit_parts(holidays: Mapping[str, Sequence[int]], flexibility: float, days: np.ndarray, sales: np.ndarray) -> tuple:
+def _fit_parts(holidays: Calendar, flexibility: float, days: np.ndarray, sales: np.ndarray) -> tuple:
     """Learn from ``sales``, which cover the first of ``days``, and give each part for all the days."""
     known = len(sales)
     time = np.arange(len(days)) / (known - 1)
@@ -51,9 +53,7 @@ def _fit_parts(holidays: Mapping[str, Sequence[int]], flexibility: float, days:
     return *(block @ part for block, part in zip(blocks, per_block)), margin
 
 
-def additive_weeks(
-    holdouts: DataFrame, holidays: Mapping[str, Sequence[int]], flexibility: float = DEFAULT_FLEXIBILITY
-) -> DataFrame:
+def additive_weeks(holdouts: DataFrame, holidays: Calendar, flexibility: float = DEFAULT_FLEXIBILITY) -> DataFrame:
     """Every training and test week of each holdout with the model's parts and a 95% range.
 
     ``holidays`` lists each holiday's dates as days since 1970.

@@ -1,12 +1,13 @@
 """The calendar of holidays, with Easter added, and what it explains about forecast misses."""
 
 from collections import defaultdict
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.accuracy import mape, miss_pct
-from marketloom.functions.dates import WEEKS_PER_YEAR, add_weeks, good_friday
+from marketloom.functions.dates import WEEKS_PER_YEAR, add_weeks, good_friday, on_or_after
 from marketloom.functions.numeric import at_decimals
 from marketloom.operators.common.joins import union_all
 from marketloom.operators.series.additive import additive_weeks
@@ -15,17 +16,47 @@ from marketloom.runtime import collect_bounded
 EASTER = "Easter"
 CALENDAR_LIMIT = 100_000
 
+# The federal holidays of the United States: the month, the earliest day, and the weekday if the date moves.
+PUBLIC_HOLIDAYS = {
+    "New Year's Day": (1, 1, None),
+    "Martin Luther King Jr. Day": (1, 15, "Monday"),
+    "Washington's Birthday": (2, 15, "Monday"),
+    "Memorial Day": (5, 25, "Monday"),
+    "Juneteenth": (6, 19, None),
+    "Independence Day": (7, 4, None),
+    "Labor Day": (9, 1, "Monday"),
+    "Columbus Day": (10, 8, "Monday"),
+    "Veterans Day": (11, 11, None),
+    "Thanksgiving": (11, 22, "Thursday"),
+    "Christmas Day": (12, 25, None),
+}
+
 
 def listed_holidays(store_weeks: DataFrame) -> DataFrame:
     """Every ``event`` that any store names for a week."""
     return store_weeks.select("week_date", F.col("holiday").alias("event")).dropna().distinct()
 
 
-def easter_weeks(series: DataFrame) -> DataFrame:
-    """The weeks ending on Good Friday, from the series' first year through the year after their last."""
+def _years(series: DataFrame) -> DataFrame:
+    """Every ``year`` from the series' first through the one after their last."""
     years = F.sequence(F.year(F.min("first_week")), F.year(F.max(add_weeks("first_week", F.col("weeks") - 1))) + 1)
-    each_year = series.agg(years.alias("years")).select(F.explode("years").alias("year"))
-    return each_year.select(good_friday(F.col("year")).alias("week_date"), F.lit(EASTER).alias("event"))
+    return series.agg(years.alias("years")).select(F.explode("years").alias("year"))
+
+
+def easter_weeks(series: DataFrame) -> DataFrame:
+    """The weeks ending on Good Friday, in the years of the series and the next."""
+    return _years(series).select(good_friday(F.col("year")).alias("week_date"), F.lit(EASTER).alias("event"))
+
+
+def public_holiday_weeks(series: DataFrame) -> DataFrame:
+    """The weeks, ending on Friday, that hold a public holiday, in the years of the series and the next."""
+
+    def week_of(name: str, month: int, day: int, weekday: str | None) -> Column:
+        earliest = F.make_date("year", F.lit(month), F.lit(day))
+        holiday = on_or_after(earliest, weekday) if weekday else earliest
+        return F.struct(on_or_after(holiday, "Friday").alias("week_date"), F.lit(name).alias("event"))
+
+    return _years(series).select(F.inline(F.array(*(week_of(name, *rule) for name, rule in PUBLIC_HOLIDAYS.items()))))
 
 
 def event_calendar(holidays: DataFrame, easters: DataFrame) -> DataFrame:
@@ -69,16 +100,21 @@ def explain_misses(forecasts: DataFrame, calendar: DataFrame, top: int = 3) -> D
     )
 
 
-def compare_calendars(holdouts: DataFrame, holidays: DataFrame, easters: DataFrame) -> DataFrame:
-    """The additive model's error per series and fold, and in Easter week, without and with Easter."""
+def compare_calendars(holdouts: DataFrame, holidays: DataFrame, additions: Mapping[str, DataFrame]) -> DataFrame:
+    """The additive model's error per series and fold, and in Easter week, under several calendars.
+
+    The calendar ``holidays`` has the listed ones alone; each of the others has one of the ``additions`` too.
+    """
     listed = days_per_event(holidays)
-    # Keyed apart from the listed names, since a store may call some other week Easter.
-    with_easter = {**listed, None: days_per_event(easters).get(EASTER, [])}
+    calendars = {"holidays": listed}
+    for name, added in additions.items():
+        # Keyed apart from the listed names, since a store may use the same name for another week.
+        calendars[name] = listed | {(name, event): days for event, days in days_per_event(added).items()}
     is_easter = F.col("week_date") == good_friday(F.year("week_date"))
     return (
         union_all(
             additive_weeks(holdouts, calendar).where("is_test").withColumn("calendar", F.lit(name))
-            for name, calendar in {"holidays": listed, "with_easter": with_easter}.items()
+            for name, calendar in calendars.items()
         )
         .groupBy("store", "fold", "calendar")
         .agg(

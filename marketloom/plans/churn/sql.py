@@ -17,7 +17,8 @@ encoded AS (
 ),
 correlations AS (
     SELECT feature, nullif(corr(value, churn), 'nan') AS correlation
-    FROM (UNPIVOT (SELECT COLUMNS(*)::DOUBLE FROM encoded) ON COLUMNS(* EXCLUDE churn) INTO NAME feature VALUE value)
+    FROM (SELECT COLUMNS(*)::DOUBLE FROM encoded UNION ALL BY NAME SELECT NULL AS churn)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE churn)))
     GROUP BY feature
 )
 SELECT *, correlation IS NOT NULL AND row_number() OVER (ORDER BY correlation DESC, feature) = 1 AS is_highest,

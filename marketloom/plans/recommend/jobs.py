@@ -172,6 +172,14 @@ def item_based_similar_titles(
     )
 
 
+def titles_rated_like(spark: SparkSession, data_dir: str, title: str, count: int = 10) -> DataFrame:
+    """Answer for a single title which others were rated most like it, without computing every list.
+
+    One row per ``rank``. ``LookupError`` says that the title has no ratings.
+    """
+    return neighbourhood.similar_to_title(_rating_matrix(spark, data_dir), title, count).orderBy("rank")
+
+
 def rating_dense_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace ids that have gaps by row and column numbers, as matrix tools need them.
 

@@ -264,11 +264,22 @@ def holiday_calendar_comparison(spark: SparkSession, data_dir: str, out_dir: str
     Holt-Winters'.
     """
     series = _stored_series(spark, data_dir)
-    tests = _model_holdouts(series, FOLDS)
-    errors = materialize(events.compare_calendars(tests, _holidays(spark, data_dir), events.easter_weeks(series)))
+    tests, additions = _model_holdouts(series, FOLDS), {"with_easter": events.easter_weeks(series)}
+    errors = materialize(events.compare_calendars(tests, _holidays(spark, data_dir), additions))
     smoothed = (
         backtest.weekly_forecasts(tests, ["holt_winters"]).groupBy("store", "fold", "model").agg(mape().alias("mape"))
     )
     both = smoothed.select("model", "mape").union(errors.select("calendar", "mape"))
     Outputs(spark, out_dir).publish("calendar_errors", both.groupBy("model").agg(F.avg("mape").alias("mean_mape")))
     return errors
+
+
+def public_holiday_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure whether a ready-made national calendar, which has no Easter, helps the additive forecast.
+
+    One row per series, fold and calendar: the listed holidays alone, and with the federal holidays of the
+    United States.
+    """
+    series = _stored_series(spark, data_dir)
+    additions = {"with_public_holidays": events.public_holiday_weeks(series)}
+    return events.compare_calendars(_model_holdouts(series, FOLDS), _holidays(spark, data_dir), additions)

@@ -10,8 +10,8 @@ grid AS (
     FROM totals GROUP BY store, dept
 ),
 weekly AS (
-    SELECT CASE WHEN grid.dept IS NOT NULL THEN 'department' WHEN grid.store IS NOT NULL THEN 'store' ELSE 'chain' END
-           AS grain,
+    SELECT CASE WHEN grid.dept IS NOT NULL THEN 'department'
+                WHEN grid.store IS NOT NULL THEN 'store' ELSE 'chain' END AS grain,
            grid.*, coalesce(totals.sales, 0) AS sales, totals.sales IS NULL AS is_gap
     FROM grid LEFT JOIN totals ON grid.week_date = totals.week_date
          AND grid.store IS NOT DISTINCT FROM totals.store AND grid.dept IS NOT DISTINCT FROM totals.dept
@@ -92,8 +92,8 @@ FROM predictions GROUP BY store, alpha_pct"""
 BASELINE_SCORES = f"""{_SERIES},
 history AS (
     SELECT store, arg_max(sales, place) AS latest, avg(sales) AS mean,
-           coalesce(sum(sales) FILTER (place >= n - 26) / nullif(round(sum(last_year) FILTER (place >= n - 26), 2), 0),
-               1) AS growth
+           coalesce(sum(sales) FILTER (place >= n - 26)
+                    / nullif(round(sum(last_year) FILTER (place >= n - 26), 2), 0), 1) AS growth
     FROM series WHERE n >= 78 AND place < n - 13 GROUP BY store
 ),
 errors AS (
@@ -139,8 +139,8 @@ easters AS (
 ),
 calendar AS (
     SELECT week_date AS day, coalesce(min(holiday), 'Easter') AS event
-    FROM (SELECT week_date, holiday FROM store_weeks WHERE holiday IS NOT NULL UNION SELECT week_date, NULL
-        FROM easters)
+    FROM (SELECT week_date, holiday FROM store_weeks WHERE holiday IS NOT NULL
+          UNION SELECT week_date, NULL FROM easters)
     GROUP BY week_date
 )
 SELECT store, week_date, sales AS actual, last_year AS forecast, miss_pct, now.event AS event_now,

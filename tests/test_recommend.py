@@ -148,6 +148,14 @@ def test_approximate_neighbours_keep_their_promise_at_every_rank(spark, odd_data
     assert (found.similarity / exact.similarity).between(0.85, 1 + 1e-9).all()
 
 
+def test_the_list_of_one_title_is_its_part_of_all_lists(spark, odd_data):
+    lists = as_tuples(run_sql(sql.SIMILAR_TITLES, odd_data))
+    title = max(row[0] for row in lists)
+    assert_rows(jobs.titles_rated_like(spark, odd_data, title), [row[1:] for row in lists if row[0] == title])
+    with pytest.raises(LookupError, match="no ratings"):
+        jobs.titles_rated_like(spark, odd_data, "Z")
+
+
 def test_looking_up_prolific_neighbours_changes_no_recommendation(spark, odd_data, monkeypatch):
     monkeypatch.setattr(neighbourhood, "PROLIFIC_ABOVE", 3)
     assert_matches_sql(jobs.user_based_recommendations(spark, odd_data), sql.NEIGHBOURS_CHOICE, odd_data)

@@ -5,10 +5,11 @@ from itertools import product
 import numpy as np
 import pytest
 
+from marketloom.operators.series.events import public_holiday_weeks
 from marketloom.plans.series import jobs, sql
 from marketloom.sources.stored import Outputs
 from tests.odd_tables import FIRST_FRIDAY
-from tests.support import as_tuples, assert_matches_sql, assert_rows, data_folder, job_name, run_sql
+from tests.support import as_tuples, assert_matches_sql, assert_rows, data_folder, job_name, run_sql, table
 
 STATED_IN_SQL = [
     (jobs.weekly_sales_load, sql.WEEKLY_SALES),
@@ -245,6 +246,24 @@ def test_knowing_easter_removes_the_miss_in_easter_week(spark, planted, tmp_path
     assert means["with_easter"] < min(means["holidays"], means["holt_winters"])
 
 
+def test_public_holidays_fall_in_the_week_that_ends_on_or_after_them(spark):
+    one_week = table(spark, "first_week date, weeks int", [(date(2024, 1, 5), 1)])
+    weeks = set(as_tuples(public_holiday_weeks(one_week)))
+    assert len(weeks) == 2 * 11
+    assert weeks >= {
+        (date(2024, 5, 31), "Memorial Day"),
+        (date(2024, 11, 29), "Thanksgiving"),
+        (date(2025, 7, 4), "Independence Day"),
+        (date(2025, 9, 5), "Labor Day"),
+    }
+
+
+def test_a_national_calendar_leaves_the_miss_in_easter_week(spark, planted):
+    at_easter = jobs.public_holiday_comparison(spark, planted).dropna().toPandas()
+    assert sorted(at_easter.calendar) == ["holidays", "with_public_holidays"]
+    assert at_easter.mape.is_unique and (at_easter.easter_miss_pct > 10).all()
+
+
 def test_all_models_are_ranked_on_the_same_quarter(spark, planted):
     scores = jobs.forecast_model_scores(spark, planted).toArrow()
     ranked = per_store(scores, "rank")[1]
