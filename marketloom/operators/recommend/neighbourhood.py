@@ -54,7 +54,7 @@ def similar_titles(matrix: RatingMatrix, count: int = 10) -> DataFrame:
 
 
 def similar_to_title(matrix: RatingMatrix, title: str, count: int = 10) -> DataFrame:
-    """One title's list of :func:`similar_titles`, from a single pass over the ratings.
+    """One title's list of :func:`similar_titles`, without comparing any other two titles.
 
     Raises ``LookupError`` if nobody has rated it.
     """
@@ -93,9 +93,9 @@ def _neighbours_ratings(matrix: RatingMatrix, neighbours: DataFrame, fewest_rate
 def neighbours_choice(matrix: RatingMatrix, count: int = 10, neighbours: int = 30, fewest_raters: int = 5) -> DataFrame:
     """Unseen titles by the similarity-weighted mean rating of those neighbours who rated them."""
     tasks = task_count(matrix.cells.sparkSession, neighbours * matrix.cells.count(), *_VOTES_PER_TASK)
-    nearest = materialize(similar_users(matrix, neighbours, fill=True)).repartition(tasks, "user_id")
+    nearest = materialize(similar_users(matrix, neighbours, fill=True).select("user_id", "neighbour_id", "similarity"))
     candidates = (
-        _neighbours_ratings(matrix, nearest, fewest_raters)
+        _neighbours_ratings(matrix, nearest.repartition(tasks, "user_id"), fewest_raters)
         .groupBy("user_id", "title_no")
         .agg(
             F.try_divide(F.sum(F.col("similarity") * F.col("rating")), F.sum("similarity")).alias("score"),

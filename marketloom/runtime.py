@@ -7,8 +7,9 @@ work done row by row, so that going over it again costs a scan and no shuffle.
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -51,6 +52,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[None]:
+    """Keep ``frame`` on the executors for a while. What is lost with one of them is computed again."""
+    frame.persist()
+    try:
+        yield
+    finally:
+        frame.unpersist()
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a summary that is small by nature, and fail rather than cut it if it is not."""
     rows = frame.limit(limit + 1).collect()

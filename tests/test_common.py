@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from marketloom.errors import TooLargeError
+from marketloom.errors import SetupError, TooLargeError
 from marketloom.operators.common import blocks, joins, ordering, sampling
 from marketloom.operators.common.components import connected_components, renamed_nodes
 from marketloom.operators.common.encoding import Scaling, TextCodes
@@ -132,6 +132,14 @@ def test_fanning_out_never_takes_partitions_away(spark):
     assert [partition_count(fan_out(spark.range(0, 999, 1, parts))) for parts in (1, cores + 3)] == [cores, cores + 3]
 
 
+def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
+    with pytest.raises(SetupError, match="spark.checkpoint.dir"):
+        shared_folder(spark)
+
+
 def test_intermediate_results_lie_in_the_configured_shared_folder(spark, frame):
     stored = materialize(frame)
     assert spark.conf.get("spark.checkpoint.dir", "") in shared_folder(spark)

@@ -90,6 +90,7 @@ def test_statements_are_answered_in_order_and_errors_stop_nothing(spark, tmp_pat
     assert not spark.catalog.tableExists("ledger")
 
 
+# Attempts to get round the guard, made up for the test.
 @pytest.mark.parametrize(
     "statement",
     [

@@ -34,6 +34,8 @@ STATED_IN_SQL = [
 ]
 VALID_RATINGS = "SELECT user_id, movie_id, rating FROM ratings WHERE rating BETWEEN 0.5 AND 5"
 RATING_COLUMNS = "user_id long, movie_id long, rating double"
+QUERY_COLUMNS = "query_id long, features array<int>, weights array<double>, wanted int"
+TARGET_COLUMNS = "target_id long, features array<int>, weights array<double>, bonus double"
 
 
 @pytest.fixture
@@ -126,15 +128,8 @@ def test_search_in_waves_finds_the_best_targets_or_the_promised_share_of_them(sp
     draw = np.random.default_rng(4)
     questions, answers = draw.random((30, 3)), draw.random((90, 3)) * draw.random((90, 1))
     bonuses, features = draw.random(90) / 10, [0, 1, 2]
-    vector = "features array<int>, weights array<double>"
-    queries = table(
-        spark, f"query_id long, {vector}, wanted int", [(n, features, row, 4) for n, row in enumerate(questions)]
-    )
-    targets = table(
-        spark,
-        f"target_id long, {vector}, bonus double",
-        [(n, features, row, bonuses[n]) for n, row in enumerate(answers)],
-    )
+    queries = table(spark, QUERY_COLUMNS, [(n, features, row, 4) for n, row in enumerate(questions)])
+    targets = table(spark, TARGET_COLUMNS, [(n, features, row, bonuses[n]) for n, row in enumerate(answers)])
 
     found = best_matches(queries, targets, slack, block_targets=6).toPandas().sort_values(["query_id", "rank"])
     scores = questions @ answers.T + bonuses
@@ -142,6 +137,20 @@ def test_search_in_waves_finds_the_best_targets_or_the_promised_share_of_them(sp
     assert (found.score >= slack * -np.sort(-scores)[:, :4].ravel() - 1e-9).all()
 
 
+def test_pruning_loses_nothing_with_negative_weights_and_queries_of_any_length(spark):
+    draw = np.random.default_rng(6)
+    questions = draw.normal(size=(60, 2)) * np.linspace(0, 2, 60)[:, None]
+    answers, bonuses, features = draw.normal(size=(200, 2)), draw.normal(size=200), [0, 1]
+    queries = table(spark, QUERY_COLUMNS, [(n, features, row, 2) for n, row in enumerate(questions)])
+    targets = table(spark, TARGET_COLUMNS, [(n, features, row, bonuses[n]) for n, row in enumerate(answers)])
+    expected = [
+        (query, target, scores[target], rank)
+        for query, scores in enumerate(questions @ answers.T + bonuses)
+        for rank, target in enumerate(best_columns(scores, 2), 1)
+    ]
+    assert_rows(best_matches(queries, targets, block_targets=4), expected)
+
+
 def test_approximate_neighbours_keep_their_promise_at_every_rank(spark, odd_data):
     found = jobs.user_neighbours_approx(spark, odd_data).toPandas().set_index(["user_id", "rank"]).sort_index()
     exact = run_sql(sql.SIMILAR_USERS, odd_data).to_pandas().set_index(["user_id", "rank"]).sort_index()
