@@ -1,15 +1,12 @@
 """Connected components of a graph."""
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.operators.common.joins import lookup_join
+from marketloom.operators.common.joins import fits_broadcast, lookup_join
 from marketloom.runtime import materialize
 
-LOCAL_EDGE_LIMIT = 200_000
-
 
 def roots(parents: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """The root of each node in a forest of ``parents``, whose paths are shortened on the way."""
@@ -30,43 +27,40 @@ def link(parents: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
         np.minimum.at(parents, np.maximum(first, second), np.minimum(first, second))
 
 
-def _finish_locally(edges: DataFrame) -> DataFrame:
-    nodes, ends = np.unique([column.to_numpy() for column in edges.toArrow().columns], return_inverse=True)
-    parents = np.arange(len(nodes))
-    link(parents, *ends.reshape(2, -1))
-    components = pa.table({"node": nodes, "component": nodes[roots(parents, np.arange(len(nodes)))]})
-    return edges.sparkSession.createDataFrame(components, "node long, component long")
-
-
-def renamed_nodes(frame: DataFrame, column: str, components: DataFrame) -> DataFrame:
+def renamed_nodes(frame: DataFrame, column: str, components: DataFrame, is_small: bool | None = None) -> DataFrame:
     """Replace the nodes in ``column`` by their component; a node without one is its own."""
-    joined = lookup_join(frame, components.toDF(column, "_component"), column, "left")
+    joined = lookup_join(frame, components.toDF(column, "_component"), column, "left", is_small)
     return joined.withColumn(column, F.coalesce("_component", column)).select(frame.columns)
 
 
-def connected_components(edges: DataFrame, local_limit: int = LOCAL_EDGE_LIMIT) -> DataFrame:
-    """``node`` and ``component`` for a table of two node columns. A component is named by one of its nodes.
+def _first_names(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the one among itself and its neighbours that comes first in a random order."""
+    ends = F.array("first", "second")
+    offers = edges.withColumn("node", F.explode(ends)).withColumn("name", F.explode(ends))
+    return offers.groupBy("node").agg(F.min_by("name", F.xxhash64(F.lit(seed), "name")).alias("component"))
 
-    A node that stands for its own component may have no row. While the graph is large, every node tosses
-    a coin and tails merge into a neighbouring heads, which removes a steady share of the nodes each time.
-    What remains once there are at most ``local_limit`` edges is finished in one step.
-    """
 
-    def heads(node: str) -> Column:
-        return F.xxhash64(node, F.lit(len(merges))) > 0
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` for a table of two node columns. A component is named by one of its nodes.
 
-    merges = []
+    A node that has no edge to another has no row. In each step every node takes the name that comes first, in a
+    new random order, among its own and its neighbours'. That shrinks a clique to one node at once and a chain by a
+    steady share, so the number of steps grows with the logarithm of the largest component. No step needs more
+    than a minimum per node, which Spark takes before it shuffles.
+    """
+    steps = []
     edges = edges.toDF("first", "second")
     while True:
         ends = F.least("first", "second").alias("first"), F.greatest("first", "second").alias("second")
         edges = materialize(edges.where(F.col("first") != F.col("second")).select(*ends).distinct())
-        if edges.count() <= local_limit:
+        if not edges.count():
             break
-        towards_heads = edges.union(edges.select("second", "first")).where(~heads("first") & heads("second"))
-        merges.append(materialize(towards_heads.groupBy("first").min("second").toDF("node", "component")))
-        edges = renamed_nodes(renamed_nodes(edges, "first", merges[-1]), "second", merges[-1])
-
-    components = _finish_locally(edges)
-    for merged in reversed(merges):
-        components = materialize(renamed_nodes(merged, "component", components).unionByName(components))
+        names = materialize(_first_names(edges, seed=len(steps)))
+        is_small = (bool(steps) and steps[-1][1]) or fits_broadcast(names)
+        steps.append((names, is_small))
+        edges = renamed_nodes(renamed_nodes(edges, "first", names, is_small), "second", names, is_small)
+
+    components, is_small = steps.pop() if steps else (edges.toDF("node", "component"), True)
+    for names, names_are_small in reversed(steps):
+        components, is_small = materialize(renamed_nodes(names, "component", components, is_small)), names_are_small
     return components

@@ -12,7 +12,7 @@ from marketloom.runtime import materialize
 
 BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_PIECE = 1_000_000
-MOST_HOT_KEYS = 10_000
+MOST_PIECES = 100_000
 
 _WORD = 8
 
@@ -50,17 +50,38 @@ def fits_broadcast(stored: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_BYTES
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Cut each hot key's rows into pieces, and repeat its part of ``table`` for every piece.
+def content_hash(frame: DataFrame) -> Column:
+    """A 64-bit hash of all columns of a row, in which it matters which of them are null."""
+    parts = []
+    for name, kind in frame.dtypes:
+        value = F.col("`" + name.replace("`", "``") + "`")
+        parts += [value.isNull(), value.cast("string") if "map<" in kind or "variant" in kind else value]
+    return F.xxhash64(*parts)
 
-    A row's piece follows from the partition it is in, so that even exact copies are spread and a retried
-    task deals its rows as before.
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> DataFrame:
+    """The stored ``keys`` that are too much work for one task, with the number of ``_pieces`` to cut each into.
+
+    Work is counted in rows, or in their ``weight``. A piece is at least 1/``MOST_PIECES`` of all the work that
+    has to be cut, so fewer keys than that are hot and the table can always be broadcast.
+    """
+    work = rows.groupBy(*keys).agg((F.count("*") if weight is None else F.sum(weight)).alias("_work"))
+    large = materialize(work.where(F.col("_work") > ROWS_PER_PIECE))
+    piece = max(ROWS_PER_PIECE, (large.agg(F.sum("_work")).first()[0] or 0) / MOST_PIECES)
+    return large.where(F.col("_work") > piece).select(*keys, F.ceil(F.col("_work") / piece).alias("_pieces"))
+
+
+def salted_join(rows: DataFrame, table: DataFrame, hot: DataFrame, how: str = "inner") -> DataFrame:
+    """Cut the rows of the ``hot`` keys into pieces, and repeat their part of ``table`` for every piece.
+
+    A row's piece follows from its content and the partition it is in. That spreads a key that arrives in one
+    partition as well as exact copies that arrive in many, and a retried task deals its rows as before.
     """
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_PIECE).alias("_pieces"))
-    hot = F.broadcast(materialize(sizes.where(F.col("_pieces") > 1).orderBy(F.desc("_pieces")).limit(MOST_HOT_KEYS)))
-    pieces = F.coalesce("_pieces", F.lit(1))
-    dealt = null_safe_join(rows, hot, keys, "left").withColumn("_piece", F.spark_partition_id() % pieces)
-    repeated = table.join(hot, keys, "left").withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    keys, hot = hot.drop("_pieces").columns, F.broadcast(hot)
+    salt = F.pmod(F.xxhash64(content_hash(rows), F.spark_partition_id()), "_pieces")
+    dealt = null_safe_join(rows, hot, keys, "left").withColumn("_piece", F.zeroifnull(salt))
+    pieces = F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1)
+    repeated = table.join(hot, keys, "left").withColumn("_piece", F.explode(pieces))
     return dealt.drop("_pieces").join(repeated.drop("_pieces"), [*keys, "_piece"], how).drop("_piece")
 
 
@@ -75,4 +96,4 @@ def lookup_join(
     keys = [on] if isinstance(on, str) else list(on)
     if is_small is None:
         is_small = fits_broadcast(table)
-    return rows.join(F.broadcast(table), keys, how) if is_small else _salted_join(rows, table, keys, how)
+    return rows.join(F.broadcast(table), keys, how) if is_small else salted_join(rows, table, hot_keys(rows, keys), how)

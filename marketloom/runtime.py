@@ -19,8 +19,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketloom.errors import SetupError, TooLargeError
+from marketloom.sources.paths import locate
 
 Result = TypeVar("Result")
+Store = Callable[[DataFrame], DataFrame]
 
 CONCURRENT_ACTIONS = 8
 
@@ -52,6 +54,40 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the actions that run inside the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:
+    """Once the table is written, nothing needs the shuffle files that led to it, so Spark may drop them."""
+    with session_setting(frame.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        frame.write.parquet(folder, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def store(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as compressed columns, for large results and those read only in part."""
+    return _write_and_read(frame, scratch_folder(frame.sparkSession, "table"))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like :func:`store`, whose tables lie in a new folder that is removed when the block ends."""
+    folder = scratch_folder(spark, "temporary")
+    try:
+        yield lambda frame: _write_and_read(frame, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[None]:
     """Keep ``frame`` on the executors for a while. What is lost with one of them is computed again."""

@@ -2,18 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketloom.sources.csv_files import read_csv
 from marketloom.sources.paths import exists
 from marketloom.sources.schemas import check_schema, table_schema
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
     """The declared columns of ``<name>.parquet``, or of ``<name>.csv`` where only that exists.
 
     Either may be a file or a folder of files. Input that does not fit the declaration is refused.
+    ``schema`` declares a table that is not among the library's own.
     """
-    schema = table_schema(name)
+    schema = schema or table_schema(name)
     parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
     if not exists(spark, parquet) and exists(spark, csv):
         return read_csv(spark, csv, schema)

@@ -12,7 +12,16 @@ from marketloom.operators.common import blocks, joins, ordering, sampling
 from marketloom.operators.common.components import connected_components, renamed_nodes
 from marketloom.operators.common.encoding import Scaling, TextCodes
 from marketloom.operators.common.pairs import compare_sides
-from marketloom.runtime import collect_bounded, fan_out, materialize, partition_count, shared_folder
+from marketloom.runtime import (
+    collect_bounded,
+    fan_out,
+    materialize,
+    partition_count,
+    shared_folder,
+    store,
+    temporary_tables,
+)
+from marketloom.sources.paths import exists
 from tests.support import as_tuples, assert_rows, physical_plan, table
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -70,10 +79,11 @@ def test_stratified_sample_keeps_class_shares_and_ignores_row_order(frame, rows)
     assert set(sampling.stratified_sample(frame, "kind", ["id"], 100, seed=1).toPandas().id) != set(sample.id)
 
 
-@pytest.mark.parametrize("local_limit", [25, 1000])
-def test_components_of_two_chains_and_a_star(spark, local_limit):
+@pytest.mark.parametrize("tables", ["many_partitions", "large_tables"])
+def test_components_of_two_chains_and_a_star(spark, request, tables):
+    request.getfixturevalue(tables)
     edges = [(node, node + 2) for node in range(28)] + [(100, leaf) for leaf in range(100, 110)]
-    components = connected_components(table(spark, "a long, b long", edges), local_limit)
+    components = connected_components(table(spark, "a long, b long", edges))
     nodes = table(spark, "id long, name long", [(node, node) for node in [*range(30), *range(100, 110), 500]])
     found = renamed_nodes(nodes, "name", components).toPandas().groupby("name").id.agg(frozenset)
     assert set(found) == set(map(frozenset, [range(0, 30, 2), range(1, 30, 2), range(100, 110), [500]]))
@@ -114,6 +124,31 @@ def test_a_salted_join_spreads_even_exact_copies_over_tasks(spark, large_tables)
     assert joined.groupBy(F.spark_partition_id()).count().toPandas()["count"].max() <= 1000
 
 
+def test_a_salted_join_spreads_a_hot_key_that_arrives_in_one_partition(spark, large_tables):
+    rows = materialize(spark.range(0, 3000, numPartitions=1).withColumn("key", F.lit(7)))
+    joined = joins.lookup_join(rows, table(spark, "key int", [(7,), (8,)]), "key")
+    assert joined.groupBy(F.spark_partition_id()).count().toPandas()["count"].max() <= 1000
+
+
+def test_pieces_grow_so_that_few_keys_are_hot_and_none_is_left_larger_than_a_piece(spark, large_tables, monkeypatch):
+    monkeypatch.setattr(joins, "MOST_PIECES", 10)
+    rows = spark.range(1000).select(F.greatest(F.col("id") % 50, F.lit(24)).alias("key"))
+    assert as_tuples(joins.hot_keys(rows, ["key"])) == [(24, 5)]
+
+
+def test_the_content_hash_takes_maps_and_tells_where_the_null_is(spark):
+    rows = table(spark, "`a.b` int, c int, d map<int, int>", [(1, None, {1: 2}), (None, 1, {1: 2}), (None, 1, {1: 3})])
+    assert rows.select(joins.content_hash(rows)).distinct().count() == 3
+
+
+def test_temporary_tables_go_and_stored_ones_stay(spark):
+    with temporary_tables(spark) as keep_for_now:
+        passing = keep_for_now(spark.range(5))
+        files, lasting = passing.inputFiles(), store(passing)
+    assert files and not any(exists(spark, path) for path in files)
+    assert lasting.count() == 5
+
+
 def test_drawn_rows_are_as_many_as_asked_and_ignore_row_order(frame):
     drawn = as_tuples(sampling.draw_rows(frame, ["id"], 20))
     assert len(drawn) == 20 and as_tuples(sampling.draw_rows(frame.orderBy("value"), ["id"], 20)) == drawn
