@@ -15,10 +15,10 @@ Keys only decide what is compared. A collision costs time and never changes the
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -36,11 +36,12 @@ BUCKET_BYTES = 4 * 2**20
 
 _GRAM = 8
 _WINDOWS_AT_ONCE = 2**15
-_BLOCK_BYTES = 2**19
+_LONGEST_STRETCH = 2**12
+_BLOCK_BYTES = 2**21
 
 _OWNER = "owner struct<doc_id: long, text_hash: long>"
 _STRETCHES = f"{_OWNER}, start int, windows int, key long, anchors int"
-_OUTCOMES = f"{_OWNER}, repeated array<struct<start: int, end: int>>, undecided array<struct<start: int, key: long>>"
+_OUTCOMES = f"{_OWNER}, repeated array<struct<start: int, bytes: int>>, undecided array<struct<start: int, key: long>>"
 
 
 def _key_bytes(min_bytes: int) -> int:
@@ -68,27 +69,42 @@ def _keys(content: np.ndarray, starts: np.ndarray, length: int, seed: int = 0) -
     return np.array(hashes, np.uint64).view(np.int64)
 
 
-def _text_stretches(content: np.ndarray, min_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Start, windows, key and anchors of a text's stretches. Anchors in a row with one key, as in "ha ha ha", merge."""
-    for part, anchors in enumerate(_anchors(content, min_bytes)):
-        by_anchor = run_bounds(anchors)
-        keys = _keys(content, anchors[by_anchor[:-1]], _key_bytes(min_bytes))
-        by_key = run_bounds(keys)
-        bounds = by_anchor[by_key] + part * _WINDOWS_AT_ONCE
-        yield bounds[:-1], bounds[1:] - bounds[:-1], keys[by_key[:-1]], by_key[1:] - by_key[:-1]
+def _anchor_runs(content: np.ndarray, bounds: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:
+    """For texts laid end to end, the row, start, length and anchor of each run of windows that share an anchor."""
+    changes, anchors = [], []
+    for part, chosen in enumerate(_anchors(content, min_bytes)):
+        firsts = run_bounds(chosen)[:-1]
+        changes.append(firsts + part * _WINDOWS_AT_ONCE)
+        anchors.append(chosen[firsts])
+    changes, anchors, window_ends = np.concatenate(changes), np.concatenate(anchors), bounds[1:] - min_bytes + 1
+    cuts = np.sort(np.concatenate([changes, bounds[:-1], window_ends]))
+    rows = np.searchsorted(bounds, cuts[:-1], side="right") - 1
+    inside = np.flatnonzero((cuts[:-1] < cuts[1:]) & (cuts[:-1] < window_ends[rows]))
+    starts = cuts[inside]
+    return rows[inside], starts, cuts[inside + 1] - starts, anchors[np.searchsorted(changes, starts, side="right") - 1]
 
 
 def _find_stretches(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Runs in a row that have one key, as in "ha ha ha", make one stretch of several ``anchors``."""
     for batch in sliced(batches, "content"):
         content, bounds = bytes_and_offsets(batch["content"])
-        found = [
-            (np.full(len(columns[0]), row), *columns)
-            for row, (start, end) in enumerate(pairwise(bounds))
-            for columns in _text_stretches(content[start:end], min_bytes)
-        ]
-        rows, starts, windows, keys, anchors = map(np.concatenate, zip(*found))
-        counts = {"start": starts.astype(np.int32), "windows": windows.astype(np.int32)}
-        yield pa.record_batch({"owner": batch["owner"].take(rows), **counts, "key": keys, "anchors": np.int32(anchors)})
+        rows, starts, windows, anchors = _anchor_runs(content, bounds, min_bytes)
+        starts, keys = starts - bounds[rows], _keys(content, anchors, _key_bytes(min_bytes))
+        firsts = np.flatnonzero((starts == 0) | (keys != np.roll(keys, 1)))
+        is_new_anchor = anchors != np.append(-1, anchors[:-1])
+        windows, anchors = (np.add.reduceat(counts, firsts) for counts in (windows, is_new_anchor))
+
+        pieces = -(-windows // _LONGEST_STRETCH)
+        whole, skipped = np.repeat(np.arange(len(firsts)), pieces), ranges(0, pieces) * _LONGEST_STRETCH
+        yield pa.record_batch(
+            {
+                "owner": batch["owner"].take(rows[firsts][whole]),
+                "start": np.int32(starts[firsts][whole] + skipped),
+                "windows": np.int32(np.minimum(windows[whole] - skipped, _LONGEST_STRETCH)),
+                "key": keys[firsts][whole],
+                "anchors": np.int32(anchors[whole]),
+            }
+        )
 
 
 def _shared_stretches(stretches: DataFrame, min_bytes: int, bucket_bytes: int) -> DataFrame:
@@ -134,38 +150,46 @@ def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.concat_batches(held)
 
 
-def _sort_block(block: pa.RecordBatch, min_bytes: int, seed: int) -> pa.RecordBatch:
-    """For each stretch, the bytes that are ``repeated`` and the windows that must meet those of other buckets."""
-    content, bounds = bytes_and_offsets(block["content"])
+def _window_classes(content: np.ndarray, bounds: np.ndarray, buckets: np.ndarray, min_bytes: int) -> np.ndarray:
+    """For each place in stretches laid end to end: whether its window ties with another, and whether with none before."""
     windows = np.diff(bounds) - min_bytes + 1
     suffixes = ranges(bounds[:-1], windows)
     # Equal windows also agree in how far their anchor lies from their start.
     to_anchor = np.concatenate([*_anchors(content, min_bytes)])[suffixes] - suffixes
-    bucket_numbers = np.unique(block["bucket"], return_inverse=True)[1]
-    suffixes, ties = suffix_array(content, suffixes, np.repeat(bucket_numbers * min_bytes, windows) + to_anchor, min_bytes)
+    finer_buckets = np.repeat(np.unique(buckets, return_inverse=True)[1] * min_bytes, windows) + to_anchor
+    suffixes, ties = suffix_array(content, suffixes, finer_buckets, min_bytes)
+    is_repeated, is_first = classes = np.zeros((2, len(content)), bool)
+    is_repeated[suffixes[:-1][ties]] = is_repeated[suffixes[1:][ties]] = True
+    is_first[suffixes[np.append(True, ~ties)]] = True
+    return classes
 
-    def marked(flag: str) -> np.ndarray:
-        rows, is_marked = np.flatnonzero(block[flag].to_numpy(zero_copy_only=False)), np.zeros(len(content), bool)
-        is_marked[ranges(bounds[rows], windows[rows])] = True
-        return is_marked
 
-    def in_text(places: np.ndarray) -> np.ndarray:
-        rows = np.searchsorted(bounds, places, side="right") - 1
-        return np.int32(places - bounds[rows] + block["start"].to_numpy()[rows])
+def _sort_block(block: pa.RecordBatch, min_bytes: int, seed: int) -> pa.RecordBatch:
+    """For each stretch, the bytes that are ``repeated`` and the windows that must meet those of other buckets.
+
+    Of identical stretches only one enters the sort.
+    """
+    _, distinct, twin, twins = np.unique_all(block["content"].dictionary_encode().indices)
+    content, bounds = bytes_and_offsets(block["content"].take(distinct))
+    is_repeated, is_first = _window_classes(content, bounds, block["bucket"].to_numpy()[distinct], min_bytes)
+    starts = block["start"].to_numpy()
+    is_split, is_copied = (block[flag].to_numpy(zero_copy_only=False) for flag in ("is_split", "is_copied"))
 
     def per_stretch(places: np.ndarray, name: str, values: np.ndarray) -> pa.ListArray:
-        entries = pa.StructArray.from_arrays([in_text(places), values], ["start", name])
-        return pa.ListArray.from_arrays(np.int32(np.searchsorted(places, bounds)), entries)
+        among = np.searchsorted(bounds, places, side="right") - 1
+        in_text = np.int32(places - bounds[among] + starts[distinct[among]])
+        first_entries = np.int32(np.searchsorted(distinct[among], np.arange(len(block) + 1)))
+        return pa.ListArray.from_arrays(first_entries, pa.StructArray.from_arrays([in_text, values], ["start", name]))
 
-    is_repeated, is_undecided = marked("is_copied"), marked("is_split")
-    is_repeated[suffixes[:-1][ties]] = is_repeated[suffixes[1:][ties]] = True
-    is_undecided[suffixes[1:][ties]] = False
     firsts, ends = np.flatnonzero(np.diff(is_repeated, prepend=False)).reshape(-1, 2).T
-    undecided = np.flatnonzero(is_undecided)
+    in_part = per_stretch(firsts, "bytes", np.int32(ends - firsts + min_bytes - 1))
+    whole = pa.StructArray.from_arrays([starts, pc.binary_length(block["content"]).cast("int32")], ["start", "bytes"])
+    in_full = pa.ListArray.from_arrays(np.arange(len(block) + 1, dtype=np.int32), whole)
+    undecided = np.flatnonzero(is_first & np.repeat(is_split[distinct], np.diff(bounds)))
     return pa.record_batch(
         {
             "owner": block["owner"],
-            "repeated": per_stretch(firsts, "end", in_text(ends - 1) + min_bytes),
+            "repeated": pc.if_else(is_copied | (twins[twin] > 1), in_full, in_part),
             "undecided": per_stretch(undecided, "key", _keys(content, undecided, min_bytes, seed)),
         }
     )
@@ -186,8 +210,9 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, bucket_bytes: int) -> Data
             outcomes.append(keep(_cut_out(texts, wanted, min_bytes).mapInArrow(sort, _OUTCOMES)))
             stretches = outcomes[-1].select("owner", F.inline("undecided"))
             stretches = stretches.withColumns({"windows": F.lit(1), "anchors": F.lit(1)})
-        found = union_all(outcomes).where(F.size("repeated") > 0)
-        return store(found.groupBy("owner").agg(merge_spans(F.flatten(F.collect_list("repeated"))).alias("spans")))
+        found = union_all(outcomes).select("owner", F.inline("repeated"))
+        span = F.struct("start", (F.col("start") + F.col("bytes")).alias("end"))
+        return store(found.groupBy("owner").agg(merge_spans(F.collect_list(span)).alias("spans")))
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:

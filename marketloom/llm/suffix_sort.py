@@ -10,12 +10,13 @@ Every step works on arrays of many comparisons at once.
 from collections.abc import Callable
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from marketloom.llm.arrays import run_bounds
 
 HASH_BASE = 0x9E3779B97F4A7C15
 
-_VERIFIED_AT_ONCE = 1024
+_VERIFIED_AT_ONCE = 256
 
 Test = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -56,8 +57,8 @@ class HashedText:
 
     def common_extensions(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """On how many bytes, up to the depth, each pair of suffixes agrees."""
-        extensions = np.full(len(first), self.depth)
-        partly = np.flatnonzero(~self._agreement(first, second)(self.depth))
+        extensions = self._agreement(first, second)(self.depth) * self.depth
+        partly = np.flatnonzero((extensions == 0) & (self.content[first] == self.content[second]))
         if len(partly):
             agree, known = self._agreement(first[partly], second[partly]), np.zeros(len(partly), np.int64)
             for exponent in reversed(range((self.depth - 1).bit_length())):
@@ -102,14 +103,13 @@ class HashedText:
         return suffixes
 
 
-def _compare_neighbours(strings: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """By their bytes, whether each suffix equals the next and whether it is above it."""
-    is_equal, is_above = np.zeros((2, len(suffixes) - 1), bool)
-    for start in range(0, len(is_equal), _VERIFIED_AT_ONCE):
-        some = strings[suffixes[start : start + _VERIFIED_AT_ONCE + 1]]
-        is_equal[start : start + _VERIFIED_AT_ONCE] = some[:-1] == some[1:]
-        is_above[start : start + _VERIFIED_AT_ONCE] = some[:-1] > some[1:]
-    return is_equal, is_above
+def _compare_bytes(content: np.ndarray, first: np.ndarray, second: np.ndarray, depth: int) -> np.ndarray:
+    """For pairs of suffixes, the difference of the first bytes in which they differ; 0 if there are none."""
+    strings, deciding = sliding_window_view(content, depth), np.zeros_like(first)
+    for start in range(0, len(first), _VERIFIED_AT_ONCE):
+        some = slice(start, start + _VERIFIED_AT_ONCE)
+        deciding[some] = (strings[first[some]] != strings[second[some]]).argmax(axis=1)
+    return content[first + deciding].astype(np.int16) - content[second + deciding]
 
 
 def suffix_array(
@@ -126,9 +126,9 @@ def suffix_array(
     ties, pairs = in_one_bucket.copy(), np.flatnonzero(in_one_bucket)
     ties[pairs] = text.common_extensions(suffixes[pairs], suffixes[pairs + 1]) == depth
 
-    strings = np.ndarray(len(content) - depth + 1, f"S{depth}", content, strides=1)
-    is_equal, is_above = _compare_neighbours(strings, suffixes)
-    if (in_one_bucket & (is_above | (is_equal != ties))).any():
+    differences = _compare_bytes(content, suffixes[pairs], suffixes[pairs + 1], depth)
+    if np.where(ties[pairs], differences != 0, differences >= 0).any():
+        strings = np.ndarray(len(content) - depth + 1, f"S{depth}", content, strides=1)
         suffixes = suffixes[np.lexsort((strings[suffixes], buckets))]
-        ties = in_one_bucket & _compare_neighbours(strings, suffixes)[0]
+        ties[pairs] = _compare_bytes(content, suffixes[pairs], suffixes[pairs + 1], depth) == 0
     return suffixes, ties
