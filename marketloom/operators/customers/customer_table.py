@@ -44,7 +44,8 @@ class CustomerTable:
     def _invoice_totals(self, valid: DataFrame) -> DataFrame:
         """Totals per invoice, where ``orders`` is 1 only the first time an invoice is delivered.
 
-        For a small delivery the history is narrowed to its customers while it is read, and not shuffled whole.
+        Only the history's files within the delivery's range of invoice numbers are read. For a small delivery they
+        are also narrowed to its customers on the way, and not shuffled whole.
         """
         delivered = materialize(
             valid.groupBy("customer_id", "invoice").agg(
@@ -54,7 +55,8 @@ class CustomerTable:
                 F.sum("revenue").alias("revenue"),
             )
         )
-        known = self.invoices.read().where(F.col("orders") == 1).select("customer_id", "invoice", "orders")
+        in_range = F.col("invoice").between(*delivered.agg(F.min("invoice"), F.max("invoice")).first())
+        known = self.invoices.read().where(in_range & (F.col("orders") == 1)).select("customer_id", "invoice", "orders")
         if fits_broadcast(customers := delivered.select("customer_id")):
             known = known.join(F.broadcast(customers), "customer_id", "left_semi")
         marked = delivered.join(known, ["customer_id", "invoice"], "left")

@@ -5,11 +5,13 @@ asked instead whether the text is a query and nothing else. This guards against
 what is still a matter for the cluster's permissions.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import ParseException, PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # The parts of a query that run programs or Java methods, which could do anything.
 _FOREIGN_CODE = (
@@ -36,20 +38,28 @@ def _possible_ends(text: str) -> list[int]:
     return [len(text), *(place for place in reversed(range(len(text))) if text[place] == ";")]
 
 
-def _is_query(parser, text: str) -> bool:
+def _parses(parse: Callable[[str], object], text: str) -> bool:
     try:
-        parser.parseQuery(text)
+        parse(text)
     except ParseException:
         return False
     return True
 
 
+def _holds_other_than_queries(parser, text: str) -> bool:
+    """Whether any statement of the text, as far as it can be parsed, is not a query."""
+    while end := next((end for end in _possible_ends(text) if _parses(parser.parsePlan, text[:end])), 0):
+        statement, text = text[:end], text[end + 1 :]
+        if not any(_parses(parser.parseQuery, statement[:stop]) for stop in _possible_ends(statement)):
+            return True
+    return False
+
+
 def read_only_query(spark: SparkSession, text: str) -> DataFrame:
-    """The lazy result of a query. Any other statement raises :class:`WriteRefusedError` before it runs."""
-    parser = spark._jsparkSession.sessionState().sqlParser()
-    parser.parsePlan(text)
-    if not any(_is_query(parser, text[:end]) for end in _possible_ends(text)):
+    """The lazy result of one query. Any other statement raises :class:`WriteRefusedError` before anything runs."""
+    if _holds_other_than_queries(parser := spark._jsparkSession.sessionState().sqlParser(), text):
         raise WriteRefusedError("only queries may run in read-only mode")
+    parser.parsePlan(text)
     result = spark.sql(text)
     plan = result._jdf.queryExecution().analyzed().toJSON()
     if any(marker in plan for marker in _FOREIGN_CODE):
@@ -62,9 +72,9 @@ def run_read_only(spark: SparkSession, text: str) -> Outcome:
     if not text.replace(";", "").strip():
         return Outcome("empty", None, "Nothing to run.")
     try:
-        result = read_only_query(spark, text)
-        result.write.save(format="noop", mode="append")
-        rows = result.count()
+        counted = Observation()
+        read_only_query(spark, text).observe(counted, F.count("*").alias("rows")).write.save(format="noop", mode="append")
+        rows = counted.get["rows"]
     except WriteRefusedError as refusal:
         return Outcome("refused", None, f"Refused: {refusal}.")
     except (PySparkException, Py4JJavaError) as error:

@@ -3,26 +3,38 @@
 A table is a folder of numbered Spark outputs, such as ``00000003-upsert-batch7``. One counts from the
 moment Spark puts its ``_SUCCESS`` marker there, so readers never see half a change and a stopped job
 leaves the earlier table readable. Nothing is overwritten or removed. One writer at a time is assumed.
+
+Upkeep follows the size of the changes. When many have piled up, the newest are folded into one, together
+with older outputs only as long as those are no larger. A table that only grows is never rewritten.
 """
 
 import json
 from collections.abc import Sequence
 from functools import partial
+from itertools import batched, starmap
 from typing import Any, NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketloom.operators.common.joins import null_safe_join
+from marketloom.operators.common.joins import null_safe_join, union_all
 from marketloom.runtime import local_table, run_together, scratch_folder
-from marketloom.sources.paths import children, exists
+from marketloom.sources.paths import children, exists, size_in_bytes
 
 CHANGES_BEFORE_REWRITE = 16
 
+# In a folded change, marks the rows that only name a key to take out of the earlier ones.
+_GONE = "_gone"
+
 
 class _Change(NamedTuple):
-    """One Spark output. Its label is the caller's name for the change or, for a full copy, the file format."""
+    """One Spark output.
+
+    Its label is the caller's name for the change, the file format of a ``full`` copy, or the number of the first
+    change that a ``folded`` one stands for.
+    """
 
     number: str
     kind: str
@@ -32,6 +44,14 @@ class _Change(NamedTuple):
     def folder(self) -> str:
         return "-".join(self)
 
+    @property
+    def first_number(self) -> str:
+        return self.label if self.kind == "folded" else self.number
+
+    @property
+    def only_adds(self) -> bool:
+        return self.kind in ("full", "append")
+
 
 class StoredTable:
     """A stored table. A change that repeats the ``label`` of a finished one is skipped."""
@@ -51,6 +71,7 @@ class StoredTable:
         self.key = list(key)
         self.partition_by = list(partition_by)
         self.file_format = file_format
+        self._known_finished: set[_Change] = set()
 
     def exists(self) -> bool:
         return bool(self._current())
@@ -66,15 +87,7 @@ class StoredTable:
             if self.schema is None:
                 raise FileNotFoundError(f"no table is stored at {self.path}")
             return local_table(self.spark, [], self.schema)
-        table = self._rows(changes[0])
-        for change in changes[1:]:
-            rows = self._rows(change)
-            if change.kind != "append":
-                key = self.key or [field.name for field in rows.schema if field.metadata.get("is_key")]
-                table = null_safe_join(table, rows.select(key), key, "left_anti")
-            if change.kind != "delete":
-                table = table.unionByName(rows)
-        return table
+        return self._surviving_rows(changes)
 
     def rows_of(self, label: str) -> DataFrame:
         """The rows that one finished change wrote or deleted."""
@@ -101,12 +114,52 @@ class StoredTable:
             raise ValueError(f"{kind} needs a table with a key")
         if self.has(label):
             return
-        # The files record the key, so that readers need to know nothing but the table's name.
+        self._write(kind, self._with_key_marked(rows), quote(label, safe=""))
+        changes = self._current()
+        if sum(not change.only_adds for change in changes) > CHANGES_BEFORE_REWRITE:
+            self._fold_newest(changes)
+
+    def _fold_newest(self, changes: list[_Change]) -> None:
+        sizes = [size_in_bytes(self.spark, f"{self.path}/{change.folder}") for change in changes]
+        outweighed = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        folded = changes[next(outweighed, -2) :]
+        if folded == changes:
+            self.replace(self.read())
+            return
+        gone = self._replaced_keys(folded).select(*self.key, F.lit(True).alias(_GONE))
+        rows = self._surviving_rows(folded).unionByName(gone, allowMissingColumns=True)
+        self._write("folded", self._with_key_marked(rows), folded[0].first_number)
+
+    def _with_key_marked(self, rows: DataFrame) -> DataFrame:
+        """The files record the key, so that readers need to know nothing but the table's name."""
         for name in self.key:
             rows = rows.withMetadata(name, {"is_key": True})
-        self._write(kind, rows, quote(label, safe=""))
-        if len(self._current()) > CHANGES_BEFORE_REWRITE:
-            self.replace(self.read())
+        return rows
+
+    def _replaced_keys(self, changes: list[_Change]) -> DataFrame:
+        """Each key that the changes replace or delete, with the ``_last_change`` that does."""
+        keys = []
+        for change in (change for change in changes if not change.only_adds):
+            rows = self._rows(change).where(_GONE) if change.kind == "folded" else self._rows(change)
+            key = self.key or [field.name for field in rows.schema if field.metadata.get("is_key")]
+            keys.append(rows.select(*key, F.lit(int(change.number)).alias("_last_change")))
+        return union_all(keys).groupBy(key).agg(F.max("_last_change").alias("_last_change"))
+
+    def _surviving_rows(self, changes: list[_Change]) -> DataFrame:
+        """The rows that the changes add and no later one of them takes away, by a single join."""
+
+        def added(change: _Change) -> DataFrame:
+            rows = self._rows(change).limit(0) if change.kind == "delete" else self._rows(change)
+            return rows.where(F.col(_GONE).isNull()).drop(_GONE) if change.kind == "folded" else rows
+
+        if all(change.only_adds for change in changes[1:]):
+            # Spark reads many folders as one table only if they are not partitioned.
+            scans = batched(changes[1:], 1 if self.partition_by else len(changes))
+            return union_all([added(changes[0]), *starmap(self._rows, scans)])
+        rows = union_all(added(change).withColumn("_change", F.lit(int(change.number))) for change in changes)
+        replaced = self._replaced_keys(changes[1:])
+        marked = null_safe_join(rows, replaced, replaced.columns[:-1], "left")
+        return marked.where(F.col("_change") >= F.zeroifnull("_last_change")).select(rows.columns[:-1])
 
     def _write(self, kind: str, rows: DataFrame, label: str) -> _Change:
         attempts = self._attempts()
@@ -115,28 +168,35 @@ class StoredTable:
         writer.save(f"{self.path}/{change.folder}", self.file_format, partitionBy=self.partition_by or None)
         return change
 
-    def _rows(self, change: _Change) -> DataFrame:
+    def _rows(self, change: _Change, *more_of_its_kind: _Change) -> DataFrame:
         file_format = change.label if change.kind == "full" else self.file_format
-        rows = self.spark.read.load(f"{self.path}/{change.folder}", file_format, self.schema)
-        return rows.select(self.schema.names) if self.schema and self.partition_by else rows
+        schema = self.schema
+        if schema and change.kind == "folded":
+            schema = StructType(list(schema)).add(_GONE, "boolean")
+        folders = [f"{self.path}/{one.folder}" for one in (change, *more_of_its_kind)]
+        rows = self.spark.read.load(folders, file_format, schema)
+        return rows.select(schema.names) if schema and self.partition_by else rows
 
     def _attempts(self) -> list[_Change]:
         return [_Change(*name.split("-", 2)) for name in children(self.spark, self.path) if name[0].isdigit()]
 
     def _finished(self, change: _Change) -> bool:
-        return exists(self.spark, f"{self.path}/{change.folder}/_SUCCESS")
+        if change not in self._known_finished and exists(self.spark, f"{self.path}/{change.folder}/_SUCCESS"):
+            self._known_finished.add(change)
+        return change in self._known_finished
 
     def _labelled(self, label: str) -> _Change | None:
         wanted = quote(label, safe="")
-        attempts = (change for change in self._attempts() if change.kind != "full" and change.label == wanted)
+        attempts = (one for one in self._attempts() if one.kind not in ("full", "folded") and one.label == wanted)
         return next(filter(self._finished, attempts), None)
 
     def _current(self) -> list[_Change]:
         changes = []
-        for change in filter(self._finished, reversed(self._attempts())):
-            changes.insert(0, change)
-            if change.kind == "full":
-                break
+        for change in reversed(self._attempts()):
+            if (not changes or change.number < changes[0].first_number) and self._finished(change):
+                changes.insert(0, change)
+                if change.kind == "full":
+                    break
         return changes
 
 

@@ -1,9 +1,7 @@
 """Reading arriving files, and running a stream so that a restart neither loses nor repeats rows."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,21 +9,6 @@ from marketloom.sources.schemas import table_schema
 from marketloom.sources.stored import Outputs
 
 
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, however often and however late it comes again.
-
-    Spark's streaming deduplication shuffles every row, which would send all copies of a hot one to a single
-    task. So each task first drops the repeats within its own Arrow batches.
-    """
-
-    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
-            yield from distinct.to_batches()
-
-    return rows.mapInArrow(without_repeats, rows.schema).dropDuplicates()
-
-
 @dataclass(frozen=True)
 class Feed:
     """A folder of arriving Parquet files, and how it is taken in.

@@ -18,7 +18,7 @@ from marketloom.operators.churn.models import load_model
 from marketloom.operators.churn.subscribers import FEATURES, KEYS
 from marketloom.operators.customers.transactions import valid_lines
 from marketloom.sources.stored import Outputs
-from marketloom.streaming.feeds import Feed, first_arrivals
+from marketloom.streaming.feeds import Feed
 
 
 def stream_ledger_region_totals(
@@ -45,7 +45,7 @@ def stream_customer_rfm(spark: SparkSession, inbox: str, out_dir: str | None = N
     """
     feed = Feed(inbox, **options)
     lines = valid_lines(feed.read(spark, "invoice_lines"))
-    new_invoices = first_arrivals(lines.select("customer_id", "invoice"))
+    new_invoices = lines.select("customer_id", "invoice").dropDuplicates()
     totals = (
         lines.select("customer_id", "day", "revenue")
         .unionByName(new_invoices, allowMissingColumns=True)
@@ -65,7 +65,8 @@ def stream_store_week_sales(spark: SparkSession, inbox: str, out_dir: str | None
     """
     feed = Feed(inbox, **options)
     totals = (
-        first_arrivals(feed.read(spark, "dept_weeks"))
+        feed.read(spark, "dept_weeks")
+        .dropDuplicates()
         .groupBy("store", "week_date")
         .agg(F.count("*").cast("int").alias("depts"), cents(F.zeroifnull(F.sum("weekly_sales"))).alias("sales"))
     )
@@ -91,7 +92,7 @@ def stream_basket_item_support(
     """
     feed = Feed(inbox, **options)
     lines = basket_items(feed.read(spark, "basket_lines")).withColumn("item", F.explode(F.array("item", F.lit(None))))
-    totals = first_arrivals(lines).groupBy("item").agg(F.count("*").alias("baskets"))
+    totals = lines.dropDuplicates().groupBy("item").agg(F.count("*").alias("baskets"))
     counts = feed.keep_current(totals, Outputs(spark, out_dir), "item_baskets", ["item"])
     all_baskets = counts.agg(F.max("baskets")).scalar()
     return counts.dropna().withColumn("support", F.col("baskets") / all_baskets)

@@ -76,7 +76,10 @@ def test_statements_are_answered_in_order_and_errors_stop_nothing(spark, tmp_pat
         "sElEcT * FROM ledger;": ("ok", 2),
         "SELECT * FROM nowhere": ("error", None),
         "SELECT amount / 0 FROM ledger": ("error", None),
-        "SELECT 1; DROP VIEW ledger": ("error", None),
+        "SELECT 1; DROP VIEW ledger": ("refused", None),
+        "SELECT 1; SELECT 2": ("error", None),
+        "SELECT * FROM ledger ORDER BY amount": ("ok", 2),
+        "SELECT * FROM ledger WHERE false": ("ok", 0),
         "SELEKT": ("error", None),
         " ; ": ("empty", None),
         "DROP VIEW ledger": ("refused", None),

@@ -102,6 +102,26 @@ def test_many_changes_are_folded_into_a_new_copy_and_stay_known(spark, totals, m
     assert_rows(totals.read(), [("a", 2), ("0", 0), ("1", 0), ("2", 0)])
 
 
+def test_forty_small_changes_never_rewrite_the_large_table_under_them(spark, totals, tmp_path):
+    totals.replace(spark.range(30_000).select(F.col("id").cast("string").alias("key"), F.hash("id").alias("n")))
+    expected = dict(as_tuples(totals.read()))
+    for number in range(40):
+        key = str(number % 23)
+        (totals.upsert if number % 3 else totals.delete)(table(spark, totals.schema, [(key, number)]), f"batch{number}")
+        expected[key] = number if number % 3 else None
+    kinds = [path.name.split("-")[1] for path in (tmp_path / "totals").iterdir()]
+    assert (kinds.count("full"), kinds.count("folded")) == (1, 2) and totals.has("batch0")
+    for read_back in (totals.read(), Outputs(spark, str(tmp_path)).read("totals")):
+        assert_rows(read_back, [row for row in expected.items() if row[1] is not None])
+
+
+def test_a_table_that_only_grows_is_never_rewritten(spark, totals, monkeypatch):
+    monkeypatch.setattr(stored, "CHANGES_BEFORE_REWRITE", 2)
+    for number in range(5):
+        totals.append(table(spark, totals.schema, [("a", number)]), f"batch{number}")
+    assert all("-append-" in path for path in totals.read().inputFiles()) and totals.read().count() == 5
+
+
 def test_publishing_again_replaces_the_table_and_removes_no_file(spark, tmp_path):
     outputs = Outputs(spark, str(tmp_path))
     outputs.publish("numbers", spark.range(3))
