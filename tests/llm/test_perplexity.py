@@ -1,27 +1,43 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marketloom.llm import jobs
 from marketloom.llm.corpus import LABELS, read_labels
 from marketloom.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, train_trigram_model
-from marketloom.llm.ngram_blocks import END, WORD_IDS
+from marketloom.llm.ngram_blocks import END, WORD_IDS, trigrams
 from marketloom.llm.perplexity import judge_perplexities, perplexities, trusted_documents
 from tests.llm import plain
 from tests.llm.support import corpus_folder, documents, odd_rows, prose, rows_of
 from tests.support import as_tuples, assert_rows, table
 
 
+def word_ids(text):
+    return trigrams(pa.array([text or ""]))[3][1:-1].tolist()
+
+
+def as_ids(text):
+    """The text as the model sees it, in which a few words share an id."""
+    return " ".join(map(str, word_ids(text)))
+
+
+def test_words_are_told_apart_by_every_byte_but_not_by_case():
+    distinct = ["a", "a\x00", "été", "é\u00a0té", *("x" * place + "y" + "x" * (19 - place) for place in range(20))]
+    assert word_ids(" ".join(distinct)) == word_ids("\t\r\n".join(distinct).upper() + " ")
+    assert len(set(word_ids(" ".join(distinct)))) == len(distinct)
+
+
 def test_sharded_scores_of_odd_rows_match_the_textbook_recursion(spark):
     trusted = [prose(100 + number, 150, vocabulary=300) for number in range(40)] + [None, "", "ba ba ba ba"] * 2
     model = train_trigram_model(documents(spark, rows_of(trusted)), shard_bytes=5000, passes=2)
     rows = odd_rows()[:-1] + rows_of([*trusted[:3], prose(3, 40_000, vocabulary=300), "ba " * 30_000])
     found = as_tuples(perplexities(documents(spark, rows), model, passes=2, lookups_per_task=6000))
 
-    perplexity = plain.kneser_ney(trusted, WORD_IDS - END)
-    expected = [(row[0], row[2], len(plain.words(row[1])), perplexity(row[1])) for row in rows]
+    perplexity = plain.kneser_ney([*map(as_ids, trusted)], WORD_IDS - END)
+    expected = [(row[0], row[2], len(plain.words(row[1])), perplexity(as_ids(row[1]))) for row in rows]
     assert model.shards > 4 and len(found) == len(expected)
     for row, wanted in zip(sorted(found, key=str), sorted(expected, key=str)):
-        assert row == pytest.approx(wanted, rel=1e-5)
+        assert row == (*wanted[:3], wanted[3] and pytest.approx(wanted[3], rel=1e-5))
 
 
 def test_discounts_follow_the_counts_of_counts_where_those_allow_it():

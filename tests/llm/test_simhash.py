@@ -12,7 +12,7 @@ from tests.support import as_tuples, assert_rows, table
 
 @pytest.fixture(scope="module")
 def rows():
-    near_copies = [(100 + number, f"{prose(50, 900)} END{number}", "en", "web", 0) for number in range(6)]
+    near_copies = [(100 + number, f"{prose(50, 200)} END{number}", "en", "web", 0) for number in range(6)]
     return odd_rows() + near_copies + [(200 + number, prose(51, 40).title(), "en", "web", 0) for number in range(30)]
 
 
