@@ -1,6 +1,7 @@
 """Combining tables, also where one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketloom.functions.numeric import add_up, array_sum
-from marketloom.runtime import materialize
+from marketloom.runtime import cached, materialize
 
 BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_PIECE = 1_000_000
 MOST_PIECES = 100_000
+NUMBERS_PER_PIECE = 10_000
 
 _WORD = 8
 
@@ -50,6 +52,11 @@ def fits_broadcast(stored: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_BYTES
 
 
+def numbers_fit_broadcast(rows: int, columns: int) -> bool:
+    """:func:`fits_broadcast` for a table of plain numbers whose rows are already counted."""
+    return rows * (columns + 1) * _WORD <= BROADCAST_BYTES
+
+
 def content_hash(frame: DataFrame) -> Column:
     """A 64-bit hash of all columns of a row, in which it matters which of them are null."""
     parts = []
@@ -71,18 +78,22 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column | None = None)
     return large.where(F.col("_work") > piece).select(*keys, F.ceil(F.col("_work") / piece).alias("_pieces"))
 
 
-def salted_join(rows: DataFrame, table: DataFrame, hot: DataFrame, how: str = "inner") -> DataFrame:
-    """Cut the rows of the ``hot`` keys into pieces, and repeat their part of ``table`` for every piece.
+def _dealt(rows: DataFrame, hot: DataFrame, piece: str = "_piece") -> DataFrame:
+    """Give each row of a ``hot`` key one of its pieces, and all others piece 0.
 
-    A row's piece follows from its content and the partition it is in. That spreads a key that arrives in one
+    The piece follows from the row's content and the partition it is in. That spreads a key that arrives in one
     partition as well as exact copies that arrive in many, and a retried task deals its rows as before.
     """
-    keys, hot = hot.drop("_pieces").columns, F.broadcast(hot)
     salt = F.pmod(F.xxhash64(content_hash(rows), F.spark_partition_id()), "_pieces")
-    dealt = null_safe_join(rows, hot, keys, "left").withColumn("_piece", F.zeroifnull(salt))
+    marked = null_safe_join(rows, F.broadcast(hot), hot.drop("_pieces").columns, "left")
+    return marked.withColumn(piece, F.zeroifnull(salt)).drop("_pieces")
+
+
+def _repeated(rows: DataFrame, hot: DataFrame, piece: str = "_piece") -> DataFrame:
+    """Repeat each row of a ``hot`` key for all of its pieces."""
+    marked = rows.join(F.broadcast(hot), hot.drop("_pieces").columns, "left")
     pieces = F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1)
-    repeated = table.join(hot, keys, "left").withColumn("_piece", F.explode(pieces))
-    return dealt.drop("_pieces").join(repeated.drop("_pieces"), [*keys, "_piece"], how).drop("_piece")
+    return marked.withColumn(piece, F.explode(pieces)).drop("_pieces")
 
 
 def lookup_join(
@@ -96,4 +107,46 @@ def lookup_join(
     keys = [on] if isinstance(on, str) else list(on)
     if is_small is None:
         is_small = fits_broadcast(table)
-    return rows.join(F.broadcast(table), keys, how) if is_small else salted_join(rows, table, hot_keys(rows, keys), how)
+    if is_small:
+        return rows.join(F.broadcast(table), keys, how)
+    hot = hot_keys(rows, keys)
+    return _dealt(rows, hot).join(_repeated(table, hot), [*keys, "_piece"], how).drop("_piece")
+
+
+@contextmanager
+def repeated_lookup(rows: DataFrame, key: str, is_small: bool) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`lookup_join` for rows that meet one table after another, all of them small or none.
+
+    For large tables the hot keys are found once, and the rows are shuffled once and kept by key.
+    """
+    if is_small:
+        yield lambda table: rows.join(F.broadcast(table), key)
+        return
+    hot, keys = hot_keys(rows, [key]), [key, "_piece"]
+    laid_out = _dealt(rows, hot).repartition(*keys).sortWithinPartitions(*keys)
+    with cached(laid_out):
+        yield lambda table: laid_out.join(_repeated(table, hot), keys).drop("_piece")
+
+
+def fan_out_join(left: DataFrame, right: DataFrame, key: str, is_small: bool | None = None) -> DataFrame:
+    """An inner :func:`lookup_join` for stored tables that may both have many rows per key.
+
+    A key is hot if its result is too large for one task. It is then cut on both sides, into about square cells.
+    """
+    if fits_broadcast(right) if is_small is None else is_small:
+        return left.join(F.broadcast(right), key)
+    counts = left.groupBy(key).count().toDF(key, "_left").join(right.groupBy(key).count().toDF(key, "_right"), key)
+    across = F.least(F.ceil(F.sqrt(F.col("_pieces") * F.col("_left") / F.col("_right"))), "_pieces")
+    grids = hot_keys(counts, [key], F.col("_left") * F.col("_right")).join(counts, key)
+    grids = materialize(grids.select(key, across.alias("_across"), F.ceil(F.col("_pieces") / across).alias("_down")))
+    of_left, of_right = (grids.select(key, F.col(side).alias("_pieces")) for side in ("_across", "_down"))
+    left = _repeated(_dealt(left, of_left, "_across"), of_right, "_down")
+    right = _repeated(_dealt(right, of_right, "_down"), of_left, "_across")
+    return left.join(right, [key, "_across", "_down"]).drop("_across", "_down")
+
+
+def with_numbers_below(frame: DataFrame, count: Column, name: str) -> DataFrame:
+    """Repeat each row for the numbers from 0 up to a positive ``count``. A long range is spread over tasks."""
+    firsts = frame.withColumn("_first", F.explode(F.sequence(F.lit(0), count - 1, F.lit(NUMBERS_PER_PIECE))))
+    numbers = F.sequence("_first", F.least(F.col("_first") + NUMBERS_PER_PIECE, count) - 1)
+    return firsts.repartition(content_hash(firsts)).withColumn(name, F.explode(numbers)).drop("_first")

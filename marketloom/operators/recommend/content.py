@@ -11,7 +11,7 @@ from marketloom.functions.numeric import at_decimals, clip, ratio_or_zero
 from marketloom.operators.common.joins import lookup_join
 from marketloom.operators.common.ordering import top_per_group
 from marketloom.operators.recommend.genres import GenreSpace, genre_set, shared_genres
-from marketloom.operators.recommend.search import best_matches
+from marketloom.operators.recommend.search import best_matches_by_term
 from marketloom.runtime import materialize
 
 TIE_FROM = 0.9995
@@ -20,7 +20,7 @@ TIE_FROM = 0.9995
 def _closest_per_kind(space: GenreSpace, count: int) -> DataFrame:
     """Per kind, the array of its ``closest`` movies, those of the kind itself included, stored."""
     queries = space.kinds.select(F.col("kind").alias("query_id"), "features", "weights", F.lit(count).alias("wanted"))
-    matches = best_matches(queries, space.as_targets()).withColumnRenamed("target_id", "kind")
+    matches = best_matches_by_term(queries, space.as_targets()).withColumnRenamed("target_id", "kind")
     first_members = materialize(top_per_group(space.members, ["kind"], ["movie_id"], count).drop("rank"))
     entry = F.struct(-at_decimals(F.col("score")), "movie_id", "title", genre_set().alias("genre_set"), "score")
     return materialize(

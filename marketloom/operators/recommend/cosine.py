@@ -6,6 +6,7 @@ are split by how many vectors hold them:
 * A rare feature has a bounded number of holders. :mod:`.audiences` finds each vector's best partners
   among those it shares one with.
 * Vectors that share only popular features are found by :mod:`.search`, on those features alone.
+  The few that have too many of them for one row stay rows, and meet their partners in a join.
 
 Nothing is lost: if a vector is not among the best by popular features alone, those that are rank above
 it with their complete similarity too.
@@ -16,12 +17,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.numeric import array_sum, at_decimals
-from marketloom.operators.common.joins import fits_broadcast, lookup_join, union_all
+from marketloom.functions.numeric import at_decimals
+from marketloom.operators.common.joins import fan_out_join, fits_broadcast, lookup_join, union_all
 from marketloom.operators.common.ordering import top_per_group
 from marketloom.operators.recommend.audiences import rare_feature_candidates
 from marketloom.operators.recommend.search import best_matches
-from marketloom.runtime import materialize
+from marketloom.runtime import fan_out, materialize
 
 # A feature is popular with more holders than the square root of all entries, kept within this range.
 POPULAR_RANGE = (64, 2048)
@@ -30,30 +31,57 @@ POPULAR_RANGE = (64, 2048)
 MOST_ENTRIES = 2048
 MOST_POPULAR_ENTRIES = 128
 
+# A long vector is also wide with more popular entries than this. They are then never gathered in one row.
+MOST_ENTRIES_IN_A_ROW = 4096
+
+_SHORTER, _LONGER = ("shorter", "feature", "weight"), ("longer", "feature", "other_weight")
+
 
 def _closest(pairs: DataFrame, count: int) -> DataFrame:
     return top_per_group(pairs, ["id"], [at_decimals(F.col("similarity")).desc(), "other"], count)
 
 
 def _profiles(entries: DataFrame) -> DataFrame:
-    """Per vector: its ``length``, whether it ``is_long``, and its popular ``features`` with their unit ``weights``."""
-    sizes = entries.groupBy("id").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"), F.count("*").alias("entries"))
+    """Per vector: its ``length``, ``breadth`` in popular entries, and whether it ``is_long``; stored.
+
+    Unless it is wide, it also has those entries as ``features`` with their unit ``weights``.
+    """
+    breadth = F.count("is_popular")
+    is_long = ((F.count("*") > MOST_ENTRIES) | (breadth > MOST_POPULAR_ENTRIES)).alias("is_long")
+    length = F.sqrt(F.sum(F.col("value") ** 2)).alias("length")
+    sizes = materialize(entries.groupBy("id").agg(length, breadth.alias("breadth"), is_long))
     popular = (
-        entries.where("is_popular")
+        lookup_join(entries.where("is_popular"), sizes.where(_is_wide()).select("id"), "id", "left_anti")
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("feature", "value"))).alias("popular"))
     )
-    return (
-        sizes.join(popular, "id", "left")
-        .withColumn("popular", F.coalesce("popular", F.array()))
-        .select(
-            "id",
-            "length",
-            ((F.col("entries") > MOST_ENTRIES) | (F.size("popular") > MOST_POPULAR_ENTRIES)).alias("is_long"),
-            F.col("popular.feature").alias("features"),
-            F.transform("popular.value", lambda value: value / F.col("length")).alias("weights"),
-        )
-    )
+    weights = F.transform("popular.value", lambda value: value / F.col("length")).alias("weights")
+    joined = sizes.join(popular, "id", "left").withColumn("popular", F.coalesce("popular", F.array()))
+    return materialize(joined.select(*sizes.columns, F.col("popular.feature").alias("features"), weights))
+
+
+def _is_wide() -> Column:
+    return F.col("breadth") > MOST_ENTRIES_IN_A_ROW
+
+
+def _unit_entries(entries: DataFrame, lengths: DataFrame) -> DataFrame:
+    """``id``, ``feature`` and ``weight`` of the vectors scaled to length 1, stored."""
+    scaled = lookup_join(entries, lengths.select("id", "length"), "id")
+    return materialize(scaled.select("id", "feature", (F.col("value") / F.col("length")).alias("weight")))
+
+
+def _products(rows: DataFrame) -> DataFrame:
+    """Per pair, the ``similarity`` and number of ``shared`` features, from a row per feature with both weights."""
+    similarity = F.sum(F.col("weight") * F.col("other_weight")).alias("similarity")
+    return rows.groupBy("id", "other").agg(similarity, F.count("*").alias("shared"))
+
+
+def _pair_products(pairs: DataFrame, units: DataFrame, ours_is_shorter: Column) -> DataFrame:
+    """:func:`_products` of stored pairs. The shorter vector's entries are looked up in the longer, which stays put."""
+    shorter = F.when(ours_is_shorter, F.col("id")).otherwise(F.col("other")).alias("shorter")
+    longer = F.when(ours_is_shorter, F.col("other")).otherwise(F.col("id")).alias("longer")
+    spelled_out = fan_out_join(pairs.select("id", "other", shorter, longer), units.toDF(*_SHORTER), "shorter")
+    return _products(lookup_join(spelled_out, units.toDF(*_LONGER), ["longer", "feature"]))
 
 
 def _with_both(pairs: DataFrame, profiles: DataFrame, part: Column | str) -> DataFrame:
@@ -64,33 +92,34 @@ def _with_both(pairs: DataFrame, profiles: DataFrame, part: Column | str) -> Dat
     return lookup_join(with_ours, parts.toDF("other", "theirs"), "other", is_small=is_small)
 
 
-def _complete_long_pairs(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add up the rows of each pair that has a long vector, and add what the two have in popular features."""
-    pairs = candidates.groupBy("id", "other").agg(*(F.sum(name).alias(name) for name in ("similarity", "shared")))
-    part = F.struct("is_long", F.map_from_arrays("features", "weights").alias("popular"))
-    products = F.map_zip_with("ours.popular", "theirs.popular", lambda _, ours, theirs: ours * theirs)
-    overlap = F.when(F.col("ours.is_long") | F.col("theirs.is_long"), F.array_compact(F.map_values(products)))
-    return (
-        _with_both(materialize(pairs), profiles, part)
-        .withColumn("overlap", overlap)
-        .select(
-            "id",
-            "other",
-            (F.col("similarity") + F.zeroifnull(array_sum("overlap"))).alias("similarity"),
-            (F.col("shared") + F.zeroifnull(F.array_size("overlap"))).alias("shared"),
-        )
-    )
-
-
 def _by_rare_features(entries: DataFrame, profiles: DataFrame, products: int, count: int) -> DataFrame:
-    """Each vector's best partners among those it shares a rare feature with, at their complete similarity."""
+    """Each vector's best partners among those it shares a rare feature with; see :func:`rare_feature_candidates`."""
     popular = F.when(~F.col("is_long"), F.arrays_zip("features", "weights")).alias("popular")
     rare = lookup_join(entries.where(F.col("is_popular").isNull()), profiles.select("id", "length", popular), "id")
-    candidates = rare_feature_candidates(rare.withColumn("weight", F.col("value") / F.col("length")), products, count)
-    return candidates if profiles.where("is_long").isEmpty() else _complete_long_pairs(candidates, profiles)
+    return rare_feature_candidates(rare.withColumn("weight", F.col("value") / F.col("length")), products, count)
+
+
+def _complete_long_pairs(candidates: DataFrame, profiles: DataFrame, popular_units: DataFrame) -> DataFrame:
+    """Add up the rows of each pair that has a long vector, and add what the two have in popular features."""
+
+    def per_pair(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("id", "other").agg(*(F.sum(name).alias(name) for name in ("similarity", "shared")))
+
+    pairs = materialize(per_pair(candidates))
+    long_pairs = _with_both(pairs, profiles, F.struct("is_long", "breadth")).where("ours.is_long OR theirs.is_long")
+    overlaps = _pair_products(materialize(long_pairs), popular_units, F.col("ours.breadth") <= F.col("theirs.breadth"))
+    return per_pair(pairs.unionByName(overlaps))
+
 
+def _with_wide_vectors(profiles: DataFrame, popular_units: DataFrame) -> DataFrame:
+    """Both directions of each pair in which a wide vector shares popular features, scored on those alone."""
+    wide = materialize(lookup_join(popular_units, profiles.where(_is_wide()).select("id"), "id", "left_semi"))
+    pairs = _products(fan_out_join(wide, popular_units.toDF("other", "feature", "other_weight"), "feature"))
+    pairs = pairs.where(F.col("id") != F.col("other"))
+    return pairs.union(pairs.select("other", "id", "similarity", "shared"))
 
-def _by_popular_features(profiles: DataFrame, known: DataFrame, count: int, slack: float) -> DataFrame:
+
+def _by_popular_features(profiles: DataFrame, known: DataFrame, count: int) -> DataFrame:
     """Each vector's best matches on popular features alone, as far as they can beat the ``known`` ones."""
     parts = profiles.where(F.size("features") > 0).select("id", "features", "weights")
     floors = known.where(F.col("rank") == count).select("id", F.col("similarity").alias("floor"))
@@ -98,7 +127,7 @@ def _by_popular_features(profiles: DataFrame, known: DataFrame, count: int, slac
     # Of equal vectors only the lowest ids can ever win a tie.
     targets = top_per_group(parts, ["features", "weights"], ["id"], count + 1).drop("rank")
     matches = (
-        best_matches(queries.withColumnRenamed("id", "query_id"), targets.withColumnRenamed("id", "target_id"), slack)
+        best_matches(queries.withColumnRenamed("id", "query_id"), targets.withColumnRenamed("id", "target_id"))
         .where((F.col("score") > 0) & (F.col("query_id") != F.col("target_id")))
         .select("query_id", "target_id", "score")
         .toDF("id", "other", "similarity")
@@ -119,16 +148,16 @@ def _strangers(profiles: DataFrame, known: DataFrame, count: int) -> DataFrame:
 
 
 def nearest_vectors(
-    entries: DataFrame, count: int, fill: bool = False, slack: float = 1.0, popular_above: int | None = None
+    entries: DataFrame, count: int, fill: bool = False, size: int | None = None, popular_above: int | None = None
 ) -> DataFrame:
     """The ``count`` most similar ``other`` vectors of each ``id``, ties at 9 decimals to the lower id.
 
     ``entries`` is a stored table of whole-number ``id`` and ``feature`` with a positive ``value``.
     ``shared`` counts common features. Vectors without one are listed only to ``fill`` short lists.
-    With a ``slack`` below 1, each rank's similarity is at least that share of the exact one.
+    ``size`` is the number of entries, if the caller knows it.
     """
     low, high = POPULAR_RANGE
-    popular_above = popular_above or min(max(math.isqrt(entries.count()), low), high)
+    popular_above = popular_above or min(max(math.isqrt(size or entries.count()), low), high)
     features = materialize(entries.groupBy("feature").agg(F.count("*").alias("holders")))
     holders = F.col("holders")
     is_popular = holders > popular_above
@@ -137,10 +166,17 @@ def nearest_vectors(
     ).first()
     popular = features.where(is_popular).select("feature", F.lit(True).alias("is_popular"))
     entries = lookup_join(entries, popular, "feature", "left")
-    profiles = materialize(_profiles(entries))
-
-    known = materialize(_closest(_by_rare_features(entries, profiles, products, count), count))
-    others = [_by_popular_features(profiles, known, count, slack)] if popular_count else []
+    profiles = _profiles(entries)
+    has_long, has_wide = profiles.agg(F.bool_or("is_long"), F.bool_or(_is_wide())).first()
+
+    candidates, others = _by_rare_features(entries, profiles, products, count), []
+    if has_long:
+        popular_units = _unit_entries(entries.where("is_popular"), profiles)
+        candidates = _complete_long_pairs(candidates, profiles, popular_units)
+        # A pair of two wide vectors comes twice.
+        others += [_closest(_with_wide_vectors(profiles, popular_units), 2 * count).drop("rank")] if has_wide else []
+    known = materialize(_closest(candidates, count))
+    others += [_by_popular_features(profiles, known, count)] if popular_count else []
     others += [_strangers(profiles, known, count)] if fill else []
     if others:
         candidates = (
@@ -150,4 +186,25 @@ def nearest_vectors(
             .agg(F.max("similarity").alias("similarity"), F.max("shared").alias("shared"))
         )
         known = _closest(candidates, count)
-    return known.select("id", "rank", "other", F.least("similarity", F.lit(1.0)).alias("similarity"), "shared")
+    return _as_lists(known)
+
+
+def _as_lists(closest: DataFrame) -> DataFrame:
+    return closest.select("id", "rank", "other", F.least("similarity", F.lit(1.0)).alias("similarity"), "shared")
+
+
+def nearly_nearest_vectors(entries: DataFrame, count: int, champions: int) -> DataFrame:
+    """Like :func:`nearest_vectors`, at a cost that is linear in the entries, but some neighbours may be missed.
+
+    A vector meets only the ``champions`` of each of its features, those who give it the most weight. As many of its
+    best candidates then get their true similarity.
+    """
+    length = F.sqrt(F.sum(F.col("value") ** 2)).alias("length")
+    sizes = materialize(entries.groupBy("id").agg(length, F.count("*").alias("entries")))
+    units = _unit_entries(entries, sizes)
+    leading = top_per_group(units, ["feature"], [at_decimals(F.col("weight")).desc(), "id"], champions)
+    leading = materialize(leading.drop("rank").toDF("other", "feature", "other_weight"))
+    met = _products(lookup_join(fan_out(units), leading, "feature").where(F.col("id") != F.col("other")))
+    shortlists = materialize(_closest(met, champions).select("id", "other"))
+    pairs = materialize(_with_both(shortlists, sizes, "entries"))
+    return _as_lists(_closest(_pair_products(pairs, units, F.col("ours") <= F.col("theirs")), count))

@@ -3,13 +3,13 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.numeric import at_decimals
-from marketloom.operators.common.joins import lookup_join
+from marketloom.operators.common.joins import fan_out_join, lookup_join, numbers_fit_broadcast
 from marketloom.operators.common.ordering import top_per_group
-from marketloom.operators.recommend.cosine import nearest_vectors
+from marketloom.operators.recommend.cosine import nearest_vectors, nearly_nearest_vectors
 from marketloom.operators.recommend.ratings import dense_numbers, title_ratings
 from marketloom.runtime import materialize, task_count
 
@@ -20,16 +20,20 @@ _VOTES_PER_TASK = (200_000, 4_000_000)
 
 @dataclass(frozen=True)
 class RatingMatrix:
-    """Mean ratings per user and title. Titles travel as numbers that sort as their texts do."""
+    """Mean ratings per user and title. Titles travel as numbers that sort as their texts do.
+
+    ``size`` is the number of cells.
+    """
 
     cells: DataFrame
     titles: DataFrame
+    size: int
 
     @classmethod
     def of(cls, movies: DataFrame, ratings: DataFrame) -> Self:
         titles = dense_numbers(movies, "title", "title_no")
-        cells = title_ratings(lookup_join(movies, titles, "title"), ratings, "title_no").drop("n_ratings")
-        return cls(materialize(cells), titles)
+        cells = materialize(title_ratings(lookup_join(movies, titles, "title"), ratings, "title_no").drop("n_ratings"))
+        return cls(cells, titles, cells.count())
 
     def vectors(self, owner: str, feature: str) -> DataFrame:
         """The matrix read by rows or by columns, as entries of sparse vectors."""
@@ -40,15 +44,21 @@ class RatingMatrix:
         return lookup_join(frame, self.titles.select("title_no", "title").toDF(number, name), number)
 
 
-def similar_users(matrix: RatingMatrix, count: int = 30, fill: bool = False, slack: float = 1.0) -> DataFrame:
+def similar_users(matrix: RatingMatrix, count: int = 30, fill: bool = False) -> DataFrame:
     """Each user's most similar users by the cosine of their ratings."""
-    nearest = nearest_vectors(matrix.vectors("user_id", "title_no"), count, fill, slack)
+    nearest = nearest_vectors(matrix.vectors("user_id", "title_no"), count, fill, matrix.size)
     return nearest.toDF("user_id", "rank", "neighbour_id", "similarity", "common_titles")
 
 
+def nearly_similar_users(matrix: RatingMatrix, count: int, champions: int) -> DataFrame:
+    """Each user's most similar users among the ``champions`` of the titles they rated."""
+    nearest = nearly_nearest_vectors(matrix.vectors("user_id", "title_no"), count, champions)
+    return nearest.drop("shared").toDF("user_id", "rank", "neighbour_id", "similarity")
+
+
 def similar_titles(matrix: RatingMatrix, count: int = 10) -> DataFrame:
     """Each rated title's most similar titles; those without a common rater fill short lists."""
-    nearest = nearest_vectors(matrix.vectors("title_no", "user_id"), count, fill=True)
+    nearest = nearest_vectors(matrix.vectors("title_no", "user_id"), count, fill=True, size=matrix.size)
     named = matrix.with_title(matrix.with_title(nearest, "id", "title"), "other", "similar_title")
     return named.select("title", "rank", "similar_title", "similarity")
 
@@ -76,23 +86,24 @@ def similar_to_title(matrix: RatingMatrix, title: str, count: int = 10) -> DataF
 def _neighbours_ratings(matrix: RatingMatrix, neighbours: DataFrame, fewest_raters: int) -> DataFrame:
     """The neighbours' ratings of every title that could reach ``fewest_raters`` for a user.
 
-    The few most prolific users cannot get a title there by themselves. So their ratings are only looked
+    A user's few most prolific neighbours cannot get a title there by themselves. So their ratings are only looked
     up for titles that another neighbour has rated, instead of being copied whole to everyone near them.
     """
-    theirs = matrix.cells.withColumnRenamed("user_id", "neighbour_id")
-    sizes = theirs.groupBy("neighbour_id").count().where(F.col("count") > PROLIFIC_ABOVE)
-    prolific = [row.neighbour_id for row in sizes.orderBy(F.desc("count")).take(max(fewest_raters - 1, 0))]
-    is_prolific = F.col("neighbour_id").isin(prolific)
-    usual = lookup_join(neighbours.where(~is_prolific), theirs, "neighbour_id")
-    if not prolific:
-        return usual
-    wanted = usual.select("user_id", "title_no").distinct().join(neighbours.where(is_prolific), "user_id")
-    return usual.unionByName(wanted.join(theirs, ["neighbour_id", "title_no"]))
+    theirs, is_small = matrix.cells.withColumnRenamed("user_id", "neighbour_id"), numbers_fit_broadcast(matrix.size, 3)
+    prolific = materialize(theirs.groupBy("neighbour_id").count().where(F.col("count") > PROLIFIC_ABOVE))
+    if prolific.isEmpty():
+        return fan_out_join(neighbours, theirs, "neighbour_id", is_small)
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("count"), "neighbour_id"))
+    looked_up = (F.col("count").isNotNull() & (place < fewest_raters)).alias("is_looked_up")
+    marked = materialize(lookup_join(neighbours, prolific, "neighbour_id", "left").select(*neighbours.columns, looked_up))
+    usual = fan_out_join(marked.where("NOT is_looked_up"), theirs, "neighbour_id", is_small)
+    wanted = usual.select("user_id", "title_no").distinct().join(marked.where("is_looked_up"), "user_id")
+    return usual.unionByName(lookup_join(wanted, theirs, ["neighbour_id", "title_no"], is_small=is_small))
 
 
 def neighbours_choice(matrix: RatingMatrix, count: int = 10, neighbours: int = 30, fewest_raters: int = 5) -> DataFrame:
     """Unseen titles by the similarity-weighted mean rating of those neighbours who rated them."""
-    tasks = task_count(matrix.cells.sparkSession, neighbours * matrix.cells.count(), *_VOTES_PER_TASK)
+    tasks = task_count(matrix.cells.sparkSession, neighbours * matrix.size, *_VOTES_PER_TASK)
     nearest = materialize(similar_users(matrix, neighbours, fill=True).select("user_id", "neighbour_id", "similarity"))
     candidates = (
         _neighbours_ratings(matrix, nearest.repartition(tasks, "user_id"), fewest_raters)

@@ -10,7 +10,7 @@ from marketloom.operators.common.joins import lookup_join
 from marketloom.operators.common.ordering import row_numbers, top_per_group
 from marketloom.operators.recommend.genres import GenreSpace, genre_set, shared_genres
 from marketloom.operators.recommend.ratings import valid_ratings
-from marketloom.operators.recommend.search import best_matches
+from marketloom.operators.recommend.search import best_matches_by_term
 from marketloom.runtime import local_table, materialize
 
 
@@ -82,7 +82,7 @@ def closest_to_taste(space: GenreSpace, favourites: DataFrame, count: int = 10)
     )
     queries = _taste_profiles(space, liked_kinds).join(demand, "user_id").withColumnRenamed("user_id", "query_id")
     matches = (
-        best_matches(queries.drop("favourites"), space.as_targets())
+        best_matches_by_term(queries.drop("favourites"), space.as_targets())
         .select(F.col("query_id").alias("user_id"), F.col("target_id").alias("kind"), "score")
         .withColumn("closeness", at_decimals(F.col("score")).cast("long"))
         .join(liked_kinds.drop("liking"), ["user_id", "kind"], "left")

@@ -134,12 +134,13 @@ def user_neighbours(spark: SparkSession, data_dir: str, count: int = 30) -> Data
     return neighbourhood.similar_users(_rating_matrix(spark, data_dir), count)
 
 
-def user_neighbours_approx(spark: SparkSession, data_dir: str, count: int = 30, quality: float = 0.85) -> DataFrame:
-    """Find nearly the most similar users, ending the search through the audiences of hit titles early.
+def user_neighbours_approx(spark: SparkSession, data_dir: str, count: int = 30, champions: int = 60) -> DataFrame:
+    """Find nearly the most similar users, at a cost that grows only as fast as the ratings do.
 
-    Similarities are true ones, and at every rank at least ``quality`` times that of the exact list.
+    Users are compared only with the ``champions`` of each title they rated, those for whom it weighs most.
+    Similarities are true ones, but a neighbour who is nowhere a champion is missed.
     """
-    return neighbourhood.similar_users(_rating_matrix(spark, data_dir), count, slack=quality).drop("common_titles")
+    return neighbourhood.nearly_similar_users(_rating_matrix(spark, data_dir), count, max(champions, count + 1))
 
 
 def user_based_recommendations(

@@ -136,6 +136,20 @@ def test_pieces_grow_so_that_few_keys_are_hot_and_none_is_left_larger_than_a_pie
     assert as_tuples(joins.hot_keys(rows, ["key"])) == [(24, 5)]
 
 
+def test_a_key_with_many_rows_on_both_sides_is_joined_in_cells(spark, large_tables):
+    left = spark.range(40).select(F.col("id").alias("a"), F.least("id", F.lit(3)).alias("key"))
+    right = spark.range(30).select(F.col("id").alias("b"), F.least("id", F.lit(3)).alias("key"))
+    joined = joins.fan_out_join(left, right, "key").withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(joined[["key", "a", "b"]].itertuples(index=False)) == sorted(as_tuples(left.join(right, "key")))
+    assert joined.task.value_counts().max() < len(joined) / 3
+
+
+def test_long_ranges_of_numbers_are_whole(spark, monkeypatch):
+    monkeypatch.setattr(joins, "NUMBERS_PER_PIECE", 4)
+    numbered = joins.with_numbers_below(spark.range(1, 10, 4), F.col("id"), "number")
+    assert_rows(numbered, [(count, number) for count in (1, 5, 9) for number in range(count)])
+
+
 def test_the_content_hash_takes_maps_and_tells_where_the_null_is(spark):
     rows = table(spark, "`a.b` int, c int, d map<int, int>", [(1, None, {1: 2}), (None, 1, {1: 2}), (None, 1, {1: 3})])
     assert rows.select(joins.content_hash(rows)).distinct().count() == 3

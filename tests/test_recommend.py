@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketloom.operators.recommend import audiences, cosine, factors, neighbourhood
+from marketloom.errors import TooLargeError
+from marketloom.operators.recommend import audiences, cosine, factors, neighbourhood, search
 from marketloom.operators.recommend.evaluation import hold_out, rating_rmse
 from marketloom.operators.recommend.factors import FactorModel, FactorSettings
 from marketloom.operators.recommend.search import best_matches
@@ -102,7 +103,9 @@ def test_genre_map_is_the_principal_plane_of_the_term_vectors(spark, odd_data):
     assert places.to_numpy() == pytest.approx(expected, abs=1e-9)
 
 
-def test_nearest_vectors_are_exact_with_hit_features_long_vectors_and_many_shards(spark, monkeypatch):
+@pytest.mark.parametrize("in_a_row", [3, 4096], ids=["wide", "long"])
+def test_nearest_vectors_are_exact_with_hit_features_long_vectors_and_many_shards(spark, monkeypatch, in_a_row):
+    monkeypatch.setattr(cosine, "MOST_ENTRIES_IN_A_ROW", in_a_row)
     monkeypatch.setattr(cosine, "MOST_ENTRIES", 12)
     monkeypatch.setattr(cosine, "MOST_POPULAR_ENTRIES", 3)
     monkeypatch.setattr(audiences, "PRODUCTS_PER_TASK", (100, 1000))
@@ -151,10 +154,37 @@ def test_pruning_loses_nothing_with_negative_weights_and_queries_of_any_length(s
     assert_rows(best_matches(queries, targets, block_targets=4), expected)
 
 
-def test_approximate_neighbours_keep_their_promise_at_every_rank(spark, odd_data):
-    found = jobs.user_neighbours_approx(spark, odd_data).toPandas().set_index(["user_id", "rank"]).sort_index()
-    exact = run_sql(sql.SIMILAR_USERS, odd_data).to_pandas().set_index(["user_id", "rank"]).sort_index()
-    assert (found.similarity / exact.similarity).between(0.85, 1 + 1e-9).all()
+def test_term_bounds_skip_most_blocks_and_lose_nothing(spark, monkeypatch):
+    draw, vectors = np.random.default_rng(7), np.zeros((400, 201))
+    for row in vectors[2:]:
+        row[draw.choice(5, 2) + 5 * draw.integers(40)] = draw.random(2)
+        row /= np.linalg.norm(row)
+    vectors[1, 200] = 1
+    rows = [(number, row.nonzero()[0].tolist(), row[row > 0], 3) for number, row in enumerate(vectors)]
+    queries, visits, search_blocks = table(spark, QUERY_COLUMNS, rows), [], search._search_blocks
+
+    def counting(planned, **tiles):
+        visits.append(planned.count())
+        return search_blocks(planned, **tiles)
+
+    monkeypatch.setattr(search, "_search_blocks", counting)
+    found = search.best_matches_by_term(queries, queries.withColumnRenamed("query_id", "target_id"), block_targets=25)
+    expected = [
+        (query, target, scores[target], rank)
+        for query, scores in enumerate(vectors @ vectors.T)
+        for rank, target in enumerate(best_columns(scores, 3), 1)
+    ]
+    assert_rows(found, expected)
+    assert sum(visits) < 400 * 16 / 8
+
+
+def test_approximate_neighbours_have_true_similarities_that_come_close_to_the_best(spark, medium_data):
+    found = jobs.user_neighbours_approx(spark, medium_data, champions=31).toPandas()
+    exact = run_sql(sql.SIMILAR_USERS, medium_data).to_pandas()
+    shares = (found.groupby("user_id").similarity.sum() / exact.groupby("user_id").similarity.sum()).fillna(0)
+    assert 0.85 <= shares.mean() < 0.999 and shares.max() <= 1 + 1e-9
+    both = found.merge(exact, on=["user_id", "neighbour_id"])
+    assert both.similarity_x.to_numpy() == pytest.approx(both.similarity_y.to_numpy())
 
 
 def test_the_list_of_one_title_is_its_part_of_all_lists(spark, odd_data):
@@ -207,6 +237,35 @@ def test_factors_still_find_planted_tastes_when_every_movie_is_split(spark, monk
     assert model.predict(ratings).agg(rating_rmse()).first()[0] < 0.5
 
 
+def test_a_split_movie_gets_the_exact_least_squares_factors(spark, monkeypatch):
+    monkeypatch.setattr(factors, "RATINGS_PER_NUMBER", 15)
+    stars = np.random.default_rng(8).integers(1, 6, (50, 4)).astype(float)
+    ratings = table(spark, RATING_COLUMNS, [(*pair, value) for pair, value in np.ndenumerate(stars)]).repartition(3)
+    model = factors.fit_factor_model(ratings, FactorSettings(factors=2, passes=2))
+    users, movies = model.users.orderBy("user_id").toPandas(), model.movies.orderBy("movie_id").toPandas()
+    tastes = np.stack(users.user_factors)
+    left_over = stars - model.mean - np.add.outer(users.user_bias.to_numpy(), movies.movie_bias.to_numpy())
+    exact = np.linalg.solve(tastes.T @ tastes + 0.2 * 50 * np.eye(2), tastes.T @ left_over)
+    assert np.stack(movies.movie_factors) == pytest.approx(exact.T)
+
+
+def test_too_many_ids_are_refused_before_any_fitting(spark, monkeypatch):
+    monkeypatch.setattr(factors, "MOST_NUMBERS", 1)
+    monkeypatch.delattr(factors, "fit_biases")
+    with pytest.raises(TooLargeError, match="more than 1 users"):
+        factors.fit_factor_model(table(spark, RATING_COLUMNS, [(1, 1, 5.0), (2, 1, 3.0)]))
+
+
+def test_two_passes_of_biases_worked_by_hand_when_nothing_can_be_broadcast(spark, tmp_path, large_tables):
+    # The mean is 4. User 1 gives 5 to twenty movies and user 2 gives 3 to twenty others, so the two mirror each other.
+    ratings = [(1 + movie // 20, movie, 5.0 - 2 * (movie // 20), None) for movie in range(40)]
+    movie = (1 - 20 * (1 - 1 / 11) / 30) / 11
+    user = 20 * (1 - movie) / 30
+    found = jobs.rating_bias_baseline(spark, data_folder(tmp_path, ratings=ratings), passes=2).where("id IN (1, 2, 39)")
+    movies = [("movie", number, 1, bias, 4.0) for number, bias in [(1, movie), (2, movie), (39, -movie)]]
+    assert_rows(found, [("user", 1, 20, user, 4.0), ("user", 2, 20, -user, 4.0), *movies])
+
+
 def test_the_held_out_share_is_exact_even_if_most_ratings_are_copies(spark, many_partitions):
     ratings = table(spark, RATING_COLUMNS, [(1, 1, 5.0)] * 300 + [(user, 2, 3.0) for user in range(100)])
     assert hold_out(ratings, 0.25).agg(F.count("*"), F.count_if("is_test")).first() == (400, 100)
