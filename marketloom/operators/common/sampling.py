@@ -4,6 +4,7 @@
 shares are then plain conditions on that place, so they agree on every run and after any retry.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,14 @@ def random_order(keys: Sequence[str], seed: int = DEFAULT_SEED) -> list[Column |
     return [F.xxhash64(F.lit(seed), *keys), *keys]
 
 
+def draws_for(tolerance: float) -> int:
+    """The random rows it takes for three standard errors to lie within ``tolerance``.
+
+    That holds for any share, and for the mean of any value whose standard deviation is at most 0.5.
+    """
+    return math.ceil((3 * 0.5 / tolerance) ** 2)
+
+
 def draw_rows(stored: DataFrame, keys: Sequence[str], count: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """``count`` rows picked at random, the same on every run.
 

@@ -6,10 +6,12 @@ work done row by row, so that going over it again costs a scan and no shuffle.
 
 import math
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import batched
 from typing import TypeVar
 
 import pyarrow as pa
@@ -26,6 +28,9 @@ Store = Callable[[DataFrame], DataFrame]
 
 CONCURRENT_ACTIONS = 8
 
+# Boosting passes over its rows once per level of every tree, so tasks with fewer rows would be all overhead.
+TREE_ROWS_PER_TASK = (30_000, 2_000_000)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that all executors can reach.
@@ -135,3 +140,15 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def timed(action: Callable[[], Result]) -> tuple[Result, float]:
+    """The result of an action, and the seconds it took."""
+    start = time.perf_counter()
+    return action(), time.perf_counter() - start
+
+
+def in_batches(stored: DataFrame, size: int) -> Iterator[tuple[Row, ...]]:
+    """The rows of a stored table, so many at a time, for when each of them is a question to put to a whole table."""
+    parts = max(1, math.ceil(stored.count() / size))
+    return batched(stored.repartition(parts).toLocalIterator(), size)
