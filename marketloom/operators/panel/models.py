@@ -1,27 +1,21 @@
 """Tree forecasts from a stored feature table with levels and store facts."""
 
+import warnings
 from collections.abc import Sequence
-from dataclasses import replace
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.accuracy import error_measures, miss_pct
 from marketloom.functions.dates import WEEKS_PER_YEAR
-from marketloom.operators.boosting.ensemble import Ensemble
-from marketloom.operators.boosting.progress import BoostSettings
-from marketloom.operators.boosting.training import BoostTask, fit_ensembles
-from marketloom.operators.common.sampling import DEFAULT_SEED
 from marketloom.operators.panel.features import CALENDAR, IDENTITY, RELATIVE_LAGS, STORE_FACTS, trend_line
-from marketloom.operators.series.weekly import QUARTER, SERIES_KEYS
+from marketloom.operators.panel.trees import DEPTH, ROW_KEYS, Target, TreeForecast, boosted_trees, fit_trees
+from marketloom.operators.series.weekly import QUARTER
 from marketloom.runtime import materialize
 
-FORECAST_TREES = BoostSettings(trees=120, depth=6, learning_rate=0.1, feature_share=0.8)
 MOST_TREES = 600
 SMALL_SALES = 100
-ROW_KEYS = (*SERIES_KEYS, "week_date")
 
 
 def in_split(*names: str) -> Column:
@@ -32,53 +26,24 @@ def _features_of(grain: str) -> tuple[str, ...]:
     return CALENDAR + RELATIVE_LAGS + IDENTITY[grain]
 
 
-def sales_forecast(model: Ensemble) -> Column:
-    """The forecast in money of a model that learned multiples of the level."""
-    return model.prediction() * F.col("level")
+def fit_store_model(stores: DataFrame, depth: int = DEPTH, most_trees: int = MOST_TREES) -> TreeForecast:
+    """One model for all stores, stopped when its validation error stops improving. Warns if ``most_trees`` stops it."""
+    before_test, trees = stores.where(~in_split("test")), boosted_trees(most_trees, depth)
+    model = fit_trees(trees, before_test, _features_of("store"), Target.of(relative=True), in_split("validation"))
+    if model.trees == most_trees:
+        warnings.warn(f"the validation error was still falling at most_trees={most_trees}", stacklevel=2)
+    return model
 
 
-def fit_store_models(stores: DataFrame, depths: Sequence[int] = (FORECAST_TREES.depth,)) -> list[Ensemble]:
-    """One model for all stores per depth, each stopped when its validation error stops improving."""
-    tasks = [
-        BoostTask(
-            _features_of("store"),
-            "relative_sales",
-            learns_from=in_split("train"),
-            settings=replace(FORECAST_TREES, trees=MOST_TREES, depth=depth),
-            validates_on=in_split("validation"),
-        )
-        for depth in depths
-    ]
-    return fit_ensembles(stores.where(~in_split("test")), ROW_KEYS, tasks)
+def fit_grain_model(estimator: GBTRegressor | RandomForestRegressor, rows: DataFrame, grain: str) -> TreeForecast:
+    """One model for all series of a grain, from everything before the test."""
+    return fit_trees(estimator, rows.where(~in_split("test")), _features_of(grain), Target.of(relative=True))
 
 
-def fit_grain_model(rows: DataFrame, grain: str) -> Ensemble:
-    """One boosted model for all series of a grain, from everything before the test."""
-    task = BoostTask(_features_of(grain), "relative_sales", F.lit(True), FORECAST_TREES)
-    return fit_ensembles(rows.where(~in_split("test")), ROW_KEYS, [task])[0]
-
-
-def forest_forecasts(rows: DataFrame, grain: str) -> DataFrame:
-    """The test rows of a grain with the forecast of a random ``forest`` fitted on everything before them."""
-    train, test = rows.where(~in_split("test")), rows.where(in_split("test"))
-    if train.isEmpty():
-        return test.withColumn("forest", F.lit(0.0))
-    # Spark's trees take no nulls; unknown types and sizes get a value below all known ones.
-    values = (F.coalesce(F.col(name).cast("double"), F.lit(-1.0)) for name in _features_of(grain))
-    vector = array_to_vector(F.array(*values))
-    forest = RandomForestRegressor(labelCol="relative_sales", numTrees=30, maxDepth=8, seed=DEFAULT_SEED)
-    predicted = forest.fit(train.withColumn("features", vector)).transform(test.withColumn("features", vector))
-    return predicted.select(*test.columns, (F.col("prediction") * F.col("level")).alias("forest"))
-
-
-def held_out_forecasts(rows: DataFrame, model: Ensemble, keys: Sequence[str]) -> DataFrame:
+def held_out_forecasts(rows: DataFrame, model: TreeForecast, keys: Sequence[str]) -> DataFrame:
     """Each test week's sales, those of a year earlier, and the model's forecast one week ahead."""
-    return rows.where(in_split("test")).select(
-        *keys,
-        "week_date",
-        F.col("sales").alias("actual"),
-        F.col("lag_52").alias("seasonal_naive"),
-        sales_forecast(model).alias("forecast"),
+    return model.predict(rows.where(in_split("test"))).select(
+        *keys, "week_date", F.col("sales").alias("actual"), F.col("lag_52").alias("seasonal_naive"), "forecast"
     )
 
 
@@ -125,13 +90,12 @@ def hybrid_forecasts(stores: DataFrame, test_weeks: int = QUARTER) -> DataFrame:
         raise ValueError(f"test_weeks must lie between 1 and {WEEKS_PER_YEAR}")
     training = F.col("weeks_ago") >= test_weeks
     slope, trend = trend_line(training)
-    lined = stores.withColumns({"slope": slope, "trend": trend, "left_over": F.col("sales") - trend})
-    lined = materialize(lined.dropna(subset="slope"))
-    task = BoostTask(CALENDAR + STORE_FACTS, "left_over", F.lit(True), FORECAST_TREES)
-    (model,) = fit_ensembles(lined.where(training), ROW_KEYS, [task])
+    lined = materialize(stores.withColumns({"slope": slope, "trend": trend}).dropna(subset="slope"))
+    left_over = Target.of(relative=False, baseline=F.col("trend"))
+    model = fit_trees(boosted_trees(), lined.where(training), CALENDAR + STORE_FACTS, left_over)
     return (
-        lined.where(~training)
-        .withColumn("remainder", model.prediction())
+        model.predict(lined.where(~training))
+        .withColumn("remainder", F.col("forecast") - F.col("trend"))
         .select("store", "week_date", F.col("sales").alias("actual"), "slope", "trend", "remainder")
         .withColumn("forecast", F.col("trend") + F.col("remainder"))
     )

@@ -279,7 +279,7 @@ def lookalike_lapse_scores(
     past = materialize(lookalike.with_model_features(lookalike.training_set(valid, timeline)))
     held_out = keyed_uniform("holdout", "customer_id") < test_share
     fits = [(Candidate("logistic"), rows) for rows in (F.lit(True), ~held_out)]
-    model, tested = fit_models(past, ["customer_id"], lookalike.MODEL_FEATURES, "lapsed", fits)
+    model, tested = fit_models(past, lookalike.MODEL_FEATURES, "lapsed", fits)
     present = model.score(lookalike.with_model_features(lookalike.behaviour_in(valid, timeline.present())))
     scores, _ = Outputs(spark, out_dir).publish_all(
         lapse_scores=present.select(

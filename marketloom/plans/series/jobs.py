@@ -14,7 +14,7 @@ from marketloom.operators.common.joins import union_all
 from marketloom.operators.series import additive, backtest, diagnostics, events, smoothing, weekly
 from marketloom.operators.series.arima import seasonal_arima_fit
 from marketloom.operators.series.weekly import QUARTER
-from marketloom.runtime import fan_out, materialize
+from marketloom.runtime import fan_out, materialize, timed
 from marketloom.sources.stored import Outputs
 from marketloom.sources.tables import read_table
 
@@ -161,10 +161,10 @@ def holt_winters_forecast(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Forecast each series' last quarter by smoothing its own level, trend and yearly season.
 
     One row per series and test week. Publishes the weekly ``holt_winters_parts`` and a
-    ``holt_winters_summary``.
+    ``holt_winters_summary`` with the number of models, their error and the seconds it took to fit them.
     """
     tests, fit = _model_holdouts(_stored_series(spark, data_dir)), F.col("fit")
-    fitted = materialize(tests.withColumn("fit", smoothing.holt_winters_fit(F.col("history"))))
+    fitted, seconds = timed(lambda: materialize(tests.withColumn("fit", smoothing.holt_winters_fit(F.col("history")))))
     weeks = backtest.held_out_weeks(
         fitted,
         smoothing.holt_winters_ahead(fit, QUARTER),
@@ -174,9 +174,10 @@ def holt_winters_forecast(spark: SparkSession, data_dir: str, out_dir: str | Non
         level=F.element_at(fit.levels, -1),
         trend=F.element_at(fit.trends, -1),
     )
+    summary = weeks.agg((F.count("*") / QUARTER).cast("long").alias("models"), mape().alias("mape"))
     Outputs(spark, out_dir).publish_all(
         holt_winters_parts=smoothing.holt_winters_parts(fitted),
-        holt_winters_summary=weeks.agg((F.count("*") / QUARTER).cast("long").alias("models"), mape().alias("mape")),
+        holt_winters_summary=summary.withColumn("seconds", F.lit(seconds)),
     )
     return weeks
 

@@ -97,11 +97,9 @@ def test_outlook_follows_the_breslow_baseline_and_can_be_redrawn(spark, odd_data
     keys = [customers[key] for key in KEYS]
     assert_rows(outlook.drop("tenure", "churn"), zip(*keys, chances[6], chances[12], chances[24], medians))
 
-    whole_curves = model.curves(read_table(spark, odd_data, "subscribers").dropna(), KEYS)
-    assert_rows(
-        whole_curves.groupBy(*KEYS).agg(curves.survival_at(20), curves.median_lifetime()),
-        zip(*keys, chances[13], medians),
-    )
+    for model_dir in (None, str(tmp_path)):
+        whole_curves = jobs.survival_customer_curves(spark, odd_data, model_dir).groupBy(*KEYS)
+        assert_rows(whole_curves.agg(curves.survival_at(20), curves.median_lifetime()), zip(*keys, chances[13], medians))
 
 
 def test_ranker_is_the_least_squares_fit_over_all_comparable_pairs(spark, odd_data, customers, design):
