@@ -87,7 +87,8 @@ def packed_pieces(
 
 
 def _listed(spans: Column | str) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
 
 
 def _count(kind: str) -> Column:

@@ -86,7 +86,7 @@ def _merge(matches: DataFrame, limit: int) -> DataFrame:
 
 
 def _places(points: DataFrame, longest: float, search: Search) -> DataFrame:
-    """For each point and ``curve``, its ``place``, which counts the indexed vectors up to it, and a query's ``turn``."""
+    """Per point and ``curve``: how many vectors come up to it, its ``place``, and how many queries, its ``turn``."""
     sample = draw_rows(points.where(F.col("indexed") == 1), ["vec_id"], search.sample_rows, search.seed).toArrow()
     curves = Curves.fit(on_sphere(as_matrix(sample["vector"]), longest), search.curves, search.axes, search.seed)
 

@@ -16,7 +16,8 @@ from tests.llm import plain
 from tests.llm.support import corpus_folder, documents, odd_rows, prose, rows_of, with_extras
 from tests.support import as_tuples, assert_rows, physical_plan, table
 
-PIECES = [*"  ..--@@++()_%aé😀\n019", "255", "256", "007", "a@b.c", "1.2.3.4", "4111 1111 1111 1111", "+1 (555) 010-9999"]
+PIECES = [*"  ..--@@++()_%aé😀\n019", "255", "256", "007", "a@b.c", "1.2.3.4"]
+PIECES += ["4111 1111 1111 1111", "+1 (555) 010-9999"]
 
 
 def mentions(spark, texts):
@@ -49,10 +50,11 @@ def test_terms_are_marked_exactly_where_their_disclosure_reaches_the_limit(spark
     entities = [re.search(r"u\d@example.org", text) for text in texts]
     terms = [list(re.finditer(r"\w+", re.sub(r"u\d@example.org", " " * 14, text))) for text in texts]
     near = [
-        {(entity[0], term[0]) for term in found if term.start() >= entity.start() - 30 and term.end() <= entity.end() + 30}
+        {(entity[0], term[0]) for term in found if entity.start() - 30 <= term.start() < term.end() <= entity.end() + 30}
         for entity, found in zip(entities[:30], terms)
     ]
-    together, of_entity = Counter(pair for pairs in near for pair in pairs), Counter(match[0] for match in entities[:30])
+    together = Counter(pair for pairs in near for pair in pairs)
+    of_entity = Counter(match[0] for match in entities[:30])
     of_term = Counter(term for found in terms for term in {match[0] for match in found})
 
     def reveals(entity, term):
@@ -60,7 +62,7 @@ def test_terms_are_marked_exactly_where_their_disclosure_reaches_the_limit(spark
         return information >= policy.max_disclosure * math.log(90 / of_entity[entity])
 
     revealing = [{term for entity, term in pairs if reveals(entity, term)} for pairs in near]
-    expected = [(number, *term.span()) for number in range(30) for term in terms[number] if term[0] in revealing[number]]
+    expected = [(row, *term.span()) for row in range(30) for term in terms[row] if term[0] in revealing[row]]
     spans = find_personal_data(documents(spark, rows_of(texts)), policy).select("doc_id", F.inline("spans"))
     assert 20 < len(expected) < 150
     assert_rows(spans.where("kind = 'term'").select("doc_id", "start", "end"), expected)

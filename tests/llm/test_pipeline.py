@@ -37,8 +37,11 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert ids(private) == ids(distinct) and all(row[4] == len(row[1]) and "@" not in row[1] for row in private)
     assert set(mixed) <= set(private) and len(mixed) > len(private)
     encoded = plain.token_ids(Vocabulary.load(*jobs.PACKING_VOCABULARY), [row[1] for row in mixed])
-    pieces = [(row[0], ids[start : start + 4096]) for row, ids in zip(mixed, encoded) for start in range(0, len(ids), 4096)]
-    assert Counter((row[0], row[4]) for row in packed) == Counter((doc, plain.checksum(ids)) for doc, ids in pieces)
+    assert Counter((row[0], row[4]) for row in packed) == Counter(
+        (row[0], plain.checksum(tokens[start : start + 4096]))
+        for row, tokens in zip(mixed, encoded)
+        for start in range(0, len(tokens), 4096)
+    )
 
 
 def test_no_documents_give_no_pieces(spark, tmp_path):

@@ -56,7 +56,8 @@ def test_the_first_rule_that_holds_is_named_and_unknown_values_meet_none(spark):
     high, low = Condition("a", True, 1.0), Condition("b", False, 0.5)
     rules = DecisionList((Rule((high, low)), Rule((high,))))
     rows = examples(spark, [(2, 0.5, 0), (2, None, 0), (1, 0, 0), (math.nan, 0, 0)], [False] * 4)
-    assert_rows(rows.select(rules.first_match(F.col("features"))), [("a > 1.0 AND b <= 0.5",), ("a > 1.0",), *[(None,)] * 2])
+    matches = rows.select(rules.first_match(F.col("features")))
+    assert_rows(matches, [("a > 1.0 AND b <= 0.5",), ("a > 1.0",), (None,), (None,)])
 
 
 def test_junk_like_the_labelled_goes_and_odd_rows_keep_their_columns(spark):

@@ -22,7 +22,7 @@ def expected(rows):
     groups = plain.hamming_groups(fingerprints, 2)
 
     def smallest_id(group):
-        return min((row[0] for row, own in zip(rows, fingerprints) if own in group and row[0] is not None), default=None)
+        return min({row[0] for row, own in zip(rows, fingerprints) if own in group} - {None}, default=None)
 
     return [(row[0], f"{own:016x}", smallest_id(groups[own])) for row, own in zip(rows, fingerprints)]
 
@@ -47,7 +47,8 @@ def test_balls_of_half_the_radius_lose_no_link_and_add_none(spark, distance):
     distinct = table(spark, "fingerprint long", [(value,) for value in set(values)])
     components = connected_components(simhash.fingerprint_links(distinct, distance))
     found = renamed_nodes(distinct.withColumn("group", F.col("fingerprint")), "group", components).toPandas()
-    assert set(found.groupby("group").fingerprint.agg(frozenset)) == set(plain.hamming_groups(values, distance).values())
+    groups = found.groupby("group").fingerprint.agg(frozenset)
+    assert set(groups) == set(plain.hamming_groups(values, distance).values())
 
 
 def test_no_documents(spark):
