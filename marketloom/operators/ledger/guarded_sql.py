@@ -73,7 +73,8 @@ def run_read_only(spark: SparkSession, text: str) -> Outcome:
         return Outcome("empty", None, "Nothing to run.")
     try:
         counted = Observation()
-        read_only_query(spark, text).observe(counted, F.count("*").alias("rows")).write.save(format="noop", mode="append")
+        result = read_only_query(spark, text).observe(counted, F.count("*").alias("rows"))
+        result.write.save(format="noop", mode="append")
         rows = counted.get["rows"]
     except WriteRefusedError as refusal:
         return Outcome("refused", None, f"Refused: {refusal}.")

@@ -95,7 +95,8 @@ def _neighbours_ratings(matrix: RatingMatrix, neighbours: DataFrame, fewest_rate
         return fan_out_join(neighbours, theirs, "neighbour_id", is_small)
     place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("count"), "neighbour_id"))
     looked_up = (F.col("count").isNotNull() & (place < fewest_raters)).alias("is_looked_up")
-    marked = materialize(lookup_join(neighbours, prolific, "neighbour_id", "left").select(*neighbours.columns, looked_up))
+    with_sizes = lookup_join(neighbours, prolific, "neighbour_id", "left")
+    marked = materialize(with_sizes.select(*neighbours.columns, looked_up))
     usual = fan_out_join(marked.where("NOT is_looked_up"), theirs, "neighbour_id", is_small)
     wanted = usual.select("user_id", "title_no").distinct().join(marked.where("is_looked_up"), "user_id")
     return usual.unionByName(lookup_join(wanted, theirs, ["neighbour_id", "title_no"], is_small=is_small))

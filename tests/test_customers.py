@@ -158,6 +158,14 @@ def test_campaign_case_with_an_empty_audience(spark):
     )
 
 
+def test_equity_of_two_customers_worked_by_hand(spark, tmp_path):
+    # At 55% retention and a 10% discount the multiplier is 0.55 / (1 - 0.55 + 0.1) = 1.
+    lines = [line(1, "a", "2024-01-01", price=365.0), line(2, "b", "2024-01-01", price=73.0)]
+    grid = jobs.equity_sensitivity(spark, data_folder(tmp_path, invoice_lines=lines))
+    equity = 0.3 * 365.25 + 0.3 * 73.05 - 2 * 100
+    assert_rows(grid.where("retention_pct = 55 AND discount_pct = 10"), [(55, 10, 1.0, equity, 0.5)])
+
+
 def test_deliveries_merge_once_even_when_stopped_and_repeated(spark, odd_data, tmp_path, monkeypatch):
     lines, stored = read_table(spark, odd_data, "invoice_lines"), CustomerTable(Outputs(spark, str(tmp_path)))
     first, second, third = (lines.where(F.pmod(F.hash("stock_code"), F.lit(3)) == part) for part in range(3))

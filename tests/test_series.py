@@ -271,3 +271,12 @@ def test_all_models_are_ranked_on_the_same_quarter(spark, planted):
     assert ranked.model.iloc[0] == "additive"
     unfitted = scores.filter(np.isin(scores["model"], ["naive", "mean", "seasonal_naive", "growth"]))
     assert_matches_sql(unfitted.drop_columns("rank"), sql.BASELINE_SCORES, planted)
+
+
+def test_christmas_check_worked_by_hand(spark, tmp_path):
+    # Sales are flat but for the second Christmas, which doubles: one miss of 50% in 13 weeks.
+    days = [FIRST_FRIDAY + timedelta(weeks=week) for week in range(143)]
+    rows = [(1, 1, day, 200.0 if day == date(2024, 12, 27) else 100.0) for day in days]
+    data = data_folder(tmp_path, dept_weeks=rows)
+    expected = 4, date(2025, 1, 31), 0.0, date(2024, 11, 15), 50 / 13
+    assert_rows(jobs.christmas_check(spark, data), [(1, *expected), (None, *expected)])

@@ -99,7 +99,8 @@ def test_outlook_follows_the_breslow_baseline_and_can_be_redrawn(spark, odd_data
 
     for model_dir in (None, str(tmp_path)):
         whole_curves = jobs.survival_customer_curves(spark, odd_data, model_dir).groupBy(*KEYS)
-        assert_rows(whole_curves.agg(curves.survival_at(20), curves.median_lifetime()), zip(*keys, chances[13], medians))
+        read_off = whole_curves.agg(curves.survival_at(20), curves.median_lifetime())
+        assert_rows(read_off, zip(*keys, chances[13], medians))
 
 
 def test_ranker_is_the_least_squares_fit_over_all_comparable_pairs(spark, odd_data, customers, design):
