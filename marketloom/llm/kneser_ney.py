@@ -35,7 +35,7 @@ from marketloom.llm.ngram_blocks import (
     add_up_equal,
     key_of,
     rows_of,
-    shard_of,
+    shard_groups,
     trigrams,
     words_of,
 )
@@ -157,7 +157,7 @@ def _trigram_discounts(counted: DataFrame) -> np.ndarray:
 
 
 def _discount_trigrams(
-    batches: Iterator[pa.RecordBatch], by_count: np.ndarray, shards: int, wanted: np.ndarray
+    batches: Iterator[pa.RecordBatch], by_count: np.ndarray, shards: int, wanted: range
 ) -> Iterator[pa.RecordBatch]:
     """From counts that are sharded by their context, the entries of the ``wanted`` model shards."""
     packer = Packer()
@@ -168,8 +168,7 @@ def _discount_trigrams(
         freed, totals = np.add.reduceat(discount, bounds[:-1]), np.add.reduceat(counts, bounds[:-1])
         keys = np.append(key_of(second, word, first), key_of(first, second, NO_WORD)[bounds[:-1]])
         values = np.append((counts - discount) / np.repeat(freed, np.diff(bounds)), np.log(freed / totals))
-        is_wanted = np.isin(shard_of(keys, shards), wanted)
-        yield from packer.blocks(keys[is_wanted], values[is_wanted].astype(np.float32), shards)
+        yield from packer.blocks(keys, values.astype(np.float32), shards, wanted)
 
 
 def _word_tables(blocks: DataFrame, shards: int) -> WordTables:
@@ -205,6 +204,6 @@ def train_trigram_model(trusted: DataFrame, shard_bytes: int = SHARD_TEXT_BYTES,
         discount = partial(_discount_trigrams, by_count=_trigram_discounts(counted), shards=shards)
         blocks = union_all(
             store(_merged(counted.mapInArrow(partial(discount, wanted=wanted), BLOCKS), len(wanted), np.float32))
-            for wanted in np.array_split(np.arange(shards), min(passes, shards))
+            for wanted in shard_groups(shards, passes)
         )
     return TrigramModel(blocks, shards, _word_tables(blocks, shards))

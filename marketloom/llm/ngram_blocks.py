@@ -10,10 +10,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from xxhash import xxh3_64_intdigest
 
-from marketloom.llm.arrays import run_bounds
+from marketloom.llm.arrays import bytes_and_offsets, offsets, ranges, run_bounds, sliced
 
 WORD_BITS = 20
 WORD_IDS = 2**WORD_BITS
@@ -23,20 +23,41 @@ NO_WORD, START, END = range(3)
 
 BLOCKS = "shard int, keys binary, values binary"
 
-_SHARD_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_CHUNK = 8
+_HASHED_AT_ONCE = 2**18
 
 
-def word_ids(text: str) -> np.ndarray:
-    """The ids of the lower-case words, after three start marks and before one end mark."""
-    hashes = np.fromiter(map(xxh3_64_intdigest, text.lower().encode().split()), np.uint64)
-    return np.concatenate([[START] * 3, (hashes % (WORD_IDS - END - 1)).view(np.int64) + END + 1, [END]])
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    values = values * _MIXER
+    return (values ^ (values >> 32)) * _MIXER
+
+
+def _word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the lower-case words of all texts, and where each text's begin. Words are hashed 8 bytes at a time."""
+    content, bounds = bytes_and_offsets(pc.binary_join_element_wise(pc.utf8_lower(texts), " " * _CHUNK, ""))
+    in_word = (content != 0x20) & ((content < 0x09) | (content > 0x0D))
+    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
+    counts = (ends - starts + _CHUNK - 1) // _CHUNK
+    places = np.repeat(starts, counts) + _CHUNK * ranges(0, counts)
+    left = (np.repeat(ends, counts) - places).view(np.uint64)
+    chunks = np.ndarray(len(content) - _CHUNK + 1, "<u8", content, strides=1)[places]
+    own_bytes = chunks << 8 * (_CHUNK - np.minimum(left, _CHUNK))
+    hashes = np.add.reduceat(_scrambled(_scrambled(own_bytes) + left), offsets(counts)[:-1])
+    ids = ((hashes >> 32) * (WORD_IDS - END - 1) >> 32).view(np.int64) + END + 1
+    return ids, np.searchsorted(starts, bounds)
 
 
 def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The row and the three words of each trigram. A row's first is all start marks, and its last has the end mark."""
-    documents = [word_ids(text) for text in texts.to_pylist()]
-    rows = np.repeat(np.arange(len(documents), dtype=np.int32), [len(ids) - 2 for ids in documents])
-    return rows, *(np.concatenate([ids[skip : len(ids) - 2 + skip] for ids in documents]) for skip in range(3))
+    marked = []
+    for some in sliced([pa.record_batch({"text": texts.cast(pa.string())})], "text", _HASHED_AT_ONCE):
+        ids, firsts = _word_ids(some["text"])
+        marked.append(np.insert(ids, np.repeat(firsts, 2)[1:-1], np.tile([START, END], len(some))))
+    word = np.concatenate(marked)
+    second = np.where(word == START, START, np.roll(word, 1))
+    first = np.where(second == START, START, np.roll(second, 1))
+    return np.cumsum(word == START, dtype=np.int32) - 1, first, second, word
 
 
 def key_of(first: np.ndarray | int, second: np.ndarray | int, third: np.ndarray | int) -> np.ndarray:
@@ -48,14 +69,21 @@ def words_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    mixed = ((keys >> WORD_BITS).view(np.uint64) * _SHARD_MIXER) >> 32
+    mixed = ((keys >> WORD_BITS).view(np.uint64) * _MIXER) >> 32
     return ((mixed * shards) >> 32).astype(np.min_scalar_type(shards))
 
 
-def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that has keys, and where they stand, in ascending order of key."""
+def shard_groups(shards: int, passes: int) -> list[range]:
+    """The shards that each of at most so many passes takes."""
+    passes = min(passes, shards)
+    return [range(shards * turn // passes, shards * (turn + 1) // passes) for turn in range(passes)]
+
+
+def by_shard(keys: np.ndarray, shards: int, wanted: range) -> Iterator[tuple[int, np.ndarray]]:
+    """Each ``wanted`` shard that has keys, and where they stand, in ascending order of key."""
     homes = shard_of(keys, shards)
-    order = np.argsort(homes, kind="stable")
+    order = np.flatnonzero((homes >= wanted.start) & (homes < wanted.stop))
+    order = order[np.argsort(homes[order], kind="stable")]
     for start, end in pairwise(run_bounds(homes[order])):
         places = order[start:end]
         yield int(homes[places[0]]), places[np.argsort(keys[places])]
@@ -81,9 +109,12 @@ class Packer:
         """A row of ``BLOCKS`` for ascending keys."""
         return {"shard": np.int32(shard), "keys": self.pack(np.diff(keys, prepend=0)), "values": self.pack(values)}
 
-    def blocks(self, keys: np.ndarray, values: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
-        """The rows of ``BLOCKS`` for keys of any shards, in any order."""
-        if rows := [self.block(shard, keys[places], values[places]) for shard, places in by_shard(keys, shards)]:
+    def blocks(
+        self, keys: np.ndarray, values: np.ndarray, shards: int, wanted: range | None = None
+    ) -> Iterator[pa.RecordBatch]:
+        """The rows of ``BLOCKS`` for keys in any order, for all shards or the ``wanted`` ones."""
+        homes = by_shard(keys, shards, wanted or range(shards))
+        if rows := [self.block(shard, keys[places], values[places]) for shard, places in homes]:
             yield pa.RecordBatch.from_pylist(rows)
 
     def entries(self, block: dict, kind: type) -> tuple[np.ndarray, np.ndarray]:

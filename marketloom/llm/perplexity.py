@@ -7,6 +7,7 @@ back is one partial sum per document and shard.
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from marketloom.llm.arrays import sliced
 from marketloom.llm.corpus import doc_id, whole_text
 from marketloom.llm.kneser_ney import PASSES, SHARD_TEXT_BYTES, Shard, TrigramModel, WordTables
-from marketloom.llm.ngram_blocks import BLOCKS, Packer, by_shard, key_of, rows_of, shard_of, trigrams
+from marketloom.llm.ngram_blocks import BLOCKS, Packer, by_shard, key_of, rows_of, shard_groups, shard_of, trigrams
 from marketloom.operators.common.joins import lookup_join, union_all
 from marketloom.operators.common.ordering import exact_quantiles
 from marketloom.runtime import collect_bounded, local_table, store, temporary_tables
@@ -26,6 +27,7 @@ KEEP_SHARE = 0.9
 LOOKUPS_PER_TASK = 8_000_000
 
 _REQUESTS = f"{BLOCKS}, owners binary"
+_ROUTES = "shard int, first_task int, tasks int"
 _SUMS = "owner long, log_probability double, lookups long"
 
 
@@ -43,8 +45,8 @@ def _lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np
         yield batch["owner"].to_numpy(), rows, key_of(second, word, first)
 
 
-def _lanes(texts: DataFrame, shards: int, lookups_per_lane: int) -> list[tuple[int, int, int]]:
-    """Each shard that is asked anything, with its first task and its number of tasks, which follows its load."""
+def _loads(texts: DataFrame, shards: int) -> dict[int, int]:
+    """How many lookups each shard gets, if it gets any."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, keys in _lookups(batches):
@@ -52,22 +54,20 @@ def _lanes(texts: DataFrame, shards: int, lookups_per_lane: int) -> list[tuple[i
             yield pa.record_batch({"shard": np.flatnonzero(load), "load": load[load > 0]})
 
     loads = texts.mapInArrow(count, "shard long, load long").groupBy("shard").sum("load")
-    lanes, first = [], 0
-    for shard, load in sorted(collect_bounded(loads, shards, "shards")):
-        lanes.append((shard, first, math.ceil(load / lookups_per_lane)))
-        first += lanes[-1][2]
-    return lanes
+    return dict(collect_bounded(loads, shards, "shards"))
 
 
-def _ask(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """Blocks whose values point into their list of ``owners``."""
+def _ask(batches: Iterator[pa.RecordBatch], shards: int, wanted: range) -> Iterator[pa.RecordBatch]:
+    """Blocks for the ``wanted`` shards, whose values point into their list of ``owners``."""
     packer = Packer()
     for owners, rows, keys in _lookups(batches):
         requests = []
-        for shard, places in by_shard(keys, shards):
-            asking, pointers = np.unique(rows[places], return_inverse=True)
-            requests.append(packer.block(shard, keys[places], np.int32(pointers)) | {"owners": owners[asking].tobytes()})
-        yield pa.RecordBatch.from_pylist(requests)
+        for shard, places in by_shard(keys, shards, wanted):
+            asks = np.bincount(rows[places], minlength=len(owners)) > 0
+            pointers = np.cumsum(asks, dtype=np.int32)[rows[places]] - 1
+            requests.append(packer.block(shard, keys[places], pointers) | {"owners": owners[asks].tobytes()})
+        if requests:
+            yield pa.RecordBatch.from_pylist(requests)
 
 
 def _answer(batches: Iterator[pa.RecordBatch], word_tables: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -79,33 +79,31 @@ def _answer(batches: Iterator[pa.RecordBatch], word_tables: Broadcast) -> Iterat
             shard = Shard(*packer.entries(block, np.float32))
             continue
         keys, pointers = packer.entries(block, np.int32)
-        sums = {"log_probability": np.bincount(pointers, shard.log_weights(keys, tables)), "lookups": np.bincount(pointers)}
-        yield pa.record_batch({"owner": np.frombuffer(block["owners"], np.int64), **sums})
-
-
-def _log_probabilities(texts: DataFrame, model: TrigramModel, passes: int, per_task: int) -> Iterator[DataFrame]:
-    """For each pass, the sums of its share of the owners."""
-    spark = texts.sparkSession
-    lanes = _lanes(texts, model.shards, per_task * passes)
-    tasks = max(1, sum(number for _, _, number in lanes))
-    routes = F.broadcast(local_table(spark, lanes, "shard int, first_task int, tasks int"))
-    all_tasks = F.explode(F.sequence("first_task", F.col("first_task") + F.col("tasks") - 1))
-    counts = model.blocks.join(routes, "shard").withColumn("task", all_tasks)
+        owners, sums = np.frombuffer(block["owners"], np.int64), np.bincount(pointers, shard.log_weights(keys, tables))
+        yield pa.record_batch({"owner": owners, "log_probability": sums, "lookups": np.bincount(pointers)})
+
+
+def _per_owner(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("owner").agg(*(F.sum(name).alias(name) for name in ("log_probability", "lookups")))
+
+
+def _partial_sums(texts: DataFrame, model: TrigramModel, passes: int, per_task: int) -> Iterator[DataFrame]:
+    """For each pass, what its shards add to each owner. A shard gets as many tasks as its load calls for."""
+    spark, loads = texts.sparkSession, _loads(texts, model.shards)
     answer = partial(_answer, word_tables=spark.sparkContext.broadcast(vars(model.tables)))
-    for turn in range(passes):
-        requests = (
-            texts.where(F.pmod("owner", F.lit(passes)) == turn)
-            .mapInArrow(partial(_ask, shards=model.shards), _REQUESTS)
-            .join(routes, "shard")
-            .withColumn("task", F.col("first_task") + F.spark_partition_id() % F.col("tasks"))
-        )
-        yield (
+    first_task, own_tasks = F.col("first_task"), F.col("tasks")
+    for wanted in shard_groups(model.shards, passes):
+        tasks = [math.ceil(loads.get(shard, 1) / per_task) for shard in wanted]
+        routes = F.broadcast(local_table(spark, zip(wanted, accumulate(tasks, initial=0), tasks), _ROUTES))
+        counts = model.blocks.where(F.col("shard").between(wanted[0], wanted[-1])).join(routes, "shard")
+        counts = counts.withColumn("task", F.explode(F.sequence(first_task, first_task + own_tasks - 1)))
+        requests = texts.mapInArrow(partial(_ask, shards=model.shards, wanted=wanted), _REQUESTS).join(routes, "shard")
+        requests = requests.withColumn("task", first_task + F.spark_partition_id() % own_tasks)
+        yield _per_owner(
             counts.unionByName(requests, allowMissingColumns=True)
-            .repartitionById(tasks, "task")
+            .repartitionById(sum(tasks), "task")
             .sortWithinPartitions(F.col("owners").isNotNull())
             .mapInArrow(answer, _SUMS)
-            .groupBy("owner")
-            .agg(F.sum("log_probability").alias("log_probability"), F.sum("lookups").alias("lookups"))
         )
 
 
@@ -115,12 +113,13 @@ def perplexities(
     """``doc_id``, ``lang``, ``n_words`` and ``perplexity`` per word, the end mark included, for every row; stored.
 
     A null text or one without words has a null perplexity. Repeated rows and null or repeated ids are each scored
-    for themselves. No rows give none. The documents are scored in ``passes``, which divides the scratch space, and
+    for themselves. No rows give none. The shards are asked in ``passes``, which divides the scratch space, and
     a shard that is asked more than ``lookups_per_task`` is copied to several tasks. Neither changes the result.
     """
     rows = documents.select(doc_id(), "lang", whole_text()).withColumn("owner", F.xxhash64("doc_id", "text"))
     with temporary_tables(documents.sparkSession) as keep:
-        sums = union_all(map(keep, _log_probabilities(rows.select("owner", "text"), model, passes, lookups_per_task)))
+        parts = _partial_sums(rows.select("owner", "text"), model, passes, lookups_per_task)
+        sums = _per_owner(union_all(map(keep, parts)))
         rows = keep(rows.drop("text"))
         # Every copy of a row has added its words, its end mark and a lookup for its start.
         n_words = (F.col("lookups") / F.col("count")).cast("long") - 2
