@@ -34,9 +34,10 @@ def cut_pieces(
     ``ids_crc32`` and, if wanted, ``token_ids``. A null or empty text is one piece, the end id. Repeated rows and
     null or repeated ids each give their own pieces. No rows give none.
     """
+    memory = documents.sparkSession.sparkContext.broadcast({})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, documents_ids in vocabulary.encode(batches):
+        for batch, documents_ids in vocabulary.encode(batches, memory.value):
             bounds = documents_ids.offsets.to_numpy()
             counts = -(-np.diff(bounds) // capacity)
             rows, numbers = np.repeat(np.arange(len(batch)), counts), ranges(np.zeros_like(counts), counts)

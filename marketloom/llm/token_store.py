@@ -58,9 +58,11 @@ class Layout:
 
 
 def _token_rows(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    memory = documents.sparkSession.sparkContext.broadcast({})
+
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for batch, token_ids in vocabulary.encode(batches):
+        for batch, token_ids in vocabulary.encode(batches, memory.value):
             bounds = written + token_ids.offsets.to_numpy().astype(np.int64)
             written = bounds[-1]
             places = {"shard": batch["shard"], "start_in_shard": bounds[:-1], "end_in_shard": bounds[1:]}

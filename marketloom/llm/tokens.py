@@ -4,24 +4,24 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, chain, pairwise, repeat
+from itertools import batched, pairwise, repeat
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from marketloom.llm.arrays import bytes_and_offsets, offsets, ranges, sliced
 
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 
-_WORDS_AT_ONCE = 256
-_SLICE_BYTES = 2 * 2**20
-_SPACE, _LAST_VISIBLE = 0x20, 0x7E
+_WORDS_AT_ONCE = 64
+# Control characters in an order that no vocabulary has as a token.
+_SEPARATOR = "\x02\x01"
 
-# Spaces next to letters, digits, marks and other white space, to try out whether a vocabulary looks across them.
-_PROBE = "It's one of the  2 000 (odd) cases:\n \tÉté  \u0301a , 'll do!\u00a0 中 文  "
+# Every kind of cut between words, to try out whether a vocabulary looks across any.
+_PROBE = "It's one, two.\nOf the  2 000 (odd) cases:\n \tÉté  \u0301a , 'll do!\u00a0 中 文  "
 
 
 @dataclass(frozen=True)
@@ -41,48 +41,74 @@ class Vocabulary:
         path = Path(folder or os.environ["TOKENIZER_DIR"], file_name)
         return cls(path.read_text(encoding="utf-8"), end_id, special_as_text)
 
-    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
-        """Slices of a task's rows, each with the ids of its ``text`` column."""
-        encoder = _Encoder(self)
-        for batch in sliced(batches, "text", _SLICE_BYTES):
-            yield batch, encoder.encode(batch["text"])
+    def tokenizer(self) -> Tokenizer:
+        """A tokenizer of whole texts that keeps to the one core of its task."""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        tokenizer.encode_special_tokens = self.special_as_text
+        return tokenizer
+
+    def encode(
+        self, batches: Iterator[pa.RecordBatch], memory: dict
+    ) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
+        """Slices of a task's rows, each with the ids of its ``text`` column.
+
+        Words that were encoded before are kept in ``memory``. Pass the value of an empty broadcast dictionary, and
+        each Python worker carries it from one task of the job to the next. It never changes the ids.
+        """
+        if "encoder" not in memory:
+            memory["encoder"] = _Encoder(self)
+        for batch in sliced(batches, "text"):
+            yield batch, memory["encoder"].encode(batch["text"])
 
 
 def _word_starts(content: np.ndarray) -> np.ndarray:
-    """The spaces that have a visible ASCII character on one side, and so do not lie inside other white space."""
-    is_visible = (content > _SPACE) & (content <= _LAST_VISIBLE)
-    return np.flatnonzero((content[1:-1] == _SPACE) & (is_visible[:-2] | is_visible[2:])) + 1
+    """Texts are cut at spaces and line ends beside visible ASCII characters, and at a word's full stop or comma."""
+    is_visible, is_letter = (content > ord(" ")) & (content <= ord("~")), (content >= ord("a")) & (content <= ord("z"))
+    here = content[1:-1]
+    spaces = (here == ord(" ")) & (is_visible[:-2] | is_visible[2:])
+    marks = ((here == ord(".")) | (here == ord(","))) & is_letter[:-2]
+    line_ends = np.flatnonzero((here == ord("\n")) & is_visible[:-2] & is_visible[2:]) + 1
+    return np.concatenate([np.flatnonzero(spaces | marks) + 1, line_ends, line_ends + 1])
 
 
 class _Encoder:
-    """Encodes each distinct word of a task once, which is several times faster than encoding every text.
+    """Encodes each distinct word once, which is several times faster than encoding every text.
 
-    That gives the same ids wherever no token reaches across the space before a word, as with byte-level and
+    That gives the same ids wherever no token reaches across the cuts between words, as with byte-level and
     word-end BPE. A vocabulary that fails a trial of this is given whole texts instead.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        self._tokenizer.encode_special_tokens = vocabulary.special_as_text
-        self._end_id = vocabulary.end_id
+        self._plain, self._separating, self._end_id = vocabulary.tokenizer(), vocabulary.tokenizer(), vocabulary.end_id
+        self._separating.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
         self._forget()
         self._by_word = True
-        self._by_word = self.encode(pa.array([_PROBE])).values.to_pylist()[:-1] == self._encode_each([_PROBE])[0]
+        expected = self._plain.encode(_PROBE, add_special_tokens=False).ids
+        self._by_word = self.encode(pa.array([_PROBE])).values.to_pylist()[:-1] == expected
 
     def _forget(self) -> None:
         """Start over with only entry 0, which holds the end id."""
         self._entries: dict[str, int] = {}
         self._ids, self._bounds = np.array([self._end_id], np.int32), np.array([0, 1])
 
-    def _encode_each(self, texts: list[str]) -> list[list[int]]:
-        return [
-            encoding.ids
-            for some in batched(texts, _WORDS_AT_ONCE)
-            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
-        ]
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and where those of each end.
+
+        A call costs more than a word does, so words go in together, kept apart by a token that none of them holds.
+        """
+        ids, separator = [], self._separating.token_to_id(_SEPARATOR)
+        for some in batched(texts, _WORDS_AT_ONCE):
+            joined = _SEPARATOR.join(some)
+            together = self._by_word and joined.count(_SEPARATOR) < len(some)
+            tokenizer, inputs = (self._separating, [joined]) if together else (self._plain, list(some))
+            for encoding in tokenizer.encode_batch_fast(inputs, add_special_tokens=False):
+                ids += [*encoding.ids, separator]
+        ids = np.array(ids, np.int32)
+        ends = np.flatnonzero(ids == separator)
+        return np.delete(ids, ends), ends - np.arange(len(ends))
 
     def _look_up(self, distinct: list[str]) -> np.ndarray:
         """The entry of each word, after adding those not seen before."""
@@ -93,9 +119,9 @@ class _Encoder:
         entries[unseen] = np.arange(len(unseen)) + len(self._entries) + 1
         new_words = [distinct[place] for place in unseen.tolist()]
         self._entries.update(zip(new_words, entries[unseen].tolist()))
-        encoded = self._encode_each(new_words)
-        self._bounds = np.append(self._bounds[:-1], len(self._ids) + offsets(np.fromiter(map(len, encoded), np.int64)))
-        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(encoded), np.int32))
+        ids, ends = self._encode_each(new_words)
+        self._bounds = np.append(self._bounds, len(self._ids) + ends)
+        self._ids = np.append(self._ids, ids)
         return entries
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -112,9 +138,10 @@ class _Encoder:
 
         first_words = np.searchsorted(cuts, text_bounds)
         entries = np.insert(entries, first_words[1:], 0)
-        lengths = self._bounds[entries + 1] - self._bounds[entries]
+        starts = self._bounds[entries]
+        lengths = self._bounds[entries + 1] - starts
         id_bounds = offsets(lengths)[first_words + np.arange(len(first_words))]
-        return pa.ListArray.from_arrays(id_bounds.astype(np.int32), self._ids[ranges(self._bounds[entries], lengths)])
+        return pa.ListArray.from_arrays(id_bounds.astype(np.int32), self._ids[ranges(starts, lengths)])
 
 
 def checksums(token_ids: pa.Array) -> pa.Array:

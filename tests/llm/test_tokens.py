@@ -14,7 +14,7 @@ from tests.llm import plain
 from tests.llm.support import corpus_folder, documents, odd_rows, prose, rows_of
 from tests.support import as_tuples, assert_rows, physical_plan
 
-PIECES = [*"     \n\t  \x1c\x85\x00aZ9'.é́Σİ中😀", "'s", "'ll", "<|endoftext|>", "word", "12"]
+PIECES = [*"     \n\t  \x1c\x85\x00aZ9'.,\né́Σİ中😀", "'s", "'ll", "<|endoftext|>", "word", "12"]
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +23,7 @@ def vocabulary():
 
 
 def encode(vocabulary, *batches):
-    encoded = vocabulary.encode(pa.record_batch({"text": pa.array(texts, pa.string())}) for texts in batches)
+    encoded = vocabulary.encode((pa.record_batch({"text": pa.array(texts, pa.string())}) for texts in batches), {})
     return [ids for _, lists in encoded for ids in lists.to_pylist()]
 
 
@@ -31,7 +31,8 @@ def encode(vocabulary, *batches):
 def test_encoding_word_by_word_equals_encoding_whole_texts(choice, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 3000)
     vocabulary, draw = Vocabulary.load(*choice), random.Random(0)
-    batches = [["".join(draw.choices(PIECES, k=draw.randrange(14))) for _ in range(1500)] for _ in range(4)] + [[""]]
+    batches = [["".join(draw.choices(PIECES, k=draw.randrange(14))) for _ in range(1500)] for _ in range(4)]
+    batches += [[""], [f"one{tokens._SEPARATOR} two", "\x02", "\x01"]]
     assert encode(vocabulary, *batches) == plain.token_ids(vocabulary, list(chain(*batches)))
 
 
