@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketloom.operators.common.joins import content_hash
+from marketloom.operators.common.joins import NUMBERS_PER_PIECE, content_hash, with_numbers_below
 from marketloom.operators.common.ordering import top_per_group
+from marketloom.runtime import store
 from marketloom.sources.tables import read_table
 
 # A word is a run of anything but ASCII white space.
@@ -44,9 +45,13 @@ def row_key(documents: DataFrame) -> Column:
 def repeat_rows(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """Each distinct row of ``documents`` as often as the ``copies`` of its ``row_key`` in ``wanted`` add up to.
 
-    The rows are shuffled once. Identical ones are reduced to one in every task before that.
+    The rows are shuffled once. Identical ones are reduced to one in every task before that. Only if some row is
+    wanted many thousand times does a second shuffle spread its copies over tasks.
     """
-    copies = wanted.groupBy("row_key").agg(F.sum("copies").cast("int").alias("copies")).where(F.col("copies") > 0)
+    copies = F.col("copies")
+    counts = store(wanted.groupBy("row_key").agg(F.sum(copies).alias("copies")).where(copies > 0))
     rows = documents.select(row_key(documents), F.struct("*").alias("row"))
-    distinct = top_per_group(rows, ["row_key"], ["row_key"], 1)
-    return distinct.join(copies, "row_key").select(F.inline(F.array_repeat("row", "copies")))
+    counted = top_per_group(rows, ["row_key"], ["row_key"], 1).join(counts, "row_key")
+    if counts.where(copies > NUMBERS_PER_PIECE).count():
+        return with_numbers_below(counted, copies, "copy").select("row.*")
+    return counted.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).select("row.*")

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketloom.llm import jobs, mixing
 from tests.llm import plain
@@ -53,6 +54,13 @@ def test_odd_rows_are_emitted_whole_and_as_often_as_planned(spark, many_partitio
     assert Counter((row[0], len(plain.words(row[1]))) for row in mixed) == planned
 
 
+def test_a_row_with_very_many_copies_is_emitted_by_several_tasks(spark, many_partitions):
+    same = spark.range(40_000).selectExpr("7 AS doc_id", "'one word' AS text", "'web' AS source")
+    per_task = mixing.mix_documents(same, mixing.rotating_weights([1])).groupBy(F.spark_partition_id()).count()
+    counts = [count for _, count in as_tuples(per_task)]
+    assert sum(counts) == 60_000 and max(counts) <= 30_000
+
+
 @pytest.mark.parametrize("rows", [[], sized(a=[0, 0])], ids=["no rows", "no words"])
 def test_nothing_to_mix(spark, rows):
     assert mixing.mix_documents(documents(spark, rows), mixing.rotating_weights([1])).isEmpty()

@@ -50,7 +50,7 @@ def test_terms_are_marked_exactly_where_their_disclosure_reaches_the_limit(spark
     entities = [re.search(r"u\d@example.org", text) for text in texts]
     terms = [list(re.finditer(r"\w+", re.sub(r"u\d@example.org", " " * 14, text))) for text in texts]
     near = [
-        {(entity[0], term[0]) for term in found if entity.start() - 30 <= term.start() < term.end() <= entity.end() + 30}
+        {(entity[0], term[0]) for term in found if max(entity.start() - term.start(), term.end() - entity.end()) <= 30}
         for entity, found in zip(entities[:30], terms)
     ]
     together = Counter(pair for pairs in near for pair in pairs)
