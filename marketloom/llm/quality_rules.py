@@ -30,41 +30,36 @@ RATIOS = {
 }
 
 _CHARACTERS = {"n_symbols": "[#*$%&|<>]", "n_marks": "[.,;:!?]", "n_capitals": r"\p{Lu}", "n_digits": "[0-9]"}
-_WINDOW = 3
 
+# In words joined by single spaces: the three that start at each word.
+_RUN_OF_THREE = r"\G(?=([^ ]++ [^ ]++ [^ ]++))[^ ]++ "
 
-def _repeated_words(tokens: Column) -> Column:
-    """How many words lie in a run of three that occurs twice or more.
 
-    Each run is written out with its position last. Sorting then puts equal runs side by side.
-    """
+def _repeated_words(tokens: Column) -> Column:
+    """How many words lie in a run of three that occurs twice or more. Sorting puts equal runs side by side."""
 
-    def labelled(place: Column) -> Column:
-        return F.concat_ws(" ", *(tokens[place + step] for step in range(_WINDOW)), place.cast("string"))
+    def covered(ordered: Column) -> Column:
+        def has_twin(entry: Column, place: Column) -> Column:
+            return entry["run"].isin(F.get(ordered, place - 1)["run"], F.get(ordered, place + 1)["run"])
 
-    def covered(run: Column) -> Column:
-        return let(F.substring_index(run, " ", -1).cast("int"), lambda first: F.sequence(first, first + _WINDOW - 1))
+        places = F.transform(F.filter(ordered, has_twin), lambda entry: F.sequence(entry["first"], entry["first"] + 2))
+        return F.size(F.array_distinct(F.flatten(places)))
 
     def count(runs: Column) -> Column:
-        def equals_next(place: Column) -> Column:
-            return F.substring_index(runs[place], " ", _WINDOW) == F.substring_index(runs[place + 1], " ", _WINDOW)
-
-        twins = F.filter(F.sequence(F.lit(0), F.size(runs) - 2), equals_next)
-        places = F.transform(twins, lambda place: F.concat(covered(runs[place]), covered(runs[place + 1])))
-        return F.size(F.array_distinct(F.flatten(places)))
+        numbered = F.arrays_zip(runs, F.sequence(F.lit(1), F.size(runs))).cast("array<struct<run: string, first: int>>")
+        return F.when(F.size(F.array_distinct(runs)) < F.size(runs), let(F.sort_array(numbered), covered)).otherwise(0)
 
-    runs = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(tokens) - _WINDOW), labelled))
-    return F.when(F.size(tokens) > _WINDOW, let(runs, count)).otherwise(0)
+    return let(F.regexp_extract_all(F.array_join(tokens, " "), F.lit(_RUN_OF_THREE), 1), count)
 
 
 def text_statistics(text: Column) -> Column:
     """A struct of counts for a text that is not null. Lines end at a line feed and count if they hold a word."""
 
-    def count(whole: Column, tokens: Column, lines: Column) -> Column:
+    def count(tokens: Column, lines: Column, unusual: Column) -> Column:
         counts = {
             "n_words": F.size(tokens),
-            "word_chars": F.length(F.concat_ws("", tokens)),
-            **{name: F.size(F.regexp_extract_all(whole, F.lit(one), 0)) for name, one in _CHARACTERS.items()},
+            "word_chars": F.length(F.array_join(tokens, "")),
+            **{name: F.size(F.regexp_extract_all(unusual, F.lit(one), 0)) for name, one in _CHARACTERS.items()},
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(tokens),
@@ -72,8 +67,10 @@ def text_statistics(text: Column) -> Column:
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
     def split(whole: Column) -> Column:
-        worded_lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(WORD))
-        return let(words(whole), lambda tokens: let(worded_lines, lambda lines: count(whole, tokens, lines)))
+        lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(WORD))
+        # Few characters are left to classify once the commonest are gone.
+        parts = F.array(words(whole), lines, F.array(F.regexp_replace(whole, "[a-z ]+", "")))
+        return let(parts, lambda bound: count(bound[0], bound[1], bound[2][0]))
 
     return let(text, split)
 
