@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from marketloom.llm.arrays import SLICE_BYTES, sliced
 from marketloom.llm.warc_format import LARGEST_RECORD, DamagedRecord, dictionary_frame, format_record, read_records
 from marketloom.operators.common.joins import lookup_join
+from marketloom.operators.common.sampling import draw_rows
 from marketloom.runtime import store
 from marketloom.sources.paths import children, locate
 
@@ -136,7 +137,7 @@ def _page_record(page: dict, date: str) -> bytes:
 def _train_dictionary(payloads: DataFrame, date: str, size: int) -> bytes:
     """A dictionary for the records of these pages; none if they are too few to learn from."""
     beginnings = payloads.withColumn("payload", F.substring("payload", 1, _DICTIONARY_PAGE_BYTES))
-    drawn = beginnings.orderBy(F.xxhash64("page_id"), "page_id").limit(_DICTIONARY_PAGES).collect()
+    drawn = draw_rows(beginnings, ["page_id", "url"], _DICTIONARY_PAGES).collect()
     samples = [_page_record({**page.asDict(), "revisits": None}, date) for page in drawn]
     try:
         return zstandard.train_dictionary(size, samples, k=1024, d=8).as_bytes()
