@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 4 * 2**20
 
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def sliced(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``size`` bytes of ``column``. No batch is empty."""
@@ -42,3 +44,9 @@ def bytes_and_offsets(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, bounds, content = values.buffers()
     bounds = np.frombuffer(bounds, np.int64)[values.offset : values.offset + len(values) + 1]
     return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """A hash of unsigned 64-bit numbers, whose high bits depend on all of theirs."""
+    values = values * _MIXER
+    return (values ^ (values >> 32)) * _MIXER

@@ -3,8 +3,9 @@
 Where an operator's real output is text or tokens, the report holds their digest.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +52,11 @@ def warc_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | None
     )
 
 
+def _with_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.drop_columns("token_ids").append_column("ids_crc32", checksums(batch["token_ids"]))
+
+
 def token_store_round_trip(
     spark: SparkSession,
     data_dir: str,
@@ -62,8 +68,7 @@ def token_store_round_trip(
     vocabulary = Vocabulary.load(*STORE_VOCABULARY, tokenizer_dir)
     store_dir = store_dir or scratch_folder(spark, "tokens")
     written = TokenStore.write(read_documents(spark, data_dir), store_dir, vocabulary, layout)
-    checksum = F.arrow_udf(checksums, "long")
-    return written.documents().select("doc_id", "start", "n_tokens", checksum("token_ids").alias("ids_crc32"))
+    return written.documents().mapInArrow(_with_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = repeats.MIN_BYTES) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from marketloom.llm.arrays import bytes_and_offsets, offsets, ranges, run_bounds, sliced
+from marketloom.llm.arrays import bytes_and_offsets, offsets, ranges, run_bounds, scrambled, sliced
 
 WORD_BITS = 20
 WORD_IDS = 2**WORD_BITS
@@ -23,16 +23,10 @@ NO_WORD, START, END = range(3)
 
 BLOCKS = "shard int, keys binary, values binary"
 
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 _CHUNK = 8
 _HASHED_AT_ONCE = 2**18
 
 
-def _scrambled(values: np.ndarray) -> np.ndarray:
-    values = values * _MIXER
-    return (values ^ (values >> 32)) * _MIXER
-
-
 def _word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of the lower-case words of all texts, and where each text's begin. Words are hashed 8 bytes at a time."""
     content, bounds = bytes_and_offsets(pc.binary_join_element_wise(pc.utf8_lower(texts), " " * _CHUNK, ""))
@@ -43,7 +37,7 @@ def _word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     left = (np.repeat(ends, counts) - places).view(np.uint64)
     chunks = np.ndarray(len(content) - _CHUNK + 1, "<u8", content, strides=1)[places]
     own_bytes = chunks << 8 * (_CHUNK - np.minimum(left, _CHUNK))
-    hashes = np.add.reduceat(_scrambled(_scrambled(own_bytes) + left), offsets(counts)[:-1])
+    hashes = np.add.reduceat(scrambled(scrambled(own_bytes) + left), offsets(counts)[:-1])
     ids = ((hashes >> 32) * (WORD_IDS - END - 1) >> 32).view(np.int64) + END + 1
     return ids, np.searchsorted(starts, bounds)
 
@@ -69,7 +63,7 @@ def words_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    mixed = ((keys >> WORD_BITS).view(np.uint64) * _MIXER) >> 32
+    mixed = scrambled((keys >> WORD_BITS).view(np.uint64)) >> 32
     return ((mixed * shards) >> 32).astype(np.min_scalar_type(shards))
 
 

@@ -48,6 +48,10 @@ class Layout:
             "parquet.writer.version": "v2",
             "parquet.enable.dictionary": False,
             "parquet.enable.dictionary#token_ids.list.element": self.encoding == "dictionary",
+            # The range of the ids in a page says nothing, and costs time to keep.
+            "parquet.column.statistics.enabled#token_ids.list.element": False,
+            "parquet.size.statistics.enabled": False,
+            "parquet.compression.codec.zstd.level": 1,
             "parquet.block.size": self.row_group_bytes,
             "parquet.page.size": self.page_bytes,
             "parquet.page.row.count.limit": self.page_documents,

@@ -4,7 +4,8 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, pairwise, repeat
+from functools import reduce
+from itertools import batched, pairwise
 from pathlib import Path
 from typing import Self
 
@@ -12,11 +13,14 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import AddedToken, Tokenizer
 
-from marketloom.llm.arrays import bytes_and_offsets, offsets, ranges, sliced
+from marketloom.llm.arrays import bytes_and_offsets, offsets, ranges, scrambled, sliced
 
-REMEMBERED_WORDS = 1_500_000
+# Some three million words, in about 150 MB.
+REMEMBERED_IDS = 12_000_000
 
-_WORDS_AT_ONCE = 64
+_SLOT_BITS, _KEY_PARTS = 23, 3
+_SLICE_BYTES = 2**18
+_WORDS_AT_ONCE = 32
 # Control characters in an order that no vocabulary has as a token.
 _SEPARATOR = "\x02\x01"
 
@@ -60,7 +64,7 @@ class Vocabulary:
         """
         if "encoder" not in memory:
             memory["encoder"] = _Encoder(self)
-        for batch in sliced(batches, "text"):
+        for batch in sliced(batches, "text", _SLICE_BYTES):
             yield batch, memory["encoder"].encode(batch["text"])
 
 
@@ -74,6 +78,57 @@ def _word_starts(content: np.ndarray) -> np.ndarray:
     return np.concatenate([np.flatnonzero(spaces | marks) + 1, line_ends, line_ends + 1])
 
 
+def _extended(array: np.ndarray, used: int, more: np.ndarray) -> np.ndarray:
+    """The array with ``more`` after its ``used`` part, moved to one twice as large if that does not fit."""
+    if used + len(more) > len(array):
+        array, earlier = np.empty(2 * (used + len(more)), array.dtype), array
+        array[:used] = earlier[:used]
+    array[used : used + len(more)] = more
+    return array
+
+
+class _WordMemory:
+    """The ids of words in flat arrays, found through a hash table in which a newcomer displaces what was there.
+
+    A word's key is its own bytes, so a hit is always right. Entry 0 stands for no word and holds the end id.
+    """
+
+    def __init__(self, end_id: int) -> None:
+        self._slots, self._keys = np.zeros(2**_SLOT_BITS, np.int32), list(np.zeros((_KEY_PARTS, 1), np.uint64))
+        self._entry_count = self.id_count = 1
+        self.ids, self.bounds = np.array([end_id], np.int32), np.array([0, 1], np.int32)
+
+    @staticmethod
+    def keys_of(content: np.ndarray, cuts: np.ndarray) -> list[np.ndarray]:
+        """The first bytes of each word, filled up with 0xFF, which UTF-8 never holds."""
+        padded = np.append(content, np.zeros(8 * _KEY_PARTS, np.uint8))
+        lengths = np.minimum(np.diff(cuts), 8 * _KEY_PARTS)
+        fillers = np.triu(np.full((8 * _KEY_PARTS + 1, 8 * _KEY_PARTS), 0xFF, np.uint8)).view("<u8").T
+        parts = (np.ndarray(len(content), "<u8", padded, offset=8 * part, strides=1) for part in range(_KEY_PARTS))
+        return [part[cuts[:-1]] | filler[lengths] for part, filler in zip(parts, fillers)]
+
+    @staticmethod
+    def _slots_of(keys: list[np.ndarray]) -> np.ndarray:
+        return (reduce(lambda mixed, part: scrambled(mixed ^ part), keys, 0) >> 64 - _SLOT_BITS).view(np.int64)
+
+    def find(self, keys: list[np.ndarray]) -> np.ndarray:
+        """The entry of each word; 0 if it is unknown, or too long for its key to end in filler."""
+        entries = self._slots[self._slots_of(keys)].astype(np.int64)
+        is_hit = keys[-1] >> 56 == 0xFF
+        for known, part in zip(self._keys, keys):
+            is_hit &= known[entries] == part
+        return entries * is_hit
+
+    def add(self, keys: list[np.ndarray], ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Take in words with their ``ids`` end to end, and return their entries."""
+        self._slots[self._slots_of(keys)] = entries = np.arange(len(ends)) + self._entry_count
+        self._keys = [_extended(known, self._entry_count, part) for known, part in zip(self._keys, keys)]
+        self.bounds = _extended(self.bounds, self._entry_count + 1, self.id_count + ends)
+        self.ids = _extended(self.ids, self.id_count, ids)
+        self._entry_count, self.id_count = self._entry_count + len(ends), self.id_count + len(ids)
+        return entries
+
+
 class _Encoder:
     """Encodes each distinct word once, which is several times faster than encoding every text.
 
@@ -84,15 +139,10 @@ class _Encoder:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._plain, self._separating, self._end_id = vocabulary.tokenizer(), vocabulary.tokenizer(), vocabulary.end_id
         self._separating.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        self._forget()
-        self._by_word = True
+        self._memory, self._by_word = _WordMemory(self._end_id), True
         expected = self._plain.encode(_PROBE, add_special_tokens=False).ids
         self._by_word = self.encode(pa.array([_PROBE])).values.to_pylist()[:-1] == expected
-
-    def _forget(self) -> None:
-        """Start over with only entry 0, which holds the end id."""
-        self._entries: dict[str, int] = {}
-        self._ids, self._bounds = np.array([self._end_id], np.int32), np.array([0, 1])
+        self._memory = _WordMemory(self._end_id)
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where those of each end.
@@ -110,18 +160,19 @@ class _Encoder:
         ends = np.flatnonzero(ids == separator)
         return np.delete(ids, ends), ends - np.arange(len(ends))
 
-    def _look_up(self, distinct: list[str]) -> np.ndarray:
-        """The entry of each word, after adding those not seen before."""
-        if not self._by_word or len(self._entries) > REMEMBERED_WORDS:
-            self._forget()
-        entries = np.fromiter(map(self._entries.get, distinct, repeat(0)), np.int64, len(distinct))
-        unseen = np.flatnonzero(entries == 0)
-        entries[unseen] = np.arange(len(unseen)) + len(self._entries) + 1
-        new_words = [distinct[place] for place in unseen.tolist()]
-        self._entries.update(zip(new_words, entries[unseen].tolist()))
-        ids, ends = self._encode_each(new_words)
-        self._bounds = np.append(self._bounds, len(self._ids) + ends)
-        self._ids = np.append(self._ids, ids)
+    def _entries(self, content: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """The entry of each word, after adding those that are not remembered."""
+        if self._memory.id_count > REMEMBERED_IDS:
+            self._memory = _WordMemory(self._end_id)
+        keys = self._memory.keys_of(content, cuts)
+        entries = self._memory.find(keys)
+        missed = np.flatnonzero(entries == 0)
+        words = pa.LargeStringArray.from_buffers(len(entries), pa.py_buffer(cuts), pa.py_buffer(content))
+        new_words = words.take(missed).dictionary_encode()
+        numbers, examples = new_words.indices.to_numpy(), np.zeros(len(new_words.dictionary), np.int64)
+        examples[numbers] = missed
+        encoded = self._encode_each(new_words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        entries[missed] = self._memory.add([part[examples] for part in keys], *encoded)[numbers]
         return entries
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -132,19 +183,15 @@ class _Encoder:
         if self._by_word:
             is_cut[_word_starts(content)] = True
         cuts = np.flatnonzero(is_cut)
-        found = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
-        found = found.dictionary_encode()
-        entries = self._look_up(found.dictionary.to_numpy(zero_copy_only=False).tolist())[found.indices.to_numpy()]
-
         first_words = np.searchsorted(cuts, text_bounds)
-        entries = np.insert(entries, first_words[1:], 0)
-        starts = self._bounds[entries]
-        lengths = self._bounds[entries + 1] - starts
+        entries = np.insert(self._entries(content, cuts), first_words[1:], 0)
+        starts = self._memory.bounds[entries]
+        lengths = self._memory.bounds[entries + 1] - starts
         id_bounds = offsets(lengths)[first_words + np.arange(len(first_words))]
-        return pa.ListArray.from_arrays(id_bounds.astype(np.int32), self._ids[ranges(starts, lengths)])
+        return pa.ListArray.from_arrays(id_bounds.astype(np.int32), self._memory.ids[ranges(starts, lengths)])
 
 
-def checksums(token_ids: pa.Array) -> pa.Array:
+def checksums(token_ids: pa.ListArray) -> pa.Array:
     """The CRC-32 of each list, taken over its ids as little-endian unsigned 32-bit integers."""
     ids = token_ids.values.to_numpy().astype("<i4", copy=False)
     return pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(token_ids.offsets.to_pylist())], pa.int64())

@@ -29,7 +29,8 @@ def encode(vocabulary, *batches):
 
 @pytest.mark.parametrize("choice", [jobs.STORE_VOCABULARY, jobs.PACKING_VOCABULARY], ids=lambda choice: choice[0])
 def test_encoding_word_by_word_equals_encoding_whole_texts(choice, monkeypatch):
-    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 3000)
+    monkeypatch.setattr(tokens, "REMEMBERED_IDS", 15_000)
+    monkeypatch.setattr(tokens, "_SLOT_BITS", 9)
     vocabulary, draw = Vocabulary.load(*choice), random.Random(0)
     batches = [["".join(draw.choices(PIECES, k=draw.randrange(14))) for _ in range(1500)] for _ in range(4)]
     batches += [[""], [f"one{tokens._SEPARATOR} two", "\x02", "\x01"]]
