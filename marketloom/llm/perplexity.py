@@ -1,7 +1,7 @@
 """Rating documents by how surprising they are to a model of trusted text.
 
 The model is never broadcast. Each document's trigrams are sent to the shards that hold their counts, and what comes
-back is one partial sum per document and shard.
+back is one partial sum per document and shard that it asked, and so at most one per word.
 """
 
 import math
@@ -21,14 +21,16 @@ from marketloom.llm.kneser_ney import PASSES, SHARD_TEXT_BYTES, Shard, TrigramMo
 from marketloom.llm.ngram_blocks import BLOCKS, Packer, by_shard, key_of, rows_of, shard_groups, shard_of, trigrams
 from marketloom.operators.common.joins import lookup_join, union_all
 from marketloom.operators.common.ordering import exact_quantiles
-from marketloom.runtime import collect_bounded, local_table, store, temporary_tables
+from marketloom.runtime import collect_bounded, local_table, store, task_count, temporary_tables
 
 KEEP_SHARE = 0.9
 LOOKUPS_PER_TASK = 8_000_000
 
+_FEWEST_LOOKUPS = 1_000_000
 _REQUESTS = f"{BLOCKS}, owners binary"
 _ROUTES = "shard int, first_task int, tasks int"
 _SUMS = "owner long, log_probability double, lookups long"
+_SUM = np.dtype([("owner", np.int64), ("log_probability", np.float64), ("lookups", np.int64)])
 
 
 def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -70,9 +72,18 @@ def _ask(batches: Iterator[pa.RecordBatch], shards: int, wanted: range) -> Itera
             yield pa.RecordBatch.from_pylist(requests)
 
 
-def _answer(batches: Iterator[pa.RecordBatch], word_tables: Broadcast) -> Iterator[pa.RecordBatch]:
-    """A task gets one shard of the model, if that has entries, and then a stream of requests to it."""
-    packer, tables = Packer(), WordTables(**word_tables.value)
+def _totals_per_owner(parts: list[np.ndarray]) -> np.ndarray:
+    sums = np.concatenate([np.zeros(0, _SUM), *parts])
+    owners, owner = np.unique(sums["owner"], return_inverse=True)
+    return np.rec.fromarrays([owners, *(np.bincount(owner, sums[name]) for name in _SUM.names[1:])], _SUM)
+
+
+def _answer(batches: Iterator[pa.RecordBatch], word_tables: Broadcast, adders: int) -> Iterator[pa.RecordBatch]:
+    """A task gets one shard of the model, if that has entries, and then a stream of requests to it.
+
+    It sends its sums on as one block for each of the tasks that add them up.
+    """
+    packer, tables, parts = Packer(), WordTables(**word_tables.value), []
     shard = Shard(np.zeros(0, np.int64), np.zeros(0, np.float32))
     for block in rows_of(batches):
         if block["owners"] is None:
@@ -80,30 +91,38 @@ def _answer(batches: Iterator[pa.RecordBatch], word_tables: Broadcast) -> Iterat
             continue
         keys, pointers = packer.entries(block, np.int32)
         owners, sums = np.frombuffer(block["owners"], np.int64), np.bincount(pointers, shard.log_weights(keys, tables))
-        yield pa.record_batch({"owner": owners, "log_probability": sums, "lookups": np.bincount(pointers)})
+        parts.append(np.rec.fromarrays([owners, sums, np.bincount(pointers)], _SUM))
+    totals = _totals_per_owner(parts)
+    for adder, places in by_shard(totals["owner"], adders, range(adders)):
+        yield pa.record_batch({"adder": np.int32([adder]), "sums": [totals[places].tobytes()]})
 
 
-def _per_owner(sums: DataFrame) -> DataFrame:
-    return sums.groupBy("owner").agg(*(F.sum(name).alias(name) for name in ("log_probability", "lookups")))
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = _totals_per_owner([np.frombuffer(block["sums"], _SUM) for block in rows_of(batches)])
+    yield pa.record_batch({name: totals[name].copy() for name in _SUM.names})
 
 
 def _partial_sums(texts: DataFrame, model: TrigramModel, passes: int, per_task: int) -> Iterator[DataFrame]:
     """For each pass, what its shards add to each owner. A shard gets as many tasks as its load calls for."""
     spark, loads = texts.sparkSession, _loads(texts, model.shards)
-    answer = partial(_answer, word_tables=spark.sparkContext.broadcast(vars(model.tables)))
+    word_tables = spark.sparkContext.broadcast(vars(model.tables))
     first_task, own_tasks = F.col("first_task"), F.col("tasks")
     for wanted in shard_groups(model.shards, passes):
-        tasks = [math.ceil(loads.get(shard, 1) / per_task) for shard in wanted]
+        own_loads = [loads.get(shard, 1) for shard in wanted]
+        adders = task_count(spark, sum(own_loads), _FEWEST_LOOKUPS, per_task)
+        tasks = [math.ceil(adders * load / sum(own_loads)) for load in own_loads]
         routes = F.broadcast(local_table(spark, zip(wanted, accumulate(tasks, initial=0), tasks), _ROUTES))
         counts = model.blocks.where(F.col("shard").between(wanted[0], wanted[-1])).join(routes, "shard")
         counts = counts.withColumn("task", F.explode(F.sequence(first_task, first_task + own_tasks - 1)))
         requests = texts.mapInArrow(partial(_ask, shards=model.shards, wanted=wanted), _REQUESTS).join(routes, "shard")
         requests = requests.withColumn("task", first_task + F.spark_partition_id() % own_tasks)
-        yield _per_owner(
+        yield (
             counts.unionByName(requests, allowMissingColumns=True)
             .repartitionById(sum(tasks), "task")
             .sortWithinPartitions(F.col("owners").isNotNull())
-            .mapInArrow(answer, _SUMS)
+            .mapInArrow(partial(_answer, word_tables=word_tables, adders=adders), "adder int, sums binary")
+            .repartitionById(adders, "adder")
+            .mapInArrow(_add_up, _SUMS)
         )
 
 
@@ -119,7 +138,7 @@ def perplexities(
     rows = documents.select(doc_id(), "lang", whole_text()).withColumn("owner", F.xxhash64("doc_id", "text"))
     with temporary_tables(documents.sparkSession) as keep:
         parts = _partial_sums(rows.select("owner", "text"), model, passes, lookups_per_task)
-        sums = _per_owner(union_all(map(keep, parts)))
+        sums = union_all(map(keep, parts)).groupBy("owner").agg(*(F.sum(name).alias(name) for name in _SUM.names[1:]))
         rows = keep(rows.drop("text"))
         # Every copy of a row has added its words, its end mark and a lookup for its start.
         n_words = (F.col("lookups") / F.col("count")).cast("long") - 2
