@@ -134,7 +134,7 @@ def _cut_out(texts: DataFrame, wanted: DataFrame, min_bytes: int) -> DataFrame:
         )
 
     stretches = let(F.col("content"), lambda content: F.transform("wanted", lambda one: with_content(content, one)))
-    owners = top_per_group(lookup_join(texts, wanted, "owner"), ["owner"], ["owner"], 1)
+    owners = top_per_group(texts, ["owner"], ["owner"], 1).join(wanted, "owner")
     return owners.select("owner", F.inline(stretches)).repartition("bucket").sortWithinPartitions("bucket")
 
 
@@ -151,7 +151,7 @@ def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _window_classes(content: np.ndarray, bounds: np.ndarray, buckets: np.ndarray, min_bytes: int) -> np.ndarray:
-    """For each place in stretches laid end to end: whether its window ties with another, and whether with none before."""
+    """Per place in stretches laid end to end: whether its window ties with another, and whether with none before."""
     windows = np.diff(bounds) - min_bytes + 1
     suffixes = ranges(bounds[:-1], windows)
     # Equal windows also agree in how far their anchor lies from their start.
@@ -205,7 +205,7 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, bucket_bytes: int) -> Data
     with temporary_tables(texts.sparkSession) as keep:
         stretches = keep(texts.mapInArrow(partial(_find_stretches, min_bytes=min_bytes), _STRETCHES))
         while not outcomes or not stretches.isEmpty():
-            wanted = keep(_shared_stretches(stretches, min_bytes, bucket_bytes))
+            wanted = _shared_stretches(stretches, min_bytes, bucket_bytes)
             sort = partial(_sort_buckets, min_bytes=min_bytes, seed=len(outcomes))
             outcomes.append(keep(_cut_out(texts, wanted, min_bytes).mapInArrow(sort, _OUTCOMES)))
             stretches = outcomes[-1].select("owner", F.inline("undecided"))
