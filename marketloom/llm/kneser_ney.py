@@ -5,20 +5,25 @@ For words u v w, with discounts D by count and the mass m that they free in a co
     P(w | u v) = m(u v) / c(u v *) * (surplus(u v w) + P(w | v)),    surplus = (c(u v w) - D) / m(u v)
 
 and likewise one order down, where a pair counts once for every distinct word before it. Trigrams are first sharded
-by u v, which gives the surplus and the factor in front, called the backoff. They are then sharded again by v w. A
-shard so holds all it takes to score w after u v, and the backoff that the next word will need.
+by u v, which gives the surplus and the factor in front, called the backoff. They are then sharded again by v w. The
+sums per word are sharded by word, and each shard of trigrams is joined to those of its own words.
+
+The vocabulary is every trusted word, the end mark and one unknown word. A text's log probability is that of as many
+unknown words, plus a *weight* for each word, pair and trigram in it that the model knows. The weight of a word or pair
+includes the backoff that the next word will need.
 
 See Chen and Goodman, "An empirical study of smoothing techniques for language modeling" (1998).
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,15 +34,13 @@ from marketloom.llm.ngram_blocks import (
     END,
     NO_WORD,
     START,
-    WORD_BITS,
-    WORD_IDS,
     Packer,
     add_up_equal,
     key_of,
     rows_of,
     shard_groups,
+    shard_of,
     trigrams,
-    words_of,
 )
 from marketloom.operators.common.joins import union_all
 from marketloom.runtime import store, temporary_tables
@@ -50,6 +53,9 @@ FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
 # Sums per word. Kinds 1 to 5 are its pairs with that count, 5 standing for more.
 _PAIR_TOTAL, _MANY, _PRECEDED = 0, 5, 6
+_WORD_SUMS = np.dtype((np.int64, _PRECEDED + 1))
+
+_MERGED_AT_ONCE = 2**21
 
 
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -63,97 +69,151 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
 
 
 def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
-    return np.bincount(np.minimum(counts, _MANY), minlength=_MANY)[1:_MANY]
+    return np.bincount(np.minimum(counts, _MANY), minlength=_MANY + 1)[1:]
+
+
+def _freed(counts_of_counts: np.ndarray, by_count: np.ndarray) -> np.ndarray:
+    return counts_of_counts @ by_count[np.minimum(np.arange(1, _MANY + 1), 3)]
 
 
 @dataclass(frozen=True)
-class WordTables:
-    """The part of the model that has one entry per word id, 12 MB however large the corpus is."""
+class Smoothing:
+    """The few numbers that all shards share. ``unknown`` is the probability of a word that no trusted text has."""
 
     pair_discounts: np.ndarray
-    pair_totals: np.ndarray
-    backoffs: np.ndarray
-    probabilities: np.ndarray
+    word_discounts: np.ndarray
+    pairs: int
+    unknown: float
 
     @classmethod
-    def from_sums(cls, sums: np.ndarray) -> Self:
-        pair_discounts = discounts(sums[1:_MANY].sum(axis=1))
-        freed = sum(pair_discounts[min(count, 3)] * sums[count] for count in range(1, _MANY + 1))
-        totals = np.maximum(sums[_PAIR_TOTAL], 1)
-        counts = sums[_PRECEDED]
-        kept = (counts - discounts(_counts_of_counts(counts))[np.minimum(counts, 3)]) / max(counts.sum(), 1)
-        probabilities = kept + (1 - kept.sum()) / (WORD_IDS - END)
-        backoffs = np.where(sums[_PAIR_TOTAL], freed / totals, 1)
-        return cls(pair_discounts, *(table.astype(np.float32) for table in (totals, backoffs, probabilities)))
-
-
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The values of the ``wanted`` among ascending keys, 0 for those that are missing."""
-    if not len(keys):
-        return np.zeros(len(wanted), values.dtype)
+    def from_counts_of_counts(cls, of_pairs: np.ndarray, of_words: np.ndarray) -> Self:
+        pairs, word_discounts = int(of_pairs.sum()), discounts(of_words[:-1])
+        freed = _freed(of_words, word_discounts) / pairs if pairs else 1
+        # The end mark is among the counted words, unless there are none.
+        vocabulary = max(of_words.sum(), 1) + 1
+        return cls(discounts(of_pairs[:-1]), word_discounts, pairs, float(freed / vocabulary))
+
+    def probabilities(self, sums: np.ndarray) -> np.ndarray:
+        counts = sums[:, _PRECEDED]
+        return (counts - self.word_discounts[np.minimum(counts, 3)]) / self.pairs + self.unknown
+
+    def backoffs(self, sums: np.ndarray) -> np.ndarray:
+        totals = sums[:, _PAIR_TOTAL]
+        return np.where(totals, _freed(sums[:, 1 : _MANY + 1], self.pair_discounts) / np.maximum(totals, 1), 1)
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place for each of the ``wanted`` among ascending keys, and whether it is really there."""
     places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], 0)
+    return places, keys[places] == wanted
 
 
-class Shard:
-    """The surplus of trigrams u v w under the key v w u, and the log backoff of v w under v w ``NO_WORD``."""
+class WordShard:
+    """The weights of single words, from a block of their sums."""
 
-    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
-        self._keys, self._values = keys, values
-        pairs = keys[words_of(keys)[2] != NO_WORD] >> WORD_BITS << WORD_BITS
-        bounds = run_bounds(pairs)
-        self.pairs, self.pair_counts = pairs[bounds[:-1]], np.diff(bounds)
+    def __init__(self, smoothing: Smoothing, block: dict) -> None:
+        (_, self._words, _), sums = Packer().entries(block, _WORD_SUMS)
+        self._weights = np.log(smoothing.probabilities(sums) / smoothing.unknown * smoothing.backoffs(sums))
 
-    def log_weights(self, keys: np.ndarray, tables: WordTables) -> np.ndarray:
-        """What each key v w u adds to the log probability of its document."""
-        previous, word, _ = words_of(keys)
-        pairs = key_of(previous, word, NO_WORD)
-        counts = _look_up(self.pairs, self.pair_counts, pairs)
-        after_word = (counts - tables.pair_discounts[np.minimum(counts, 3)]) / tables.pair_totals[previous]
-        after_word += tables.backoffs[previous] * tables.probabilities[word]
-        own = np.log(_look_up(self._keys, self._values, keys) + after_word)
-        return np.where(word == START, 0, own) + _look_up(self._keys, self._values, pairs)
+    @staticmethod
+    def key(first: np.ndarray, second: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, ...]:
+        return np.broadcast_arrays(NO_WORD, word, NO_WORD)
+
+    def log_weights(self, words: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """What each spelled key adds to the log probability of its document."""
+        own, is_known = _find(self._words, words)
+        return (self._weights[own] * is_known)[places[1]]
+
+
+class TrigramShard:
+    """The weights of pairs and trigrams, from a block of them and a block with the sums of their words.
+
+    The first has the surplus of trigrams u v w under the key v w u, and the log backoff of v w under v w ``NO_WORD``.
+    """
+
+    def __init__(self, smoothing: Smoothing, block: dict, word_block: dict) -> None:
+        packer = Packer()
+        self._words, places = packer.spelled_keys(block)
+        values = packer.unpack(block["values"], np.float32)
+        pair, previous, word, counts = _pairs(self._words, places)
+        self._pairs, self._trigrams = previous * len(self._words) + word, pair * len(self._words) + places[2]
+
+        (_, summed, _), sums = packer.entries(word_block, _WORD_SUMS)
+        previous, word = np.searchsorted(summed, self._words)[[previous, word]]
+        backed_off = smoothing.backoffs(sums)[previous] * smoothing.probabilities(sums)[word]
+        own = (counts - smoothing.pair_discounts[np.minimum(counts, 3)]) / np.maximum(sums[previous, _PAIR_TOTAL], 1)
+        is_backoff = self._words[places[2]] == NO_WORD
+        self._pair_weights = np.log1p(own / backed_off) + np.bincount(pair, values * is_backoff)
+        self._trigram_weights = np.log1p(values * ~is_backoff / (own + backed_off)[pair])
+
+    @staticmethod
+    def key(first: np.ndarray, second: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, ...]:
+        return second, word, first
+
+    def log_weights(self, words: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """What each spelled key adds to the log probability of its document."""
+        (previous, word, first), is_known = (found[places] for found in _find(self._words, words))
+        pair, has_pair = _find(self._pairs, previous * len(self._words) + word)
+        trigram, has_trigram = _find(self._trigrams, pair * len(self._words) + first)
+        weights = self._pair_weights[pair] + self._trigram_weights[trigram] * (has_trigram & is_known[2])
+        return weights * (has_pair & is_known[0] & is_known[1])
+
+
+def _pairs(words: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For spelled keys v w u: the number of each one's pair, and per pair its v, its w and how many u it has."""
+    bounds = run_bounds(places[0] * len(words) + places[1])
+    counts = np.add.reduceat(words[places[2]] != NO_WORD, bounds[:-1], dtype=np.int64)
+    return np.repeat(np.arange(len(counts)), np.diff(bounds)), *places[:2, bounds[:-1]], counts
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """A stored table with one block for each of the ``shards`` that is not empty, and the tables per word."""
+    """Stored tables with the blocks of each of the ``shards`` that is not empty, numbered by their ``part``."""
 
-    blocks: DataFrame
+    trigrams: DataFrame
+    words: DataFrame
     shards: int
-    tables: WordTables
+    smoothing: Smoothing
 
 
-def _merged(blocks: DataFrame, shards: int, kind: type) -> DataFrame:
+def _merged(blocks: DataFrame, shards: int, kind: DTypeLike) -> DataFrame:
     """One block per shard, with the values of equal keys added up. Blocks are folded in as they arrive."""
 
+    def folded(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        keys, values = zip(*parts)
+        return add_up_equal(np.hstack(keys), np.concatenate(values))
+
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, parts, waiting = Packer(), [], 0
         for block in rows_of(batches):
             parts.append(packer.entries(block, kind))
-            waiting += len(parts[-1][0])
-            if waiting > max(len(parts[0][0]), 2 * WORD_IDS):
-                parts, waiting = [add_up_equal(*map(np.concatenate, zip(*parts)))], 0
+            waiting += len(parts[-1][1])
+            if waiting > max(len(parts[0][1]), _MERGED_AT_ONCE):
+                parts, waiting = [folded(parts)], 0
         if parts:
-            keys, values = add_up_equal(*map(np.concatenate, zip(*parts)))
-            yield pa.RecordBatch.from_pylist([packer.block(block["shard"], keys, values)])
+            parts = [folded(parts)]
+            yield pa.RecordBatch.from_pylist([packer.block(block["shard"], *parts[0])])
 
     return blocks.repartitionById(shards, "shard").mapInArrow(merge, BLOCKS)
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, "text", SHARD_TEXT_BYTES):
-        _, *words = trigrams(batch["text"])
-        yield from Packer().blocks(*np.unique(key_of(*words)[words[2] != START], return_counts=True), shards)
+        keys = key_of(*trigrams(batch["text"])[1:])
+        keys = keys[:, keys[2] != START]
+        keys, counts = add_up_equal(keys, np.ones(keys.shape[1], np.int64))
+        yield from Packer().blocks(keys, counts, shard_of(*keys[:2], shards), range(shards))
+
 
+def _tally(blocks: DataFrame, kind: DTypeLike, count: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The total of the counts of counts that ``count`` finds in the values of each block."""
 
-def _trigram_discounts(counted: DataFrame) -> np.ndarray:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in rows_of(batches):
-            yield pa.record_batch({"tally": [_counts_of_counts(Packer().unpack(block["values"], np.int64))]})
+            yield pa.record_batch({"tally": [count(Packer().unpack(block["values"], kind))]})
 
-    tallies = counted.select("values").mapInArrow(tally, "tally array<long>")
-    return discounts(np.array(tallies.agg(*(F.zeroifnull(F.sum(tallies.tally[place])) for place in range(4))).first()))
+    tallies = blocks.select("values").mapInArrow(tally, "tally array<long>")
+    return np.array(tallies.agg(*(F.zeroifnull(F.sum(tallies.tally[place])) for place in range(_MANY))).first())
 
 
 def _discount_trigrams(
@@ -162,32 +222,50 @@ def _discount_trigrams(
     """From counts that are sharded by their context, the entries of the ``wanted`` model shards."""
     packer = Packer()
     for block in rows_of(batches):
-        keys, counts = packer.entries(block, np.int64)
-        first, second, word = words_of(keys)
-        bounds, discount = run_bounds(keys >> WORD_BITS), by_count[np.minimum(counts, 3)]
+        (words, (first, second, word)), counts = packer.spelled_keys(block), packer.unpack(block["values"], np.int64)
+        bounds, discount = run_bounds(first * len(words) + second), by_count[np.minimum(counts, 3)]
         freed, totals = np.add.reduceat(discount, bounds[:-1]), np.add.reduceat(counts, bounds[:-1])
-        keys = np.append(key_of(second, word, first), key_of(first, second, NO_WORD)[bounds[:-1]])
+        keys = words[np.hstack([key_of(second, word, first), key_of(first[bounds[:-1]], second[bounds[:-1]], 0)])]
+        keys[2, len(counts) :] = NO_WORD
         values = np.append((counts - discount) / np.repeat(freed, np.diff(bounds)), np.log(freed / totals))
-        yield from packer.blocks(keys, values.astype(np.float32), shards, wanted)
+        yield from packer.blocks(keys, values.astype(np.float32), shard_of(*keys[:2], shards), wanted)
 
 
-def _word_tables(blocks: DataFrame, shards: int) -> WordTables:
-    def sum_per_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = Packer()
-        for block in rows_of(batches):
-            shard = Shard(*packer.entries(block, np.float32))
-            (previous, word, _), counts = words_of(shard.pairs), shard.pair_counts
-            tallies = np.append(key_of(0, previous, np.minimum(counts, _MANY)), key_of(0, word, _PRECEDED))
-            yield from packer.blocks(*np.unique(tallies, return_counts=True), shards)
-            yield from packer.blocks(*add_up_equal(key_of(0, previous, _PAIR_TOTAL), counts), shards)
+def _sum_per_word(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """Each trigram shard's share in the sums of its words, under the key ``NO_WORD``, the word, its own number."""
+    packer = Packer()
+    for block in rows_of(batches):
+        words, places = packer.spelled_keys(block)
+        _, previous, word, counts = _pairs(words, places)
+        sums = np.zeros(len(words), _WORD_SUMS)
+        np.add.at(sums, (previous, np.minimum(counts, _MANY)), 1)
+        sums[:, _PAIR_TOTAL] = np.bincount(previous, counts, len(words))
+        sums[:, _PRECEDED] = np.bincount(word, counts > 0, len(words))
+        used = np.flatnonzero(np.bincount(np.append(previous, word)))
+        keys = key_of(NO_WORD, words[used], block["shard"])
+        yield from packer.blocks(keys, sums[used], shard_of(*keys[:2], shards), range(shards))
+
+
+def _total_per_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    packer = Packer()
+    for block in rows_of(batches):
+        (_, word, _), shares = packer.entries(block, _WORD_SUMS)
+        totals = add_up_equal(key_of(NO_WORD, word, NO_WORD), shares)
+        yield pa.RecordBatch.from_pylist([packer.block(block["shard"], *totals)])
+
 
-    sums = np.zeros((_PRECEDED + 1, WORD_IDS), np.int64)
-    # These blocks hold no more entries than ``sums`` has places.
-    for block in _merged(blocks.mapInArrow(sum_per_word, BLOCKS), shards, np.int64).collect():
-        keys, values = Packer().entries(block.asDict(), np.int64)
-        _, word, kind = words_of(keys)
-        sums[kind, word] = values
-    return WordTables.from_sums(sums)
+def _return_totals(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """The whole sums of each word, for every trigram shard that has a share in them."""
+    packer = Packer()
+    for block in rows_of(batches):
+        (_, word, sender), shares = packer.entries(block, _WORD_SUMS)
+        bounds = run_bounds(word)
+        totals = np.repeat(np.add.reduceat(shares, bounds[:-1]), np.diff(bounds), axis=0)
+        yield from packer.blocks(key_of(NO_WORD, word, NO_WORD), totals, sender, range(shards))
+
+
+def _as_parts(*tables: DataFrame) -> DataFrame:
+    return union_all(blocks.withColumn("part", F.lit(part)) for part, blocks in enumerate(tables))
 
 
 def train_trigram_model(trusted: DataFrame, shard_bytes: int = SHARD_TEXT_BYTES, passes: int = PASSES) -> TrigramModel:
@@ -201,9 +279,18 @@ def train_trigram_model(trusted: DataFrame, shard_bytes: int = SHARD_TEXT_BYTES,
     shards = max(1, math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / shard_bytes))
     with temporary_tables(trusted.sparkSession) as keep:
         counted = keep(_merged(texts.mapInArrow(partial(_count_trigrams, shards=shards), BLOCKS), shards, np.int64))
-        discount = partial(_discount_trigrams, by_count=_trigram_discounts(counted), shards=shards)
+        by_count = discounts(_tally(counted, np.int64, _counts_of_counts)[:-1])
+        discount = partial(_discount_trigrams, by_count=by_count, shards=shards)
         blocks = union_all(
             store(_merged(counted.mapInArrow(partial(discount, wanted=wanted), BLOCKS), len(wanted), np.float32))
             for wanted in shard_groups(shards, passes)
         )
-    return TrigramModel(blocks, shards, _word_tables(blocks, shards))
+    with temporary_tables(trusted.sparkSession) as keep:
+        shares = keep(_merged(blocks.mapInArrow(partial(_sum_per_word, shards=shards), BLOCKS), shards, _WORD_SUMS))
+        words = store(shares.mapInArrow(_total_per_word, BLOCKS))
+        joined = store(_merged(shares.mapInArrow(partial(_return_totals, shards=shards), BLOCKS), shards, _WORD_SUMS))
+    smoothing = Smoothing.from_counts_of_counts(
+        _tally(words, _WORD_SUMS, lambda sums: sums[:, 1 : _MANY + 1].sum(axis=0)),
+        _tally(words, _WORD_SUMS, lambda sums: _counts_of_counts(sums[:, _PRECEDED])),
+    )
+    return TrigramModel(_as_parts(blocks, joined), _as_parts(words), shards, smoothing)

@@ -1,8 +1,8 @@
 """Word trigrams as sorted, compressed blocks, one per shard, so that an n-gram costs a few bytes in a shuffle.
 
-Words are hashed to 20 bits and a trigram is one 60-bit key. No word is unknown, tables per word have a fixed size,
-and only rare words share an id with another that matters. The first two words of a key choose its shard, so even
-the commonest pair puts no more keys there than there are ids.
+A word's id is its 64-bit hash, and keys are an array of three rows of ids. A block lists its distinct words once and
+spells its keys by their places in that list, so the vocabulary may have any size. The first two words of a key choose
+its shard, so even the commonest pair puts no more keys there than there are words.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,16 +12,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from numpy.typing import DTypeLike
 
 from marketloom.llm.arrays import bytes_and_offsets, offsets, ranges, run_bounds, scrambled, sliced
 
-WORD_BITS = 20
-WORD_IDS = 2**WORD_BITS
-
 # Ids that no word has: an unused place in a key, and the marks around a document.
 NO_WORD, START, END = range(3)
 
-BLOCKS = "shard int, keys binary, values binary"
+BLOCKS = "shard int, words binary, pairs binary, thirds binary, values binary"
 
 _CHUNK = 8
 _HASHED_AT_ONCE = 2**18
@@ -38,8 +36,7 @@ def _word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     chunks = np.ndarray(len(content) - _CHUNK + 1, "<u8", content, strides=1)[places]
     own_bytes = chunks << 8 * (_CHUNK - np.minimum(left, _CHUNK))
     hashes = np.add.reduceat(scrambled(scrambled(own_bytes) + left), offsets(counts)[:-1])
-    ids = ((hashes >> 32) * (WORD_IDS - END - 1) >> 32).view(np.int64) + END + 1
-    return ids, np.searchsorted(starts, bounds)
+    return np.maximum(hashes, END + 1).view(np.int64), np.searchsorted(starts, bounds)
 
 
 def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -55,15 +52,11 @@ def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 
 
 def key_of(first: np.ndarray | int, second: np.ndarray | int, third: np.ndarray | int) -> np.ndarray:
-    return (first << 2 * WORD_BITS) | (second << WORD_BITS) | third
-
+    return np.stack(np.broadcast_arrays(first, second, third))
 
-def words_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return keys >> 2 * WORD_BITS, (keys >> WORD_BITS) & (WORD_IDS - 1), keys & (WORD_IDS - 1)
 
-
-def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    mixed = scrambled((keys >> WORD_BITS).view(np.uint64)) >> 32
+def shard_of(first: np.ndarray | int, second: np.ndarray, shards: int) -> np.ndarray:
+    mixed = scrambled(scrambled(np.atleast_1d(first).view(np.uint64)) + second.view(np.uint64)) >> 32
     return ((mixed * shards) >> 32).astype(np.min_scalar_type(shards))
 
 
@@ -73,14 +66,24 @@ def shard_groups(shards: int, passes: int) -> list[range]:
     return [range(shards * turn // passes, shards * (turn + 1) // passes) for turn in range(passes)]
 
 
-def by_shard(keys: np.ndarray, shards: int, wanted: range) -> Iterator[tuple[int, np.ndarray]]:
-    """Each ``wanted`` shard that has keys, and where they stand, in ascending order of key."""
-    homes = shard_of(keys, shards)
+def by_shard(homes: np.ndarray, wanted: range) -> Iterator[tuple[int, np.ndarray]]:
+    """Each ``wanted`` shard that is among the ``homes``, and where it stands there."""
     order = np.flatnonzero((homes >= wanted.start) & (homes < wanted.stop))
     order = order[np.argsort(homes[order], kind="stable")]
     for start, end in pairwise(run_bounds(homes[order])):
-        places = order[start:end]
-        yield int(homes[places[0]]), places[np.argsort(keys[places])]
+        yield int(homes[order[start]]), order[start:end]
+
+
+def _spelled(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words in ascending order, and the keys as places among them."""
+    encoded = pa.array(keys.ravel()).dictionary_encode()
+    words, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return words, places[encoded.indices.to_numpy()].reshape(keys.shape)
+
+
+def _sort_numbers(words: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A number for each key; the numbers compare as the keys do."""
+    return np.unique(places[0] * len(words) + places[1], return_inverse=True)[1] * len(words) + places[2]
 
 
 class Packer:
@@ -91,29 +94,43 @@ class Packer:
 
     def pack(self, numbers: np.ndarray) -> bytes:
         stream = self._compressor.compressobj(numbers.nbytes)
-        planes = numbers.view(np.uint8).reshape(-1, numbers.itemsize).T
+        planes = numbers.view(np.uint8).reshape(len(numbers), -1).T
         parts = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
         return b"".join([*parts, stream.flush()])
 
-    def unpack(self, packed: bytes, kind: type) -> np.ndarray:
+    def unpack(self, packed: bytes, kind: DTypeLike) -> np.ndarray:
         planes = np.frombuffer(self._decompressor.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
-        return planes.T.copy().view(kind).ravel()
+        return np.frombuffer(planes.T.copy(), kind)
 
     def block(self, shard: int, keys: np.ndarray, values: np.ndarray) -> dict:
-        """A row of ``BLOCKS`` for ascending keys."""
-        return {"shard": np.int32(shard), "keys": self.pack(np.diff(keys, prepend=0)), "values": self.pack(values)}
+        """A row of ``BLOCKS``, in which the keys ascend. There must be at least one."""
+        words, places = _spelled(keys)
+        order = np.argsort(_sort_numbers(words, places))
+        first, second, third = places.take(order, axis=1)
+        return {
+            "shard": np.int32(shard),
+            "words": self.pack(np.diff(words, prepend=0)),
+            "pairs": self.pack(np.diff(first * len(words) + second, prepend=0)),
+            "thirds": self.pack(third.astype(np.int32)),
+            "values": self.pack(values[order]),
+        }
 
     def blocks(
-        self, keys: np.ndarray, values: np.ndarray, shards: int, wanted: range | None = None
+        self, keys: np.ndarray, values: np.ndarray, homes: np.ndarray, wanted: range
     ) -> Iterator[pa.RecordBatch]:
-        """The rows of ``BLOCKS`` for keys in any order, for all shards or the ``wanted`` ones."""
-        homes = by_shard(keys, shards, wanted or range(shards))
-        if rows := [self.block(shard, keys[places], values[places]) for shard, places in homes]:
+        """The rows of ``BLOCKS`` for the keys whose ``homes`` are ``wanted``."""
+        if rows := [self.block(shard, keys[:, places], values[places]) for shard, places in by_shard(homes, wanted)]:
             yield pa.RecordBatch.from_pylist(rows)
 
-    def entries(self, block: dict, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    def spelled_keys(self, block: dict) -> tuple[np.ndarray, np.ndarray]:
+        """The ascending words of a row of ``BLOCKS``, and its keys as places among them."""
+        words, pairs = (np.cumsum(self.unpack(block[name], np.int64)) for name in ("words", "pairs"))
+        return words, key_of(*np.divmod(pairs, len(words)), self.unpack(block["thirds"], np.int32))
+
+    def entries(self, block: dict, kind: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
         """The keys and values of a row of ``BLOCKS``."""
-        return np.cumsum(self.unpack(block["keys"], np.int64)), self.unpack(block["values"], kind)
+        words, places = self.spelled_keys(block)
+        return words[places], self.unpack(block["values"], kind)
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -122,6 +139,7 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 def add_up_equal(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, and the sum of the values of each."""
-    order = np.argsort(keys)
-    firsts = run_bounds(keys[order])[:-1]
-    return keys[order[firsts]], np.add.reduceat(values[order], firsts)
+    numbers = _sort_numbers(*_spelled(keys))
+    order = np.argsort(numbers)
+    firsts = run_bounds(numbers[order])[:-1]
+    return keys[:, order[firsts]], np.add.reduceat(values[order], firsts)

@@ -1,7 +1,7 @@
 """Rating documents by how surprising they are to a model of trusted text.
 
-The model is never broadcast. Each document's trigrams are sent to the shards that hold their counts, and what comes
-back is one partial sum per document and shard that it asked, and so at most one per word.
+The model is never broadcast. Each document's words and trigrams are sent to the shards that hold their counts, and
+what comes back is one partial sum per document and shard that it asked, and so at most two per word.
 """
 
 import math
@@ -11,13 +11,12 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm.arrays import sliced
 from marketloom.llm.corpus import doc_id, whole_text
-from marketloom.llm.kneser_ney import PASSES, SHARD_TEXT_BYTES, Shard, TrigramModel, WordTables
+from marketloom.llm.kneser_ney import PASSES, SHARD_TEXT_BYTES, Smoothing, TrigramModel, TrigramShard, WordShard
 from marketloom.llm.ngram_blocks import BLOCKS, Packer, by_shard, key_of, rows_of, shard_groups, shard_of, trigrams
 from marketloom.operators.common.joins import lookup_join, union_all
 from marketloom.operators.common.ordering import exact_quantiles
@@ -26,7 +25,11 @@ from marketloom.runtime import collect_bounded, local_table, store, task_count,
 KEEP_SHARE = 0.9
 LOOKUPS_PER_TASK = 8_000_000
 
+Shard = WordShard | TrigramShard
+
 _FEWEST_LOOKUPS = 1_000_000
+# So many requests for a word take about the room of one for a trigram.
+_WORDS_PER_TRIGRAM = 4
 _REQUESTS = f"{BLOCKS}, owners binary"
 _ROUTES = "shard int, first_task int, tasks int"
 _SUMS = "owner long, log_probability double, lookups long"
@@ -40,34 +43,38 @@ def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return lookup_join(documents.select(doc_id(), "text"), store(trusted), "doc_id", "left_semi")
 
 
-def _lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For slices of a task's rows: their owners, and the row and model key of each trigram."""
+def _lookups(batches: Iterator[pa.RecordBatch], kind: type[Shard]) -> Iterator[tuple]:
+    """For slices of a task's rows: their owners, and the row and model key of each word."""
     for batch in sliced(batches, "text", SHARD_TEXT_BYTES):
-        rows, first, second, word = trigrams(batch["text"])
-        yield batch["owner"].to_numpy(), rows, key_of(second, word, first)
+        rows, *words = trigrams(batch["text"])
+        yield batch["owner"].to_numpy(), rows, kind.key(*words)
 
 
-def _loads(texts: DataFrame, shards: int) -> dict[int, int]:
-    """How many lookups each shard gets, if it gets any."""
+def _loads(texts: DataFrame, kinds: list[type[Shard]], shards: int) -> list[list[int]]:
+    """For each kind, how many lookups each shard gets; one is counted where it gets none."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, keys in _lookups(batches):
-            load = np.bincount(shard_of(keys, shards))
+        for batch in sliced(batches, "text", SHARD_TEXT_BYTES):
+            _, *words = trigrams(batch["text"])
+            homes = (shard_of(*kind.key(*words)[:2], shards) for kind in kinds)
+            load = np.concatenate([np.bincount(own, minlength=shards) for own in homes])
             yield pa.record_batch({"shard": np.flatnonzero(load), "load": load[load > 0]})
 
     loads = texts.mapInArrow(count, "shard long, load long").groupBy("shard").sum("load")
-    return dict(collect_bounded(loads, shards, "shards"))
+    found = dict(collect_bounded(loads, len(kinds) * shards, "shards"))
+    return [[found.get(turn * shards + shard, 1) for shard in range(shards)] for turn in range(len(kinds))]
 
 
-def _ask(batches: Iterator[pa.RecordBatch], shards: int, wanted: range) -> Iterator[pa.RecordBatch]:
+def _ask(batches: Iterator[pa.RecordBatch], kind: type[Shard], shards: int, wanted: range) -> Iterator[pa.RecordBatch]:
     """Blocks for the ``wanted`` shards, whose values point into their list of ``owners``."""
     packer = Packer()
-    for owners, rows, keys in _lookups(batches):
+    for owners, rows, keys in _lookups(batches, kind):
         requests = []
-        for shard, places in by_shard(keys, shards, wanted):
+        for shard, places in by_shard(shard_of(*keys[:2], shards), wanted):
             asks = np.bincount(rows[places], minlength=len(owners)) > 0
             pointers = np.cumsum(asks, dtype=np.int32)[rows[places]] - 1
-            requests.append(packer.block(shard, keys[places], pointers) | {"owners": owners[asks].tobytes()})
+            block = packer.block(shard, key_of(*(word[places] for word in keys)), pointers)
+            requests.append(block | {"owners": owners[asks].tobytes()})
         if requests:
             yield pa.RecordBatch.from_pylist(requests)
 
@@ -78,22 +85,26 @@ def _totals_per_owner(parts: list[np.ndarray]) -> np.ndarray:
     return np.rec.fromarrays([owners, *(np.bincount(owner, sums[name]) for name in _SUM.names[1:])], _SUM)
 
 
-def _answer(batches: Iterator[pa.RecordBatch], word_tables: Broadcast, adders: int) -> Iterator[pa.RecordBatch]:
-    """A task gets one shard of the model, if that has entries, and then a stream of requests to it.
+def _answer(
+    batches: Iterator[pa.RecordBatch], kind: type[Shard], smoothing: Smoothing, adders: int
+) -> Iterator[pa.RecordBatch]:
+    """A task gets the blocks of one shard of the model, if that has entries, and then a stream of requests to it.
 
     It sends its sums on as one block for each of the tasks that add them up.
     """
-    packer, tables, parts = Packer(), WordTables(**word_tables.value), []
-    shard = Shard(np.zeros(0, np.int64), np.zeros(0, np.float32))
+    packer, blocks, shard, parts = Packer(), [], None, []
     for block in rows_of(batches):
         if block["owners"] is None:
-            shard = Shard(*packer.entries(block, np.float32))
+            blocks.append(block)
             continue
-        keys, pointers = packer.entries(block, np.int32)
-        owners, sums = np.frombuffer(block["owners"], np.int64), np.bincount(pointers, shard.log_weights(keys, tables))
+        if blocks:
+            shard, blocks = kind(smoothing, *blocks), []
+        pointers = packer.unpack(block["values"], np.int32)
+        weights = shard.log_weights(*packer.spelled_keys(block)) if shard else np.zeros(len(pointers))
+        owners, sums = np.frombuffer(block["owners"], np.int64), np.bincount(pointers, weights)
         parts.append(np.rec.fromarrays([owners, sums, np.bincount(pointers)], _SUM))
     totals = _totals_per_owner(parts)
-    for adder, places in by_shard(totals["owner"], adders, range(adders)):
+    for adder, places in by_shard(shard_of(0, totals["owner"], adders), range(adders)):
         yield pa.record_batch({"adder": np.int32([adder]), "sums": [totals[places].tobytes()]})
 
 
@@ -102,28 +113,36 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({name: totals[name].copy() for name in _SUM.names})
 
 
+def _one_pass(
+    texts: DataFrame, model: TrigramModel, kind: type[Shard], wanted: range, loads: list[int], per_task: int
+) -> DataFrame:
+    """What the ``wanted`` shards add to each owner. A shard gets as many tasks as its load calls for."""
+    spark, first_task, own_tasks = texts.sparkSession, F.col("first_task"), F.col("tasks")
+    own_loads = [loads[shard] for shard in wanted]
+    adders = task_count(spark, sum(own_loads), _FEWEST_LOOKUPS, per_task)
+    tasks = [math.ceil(adders * load / sum(own_loads)) for load in own_loads]
+    routes = F.broadcast(local_table(spark, zip(wanted, accumulate(tasks, initial=0), tasks), _ROUTES))
+    blocks = model.words if kind is WordShard else model.trigrams
+    counts = blocks.where(F.col("shard").between(wanted[0], wanted[-1])).join(routes, "shard")
+    counts = counts.withColumn("task", F.explode(F.sequence(first_task, first_task + own_tasks - 1)))
+    requests = texts.mapInArrow(partial(_ask, kind=kind, shards=model.shards, wanted=wanted), _REQUESTS)
+    requests = requests.join(routes, "shard").withColumn("task", first_task + F.spark_partition_id() % own_tasks)
+    return (
+        counts.unionByName(requests, allowMissingColumns=True)
+        .repartitionById(sum(tasks), "task")
+        .sortWithinPartitions(F.col("part").asc_nulls_last())
+        .mapInArrow(partial(_answer, kind=kind, smoothing=model.smoothing, adders=adders), "adder int, sums binary")
+        .repartitionById(adders, "adder")
+        .mapInArrow(_add_up, _SUMS)
+    )
+
+
 def _partial_sums(texts: DataFrame, model: TrigramModel, passes: int, per_task: int) -> Iterator[DataFrame]:
-    """For each pass, what its shards add to each owner. A shard gets as many tasks as its load calls for."""
-    spark, loads = texts.sparkSession, _loads(texts, model.shards)
-    word_tables = spark.sparkContext.broadcast(vars(model.tables))
-    first_task, own_tasks = F.col("first_task"), F.col("tasks")
-    for wanted in shard_groups(model.shards, passes):
-        own_loads = [loads.get(shard, 1) for shard in wanted]
-        adders = task_count(spark, sum(own_loads), _FEWEST_LOOKUPS, per_task)
-        tasks = [math.ceil(adders * load / sum(own_loads)) for load in own_loads]
-        routes = F.broadcast(local_table(spark, zip(wanted, accumulate(tasks, initial=0), tasks), _ROUTES))
-        counts = model.blocks.where(F.col("shard").between(wanted[0], wanted[-1])).join(routes, "shard")
-        counts = counts.withColumn("task", F.explode(F.sequence(first_task, first_task + own_tasks - 1)))
-        requests = texts.mapInArrow(partial(_ask, shards=model.shards, wanted=wanted), _REQUESTS).join(routes, "shard")
-        requests = requests.withColumn("task", first_task + F.spark_partition_id() % own_tasks)
-        yield (
-            counts.unionByName(requests, allowMissingColumns=True)
-            .repartitionById(sum(tasks), "task")
-            .sortWithinPartitions(F.col("owners").isNotNull())
-            .mapInArrow(partial(_answer, word_tables=word_tables, adders=adders), "adder int, sums binary")
-            .repartitionById(adders, "adder")
-            .mapInArrow(_add_up, _SUMS)
-        )
+    """The sums of each pass, over the shards of words and then over those of trigrams."""
+    turns = {WordShard: math.ceil(passes / _WORDS_PER_TRIGRAM), TrigramShard: passes}
+    for kind, loads in zip(turns, _loads(texts, list(turns), model.shards)):
+        for wanted in shard_groups(model.shards, turns[kind]):
+            yield _one_pass(texts, model, kind, wanted, loads, per_task)
 
 
 def perplexities(
@@ -140,9 +159,10 @@ def perplexities(
         parts = _partial_sums(rows.select("owner", "text"), model, passes, lookups_per_task)
         sums = union_all(map(keep, parts)).groupBy("owner").agg(*(F.sum(name).alias(name) for name in _SUM.names[1:]))
         rows = keep(rows.drop("text"))
-        # Every copy of a row has added its words, its end mark and a lookup for its start.
-        n_words = (F.col("lookups") / F.col("count")).cast("long") - 2
-        surprise = F.round(-F.col("log_probability") / F.col("count") / (n_words + 1), 8)
+        # Every copy of a row has asked both kinds of shard for its words, its end mark and its start.
+        n_words = (F.col("lookups") / F.col("count") / 2).cast("long") - 2
+        weight = F.col("log_probability") / F.col("count") / (n_words + 1)
+        surprise = F.round(-weight - math.log(model.smoothing.unknown), 8)
         scores = sums.join(rows.groupBy("owner").count(), "owner").select(
             "owner", n_words.alias("n_words"), F.when(n_words > 0, F.exp(surprise)).alias("perplexity")
         )

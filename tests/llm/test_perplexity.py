@@ -5,7 +5,7 @@ import pytest
 from marketloom.llm import jobs
 from marketloom.llm.corpus import LABELS, read_labels
 from marketloom.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, train_trigram_model
-from marketloom.llm.ngram_blocks import END, WORD_IDS, trigrams
+from marketloom.llm.ngram_blocks import trigrams
 from marketloom.llm.perplexity import judge_perplexities, perplexities, trusted_documents
 from tests.llm import plain
 from tests.llm.support import corpus_folder, documents, odd_rows, prose, rows_of
@@ -16,9 +16,11 @@ def word_ids(text):
     return trigrams(pa.array([text or ""]))[3][1:-1].tolist()
 
 
-def as_ids(text):
-    """The text as the model sees it, in which a few words share an id."""
-    return " ".join(map(str, word_ids(text)))
+def textbook(trusted):
+    """Perplexity over the real words. The vocabulary is the trusted ones, the end mark and the unknown word."""
+    lowered = [(text or "").lower() for text in trusted]
+    perplexity = plain.kneser_ney(lowered, len({word for text in lowered for word in plain.words(text)}) + 2)
+    return lambda text: perplexity((text or "").lower())
 
 
 def test_words_are_told_apart_by_every_byte_but_not_by_case():
@@ -27,14 +29,34 @@ def test_words_are_told_apart_by_every_byte_but_not_by_case():
     assert len(set(word_ids(" ".join(distinct)))) == len(distinct)
 
 
+def test_more_than_a_million_words_each_have_their_own_id():
+    assert len(set(word_ids(" ".join(f"word{number}" for number in range(1_200_000))))) == 1_200_000
+
+
+def test_no_unseen_word_is_taken_for_a_trusted_one(spark):
+    # Made up for the test: many distinct words, and gibberish that is none of them.
+    trusted = [" ".join(f"w{row}x{place}" for place in range(1000)) for row in range(50)]
+    unseen = [f"zq{number}" for number in range(500)]
+    model = train_trigram_model(documents(spark, rows_of(trusted)), shard_bytes=150_000, passes=1)
+    found = perplexities(documents(spark, rows_of(unseen)), model, passes=1).toPandas().perplexity
+    assert found.nunique() == 1 and found.tolist() == pytest.approx([textbook(trusted)("zq")] * 500, rel=1e-5)
+
+
+def test_shards_without_entries_know_nothing(spark):
+    trusted, texts = ["aaaa bbbb", "aaaa"], ["aaaa bbbb", "bbbb aaaa cccc", prose(1, 100)]
+    model = train_trigram_model(documents(spark, rows_of(trusted)), shard_bytes=1, passes=1)
+    found = perplexities(documents(spark, rows_of(texts)), model, passes=1).orderBy("doc_id").toPandas()
+    assert found.perplexity.tolist() == pytest.approx([*map(textbook(trusted), texts)], rel=1e-5)
+
+
 def test_sharded_scores_of_odd_rows_match_the_textbook_recursion(spark):
     trusted = [prose(100 + number, 150, vocabulary=300) for number in range(40)] + [None, "", "ba ba ba ba"] * 2
     model = train_trigram_model(documents(spark, rows_of(trusted)), shard_bytes=5000, passes=2)
     rows = odd_rows()[:-1] + rows_of([*trusted[:3], prose(3, 40_000, vocabulary=300), "ba " * 30_000])
     found = as_tuples(perplexities(documents(spark, rows), model, passes=2, lookups_per_task=6000))
 
-    perplexity = plain.kneser_ney([*map(as_ids, trusted)], WORD_IDS - END)
-    expected = [(row[0], row[2], len(plain.words(row[1])), perplexity(as_ids(row[1]))) for row in rows]
+    perplexity = textbook(trusted)
+    expected = [(row[0], row[2], len(plain.words(row[1])), perplexity(row[1])) for row in rows]
     assert model.shards > 4 and len(found) == len(expected)
     for row, wanted in zip(sorted(found, key=str), sorted(expected, key=str)):
         assert row == (*wanted[:3], wanted[3] and pytest.approx(wanted[3], rel=1e-5))
@@ -62,7 +84,7 @@ def test_each_language_is_cut_at_its_own_quantile(spark, many_partitions):
 @pytest.mark.parametrize("texts", [[], ["a b c", "d", prose(1, 500)]], ids=len)
 def test_without_trusted_text_nothing_is_told_apart(spark, tmp_path, texts):
     found = jobs.perplexity_filter(spark, corpus_folder(spark, tmp_path, rows_of(texts))).toPandas()
-    assert found.kept.all() and found.perplexity.tolist() == pytest.approx([WORD_IDS - END] * len(texts))
+    assert found.kept.all() and found.perplexity.tolist() == pytest.approx([*map(textbook([]), texts)])
 
 
 def test_held_out_clean_documents_stay_and_most_junk_goes(spark, medium_data, tmp_path):
