@@ -2,9 +2,9 @@
 
 Hiding an address is of little use if the rare name beside it stays. How much a term t tells about an entity c is
 their pointwise mutual information, log p(c, t) / (p(c) p(t)). Its *disclosure* is that as a share of all there is
-to tell, -log p(c): at 1, every document with the term mentions the entity next to it. The probabilities are shares
-of all documents, and together means within ``reach`` characters. A term that discloses too much is generalised to
-its first letters, unless those still disclose too much; then it is removed.
+to tell, -log p(c): at 1, every document with the term mentions the entity. The probabilities are shares of all
+documents, and together means anywhere in the same document. A term that discloses too much is generalised to its
+first letters, unless those still disclose too much; then it is removed.
 
 See Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization" (2016).
 """
@@ -26,7 +26,7 @@ from marketloom.llm.expressions import (
     with_excerpts,
 )
 from marketloom.llm.pii_patterns import DIRECT_IDENTIFIERS, Detector, find_mentions
-from marketloom.operators.common.joins import lookup_join
+from marketloom.operators.common.joins import fan_out_join, lookup_join
 from marketloom.runtime import Store, store, temporary_tables
 
 TERM_KIND = "term"
@@ -34,8 +34,6 @@ REMOVED = "[REDACTED]"
 
 _LETTER = r"[\p{L}\p{M}\p{N}]"
 _TERM = f"{_LETTER}+"
-# Stands with every mention, so that counting it counts the documents of the entity.
-_ANY_TERM = "*"
 
 
 @dataclass(frozen=True)
@@ -44,7 +42,6 @@ class Policy:
 
     detectors: Sequence[Detector] = DIRECT_IDENTIFIERS
     max_disclosure: float = 0.9
-    reach: int = 80
     stem_letters: int = 3
 
 
@@ -74,54 +71,67 @@ def _blanked(text: Column, mentions: Column) -> Column:
     return with_excerpts(text, lambda excerpt: splice(excerpt, F.length(text), merge_spans(mentions), blank))
 
 
-def _companions(text: Column, mentions: Column, policy: Policy) -> Column:
-    """``"<entity> <term>"`` for the terms that lie wholly within reach of a mention, each once."""
-    margin = policy.reach + 1
+def _contents(documents: DataFrame, policy: Policy) -> DataFrame:
+    """For each ``owner`` that mentions something: its ``entities``, all its ``terms`` and its ``copies``."""
 
-    def around(excerpt: Excerpt, mention: Column) -> Column:
-        before = F.regexp_replace(excerpt(mention["start"], mention["start"] + margin), f"^{_TERM}", "")
-        after = F.regexp_replace(excerpt(mention["end"] + margin, mention["end"] + 2 * margin), rf"{_TERM}\z", "")
-        terms = F.concat(_distinct_terms(F.concat_ws(" ", before, after), policy), F.array(F.lit(_ANY_TERM)))
-        return F.transform(terms, lambda term: F.concat_ws(" ", mention["entity"].cast("string"), term))
+    def content(text: Column, mentions: Column) -> Column:
+        terms = _distinct_terms(_blanked(text, mentions), policy).alias("terms")
+        entities = F.array_distinct(mentions["entity"]).alias("entities")
+        return F.when(F.size(mentions) > 0, F.array(F.struct(entities, terms)))
 
-    padded = F.concat(F.lit(" " * margin), _blanked(text, mentions), F.lit(" " * margin))
-    found = with_excerpts(padded, lambda excerpt: F.transform(mentions, lambda mention: around(excerpt, mention)))
-    return F.when(F.size(mentions) > 0, F.array_distinct(F.flatten(found)))
+    def search(text: Column) -> Column:
+        return let(find_mentions(text, policy.detectors), lambda mentions: content(text, mentions))
 
+    found = documents.select(_owner(), "text").select("owner", F.inline(let(whole_text(), search)))
+    firsts = (F.first(name).alias(name) for name in ("entities", "terms"))
+    return found.groupBy("owner").agg(*firsts, F.count("*").alias("copies"))
 
-def _co_occurrences(documents: DataFrame, policy: Policy) -> DataFrame:
-    """A row per document, ``entity`` and ``term`` that stand together in it."""
 
-    def pairs(text: Column) -> Column:
-        return let(find_mentions(text, policy.detectors), lambda mentions: _companions(text, mentions, policy))
+def _entities(contents: DataFrame, total: int, keep: Store) -> DataFrame:
+    """A row per ``owner`` and ``entity`` that carries information, with the number of documents ``of_entity``.
 
-    parts = F.split("pair", " ")
-    found = documents.select(_owner(), "text").select("owner", F.explode(let(whole_text(), pairs)).alias("pair"))
-    return found.select("owner", parts[0].cast("long").alias("entity"), parts[1].alias("term"))
+    The entities that only one owner has are all revealed by the same terms, so one stands for them all.
+    """
+    mentioned = contents.select("owner", "copies", F.explode("entities").alias("entity"))
+    counts = mentioned.groupBy("entity").agg(F.sum("copies").alias("of_entity")).where(F.col("of_entity") < total)
+    shared = F.when(F.col("of_entity") > F.col("copies"), F.col("entity")).alias("shared")
+    counted = lookup_join(mentioned, keep(counts), "entity")
+    return counted.groupBy("owner", "of_entity", shared).agg(F.min("entity").alias("entity")).drop("shared")
 
 
-def _disclosures(documents: DataFrame, co_occurrences: DataFrame, policy: Policy, keep: Store) -> DataFrame:
-    together = keep(co_occurrences.groupBy("entity", "term").agg(F.count("*").alias("together")))
-    of_entity = together.where(F.col("term") == _ANY_TERM).select("entity", F.col("together").alias("of_entity"))
+def _rare_terms(documents: DataFrame, contents: DataFrame, most: int, policy: Policy, keep: Store) -> DataFrame:
+    """A row per ``owner`` and ``term`` whose number of documents, ``of_term``, is at ``most`` this."""
+    terms = contents.select("owner", "copies", F.explode("terms").alias("term"))
     of_term = (
         documents.select(F.explode(_distinct_terms(whole_text(), policy)).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("of_term"))
-        .join(together.select("term").distinct(), "term", "left_semi")
+        .where(F.col("of_term") <= most)
+        .join(terms.select("term").distinct(), "term", "left_semi")
     )
-    information = F.log(documents.count() / F.col("of_entity"))
-    disclosure = 1 + F.try_divide(F.log(F.col("together") / F.col("of_term")), information)
-    counts = lookup_join(lookup_join(together, keep(of_term), "term"), of_entity, "entity")
-    return counts.select("entity", "term", disclosure.alias("disclosure"))
+    return lookup_join(terms, keep(of_term), "term")
 
 
 def _revealing_terms(documents: DataFrame, policy: Policy) -> DataFrame:
-    """Per ``owner``, the sorted hashes of the terms that are ``revealing`` there. The terms themselves are not kept."""
+    """Per ``owner``, the sorted hashes of the terms that are ``revealing`` there. The terms themselves are not kept.
+
+    A term is with an entity in at most all of the entity's documents. Pairs that would disclose too little even then
+    are not counted, which changes no result.
+    """
+    total, of_entity = documents.count(), F.col("of_entity")
+
+    def discloses(together: Column) -> Column:
+        return 1 + F.try_divide(F.log(together / F.col("of_term")), F.log(total / of_entity)) >= policy.max_disclosure
+
     with temporary_tables(documents.sparkSession) as keep:
-        co_occurrences = keep(_co_occurrences(documents, policy))
-        disclosures = _disclosures(documents, co_occurrences, policy, keep)
-        too_much = keep(disclosures.where(F.col("disclosure") >= policy.max_disclosure).drop("disclosure"))
-        revealing = lookup_join(co_occurrences, too_much, ["entity", "term"], "left_semi")
+        contents = keep(_contents(documents, policy))
+        entities = keep(_entities(contents, total, keep))
+        most = entities.agg(F.ceil(F.max(of_entity * (total / of_entity) ** (1 - policy.max_disclosure)))).first()[0]
+        terms = keep(_rare_terms(documents, contents, most or 0, policy, keep))
+        pairs = fan_out_join(terms, entities, "owner").where(discloses(of_entity))
+        counts = pairs.groupBy("entity", "term", "of_entity", "of_term").agg(F.sum("copies").alias("together"))
+        too_much = keep(counts.where(discloses(F.col("together"))).select("entity", "term"))
+        revealing = lookup_join(pairs, too_much, ["entity", "term"], "left_semi")
         return store(revealing.groupBy("owner").agg(F.sort_array(F.collect_set(F.xxhash64("term"))).alias("revealing")))
 
 

@@ -44,16 +44,13 @@ def test_very_long_runs_and_very_many_matches_take_no_long_time(spark):
 
 
 def test_terms_are_marked_exactly_where_their_disclosure_reaches_the_limit(spark, large_tables):
-    draw, policy = random.Random(1), Policy(max_disclosure=0.71, reach=30)
+    draw, policy = random.Random(1), Policy(max_disclosure=0.71)
     texts = [prose(number, 20, 300) for number in range(90)]
     texts[:30] = [f"{text[:60]} u{draw.randrange(9)}@example.org {text[60:]}" for text in texts[:30]]
     entities = [re.search(r"u\d@example.org", text) for text in texts]
     terms = [list(re.finditer(r"\w+", re.sub(r"u\d@example.org", " " * 14, text))) for text in texts]
-    near = [
-        {(entity[0], term[0]) for term in found if max(entity.start() - term.start(), term.end() - entity.end()) <= 30}
-        for entity, found in zip(entities[:30], terms)
-    ]
-    together = Counter(pair for pairs in near for pair in pairs)
+    paired = [{(entity[0], term[0]) for term in found} for entity, found in zip(entities[:30], terms)]
+    together = Counter(pair for pairs in paired for pair in pairs)
     of_entity = Counter(match[0] for match in entities[:30])
     of_term = Counter(term for found in terms for term in {match[0] for match in found})
 
@@ -61,13 +58,28 @@ def test_terms_are_marked_exactly_where_their_disclosure_reaches_the_limit(spark
         information = math.log(together[entity, term] * 90 / of_entity[entity] / of_term[term])
         return information >= policy.max_disclosure * math.log(90 / of_entity[entity])
 
-    revealing = [{term for entity, term in pairs if reveals(entity, term)} for pairs in near]
+    revealing = [{term for entity, term in pairs if reveals(entity, term)} for pairs in paired]
     expected = [(row, *term.span()) for row in range(30) for term in terms[row] if term[0] in revealing[row]]
     spans = find_personal_data(documents(spark, rows_of(texts)), policy).select("doc_id", F.inline("spans"))
     assert 20 < len(expected) < 150
     assert_rows(spans.where("kind = 'term'").select("doc_id", "start", "end"), expected)
 
 
+@pytest.mark.parametrize("close", [0, 9])
+def test_a_name_is_hidden_however_far_it_stands_from_the_address(spark, close):
+    body = "with kind regards " * 20
+    letters = [f"Quill mq@example.org {body}"] * close + [f"Quill {body}mq@example.org"] * (10 - close)
+    hidden = [text.replace("Quill", "[REDACTED]").replace("mq@example.org", "[EMAIL]") for text in letters]
+    assert sanitised(spark, letters + [body] * 90) == hidden + [body] * 90
+
+
+def test_shared_and_own_entities_of_a_document_each_have_their_terms(spark):
+    body = " and so on" * 20
+    letters = [f"Quill Zorbex{body} mq@example.org 10.0.0.1 10.0.0.2", f"Quill{body} mq@example.org"]
+    hidden = [f"[REDACTED] [REDACTED]{body} [EMAIL] [IP] [IP]", f"[REDACTED]{body} [EMAIL]"]
+    assert sanitised(spark, letters + [body] * 20) == hidden + [body] * 20
+
+
 def test_a_revealing_term_is_generalised_if_that_is_enough_and_removed_if_not(spark):
     others = ["please write to the market or call"] * 20
     text = f"﻿😀 Write to Marzipan Quill, mq@example.org or +1 555 010 9999{' ' * 200}QUILL"
