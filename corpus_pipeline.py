@@ -40,8 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The sequence and offset of every piece of every row. Each copy of a repeated row gets places of its own."""
-    return place_pieces(cut_pieces(docs, Vocabulary.load(*PACKING_VOCABULARY), with_ids=False))
+    """The token ids, sequence and offset of every piece. Each copy of a repeated row gets places of its own."""
+    return place_pieces(cut_pieces(docs, Vocabulary.load(*PACKING_VOCABULARY)))
 
 
 STAGES = [

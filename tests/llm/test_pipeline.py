@@ -2,10 +2,11 @@ from collections import Counter
 
 import corpus_pipeline
 from marketloom.llm import jobs
+from marketloom.llm.packing import assemble_sequences
 from marketloom.llm.tokens import Vocabulary
 from marketloom.runtime import store
 from tests.llm import plain
-from tests.llm.support import corpus_folder, documents, odd_rows, prose
+from tests.llm.support import corpus_folder, documents, odd_rows, prose, rows_of
 from tests.support import as_tuples
 
 # Made up for the test: labelled junk and clean texts, more junk, a near copy and an address.
@@ -44,6 +45,15 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     )
 
 
+def test_the_sequences_can_be_assembled_from_the_last_stage_alone(spark, tmp_path):
+    texts = [prose(number, 100 + 40 * number) for number in range(6)]
+    packed, found = corpus_pipeline.pack(spark, documents(spark, rows_of(texts)), str(tmp_path)), {}
+    for row in assemble_sequences(packed).collect():
+        for doc_id, start, end in zip(row.doc_ids, row.offsets, [*row.offsets[1:], None]):
+            found[doc_id] = row.token_ids[start:end]
+    assert found == dict(enumerate(plain.token_ids(Vocabulary.load(*jobs.PACKING_VOCABULARY), texts)))
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     packed = corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, []))
     assert packed.isEmpty() and packed.columns[-2:] == ["sequence_id", "offset"]
