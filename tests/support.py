@@ -6,6 +6,7 @@ import math
 import os
 from collections.abc import Iterable, Sequence
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import numpy as np
@@ -110,3 +111,17 @@ def assert_matches_sql(found: DataFrame | pa.Table, sql: str, data_dir: str) ->
     expected = run_sql(sql, data_dir)
     assert found.schema.names == expected.schema.names, f"columns {found.schema.names}"
     assert_rows(found, as_tuples(expected))
+
+
+def shuffled_by(spark, action):
+    """The rows and the bytes that an action writes to shuffles, from the metrics of its stages."""
+    context = spark.sparkContext._jsc.sc()
+    spark.sparkContext.addJobTag(tag := f"measured-{uuid4().hex}")
+    try:
+        action()
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+    stages = [context.statusStore().lastStageAttempt(stage) for stage in {s for job in jobs for s in job.stageIds}]
+    return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages)

@@ -8,6 +8,7 @@ from marketloom.operators.recommend.evaluation import hold_out, rating_rmse
 from marketloom.operators.recommend.factors import FactorModel, FactorSettings
 from marketloom.operators.recommend.search import best_matches
 from marketloom.plans.recommend import jobs, sql
+from marketloom.runtime import materialize
 from marketloom.sources.stored import Outputs
 from tests.support import (
     as_tuples,
@@ -17,6 +18,7 @@ from tests.support import (
     job_name,
     principal_coordinates,
     run_sql,
+    shuffled_by,
     table,
 )
 
@@ -290,3 +292,18 @@ def test_grid_completion_fills_only_the_blanks(spark, small_data):
     )
     assert grid.completed_rating.between(0.5, 5).all()
     assert grid.known_rating.fillna(grid.completed_rating).equals(grid.completed_rating)
+
+
+def crowded_entries(spark):
+    """300 vectors that all hold the same 40 features."""
+    value = F.pmod(F.xxhash64("id"), F.lit(1000)) + 1.0
+    entries = spark.range(12_000).select(F.col("id") % 300, F.floor(F.col("id") / 300), value)
+    return materialize(entries.toDF("id", "feature", "value"))
+
+
+def test_audiences_are_not_copied_for_every_task_of_the_search(spark, monkeypatch):
+    entries, sizes = crowded_entries(spark), []
+    for tasks in (1, 6):
+        monkeypatch.setattr(audiences, "PRODUCTS_PER_TASK", (3_600_000 // tasks,) * 2)
+        sizes.append(shuffled_by(spark, lambda: cosine.nearest_vectors(entries, 1, popular_above=300).collect())[1])
+    assert sizes[1] < 2 * sizes[0]
