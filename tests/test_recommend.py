@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketloom.errors import TooLargeError
+from marketloom.operators.common import joins
 from marketloom.operators.recommend import audiences, cosine, factors, neighbourhood, search
 from marketloom.operators.recommend.evaluation import hold_out, rating_rmse
 from marketloom.operators.recommend.factors import FactorModel, FactorSettings
@@ -307,3 +308,15 @@ def test_audiences_are_not_copied_for_every_task_of_the_search(spark, monkeypatc
         monkeypatch.setattr(audiences, "PRODUCTS_PER_TASK", (3_600_000 // tasks,) * 2)
         sizes.append(shuffled_by(spark, lambda: cosine.nearest_vectors(entries, 1, popular_above=300).collect())[1])
     assert sizes[1] < 2 * sizes[0]
+
+
+def test_the_ratings_of_neighbours_are_not_shuffled_one_by_one(spark, large_tables, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 100_000)
+    cells = crowded_entries(spark).select("id", F.col("id") * 40 + F.col("feature"), "value")
+    titles = spark.range(12_000).select(F.col("id").alias("title_no"), F.col("id").cast("string").alias("title"))
+    matrix = neighbourhood.RatingMatrix(cells.toDF("user_id", "title_no", "rating"), titles, 12_000)
+    pairs = [(user, (user + step) % 300, 0.5) for user in range(300) for step in range(1, 31)]
+    nearest = table(spark, "user_id long, neighbour_id long, similarity double", pairs)
+    monkeypatch.setattr(neighbourhood, "similar_users", lambda *_, **__: nearest)
+    rows, _ = shuffled_by(spark, lambda: neighbourhood.neighbours_choice(matrix).collect())
+    assert rows < 30 * 12_000 / 2
