@@ -193,3 +193,9 @@ def test_intermediate_results_lie_in_the_configured_shared_folder(spark, frame):
     stored = materialize(frame)
     assert spark.conf.get("spark.checkpoint.dir", "") in shared_folder(spark)
     assert b"ReliableCheckpointRDD" in stored.rdd.toDebugString()
+
+
+def test_the_estimated_size_of_components_does_not_explode_with_the_steps(spark):
+    components = connected_components(spark.range(300).select("id", F.col("id") + 1))
+    assert components.agg(F.count("*"), F.count_distinct("component")).first() == (301, 1)
+    assert len(components._jdf.queryExecution().optimizedPlan().stats().productIterator().mkString()) < 500
