@@ -61,7 +61,9 @@ def _holt_winters(sales: np.ndarray) -> tuple | None:
         trends.append(trend)
         seasons.append(seasons[-WEEKS_PER_YEAR] + gamma * (error - correction))
     best = squares.argmin()
-    return alpha[best], beta[best], gamma[best], *np.array([levels, trends, seasons[WEEKS_PER_YEAR:]])[:, :, best]
+    # A view would keep the weeks of all the losing combinations alive for as long as the fit.
+    parts = np.array([levels, trends, seasons[WEEKS_PER_YEAR:]])[:, :, best].copy()
+    return alpha[best], beta[best], gamma[best], *parts
 
 
 def holt_winters_fit(history: Column) -> Column:

@@ -1,10 +1,12 @@
 import math
+import tracemalloc
 from datetime import date, timedelta
 from itertools import product
 
 import numpy as np
 import pytest
 
+from marketloom.operators.series import smoothing
 from marketloom.operators.series.events import public_holiday_weeks
 from marketloom.plans.series import jobs, sql
 from marketloom.sources.stored import Outputs
@@ -280,3 +282,12 @@ def test_christmas_check_worked_by_hand(spark, tmp_path):
     data = data_folder(tmp_path, dept_weeks=rows)
     expected = 4, date(2025, 1, 31), 0.0, date(2024, 11, 15), 50 / 13
     assert_rows(jobs.christmas_check(spark, data), [(1, *expected), (None, *expected)])
+
+
+def test_a_holt_winters_fit_holds_only_the_weeks_of_its_best_weights():
+    series = np.random.default_rng(0).random((50, 130))
+    tracemalloc.start()
+    fits = [smoothing._holt_winters(sales) for sales in series]
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 20_000 * len(fits)
