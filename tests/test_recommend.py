@@ -320,3 +320,27 @@ def test_the_ratings_of_neighbours_are_not_shuffled_one_by_one(spark, large_tabl
     monkeypatch.setattr(neighbourhood, "similar_users", lambda *_, **__: nearest)
     rows, _ = shuffled_by(spark, lambda: neighbourhood.neighbours_choice(matrix).collect())
     assert rows < 30 * 12_000 / 2
+
+
+def test_meetings_with_champions_are_not_shuffled(spark, large_tables, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 100_000)
+    entries = crowded_entries(spark)
+    rows, _ = shuffled_by(spark, lambda: cosine.nearly_nearest_vectors(entries, 5, 40).collect())
+    assert rows < 40 * 12_000 / 2
+
+
+def test_approximate_neighbours_follow_their_rule_with_long_vectors_and_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(cosine, "MOST_ENTRIES", 8)
+    monkeypatch.setattr(audiences, "ENTRIES_PER_BLOCK", 150)
+    draw = np.random.default_rng(9)
+    matrix = draw.integers(1, 4, (60, 20)) * (draw.random((60, 20)) < 0.3)
+    matrix = matrix[matrix.any(axis=1)]
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    leading = np.column_stack([np.isin(range(len(units)), best_columns(weights, 6)) for weights in units.T])
+    met, cosines, expected = units @ (units * leading).T * (1 - np.eye(len(units))), units @ units.T, []
+    for row, scores in enumerate(met):
+        shortlist = np.sort([other for other in best_columns(scores, 6) if scores[other] > 0])
+        best = shortlist[best_columns(cosines[row, shortlist], 3)]
+        expected += [(row, rank, other, cosines[row, other]) for rank, other in enumerate(best, 1)]
+    entries = table(spark, "id long, feature long, value double", zip(*matrix.nonzero(), matrix[matrix > 0]))
+    assert_rows(cosine.nearly_nearest_vectors(entries, 3, 6).drop("shared"), expected)
