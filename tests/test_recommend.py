@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from marketloom.errors import TooLargeError
 from marketloom.operators.common import joins
-from marketloom.operators.recommend import audiences, cosine, factors, neighbourhood, search
+from marketloom.operators.recommend import audiences, biases, cosine, factors, neighbourhood, search
 from marketloom.operators.recommend.evaluation import hold_out, rating_rmse
 from marketloom.operators.recommend.factors import FactorModel, FactorSettings
 from marketloom.operators.recommend.search import best_matches
@@ -344,3 +344,16 @@ def test_approximate_neighbours_follow_their_rule_with_long_vectors_and_several_
         expected += [(row, rank, other, cosines[row, other]) for rank, other in enumerate(best, 1)]
     entries = table(spark, "id long, feature long, value double", zip(*matrix.nonzero(), matrix[matrix > 0]))
     assert_rows(cosine.nearly_nearest_vectors(entries, 3, 6).drop("shared"), expected)
+
+
+def test_biases_that_fit_one_broadcast_are_not_broadcast_in_every_pass(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    is_broadcast = {}
+
+    def noting(rows, key, is_small):
+        is_broadcast[key] = is_small
+        return joins.repeated_lookup(rows, key, is_small)
+
+    monkeypatch.setattr(biases, "repeated_lookup", noting)
+    biases.fit_biases(table(spark, RATING_COLUMNS, [(user, user % 2, 3.0) for user in range(30)]), passes=2)
+    assert is_broadcast == {"user_id": False, "movie_id": True}
