@@ -142,3 +142,11 @@ def test_generated_tables_have_their_declared_shape(spark):
     customers = generated.sample_subscribers(spark, 3000)
     assert customers.schema.simpleString() == table_schema("subscribers").simpleString()
     assert customers.corr("support_calls", "churn") > 0.2
+
+
+def test_a_large_partition_is_written_as_several_csv_files(spark, tmp_path):
+    rows, path = spark.range(600_000, numPartitions=1), str(tmp_path / "numbers.csv")
+    csv_files.write_csv(rows, path)
+    again = csv_files.read_csv(spark, path, rows.schema)
+    assert len(again.inputFiles()) == 2
+    assert again.agg(F.count("*"), F.sum("id")).first() == (600_000, sum(range(600_000)))
