@@ -5,6 +5,7 @@ import io
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import suppress
 from pathlib import Path
 from uuid import uuid4
 
@@ -13,6 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -123,5 +125,11 @@ def shuffled_by(spark, action):
         spark.sparkContext.removeJobTag(tag)
     context.listenerBus().waitUntilEmpty()
     jobs = map(spark.sparkContext.statusTracker().getJobInfo, context.statusTracker().getJobIdsForTag(tag))
-    stages = [context.statusStore().lastStageAttempt(stage) for stage in {s for job in jobs for s in job.stageIds}]
-    return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages)
+    stages = []
+    for number in {number for job in jobs for number in job.stageIds}:
+        # A long session soon forgets the stages that it skipped, which wrote nothing.
+        with suppress(Py4JJavaError):
+            stages.append(context.statusStore().lastStageAttempt(number))
+    rows = sum(stage.shuffleWriteRecords() for stage in stages)
+    assert rows, "no shuffle was recorded"
+    return rows, sum(stage.shuffleWriteBytes() for stage in stages)
