@@ -115,8 +115,7 @@ def assert_matches_sql(found: DataFrame | pa.Table, sql: str, data_dir: str) ->
     assert_rows(found, as_tuples(expected))
 
 
-def shuffled_by(spark, action):
-    """The rows and the bytes that an action writes to shuffles, from the metrics of its stages."""
+def _stage_metrics(spark, action):
     context = spark.sparkContext._jsc.sc()
     spark.sparkContext.addJobTag(tag := f"measured-{uuid4().hex}")
     try:
@@ -130,6 +129,17 @@ def shuffled_by(spark, action):
         # A long session soon forgets the stages that it skipped, which wrote nothing.
         with suppress(Py4JJavaError):
             stages.append(context.statusStore().lastStageAttempt(number))
+    return stages
+
+
+def most_collected_by(spark, action):
+    """The most bytes that one stage of an action returns, be it for a result or for a broadcast."""
+    return max(stage.resultSize() for stage in _stage_metrics(spark, action))
+
+
+def shuffled_by(spark, action):
+    """The rows and the bytes that an action writes to shuffles, from the metrics of its stages."""
+    stages = _stage_metrics(spark, action)
     rows = sum(stage.shuffleWriteRecords() for stage in stages)
     assert rows, "no shuffle was recorded"
     return rows, sum(stage.shuffleWriteBytes() for stage in stages)
