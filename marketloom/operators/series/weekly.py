@@ -1,6 +1,7 @@
 """From department reports to gap-free weekly series. A null ``store`` stands for the whole chain."""
 
 from collections.abc import Callable
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,8 @@ SERIES_KEYS = ("store", "dept")
 QUARTER = 13
 MARKDOWNS = ("markdown1", "markdown2", "markdown3", "markdown4", "markdown5")
 
+_SERIES_AT_ONCE = 64
+
 
 def _per_store_and_chain(frame: DataFrame, *aggregates: Column) -> DataFrame:
     return frame.groupingSets([["store", "week_date"], ["week_date"]], "store", "week_date").agg(*aggregates)
@@ -81,7 +84,9 @@ def per_series(compute: Callable[..., tuple | None], fields: str, *inputs: Colum
 
     @F.arrow_udf(result)
     def fit_series(rows: pa.Array) -> pa.Array:
-        return pa.array(map(call, rows), arrow_result)
+        # A result may keep the working arrays of its fit alive, so only a few wait to be converted.
+        parts = [pa.array(map(call, some), arrow_result) for some in batched(rows, _SERIES_AT_ONCE)]
+        return pa.chunked_array(parts, arrow_result).combine_chunks()
 
     # Marked so that Spark computes it once instead of copying it into every filter and field that uses it.
     return fit_series.asNondeterministic()(F.struct(*inputs))

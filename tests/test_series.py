@@ -1,5 +1,6 @@
 import math
 import tracemalloc
+import weakref
 from datetime import date, timedelta
 from itertools import product
 
@@ -8,6 +9,7 @@ import pytest
 
 from marketloom.operators.series import smoothing
 from marketloom.operators.series.events import public_holiday_weeks
+from marketloom.operators.series.weekly import per_series
 from marketloom.plans.series import jobs, sql
 from marketloom.sources.stored import Outputs
 from tests.odd_tables import FIRST_FRIDAY
@@ -291,3 +293,15 @@ def test_a_holt_winters_fit_holds_only_the_weeks_of_its_best_weights():
     held, _ = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert held < 20_000 * len(fits)
+
+
+def test_the_working_arrays_of_a_fit_do_not_wait_for_its_whole_batch(spark):
+    earlier = []
+
+    def fit(sales):
+        earlier.append(weakref.ref(work := sales * np.ones((3, 1))))
+        return work[0], sum(array() is not None for array in earlier)
+
+    series = spark.range(1000, numPartitions=1).selectExpr("array(double(id)) AS sales")
+    fits = series.select("sales", per_series(fit, "own array<double>, alive int", "sales").alias("fit")).collect()
+    assert all(row.fit.own == row.sales for row in fits) and max(row.fit.alive for row in fits) < 100
