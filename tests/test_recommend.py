@@ -357,3 +357,25 @@ def test_biases_that_fit_one_broadcast_are_not_broadcast_in_every_pass(spark, mo
     monkeypatch.setattr(biases, "repeated_lookup", noting)
     biases.fit_biases(table(spark, RATING_COLUMNS, [(user, user % 2, 3.0) for user in range(30)]), passes=2)
     assert is_broadcast == {"user_id": False, "movie_id": True}
+
+
+def test_titles_with_thousands_of_raters_pass_on_only_their_best_partners(spark, monkeypatch):
+    draw, returned = np.random.default_rng(12), []
+    stars = draw.integers(1, 6, (300, 2500)) * (draw.random((300, 2500)) < 0.02)
+    stars[:4] = draw.integers(1, 6, (4, 2500))
+
+    def best_partners(*arguments, **options):
+        returned.extend(found := audiences.best_partners(*arguments, **options))
+        return found
+
+    monkeypatch.setattr(cosine, "best_partners", best_partners)
+    monkeypatch.setattr(audiences, "ENTRIES_PER_BLOCK", 2000)
+    rows = [(title, user, float(stars[title, user])) for title, user in np.argwhere(stars).tolist()]
+    found = cosine.nearest_vectors(materialize(table(spark, "id long, feature long, value double", rows)), 2)
+    units = stars / np.linalg.norm(stars, axis=1, keepdims=True)
+    cosines = units @ units.T - 2 * np.eye(300)
+    best = np.argsort(-cosines.round(9), kind="stable")[:, :2]
+    expected = [(title, place + 1, other, cosines[title, other]) for (title, place), other in np.ndenumerate(best)]
+    assert_rows(found.drop("shared"), expected)
+    _, unpruned = returned
+    assert unpruned.count() == 0
