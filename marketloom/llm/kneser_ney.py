@@ -40,8 +40,8 @@ from marketloom.llm.ngram_blocks import (
     rows_of,
     shard_groups,
     shard_of,
-    trigrams,
 )
+from marketloom.llm.short_ids import ShortIds
 from marketloom.operators.common.joins import union_all
 from marketloom.runtime import store, temporary_tables
 
@@ -174,6 +174,7 @@ class TrigramModel:
     words: DataFrame
     shards: int
     smoothing: Smoothing
+    ids: ShortIds
 
 
 def _merged(blocks: DataFrame, shards: int, kind: DTypeLike) -> DataFrame:
@@ -197,9 +198,9 @@ def _merged(blocks: DataFrame, shards: int, kind: DTypeLike) -> DataFrame:
     return blocks.repartitionById(shards, "shard").mapInArrow(merge, BLOCKS)
 
 
-def _count_trigrams(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+def _count_trigrams(batches: Iterator[pa.RecordBatch], ids: ShortIds, shards: int) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, "text", SHARD_TEXT_BYTES):
-        keys = key_of(*trigrams(batch["text"])[1:])
+        keys = key_of(*ids.trigrams(batch["text"])[1:])
         keys = keys[:, keys[2] != START]
         keys, counts = add_up_equal(keys, np.ones(keys.shape[1], np.int64))
         yield from Packer().blocks(keys, counts, shard_of(*keys[:2], shards), range(shards))
@@ -277,8 +278,10 @@ def train_trigram_model(trusted: DataFrame, shard_bytes: int = SHARD_TEXT_BYTES,
     """
     texts = trusted.select(whole_text())
     shards = max(1, math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / shard_bytes))
+    ids = ShortIds.fit(texts)
+    count = partial(_count_trigrams, ids=ids, shards=shards)
     with temporary_tables(trusted.sparkSession) as keep:
-        counted = keep(_merged(texts.mapInArrow(partial(_count_trigrams, shards=shards), BLOCKS), shards, np.int64))
+        counted = keep(_merged(texts.mapInArrow(count, BLOCKS), shards, np.int64))
         by_count = discounts(_tally(counted, np.int64, _counts_of_counts)[:-1])
         discount = partial(_discount_trigrams, by_count=by_count, shards=shards)
         blocks = union_all(
@@ -293,4 +296,4 @@ def train_trigram_model(trusted: DataFrame, shard_bytes: int = SHARD_TEXT_BYTES,
         _tally(words, _WORD_SUMS, lambda sums: sums[:, 1 : _MANY + 1].sum(axis=0)),
         _tally(words, _WORD_SUMS, lambda sums: _counts_of_counts(sums[:, _PRECEDED])),
     )
-    return TrigramModel(_as_parts(blocks, joined), _as_parts(words), shards, smoothing)
+    return TrigramModel(_as_parts(blocks, joined), _as_parts(words), shards, smoothing, ids)

@@ -1,11 +1,11 @@
 """Word trigrams as sorted, compressed blocks, one per shard, so that an n-gram costs a few bytes in a shuffle.
 
-A word's id is its 64-bit hash, and keys are an array of three rows of ids. A block lists its distinct words once and
-spells its keys by their places in that list, so the vocabulary may have any size. The first two words of a key choose
-its shard, so even the commonest pair puts no more keys there than there are words.
+A word's id is its 64-bit hash or a short stand-in for it, and keys are an array of three rows of ids. A block lists its
+distinct words once and spells its keys by their places in that list, so the vocabulary may have any size. The first two
+words of a key choose its shard, so even the commonest pair puts no more keys there than there are words.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +21,8 @@ NO_WORD, START, END = range(3)
 
 BLOCKS = "shard int, words binary, pairs binary, thirds binary, values binary"
 
+Rename = Callable[[np.ndarray], np.ndarray]
+
 _CHUNK = 8
 _HASHED_AT_ONCE = 2**18
 
@@ -39,13 +41,18 @@ def _word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.maximum(hashes, END + 1).view(np.int64), np.searchsorted(starts, bounds)
 
 
-def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The row and the three words of each trigram. A row's first is all start marks, and its last has the end mark."""
+def marked_words(texts: pa.Array, rename: Rename = np.asarray) -> np.ndarray:
+    """The ids of all words, each text's between a start and an end mark. ``rename`` turns hashes into ids."""
     marked = []
     for some in sliced([pa.record_batch({"text": texts.cast(pa.string())})], "text", _HASHED_AT_ONCE):
         ids, firsts = _word_ids(some["text"])
-        marked.append(np.insert(ids, np.repeat(firsts, 2)[1:-1], np.tile([START, END], len(some))))
-    word = np.concatenate(marked)
+        marked.append(np.insert(rename(ids), np.repeat(firsts, 2)[1:-1], np.tile([START, END], len(some))))
+    return np.concatenate(marked)
+
+
+def trigrams(texts: pa.Array, rename: Rename = np.asarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The row and the three words of each trigram. A row's first is all start marks, and its last has the end mark."""
+    word = marked_words(texts, rename)
     second = np.where(word == START, START, np.roll(word, 1))
     first = np.where(second == START, START, np.roll(second, 1))
     return np.cumsum(word == START, dtype=np.int32) - 1, first, second, word
@@ -83,7 +90,10 @@ def _spelled(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _sort_numbers(words: np.ndarray, places: np.ndarray) -> np.ndarray:
     """A number for each key; the numbers compare as the keys do."""
-    return np.unique(places[0] * len(words) + places[1], return_inverse=True)[1] * len(words) + places[2]
+    pairs = places[0] * len(words) + places[1]
+    if len(words) ** 3 > 2**63:
+        pairs = np.unique(pairs, return_inverse=True)[1]
+    return pairs * len(words) + places[2]
 
 
 class Packer:
@@ -95,7 +105,7 @@ class Packer:
     def pack(self, numbers: np.ndarray) -> bytes:
         stream = self._compressor.compressobj(numbers.nbytes)
         planes = numbers.view(np.uint8).reshape(len(numbers), -1).T
-        parts = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+        parts = [stream.compress(plane.copy()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
         return b"".join([*parts, stream.flush()])
 
     def unpack(self, packed: bytes, kind: DTypeLike) -> np.ndarray:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from marketloom.llm.arrays import sliced
 from marketloom.llm.corpus import doc_id, whole_text
 from marketloom.llm.kneser_ney import PASSES, SHARD_TEXT_BYTES, Smoothing, TrigramModel, TrigramShard, WordShard
-from marketloom.llm.ngram_blocks import BLOCKS, Packer, by_shard, key_of, rows_of, shard_groups, shard_of, trigrams
+from marketloom.llm.ngram_blocks import BLOCKS, Packer, by_shard, key_of, rows_of, shard_groups, shard_of
+from marketloom.llm.short_ids import ShortIds
 from marketloom.operators.common.joins import lookup_join, union_all
 from marketloom.operators.common.ordering import exact_quantiles
 from marketloom.runtime import collect_bounded, local_table, store, task_count, temporary_tables
@@ -43,19 +44,19 @@ def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return lookup_join(documents.select(doc_id(), "text"), store(trusted), "doc_id", "left_semi")
 
 
-def _lookups(batches: Iterator[pa.RecordBatch], kind: type[Shard]) -> Iterator[tuple]:
+def _lookups(batches: Iterator[pa.RecordBatch], kind: type[Shard], ids: ShortIds) -> Iterator[tuple]:
     """For slices of a task's rows: their owners, and the row and model key of each word."""
     for batch in sliced(batches, "text", SHARD_TEXT_BYTES):
-        rows, *words = trigrams(batch["text"])
+        rows, *words = ids.trigrams(batch["text"])
         yield batch["owner"].to_numpy(), rows, kind.key(*words)
 
 
-def _loads(texts: DataFrame, kinds: list[type[Shard]], shards: int) -> list[list[int]]:
+def _loads(texts: DataFrame, kinds: list[type[Shard]], ids: ShortIds, shards: int) -> list[list[int]]:
     """For each kind, how many lookups each shard gets; one is counted where it gets none."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text", SHARD_TEXT_BYTES):
-            _, *words = trigrams(batch["text"])
+            _, *words = ids.trigrams(batch["text"])
             homes = (shard_of(*kind.key(*words)[:2], shards) for kind in kinds)
             load = np.concatenate([np.bincount(own, minlength=shards) for own in homes])
             yield pa.record_batch({"shard": np.flatnonzero(load), "load": load[load > 0]})
@@ -65,10 +66,12 @@ def _loads(texts: DataFrame, kinds: list[type[Shard]], shards: int) -> list[list
     return [[found.get(turn * shards + shard, 1) for shard in range(shards)] for turn in range(len(kinds))]
 
 
-def _ask(batches: Iterator[pa.RecordBatch], kind: type[Shard], shards: int, wanted: range) -> Iterator[pa.RecordBatch]:
+def _ask(
+    batches: Iterator[pa.RecordBatch], kind: type[Shard], ids: ShortIds, shards: int, wanted: range
+) -> Iterator[pa.RecordBatch]:
     """Blocks for the ``wanted`` shards, whose values point into their list of ``owners``."""
     packer = Packer()
-    for owners, rows, keys in _lookups(batches, kind):
+    for owners, rows, keys in _lookups(batches, kind, ids):
         requests = []
         for shard, places in by_shard(shard_of(*keys[:2], shards), wanted):
             asks = np.bincount(rows[places], minlength=len(owners)) > 0
@@ -125,7 +128,7 @@ def _one_pass(
     blocks = model.words if kind is WordShard else model.trigrams
     counts = blocks.where(F.col("shard").between(wanted[0], wanted[-1])).join(routes, "shard")
     counts = counts.withColumn("task", F.explode(F.sequence(first_task, first_task + own_tasks - 1)))
-    requests = texts.mapInArrow(partial(_ask, kind=kind, shards=model.shards, wanted=wanted), _REQUESTS)
+    requests = texts.mapInArrow(partial(_ask, kind=kind, ids=model.ids, shards=model.shards, wanted=wanted), _REQUESTS)
     requests = requests.join(routes, "shard").withColumn("task", first_task + F.spark_partition_id() % own_tasks)
     return (
         counts.unionByName(requests, allowMissingColumns=True)
@@ -140,7 +143,7 @@ def _one_pass(
 def _partial_sums(texts: DataFrame, model: TrigramModel, passes: int, per_task: int) -> Iterator[DataFrame]:
     """The sums of each pass, over the shards of words and then over those of trigrams."""
     turns = {WordShard: math.ceil(passes / _WORDS_PER_TRIGRAM), TrigramShard: passes}
-    for kind, loads in zip(turns, _loads(texts, list(turns), model.shards)):
+    for kind, loads in zip(turns, _loads(texts, list(turns), model.ids, model.shards)):
         for wanted in shard_groups(model.shards, turns[kind]):
             yield _one_pass(texts, model, kind, wanted, loads, per_task)
 

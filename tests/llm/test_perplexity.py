@@ -2,10 +2,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from marketloom.llm import jobs
+from marketloom.llm import jobs, short_ids
 from marketloom.llm.corpus import LABELS, read_labels
 from marketloom.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, train_trigram_model
-from marketloom.llm.ngram_blocks import trigrams
+from marketloom.llm.ngram_blocks import add_up_equal, trigrams
 from marketloom.llm.perplexity import judge_perplexities, perplexities, trusted_documents
 from tests.llm import plain
 from tests.llm.support import corpus_folder, documents, odd_rows, prose, rows_of
@@ -42,6 +42,28 @@ def test_no_unseen_word_is_taken_for_a_trusted_one(spark):
     assert found.nunique() == 1 and found.tolist() == pytest.approx([textbook(trusted)("zq")] * 500, rel=1e-5)
 
 
+def test_a_common_word_takes_few_bytes_in_the_blocks_that_list_it(spark):
+    # Made up for the test: every text holds the same 5,000 words, in an order of its own.
+    draw = np.random.default_rng(3)
+    trusted = [" ".join(f"w{number}" for number in draw.permutation(5000)) for _ in range(8)]
+    blocks = train_trigram_model(documents(spark, rows_of(trusted)), shard_bytes=80_000, passes=1).trigrams.collect()
+    assert len(blocks) == 6 and max(len(block.words) for block in blocks) < 2 * 5000
+
+
+def test_words_that_share_a_slot_keep_their_own_counts(spark, monkeypatch):
+    monkeypatch.setattr(short_ids, "SLOT_BITS", 4)
+    trusted = [prose(number, 200, vocabulary=300) for number in range(10)]
+    texts = [trusted[0], prose(50, 500, vocabulary=600)]
+    model = train_trigram_model(documents(spark, rows_of(trusted)), shard_bytes=5000, passes=1)
+    found = perplexities(documents(spark, rows_of(texts)), model, passes=1).orderBy("doc_id").toPandas()
+    assert found.perplexity.tolist() == pytest.approx([*map(textbook(trusted), texts)], rel=1e-5)
+
+
+def test_keys_of_millions_of_distinct_words_still_ascend():
+    keys = np.arange(3 * 750_000).reshape(-1, 3).T
+    assert np.array_equal(add_up_equal(keys[:, ::-1], np.ones(750_000))[0], keys)
+
+
 def test_shards_without_entries_know_nothing(spark):
     trusted, texts = ["aaaa bbbb", "aaaa"], ["aaaa bbbb", "bbbb aaaa cccc", prose(1, 100)]
     model = train_trigram_model(documents(spark, rows_of(trusted)), shard_bytes=1, passes=1)
