@@ -46,6 +46,7 @@ from marketloom.operators.common.joins import union_all
 from marketloom.runtime import store, temporary_tables
 
 SHARD_TEXT_BYTES = 8 * 2**20
+WORDS_PER_SHARD = 2**18
 PASSES = 4
 
 # The discounts of counts 0, 1, 2 and 3 or more, where a small corpus gives no usable estimate.
@@ -168,11 +169,15 @@ def _pairs(words: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """Stored tables with the blocks of each of the ``shards`` that is not empty, numbered by their ``part``."""
+    """Stored tables with the blocks of each shard that is not empty, numbered by their ``part``.
+
+    The ``trigrams`` lie in ``shards`` and the ``words``, of which there are far fewer, in ``word_shards``.
+    """
 
     trigrams: DataFrame
     words: DataFrame
     shards: int
+    word_shards: int
     smoothing: Smoothing
     ids: ShortIds
 
@@ -255,6 +260,13 @@ def _total_per_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_pylist([packer.block(block["shard"], *totals)])
 
 
+def _deal_anew(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    packer = Packer()
+    for block in rows_of(batches):
+        keys, totals = packer.entries(block, _WORD_SUMS)
+        yield from packer.blocks(keys, totals, shard_of(*keys[:2], shards), range(shards))
+
+
 def _return_totals(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     """The whole sums of each word, for every trigram shard that has a share in them."""
     packer = Packer()
@@ -290,10 +302,13 @@ def train_trigram_model(trusted: DataFrame, shard_bytes: int = SHARD_TEXT_BYTES,
         )
     with temporary_tables(trusted.sparkSession) as keep:
         shares = keep(_merged(blocks.mapInArrow(partial(_sum_per_word, shards=shards), BLOCKS), shards, _WORD_SUMS))
-        words = store(shares.mapInArrow(_total_per_word, BLOCKS))
+        totals = keep(shares.mapInArrow(_total_per_word, BLOCKS))
         joined = store(_merged(shares.mapInArrow(partial(_return_totals, shards=shards), BLOCKS), shards, _WORD_SUMS))
-    smoothing = Smoothing.from_counts_of_counts(
-        _tally(words, _WORD_SUMS, lambda sums: sums[:, 1 : _MANY + 1].sum(axis=0)),
-        _tally(words, _WORD_SUMS, lambda sums: _counts_of_counts(sums[:, _PRECEDED])),
-    )
-    return TrigramModel(_as_parts(blocks, joined), _as_parts(words), shards, smoothing, ids)
+        of_pairs = _tally(totals, _WORD_SUMS, lambda sums: sums[:, 1 : _MANY + 1].sum(axis=0))
+        of_words = _tally(totals, _WORD_SUMS, lambda sums: _counts_of_counts(sums[:, _PRECEDED]))
+        # Each shard that a document asks costs a request and a sum, so the words get no more than they fill.
+        word_shards = min(shards, int(of_words.sum()) // WORDS_PER_SHARD + 1)
+        dealt = totals.mapInArrow(partial(_deal_anew, shards=word_shards), BLOCKS)
+        words = store(_merged(dealt, word_shards, _WORD_SUMS))
+    smoothing = Smoothing.from_counts_of_counts(of_pairs, of_words)
+    return TrigramModel(_as_parts(blocks, joined), _as_parts(words), shards, word_shards, smoothing, ids)

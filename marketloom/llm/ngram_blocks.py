@@ -25,6 +25,16 @@ Rename = Callable[[np.ndarray], np.ndarray]
 
 _CHUNK = 8
 _HASHED_AT_ONCE = 2**18
+_MOST_SMALL_IDS = 2**20
+_SMALL_IDS_PER_WORD = 64
+
+
+def _chunk_hashes(content: np.ndarray, places: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the 8 bytes from each place, or of fewer if its word ``ends`` before, and of how many are left."""
+    left = (ends - places).view(np.uint64)
+    chunks = np.ndarray(len(content) - _CHUNK + 1, "<u8", content, strides=1)[places]
+    own_bytes = chunks << 8 * (_CHUNK - np.minimum(left, _CHUNK))
+    return scrambled(scrambled(own_bytes) + left)
 
 
 def _word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -32,12 +42,11 @@ def _word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     content, bounds = bytes_and_offsets(pc.binary_join_element_wise(pc.utf8_lower(texts), " " * _CHUNK, ""))
     in_word = (content != 0x20) & ((content < 0x09) | (content > 0x0D))
     starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
-    counts = (ends - starts + _CHUNK - 1) // _CHUNK
-    places = np.repeat(starts, counts) + _CHUNK * ranges(0, counts)
-    left = (np.repeat(ends, counts) - places).view(np.uint64)
-    chunks = np.ndarray(len(content) - _CHUNK + 1, "<u8", content, strides=1)[places]
-    own_bytes = chunks << 8 * (_CHUNK - np.minimum(left, _CHUNK))
-    hashes = np.add.reduceat(scrambled(scrambled(own_bytes) + left), offsets(counts)[:-1])
+    hashes, long = _chunk_hashes(content, starts, ends), np.flatnonzero(ends - starts > _CHUNK)
+    further = (ends[long] - starts[long] - 1) // _CHUNK
+    places = np.repeat(starts[long], further) + _CHUNK * ranges(1, further)
+    of_further = _chunk_hashes(content, places, np.repeat(ends[long], further))
+    hashes[long] += np.add.reduceat(of_further, offsets(further)[:-1])
     return np.maximum(hashes, END + 1).view(np.int64), np.searchsorted(starts, bounds)
 
 
@@ -82,10 +91,21 @@ def by_shard(homes: np.ndarray, wanted: range) -> Iterator[tuple[int, np.ndarray
 
 
 def _spelled(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct words in ascending order, and the keys as places among them."""
-    encoded = pa.array(keys.ravel()).dictionary_encode()
-    words, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    return words, places[encoded.indices.to_numpy()].reshape(keys.shape)
+    """The distinct words in ascending order, and the keys as places among them.
+
+    Small ids, which the common words have, are ticked off in a table. Only the others have to be sorted.
+    """
+    entries, small = keys.flatten(), min(_MOST_SMALL_IDS, _SMALL_IDS_PER_WORD * keys.size)
+    others = np.flatnonzero(entries.view(np.uint64) >= small)
+    large, among_large = np.unique(entries[others], return_inverse=True)
+    entries[others] = small + among_large
+    is_used = np.zeros(small + len(large), bool)
+    is_used[entries] = True
+    used = np.flatnonzero(is_used)
+    words = np.append(used[used < small], large)
+    order, places = np.argsort(words, kind="stable"), np.empty(len(is_used), np.int32)
+    places[used[order]] = np.arange(len(words))
+    return words[order], places.take(entries).astype(np.int64).reshape(keys.shape)
 
 
 def _sort_numbers(words: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -96,6 +116,14 @@ def _sort_numbers(words: np.ndarray, places: np.ndarray) -> np.ndarray:
     return pairs * len(words) + places[2]
 
 
+def _ascending(numbers: np.ndarray) -> np.ndarray:
+    """The order that sorts numbers from 0 up. Where there is room, each takes its place along in its low bits."""
+    bits = len(numbers).bit_length()
+    if numbers.max(initial=0) >> (63 - bits):
+        return np.argsort(numbers)
+    return np.sort((numbers << bits) | np.arange(len(numbers))) & (2**bits - 1)
+
+
 class Packer:
     """Compresses numbers byte plane by byte plane, since their high bytes are far more regular than the low."""
 
@@ -115,7 +143,7 @@ class Packer:
     def block(self, shard: int, keys: np.ndarray, values: np.ndarray) -> dict:
         """A row of ``BLOCKS``, in which the keys ascend. There must be at least one."""
         words, places = _spelled(keys)
-        order = np.argsort(_sort_numbers(words, places))
+        order = _ascending(_sort_numbers(words, places))
         first, second, third = places.take(order, axis=1)
         return {
             "shard": np.int32(shard),
@@ -150,6 +178,6 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 def add_up_equal(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, and the sum of the values of each."""
     numbers = _sort_numbers(*_spelled(keys))
-    order = np.argsort(numbers)
+    order = _ascending(numbers)
     firsts = run_bounds(numbers[order])[:-1]
     return keys[:, order[firsts]], np.add.reduceat(values[order], firsts)

@@ -51,13 +51,14 @@ def _lookups(batches: Iterator[pa.RecordBatch], kind: type[Shard], ids: ShortIds
         yield batch["owner"].to_numpy(), rows, kind.key(*words)
 
 
-def _loads(texts: DataFrame, kinds: list[type[Shard]], ids: ShortIds, shards: int) -> list[list[int]]:
-    """For each kind, how many lookups each shard gets; one is counted where it gets none."""
+def _loads(texts: DataFrame, kinds: dict[type[Shard], int], ids: ShortIds) -> list[list[int]]:
+    """For each kind and its number of shards, how many lookups each gets; one is counted where it gets none."""
+    shards = max(kinds.values())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text", SHARD_TEXT_BYTES):
             _, *words = ids.trigrams(batch["text"])
-            homes = (shard_of(*kind.key(*words)[:2], shards) for kind in kinds)
+            homes = (shard_of(*kind.key(*words)[:2], kinds[kind]) for kind in kinds)
             load = np.concatenate([np.bincount(own, minlength=shards) for own in homes])
             yield pa.record_batch({"shard": np.flatnonzero(load), "load": load[load > 0]})
 
@@ -125,10 +126,10 @@ def _one_pass(
     adders = task_count(spark, sum(own_loads), _FEWEST_LOOKUPS, per_task)
     tasks = [math.ceil(adders * load / sum(own_loads)) for load in own_loads]
     routes = F.broadcast(local_table(spark, zip(wanted, accumulate(tasks, initial=0), tasks), _ROUTES))
-    blocks = model.words if kind is WordShard else model.trigrams
+    blocks, shards = (model.words, model.word_shards) if kind is WordShard else (model.trigrams, model.shards)
     counts = blocks.where(F.col("shard").between(wanted[0], wanted[-1])).join(routes, "shard")
     counts = counts.withColumn("task", F.explode(F.sequence(first_task, first_task + own_tasks - 1)))
-    requests = texts.mapInArrow(partial(_ask, kind=kind, ids=model.ids, shards=model.shards, wanted=wanted), _REQUESTS)
+    requests = texts.mapInArrow(partial(_ask, kind=kind, ids=model.ids, shards=shards, wanted=wanted), _REQUESTS)
     requests = requests.join(routes, "shard").withColumn("task", first_task + F.spark_partition_id() % own_tasks)
     return (
         counts.unionByName(requests, allowMissingColumns=True)
@@ -143,8 +144,9 @@ def _one_pass(
 def _partial_sums(texts: DataFrame, model: TrigramModel, passes: int, per_task: int) -> Iterator[DataFrame]:
     """The sums of each pass, over the shards of words and then over those of trigrams."""
     turns = {WordShard: math.ceil(passes / _WORDS_PER_TRIGRAM), TrigramShard: passes}
-    for kind, loads in zip(turns, _loads(texts, list(turns), model.ids, model.shards)):
-        for wanted in shard_groups(model.shards, turns[kind]):
+    shards = {WordShard: model.word_shards, TrigramShard: model.shards}
+    for kind, loads in zip(shards, _loads(texts, shards, model.ids)):
+        for wanted in shard_groups(shards[kind], turns[kind]):
             yield _one_pass(texts, model, kind, wanted, loads, per_task)
 
 

@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from marketloom.llm import jobs, short_ids
+from marketloom.llm import jobs, kneser_ney, short_ids
 from marketloom.llm.corpus import LABELS, read_labels
 from marketloom.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, train_trigram_model
 from marketloom.llm.ngram_blocks import add_up_equal, trigrams
@@ -59,6 +59,29 @@ def test_words_that_share_a_slot_keep_their_own_counts(spark, monkeypatch):
     assert found.perplexity.tolist() == pytest.approx([*map(textbook(trusted), texts)], rel=1e-5)
 
 
+def test_a_small_vocabulary_is_not_spread_over_as_many_shards_as_its_trigrams(spark):
+    trusted = [prose(number, 200, vocabulary=300) for number in range(20)]
+    model = train_trigram_model(documents(spark, rows_of(trusted)), shard_bytes=3000, passes=1)
+    assert model.shards > 4 and model.words.count() == 1
+
+
+def test_words_in_fewer_shards_than_the_trigrams_match_the_textbook_recursion(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "WORDS_PER_SHARD", 110)
+    trusted = [prose(number, 200, vocabulary=300) for number in range(20)]
+    texts = [trusted[0], prose(50, 500, vocabulary=600)]
+    model = train_trigram_model(documents(spark, rows_of(trusted)), shard_bytes=3000, passes=1)
+    found = perplexities(documents(spark, rows_of(texts)), model, passes=1).orderBy("doc_id").toPandas()
+    assert 1 < model.word_shards < model.shards
+    assert found.perplexity.tolist() == pytest.approx([*map(textbook(trusted), texts)], rel=1e-5)
+
+
+def test_keys_that_mix_short_ids_and_hashes_are_counted_in_order():
+    words = np.array([-(2**63), -5, 0, 1, 7, 2**20 - 1, 2**20, 2**20 + 1, 2**63 - 1])
+    keys = np.random.default_rng(0).choice(words, (3, 10_000))
+    found, expected = add_up_equal(keys, np.ones(10_000, np.int64)), np.unique(keys, axis=1, return_counts=True)
+    assert all(map(np.array_equal, found, expected))
+
+
 def test_keys_of_millions_of_distinct_words_still_ascend():
     keys = np.arange(3 * 750_000).reshape(-1, 3).T
     assert np.array_equal(add_up_equal(keys[:, ::-1], np.ones(750_000))[0], keys)
