@@ -1,6 +1,6 @@
 """From department reports to gap-free weekly series. A null ``store`` stands for the whole chain."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import batched
 
 import pyarrow as pa
@@ -73,20 +73,26 @@ def unrolled(series: DataFrame, keep: list[Column | str], start: Column | str, *
     )
 
 
-def per_series(compute: Callable[..., tuple | None], fields: str, *inputs: Column | str) -> Column:
-    """Call a NumPy function on each row's arrays and get its tuple as a struct; null inputs give null."""
-    result = StructType.fromDDL(fields)
-    arrow_result = to_arrow_type(result)
+def fit_in_turns(
+    compute: Callable[..., tuple | None], batches: Iterator[pa.Array], result: pa.DataType
+) -> Iterator[pa.Array]:
+    """The results for a few rows at a time, so that a worker holds no more of them however large a batch is."""
 
     def call(row: pa.StructScalar) -> tuple | None:
         cells = list(row.values())
         return compute(*(cell.values.to_numpy() for cell in cells)) if all(cell.is_valid for cell in cells) else None
 
+    return (pa.array(map(call, some), result) for rows in batches for some in batched(rows, _SERIES_AT_ONCE))
+
+
+def per_series(compute: Callable[..., tuple | None], fields: str, *inputs: Column | str) -> Column:
+    """Call a NumPy function on each row's arrays and get its tuple as a struct; null inputs give null."""
+    result = StructType.fromDDL(fields)
+    arrow_result = to_arrow_type(result)
+
     @F.arrow_udf(result)
-    def fit_series(rows: pa.Array) -> pa.Array:
-        # A result may keep the working arrays of its fit alive, so only a few wait to be converted.
-        parts = [pa.array(map(call, some), arrow_result) for some in batched(rows, _SERIES_AT_ONCE)]
-        return pa.chunked_array(parts, arrow_result).combine_chunks()
+    def fit_series(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return fit_in_turns(compute, batches, arrow_result)
 
     # Marked so that Spark computes it once instead of copying it into every filter and field that uses it.
     return fit_series.asNondeterministic()(F.struct(*inputs))

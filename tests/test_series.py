@@ -5,11 +5,12 @@ from datetime import date, timedelta
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marketloom.operators.series import smoothing
 from marketloom.operators.series.events import public_holiday_weeks
-from marketloom.operators.series.weekly import per_series
+from marketloom.operators.series.weekly import fit_in_turns, per_series
 from marketloom.plans.series import jobs, sql
 from marketloom.sources.stored import Outputs
 from tests.odd_tables import FIRST_FRIDAY
@@ -305,3 +306,16 @@ def test_the_working_arrays_of_a_fit_do_not_wait_for_its_whole_batch(spark):
     series = spark.range(1000, numPartitions=1).selectExpr("array(double(id)) AS sales")
     fits = series.select("sales", per_series(fit, "own array<double>, alive int", "sales").alias("fit")).collect()
     assert all(row.fit.own == row.sales for row in fits) and max(row.fit.alive for row in fits) < 100
+
+
+def test_results_leave_a_worker_before_the_rest_of_their_batch_is_fitted():
+    fitted, rows = [], pa.array([{"sales": [float(number)]} for number in range(1000)])
+
+    def fit(sales):
+        fitted.append(sales[0])
+        return (sales[0],)
+
+    results = fit_in_turns(fit, iter([rows]), pa.struct({"own": pa.float64()}))
+    first = next(results)
+    assert len(first) == len(fitted) < 100
+    assert pa.concat_arrays([first, *results]).field("own").to_pylist() == list(range(1000))
