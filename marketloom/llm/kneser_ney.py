@@ -16,7 +16,7 @@ See Chen and Goodman, "An empirical study of smoothing techniques for language m
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -27,7 +27,7 @@ from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.arrays import run_bounds, sliced
+from marketloom.llm.arrays import offsets, run_bounds, sliced
 from marketloom.llm.corpus import whole_text
 from marketloom.llm.ngram_blocks import (
     BLOCKS,
@@ -36,10 +36,15 @@ from marketloom.llm.ngram_blocks import (
     START,
     Packer,
     add_up_equal,
+    add_up_parts,
+    add_up_spelled,
     key_of,
+    marked_words,
+    predecessors,
     rows_of,
     shard_groups,
     shard_of,
+    spelled,
 )
 from marketloom.llm.short_ids import ShortIds
 from marketloom.operators.common.joins import union_all
@@ -106,7 +111,7 @@ class Smoothing:
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A place for each of the ``wanted`` among ascending keys, and whether it is really there."""
     places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return places, keys[places] == wanted
+    return places, keys.take(places) == wanted
 
 
 class WordShard:
@@ -120,6 +125,11 @@ class WordShard:
     def key(first: np.ndarray, second: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, ...]:
         return np.broadcast_arrays(NO_WORD, word, NO_WORD)
 
+    @staticmethod
+    def spell(keys: Sequence[np.ndarray], chosen: np.ndarray) -> tuple[np.ndarray, Sequence[np.ndarray]]:
+        words, places = spelled(np.append(NO_WORD, keys[1].take(chosen)))
+        return words, np.broadcast_arrays(places[0], places[1:], places[0])
+
     def log_weights(self, words: np.ndarray, places: np.ndarray) -> np.ndarray:
         """What each spelled key adds to the log probability of its document."""
         own, is_known = _find(self._words, words)
@@ -151,9 +161,13 @@ class TrigramShard:
     def key(first: np.ndarray, second: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, ...]:
         return second, word, first
 
+    @staticmethod
+    def spell(keys: Sequence[np.ndarray], chosen: np.ndarray) -> tuple[np.ndarray, Sequence[np.ndarray]]:
+        return spelled(key_of(*(ids.take(chosen) for ids in keys)))
+
     def log_weights(self, words: np.ndarray, places: np.ndarray) -> np.ndarray:
         """What each spelled key adds to the log probability of its document."""
-        (previous, word, first), is_known = (found[places] for found in _find(self._words, words))
+        (previous, word, first), is_known = (found.take(places) for found in _find(self._words, words))
         pair, has_pair = _find(self._pairs, previous * len(self._words) + word)
         trigram, has_trigram = _find(self._trigrams, pair * len(self._words) + first)
         weights = self._pair_weights[pair] + self._trigram_weights[trigram] * (has_trigram & is_known[2])
@@ -185,30 +199,28 @@ class TrigramModel:
 def _merged(blocks: DataFrame, shards: int, kind: DTypeLike) -> DataFrame:
     """One block per shard, with the values of equal keys added up. Blocks are folded in as they arrive."""
 
-    def folded(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        keys, values = zip(*parts)
-        return add_up_equal(np.hstack(keys), np.concatenate(values))
-
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, parts, waiting = Packer(), [], 0
         for block in rows_of(batches):
-            parts.append(packer.entries(block, kind))
-            waiting += len(parts[-1][1])
-            if waiting > max(len(parts[0][1]), _MERGED_AT_ONCE):
-                parts, waiting = [folded(parts)], 0
+            parts.append((*packer.spelled_keys(block), packer.unpack(block["values"], kind)))
+            waiting += len(parts[-1][2])
+            if waiting > max(len(parts[0][2]), _MERGED_AT_ONCE):
+                parts, waiting = [add_up_parts(parts)], 0
         if parts:
-            parts = [folded(parts)]
-            yield pa.RecordBatch.from_pylist([packer.block(block["shard"], *parts[0])])
+            parts = [add_up_parts(parts)]
+            yield pa.RecordBatch.from_pylist([packer.spelled_block(block["shard"], *parts[0])])
 
     return blocks.repartitionById(shards, "shard").mapInArrow(merge, BLOCKS)
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch], ids: ShortIds, shards: int) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, "text", SHARD_TEXT_BYTES):
-        keys = key_of(*ids.trigrams(batch["text"])[1:])
-        keys = keys[:, keys[2] != START]
-        keys, counts = add_up_equal(keys, np.ones(keys.shape[1], np.int64))
-        yield from Packer().blocks(keys, counts, shard_of(*keys[:2], shards), range(shards))
+        words, places = spelled(marked_words(batch["text"], ids.shorten))
+        start = np.searchsorted(words, START)
+        places = key_of(*predecessors(places, np.flatnonzero(places == start)), places).compress(places != start, 1)
+        _, places, counts = add_up_spelled(words, places, np.ones(places.shape[1], np.int64))
+        homes = shard_of(*words.take(places[:2]), shards)
+        yield from Packer().spelled_blocks(words, places, counts, homes, range(shards))
 
 
 def _tally(blocks: DataFrame, kind: DTypeLike, count: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
@@ -228,13 +240,16 @@ def _discount_trigrams(
     """From counts that are sharded by their context, the entries of the ``wanted`` model shards."""
     packer = Packer()
     for block in rows_of(batches):
-        (words, (first, second, word)), counts = packer.spelled_keys(block), packer.unpack(block["values"], np.int64)
-        bounds, discount = run_bounds(first * len(words) + second), by_count[np.minimum(counts, 3)]
-        freed, totals = np.add.reduceat(discount, bounds[:-1]), np.add.reduceat(counts, bounds[:-1])
-        keys = words[np.hstack([key_of(second, word, first), key_of(first[bounds[:-1]], second[bounds[:-1]], 0)])]
-        keys[2, len(counts) :] = NO_WORD
-        values = np.append((counts - discount) / np.repeat(freed, np.diff(bounds)), np.log(freed / totals))
-        yield from packer.blocks(keys, values.astype(np.float32), shard_of(*keys[:2], shards), wanted)
+        (words, places), counts = packer.spelled_keys(block), packer.unpack(block["values"], np.int64)
+        bounds, discount = run_bounds(places[0] * len(words) + places[1]), by_count.take(counts, mode="clip")
+        freed, totals = np.add.reduceat(discount, bounds[:-1]), np.diff(offsets(counts).take(bounds))
+        surplus, backoff = (counts - discount) / np.repeat(freed, np.diff(bounds)), np.log(freed / totals)
+        # No trigram has ``NO_WORD``, so the words above it move up by one place.
+        nothing = np.int32(np.searchsorted(words, NO_WORD))
+        words, (first, second, word) = np.insert(words, nothing, NO_WORD), places.astype(np.int32) + (places >= nothing)
+        contexts = key_of(first.take(bounds[:-1]), second.take(bounds[:-1]), nothing)
+        places, values = np.hstack([key_of(second, word, first), contexts]), np.hstack([surplus, backoff], dtype="f4")
+        yield from packer.spelled_blocks(words, places, values, shard_of(*words.take(places[:2]), shards), wanted)
 
 
 def _sum_per_word(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ distinct words once and spells its keys by their places in that list, so the voc
 words of a key choose its shard, so even the commonest pair puts no more keys there than there are words.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -24,7 +24,9 @@ BLOCKS = "shard int, words binary, pairs binary, thirds binary, values binary"
 Rename = Callable[[np.ndarray], np.ndarray]
 
 _CHUNK = 8
+_COUNT_BYTES = 4
 _HASHED_AT_ONCE = 2**18
+_DEALT_AT_ONCE = 2**14
 _MOST_SMALL_IDS = 2**20
 _SMALL_IDS_PER_WORD = 64
 
@@ -40,7 +42,7 @@ def _chunk_hashes(content: np.ndarray, places: np.ndarray, ends: np.ndarray) ->
 def _word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of the lower-case words of all texts, and where each text's begin. Words are hashed 8 bytes at a time."""
     content, bounds = bytes_and_offsets(pc.binary_join_element_wise(pc.utf8_lower(texts), " " * _CHUNK, ""))
-    in_word = (content != 0x20) & ((content < 0x09) | (content > 0x0D))
+    in_word = (content != 0x20) & (content - 0x09 > 0x0D - 0x09)
     starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
     hashes, long = _chunk_hashes(content, starts, ends), np.flatnonzero(ends - starts > _CHUNK)
     further = (ends[long] - starts[long] - 1) // _CHUNK
@@ -59,12 +61,19 @@ def marked_words(texts: pa.Array, rename: Rename = np.asarray) -> np.ndarray:
     return np.concatenate(marked)
 
 
+def predecessors(marked: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two words before each of the ``marked`` ones. A text is preceded by copies of its mark at ``starts``."""
+    first, second = np.roll(marked, 2), np.roll(marked, 1)
+    first[starts] = first[starts + 1] = second[starts] = marked[starts]
+    return first, second
+
+
 def trigrams(texts: pa.Array, rename: Rename = np.asarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The row and the three words of each trigram. A row's first is all start marks, and its last has the end mark."""
     word = marked_words(texts, rename)
-    second = np.where(word == START, START, np.roll(word, 1))
-    first = np.where(second == START, START, np.roll(second, 1))
-    return np.cumsum(word == START, dtype=np.int32) - 1, first, second, word
+    starts = np.flatnonzero(word == START)
+    rows = np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(starts, append=len(word)))
+    return rows, *predecessors(word, starts), word
 
 
 def key_of(first: np.ndarray | int, second: np.ndarray | int, third: np.ndarray | int) -> np.ndarray:
@@ -72,8 +81,13 @@ def key_of(first: np.ndarray | int, second: np.ndarray | int, third: np.ndarray
 
 
 def shard_of(first: np.ndarray | int, second: np.ndarray, shards: int) -> np.ndarray:
-    mixed = scrambled(scrambled(np.atleast_1d(first).view(np.uint64)) + second.view(np.uint64)) >> 32
-    return ((mixed * shards) >> 32).astype(np.min_scalar_type(shards))
+    """The shard of each pair of ids. They are hashed in stretches that stay in the processor's cache."""
+    first, second = (ids.view(np.uint64) for ids in (np.broadcast_to(first, second.shape), second))
+    homes = np.empty(len(second), np.min_scalar_type(shards))
+    for start in range(0, len(homes), _DEALT_AT_ONCE):
+        some = slice(start, start + _DEALT_AT_ONCE)
+        homes[some] = ((scrambled(scrambled(first[some]) + second[some]) >> 32) * shards) >> 32
+    return homes
 
 
 def shard_groups(shards: int, passes: int) -> list[range]:
@@ -85,99 +99,176 @@ def shard_groups(shards: int, passes: int) -> list[range]:
 def by_shard(homes: np.ndarray, wanted: range) -> Iterator[tuple[int, np.ndarray]]:
     """Each ``wanted`` shard that is among the ``homes``, and where it stands there."""
     order = np.flatnonzero((homes >= wanted.start) & (homes < wanted.stop))
-    order = order[np.argsort(homes[order], kind="stable")]
-    for start, end in pairwise(run_bounds(homes[order])):
+    order = order.take(np.argsort(homes.take(order), kind="stable"))
+    for start, end in pairwise(run_bounds(homes.take(order))):
         yield int(homes[order[start]]), order[start:end]
 
 
-def _spelled(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, and the place of each given one among them.
+
+    High bits nearly always settle the order, which leaves the low ones to take each hash's place along in the sort.
+    """
+    low_bits = 2 ** len(hashes).bit_length() - 1
+    order = np.sort(hashes & ~low_bits | np.arange(len(hashes))) & low_bits
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        return np.unique(hashes, return_inverse=True)
+    bounds, places = run_bounds(ordered), np.empty_like(order)
+    places[order] = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    return ordered.take(bounds[:-1]), places
+
+
+def spelled(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct words in ascending order, and the keys as places among them.
 
     Small ids, which the common words have, are ticked off in a table. Only the others have to be sorted.
     """
-    entries, small = keys.flatten(), min(_MOST_SMALL_IDS, _SMALL_IDS_PER_WORD * keys.size)
-    others = np.flatnonzero(entries.view(np.uint64) >= small)
-    large, among_large = np.unique(entries[others], return_inverse=True)
-    entries[others] = small + among_large
-    is_used = np.zeros(small + len(large), bool)
+    small = min(_MOST_SMALL_IDS, _SMALL_IDS_PER_WORD * keys.size)
+    entries = np.minimum(keys.ravel().view(np.uint64), small).view(np.int64)
+    others = np.flatnonzero(entries == small)
+    large, among_large = _distinct(keys.take(others))
+    is_used = np.zeros(small + 1, bool)
     is_used[entries] = True
+    used, negative, table = np.flatnonzero(is_used[:small]), np.searchsorted(large, 0), np.empty(small + 1, np.int32)
+    table[used] = np.arange(negative, negative + len(used))
+    places = table.take(entries)
+    places[others] = among_large + len(used) * (among_large >= negative)
+    return np.concatenate([large[:negative], used, large[negative:]]), places.reshape(keys.shape)
+
+
+def _respelled(words: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spelled keys without the words that none of them has."""
+    is_used, table = np.zeros(len(words), bool), np.empty(len(words), np.int32)
+    is_used[places] = True
     used = np.flatnonzero(is_used)
-    words = np.append(used[used < small], large)
-    order, places = np.argsort(words, kind="stable"), np.empty(len(is_used), np.int32)
-    places[used[order]] = np.arange(len(words))
-    return words[order], places.take(entries).astype(np.int64).reshape(keys.shape)
+    table[used] = np.arange(len(used))
+    return words.take(used), table.take(places)
+
 
+def _pair_numbers(words: np.ndarray, places: Sequence[np.ndarray]) -> np.ndarray:
+    return places[0] * np.int64(len(words)) + places[1]
 
-def _sort_numbers(words: np.ndarray, places: np.ndarray) -> np.ndarray:
+
+def _sort_numbers(words: np.ndarray, pairs: np.ndarray, thirds: np.ndarray) -> np.ndarray:
     """A number for each key; the numbers compare as the keys do."""
-    pairs = places[0] * len(words) + places[1]
     if len(words) ** 3 > 2**63:
         pairs = np.unique(pairs, return_inverse=True)[1]
-    return pairs * len(words) + places[2]
+    return pairs * len(words) + thirds
 
 
 def _ascending(numbers: np.ndarray) -> np.ndarray:
     """The order that sorts numbers from 0 up. Where there is room, each takes its place along in its low bits."""
-    bits = len(numbers).bit_length()
-    if numbers.max(initial=0) >> (63 - bits):
-        return np.argsort(numbers)
-    return np.sort((numbers << bits) | np.arange(len(numbers))) & (2**bits - 1)
+    if (numbers[1:] >= numbers[:-1]).all():
+        return np.arange(len(numbers))
+    order, bits = numbers - numbers.min(), len(numbers).bit_length()
+    if order.max() >> (63 - bits):
+        return np.argsort(order)
+    order <<= bits
+    order |= np.arange(len(numbers))
+    order.sort()
+    order &= 2**bits - 1
+    return order
 
 
 class Packer:
-    """Compresses numbers byte plane by byte plane, since their high bytes are far more regular than the low."""
+    """Compresses numbers byte plane by byte plane, since their high bytes are far more regular than the low.
+
+    Most planes are zero throughout and are left out. A header gives the count of the numbers and a bit per plane.
+    """
 
     def __init__(self) -> None:
         self._compressor, self._decompressor = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
 
     def pack(self, numbers: np.ndarray) -> bytes:
-        stream = self._compressor.compressobj(numbers.nbytes)
-        planes = numbers.view(np.uint8).reshape(len(numbers), -1).T
-        parts = [stream.compress(plane.copy()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+        bits = np.bitwise_or.reduce(numbers.view(f"u{numbers.itemsize}"), keepdims=True).view(np.uint8).ravel()
+        planes, used = numbers.view(np.uint8).reshape(len(numbers), -1).T, np.flatnonzero(bits)
+        stream = self._compressor.compressobj(len(numbers) * len(used))
+        parts = [len(numbers).to_bytes(_COUNT_BYTES), np.packbits(bits).tobytes()]
+        for plane in used:
+            parts += [stream.compress(planes[plane].copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
         return b"".join([*parts, stream.flush()])
 
     def unpack(self, packed: bytes, kind: DTypeLike) -> np.ndarray:
-        planes = np.frombuffer(self._decompressor.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
-        return np.frombuffer(planes.T.copy(), kind)
-
-    def block(self, shard: int, keys: np.ndarray, values: np.ndarray) -> dict:
+        count, width = int.from_bytes(packed[:_COUNT_BYTES]), np.dtype(kind).itemsize
+        bits, body = np.split(np.frombuffer(packed, np.uint8, offset=_COUNT_BYTES), [(width + 7) // 8])
+        planes = np.frombuffer(self._decompressor.decompress(body), np.uint8).reshape(-1, count)
+        numbers = np.zeros((count, width), np.uint8)
+        for place, plane in zip(np.flatnonzero(np.unpackbits(bits)), planes):
+            numbers[:, place] = plane
+        return np.frombuffer(numbers, kind)
+
+    def spelled_block(self, shard: int, words: np.ndarray, places: Sequence[np.ndarray], values: np.ndarray) -> dict:
         """A row of ``BLOCKS``, in which the keys ascend. There must be at least one."""
-        words, places = _spelled(keys)
-        order = _ascending(_sort_numbers(words, places))
-        first, second, third = places.take(order, axis=1)
+        pairs = _pair_numbers(words, places)
+        order = _ascending(_sort_numbers(words, pairs, places[2]))
         return {
             "shard": np.int32(shard),
             "words": self.pack(np.diff(words, prepend=0)),
-            "pairs": self.pack(np.diff(first * len(words) + second, prepend=0)),
-            "thirds": self.pack(third.astype(np.int32)),
-            "values": self.pack(values[order]),
+            "pairs": self.pack(np.diff(pairs.take(order), prepend=0)),
+            "thirds": self.pack(places[2].astype(np.int32, copy=False).take(order)),
+            "values": self.pack(values.take(order, axis=0)),
         }
 
-    def blocks(
-        self, keys: np.ndarray, values: np.ndarray, homes: np.ndarray, wanted: range
+    def block(self, shard: int, keys: np.ndarray, values: np.ndarray) -> dict:
+        """:meth:`spelled_block` for keys that hold the ids themselves."""
+        return self.spelled_block(shard, *spelled(keys), values)
+
+    def spelled_blocks(
+        self, words: np.ndarray, places: np.ndarray, values: np.ndarray, homes: np.ndarray, wanted: range
     ) -> Iterator[pa.RecordBatch]:
         """The rows of ``BLOCKS`` for the keys whose ``homes`` are ``wanted``."""
-        if rows := [self.block(shard, keys[:, places], values[places]) for shard, places in by_shard(homes, wanted)]:
+        rows = [
+            self.spelled_block(shard, *_respelled(words, places.take(own, axis=1)), values.take(own, axis=0))
+            for shard, own in by_shard(homes, wanted)
+        ]
+        if rows:
             yield pa.RecordBatch.from_pylist(rows)
 
+    def blocks(
+        self, keys: np.ndarray, values: np.ndarray, homes: np.ndarray, wanted: range
+    ) -> Iterator[pa.RecordBatch]:
+        """:meth:`spelled_blocks` for keys that hold the ids themselves."""
+        return self.spelled_blocks(*spelled(keys), values, homes, wanted)
+
     def spelled_keys(self, block: dict) -> tuple[np.ndarray, np.ndarray]:
         """The ascending words of a row of ``BLOCKS``, and its keys as places among them."""
         words, pairs = (np.cumsum(self.unpack(block[name], np.int64)) for name in ("words", "pairs"))
-        return words, key_of(*np.divmod(pairs, len(words)), self.unpack(block["thirds"], np.int32))
+        places = np.empty((3, len(pairs)), np.int64)
+        np.floor_divide(pairs, len(words), out=places[0])
+        np.subtract(pairs, places[0] * len(words), out=places[1])
+        places[2] = self.unpack(block["thirds"], np.int32)
+        return words, places
 
     def entries(self, block: dict, kind: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
         """The keys and values of a row of ``BLOCKS``."""
         words, places = self.spelled_keys(block)
-        return words[places], self.unpack(block["values"], kind)
+        return words.take(places), self.unpack(block["values"], kind)
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(len(batch)))
 
 
+def add_up_spelled(words: np.ndarray, places: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The words, the distinct spelled keys in ascending order, and the sum of the values of each."""
+    numbers = _sort_numbers(words, _pair_numbers(words, places), places[2])
+    order = _ascending(numbers)
+    firsts, values = run_bounds(numbers.take(order))[:-1], values.take(order, axis=0)
+    if len(firsts) < len(order):
+        order, values = order.take(firsts), np.add.reduceat(values, firsts)
+    return words, places.take(order, axis=1), values
+
+
 def add_up_equal(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, and the sum of the values of each."""
-    numbers = _sort_numbers(*_spelled(keys))
-    order = _ascending(numbers)
-    firsts = run_bounds(numbers[order])[:-1]
-    return keys[:, order[firsts]], np.add.reduceat(values[order], firsts)
+    words, places, sums = add_up_spelled(*spelled(keys), values)
+    return words.take(places), sums
+
+
+def add_up_parts(parts: Sequence[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """:func:`add_up_spelled` over parts that each have their own words. Only their lists of words are spelled anew."""
+    lists, places, values = zip(*parts)
+    words, among_all = spelled(np.concatenate(lists))
+    tables = np.split(among_all, offsets([*map(len, lists)])[1:-1])
+    return add_up_spelled(words, np.hstack([*map(np.take, tables, places)]), np.concatenate(values))

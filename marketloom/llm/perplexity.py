@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.arrays import sliced
+from marketloom.llm.arrays import run_bounds, sliced
 from marketloom.llm.corpus import doc_id, whole_text
 from marketloom.llm.kneser_ney import PASSES, SHARD_TEXT_BYTES, Smoothing, TrigramModel, TrigramShard, WordShard
-from marketloom.llm.ngram_blocks import BLOCKS, Packer, by_shard, key_of, rows_of, shard_groups, shard_of
+from marketloom.llm.ngram_blocks import BLOCKS, Packer, by_shard, rows_of, shard_groups, shard_of
 from marketloom.llm.short_ids import ShortIds
 from marketloom.operators.common.joins import lookup_join, union_all
 from marketloom.operators.common.ordering import exact_quantiles
@@ -75,10 +75,11 @@ def _ask(
     for owners, rows, keys in _lookups(batches, kind, ids):
         requests = []
         for shard, places in by_shard(shard_of(*keys[:2], shards), wanted):
-            asks = np.bincount(rows[places], minlength=len(owners)) > 0
-            pointers = np.cumsum(asks, dtype=np.int32)[rows[places]] - 1
-            block = packer.block(shard, key_of(*(word[places] for word in keys)), pointers)
-            requests.append(block | {"owners": owners[asks].tobytes()})
+            asking = rows.take(places)
+            bounds = run_bounds(asking)
+            pointers = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
+            block = packer.spelled_block(shard, *kind.spell(keys, places), pointers)
+            requests.append(block | {"owners": owners[asking[bounds[:-1]]].tobytes()})
         if requests:
             yield pa.RecordBatch.from_pylist(requests)
 

@@ -51,7 +51,7 @@ class ShortIds:
 
     def shorten(self, hashes: np.ndarray) -> np.ndarray:
         slots = hashes & (len(self.holders.value) - 1)
-        return np.where(self.holders.value[slots] == hashes, slots, hashes)
+        return np.where(self.holders.value.take(slots) == hashes, slots, hashes)
 
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The row and the three words of each trigram, by their short ids where they have one."""

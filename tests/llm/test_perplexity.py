@@ -5,7 +5,7 @@ import pytest
 from marketloom.llm import jobs, kneser_ney, short_ids
 from marketloom.llm.corpus import LABELS, read_labels
 from marketloom.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, train_trigram_model
-from marketloom.llm.ngram_blocks import add_up_equal, trigrams
+from marketloom.llm.ngram_blocks import Packer, add_up_equal, trigrams
 from marketloom.llm.perplexity import judge_perplexities, perplexities, trusted_documents
 from tests.llm import plain
 from tests.llm.support import corpus_folder, documents, odd_rows, prose, rows_of
@@ -87,6 +87,21 @@ def test_keys_of_millions_of_distinct_words_still_ascend():
     assert np.array_equal(add_up_equal(keys[:, ::-1], np.ones(750_000))[0], keys)
 
 
+def test_bytes_that_are_zero_in_all_numbers_are_not_compressed():
+    packer, sums = Packer(), np.zeros((200_000, 7), np.int64)
+    assert np.array_equal(packer.unpack(packer.pack(sums), (np.int64, 7)), sums)
+    sums[5, 3] = 2**40
+    packed = packer.pack(sums)
+    assert np.array_equal(packer.unpack(packed, (np.int64, 7)), sums) and len(packed) < 100
+
+
+def test_hashes_that_differ_only_in_their_lowest_bits_are_counted_in_order():
+    words = np.add.outer([-(2**62), 2**62], np.arange(5)).ravel()
+    keys = np.random.default_rng(1).choice(words, (3, 5000))
+    found, expected = add_up_equal(keys, np.ones(5000, np.int64)), np.unique(keys, axis=1, return_counts=True)
+    assert all(map(np.array_equal, found, expected))
+
+
 def test_shards_without_entries_know_nothing(spark):
     trusted, texts = ["aaaa bbbb", "aaaa"], ["aaaa bbbb", "bbbb aaaa cccc", prose(1, 100)]
     model = train_trigram_model(documents(spark, rows_of(trusted)), shard_bytes=1, passes=1)
